@@ -74,7 +74,7 @@ ODD_PAYLOADS = [
     '{"transactionId": "a", "transactionId": "b", "productQuantity": 1, "productQuantity": "1"}',
     '{"transactionId": "c", "productPrice": "no", "productPrice": 2.5, "productQuantity": 4}',
     '{"TRANSACTIONID": "upper", "transactionid": "lower", "ProductPrice": "3,5", "Currency": "x", "currency": null}',
-    '{"transaction\\u0049d": "escaped", "": 1, "_flagged": "x", "~productPrice": 3}',
+    '{"transaction\\u0049d": "escaped", "": 1, "_flagged": "x", " productPrice": 3, "it\'s \\"x\\"": "\'"}',
 ]
 
 

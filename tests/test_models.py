@@ -187,7 +187,7 @@ def test_planted_anomalies_get_the_top_scores_and_the_right_reason(spark):
         return {
             "amount": {"productPrice": (20, 2000)[customer % 2] * chance.uniform(0.9, 1.1)},
             "time": {"transactionDate": at(days=-chance.randrange(90), hours=12 * (customer % 2))},
-            "product": {"productId": f"product{customer % 2}"},
+            "product": {"productId": f"product{customer % 2}", "productCategory": ("home", "sports")[customer % 2]},
             "payment": {"paymentMethod": ("credit_card", "debit_card")[customer % 2]},
         }
 

@@ -1,16 +1,15 @@
 """JSON values with their type intact.
 
-Asked for text, `from_json` returns `2` for both the number 2 and the string "2". Putting a mark at
-the start of every string literal beforehand tells them apart. A value read that way is called a
-token here: `~2` was a string, `2` a number, `{...}` an object.
+Asked for text, `from_json` returns `2` for both the number 2 and the string "2". Putting a space
+at the start of every string literal beforehand tells them apart. A value read that way is called a
+token here: it was a string if it starts with that mark, and otherwise it is a piece of JSON text.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRING_MARK = "~"
+STRING_MARK = " "
 
-_STRING_LITERAL = r"""(")((?:[^"\\]++|\\.)*+")|(')((?:[^'\\]++|\\.)*+')"""
 _INTEGER = r"\A-?[0-9]+\z"
 # The strings that stand for the doubles which JSON has no number for.
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
@@ -19,14 +18,19 @@ _DATE = r"[+-]?[0-9]{4,5}-[0-9]{2}-[0-9]{2}"
 _MINUTE = _DATE + r"[T ][0-9]{2}:[0-9]{2}"
 _SECOND = r":[0-9]{2}(?:\.[0-9]+)?"
 _ZONE = r"Z|[+-][0-9]{2}(?::?[0-9]{2})?"
-_ISO_TIME = rf"\A({_MINUTE})({_SECOND})?({_ZONE})?\z"
 # Within this bound, the microseconds between any two times still fit 64 bits.
 _MAX_EPOCH_SECONDS = 4 * 10**12
 
 
 def mark_strings(json_text: Column) -> Column:
-    """The same JSON text with `STRING_MARK` at the start of every key and string value."""
-    return F.regexp_replace(json_text, _STRING_LITERAL, f"$1$3{STRING_MARK}$2$4")
+    """The JSON text with `STRING_MARK` after every quote, and so at the start of every key and string.
+
+    After a closing quote the mark is only white space. Quotes inside a string gain one too, so tokens
+    serve to read types, numbers and dates, but not free text.
+    """
+    for quote in ('"', "'"):
+        json_text = F.replace(json_text, F.lit(quote), F.lit(quote + STRING_MARK))
+    return json_text
 
 
 def string_value(token: Column) -> Column:
@@ -52,11 +56,15 @@ def json_type(token: Column) -> Column:
     )
 
 
+def number_value(token: Column) -> Column:
+    """A number of any kind as a double. The parser quotes those that overflow one."""
+    return F.when(token.rlike(r'\A[-0-9"]'), F.btrim(token, F.lit('"')).try_cast("double"))
+
+
 def double_value(token: Column) -> Column:
     """A number, or one of the strings "NaN", "Infinity" and "-Infinity", as a double."""
     spelled_out = token.isin([STRING_MARK + word for word in _NON_FINITE])
-    # The parser puts quotes around numbers that overflow a double.
-    return F.when(spelled_out, string_value(token)).otherwise(F.btrim(token, F.lit('"'))).try_cast("double")
+    return F.when(spelled_out, string_value(token).try_cast("double")).otherwise(number_value(token))
 
 
 def int_value(token: Column) -> Column:
@@ -66,16 +74,17 @@ def int_value(token: Column) -> Column:
 
 def iso_timestamp(text: Column) -> Column:
     """ISO-8601 text as an instant. It is UTC unless it names a zone, and a bare date is midnight."""
-    minute, second, zone = (F.nullif(F.regexp_extract(text, _ISO_TIME, group), F.lit("")) for group in (1, 2, 3))
-    in_full = (
-        F.when(text.rlike(rf"\A{_MINUTE}{_SECOND}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"\A{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
-        .otherwise(F.concat(minute, F.coalesce(second, F.lit(":00")), F.coalesce(zone, F.lit("Z"))))
-    )
-    return in_full.try_cast("timestamp")
-
-
-def epoch_timestamp(token: Column) -> Column:
-    """An integer literal as seconds since the epoch."""
-    seconds = F.when(is_integer(token), token.try_cast("long"))
-    return F.timestamp_seconds(F.when(seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), seconds))
+    padded = F.regexp_replace(text, rf"\A{_DATE}\z", "$0T00:00")
+    padded = F.regexp_replace(padded, rf"\A{_MINUTE}(?!:)", "$0:00")
+    padded = F.regexp_replace(padded, rf"\A{_MINUTE}{_SECOND}\z", "$0Z")
+    in_full = F.when(text.rlike(rf"\A(?:{_DATE}|{_MINUTE}(?:{_SECOND})?(?:{_ZONE})?)\z"), padded)
+    # Text in the shape of 2024-07-02T03:04:05.000000 only lacks its zone, and is spared the patterns.
+    is_usual = (F.octet_length(text) == 26) & (F.instr(text, "T") == 11) & (F.instr(text, ".") == 20)
+    return F.coalesce(F.when(is_usual, F.concat(text, F.lit("Z"))).try_cast("timestamp"), in_full.try_cast("timestamp"))
+
+
+def timestamp_value(token: Column) -> Column:
+    """An integer literal as seconds since the epoch, or a string as in `iso_timestamp`."""
+    seconds = token.try_cast("long")
+    from_epoch = F.timestamp_seconds(F.when(seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), seconds))
+    return F.when(is_integer(token), from_epoch).otherwise(iso_timestamp(string_value(token)))

@@ -1,5 +1,7 @@
 """Text clean-up for values that people and tills spell in many ways."""
 
+from functools import reduce
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -23,7 +25,9 @@ def ascii_lower(text: Column) -> Column:
 
 def squeeze_spaces(text: Column) -> Column:
     """Turn each run of spaces, tabs and line breaks into one space, and drop those at the ends."""
-    return F.trim(F.regexp_replace(text, r"[ \t\r\n]{2,}|[\t\r\n]", " "))
+    # Searching for fixed text is much cheaper than the pattern, and rules out nearly every value.
+    untidy = reduce(or_, [text.contains(spacing) for spacing in ("  ", "\t", "\r", "\n")])
+    return F.trim(F.when(untidy, F.regexp_replace(text, r"[ \t\r\n]+", " ")).otherwise(text))
 
 
 def compose_accents(text: Column) -> Column:

@@ -2,101 +2,115 @@
 
 A sale is compared with the customer's other sales, so it cannot vouch for itself. Those are blended
 with everybody's behaviour, which is all there is to go by for a new or unknown customer. Each of
-four aspects scores about 1 for an ordinary sale and 0 where its field is missing.
+four aspects scores around 1 or less for an ordinary sale, and 0 where its field is missing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import has_revenue, revenue
-from tillstream.functions.times import HOUR, time_slot
+from tillstream.functions.times import DAY, time_slot
 from tillstream.operators.joins import look_up
 from tillstream.sources.workspace import materialize
 
 ASPECTS = ("amount", "time", "product", "payment")
 
+# The aspects that are a choice among values, and the columns that hold those values.
+_CHOICES = {"time": "day_part", "product": "productCategory", "payment": "paymentMethod"}
+_HABIT = ("customerId", "currency", *_CHOICES.values())
+_DAY_PARTS = 8
 # Everybody's behaviour weighs as much as this many of the customer's own sales.
 _PRIOR_SALES = 5
 # On the log scale, amounts are taken to vary by at least a tenth.
 _MIN_VARIANCE = 0.01
-_DAY_PARTS = 8
 
 
 def anomaly_scores(documents: DataFrame) -> DataFrame:
-    """Each document with a score per aspect, their sum `anomaly_score`, and the aspect that adds most."""
-    day_part = F.pmod(time_slot("transactionDate", HOUR * 24 / _DAY_PARTS), F.lit(_DAY_PARTS))
-    habits = {"time": day_part.cast("string"), "product": F.col("productId"), "payment": F.col("paymentMethod")}
-    shown = ["_id", "transactionId", "customerId", "transactionDate", "currency"]
-    sales = documents.select(
-        *shown,
-        revenue(),
-        F.when(has_revenue(), F.log(F.abs(revenue()))).alias("log_amount"),
-        *[value.alias(aspect) for aspect, value in habits.items()],
+    """Each document with a score per aspect, their sum `anomaly_score`, and the aspect that adds most.
+
+    The amount scores its squared number of standard deviations from the usual log amount in that
+    currency. The time of day, product category and payment method score how surprising they are,
+    relative to the mean surprise over everybody's sales.
+    """
+    sales = documents.withColumns(
+        {
+            "day_part": F.pmod(time_slot("transactionDate", DAY / _DAY_PARTS), F.lit(_DAY_PARTS)).cast("string"),
+            "log_amount": F.when(has_revenue(), F.log(F.abs(revenue()))),
+        }
     )
-    scored = _score_habits(_score_amounts(sales), sales, list(habits))
+    # As a struct, the key also joins where a field is null. It spreads a busy customer over many tasks.
+    habit = F.struct(*_HABIT).alias("habit")
+    scored = look_up(sales.select("*", habit), _learn_habits(sales).select("*", habit).drop(*_HABIT), ["habit"])
     scores = [F.col(f"{aspect}_score") for aspect in ASPECTS]
     reasons = [F.struct(score.alias("score"), F.lit(aspect).alias("aspect")) for score, aspect in zip(scores, ASPECTS)]
-    return scored.select(
-        *shown,
-        "revenue",
+    return scored.withColumn("amount_score", _amount_score()).select(
+        "_id",
+        "transactionId",
+        "customerId",
+        "transactionDate",
+        "currency",
+        revenue(),
         *scores,
         sum(scores).alias("anomaly_score"),
         F.when(sum(scores) > 0, F.greatest(*reasons)["aspect"]).alias("main_reason"),
     )
 
 
-def _score_amounts(sales: DataFrame) -> DataFrame:
-    """Append `amount_score`: the squared number of standard deviations from the usual log amount."""
+def _learn_habits(sales: DataFrame) -> DataFrame:
+    """Per combination of `_HABIT`: its scores for the choices, and the sums that amounts are judged by.
+
+    A customer has one row per combination however much they buy, which keeps the windows here small.
+    """
     amount = F.col("log_amount")
-    own = materialize(
-        sales.dropna(subset=["currency", "log_amount"])
-        .groupBy("customerId", "currency")
-        .agg(F.count("*").alias("sales"), F.sum(amount).alias("total"), F.sum(amount * amount).alias("squares"))
-    )
-    everybody = own.groupBy("currency").agg(
-        *[(F.sum(name) / F.sum("sales")).alias(f"prior_{name}") for name in ("total", "squares")]
+    habits = materialize(
+        sales.groupBy(*_HABIT).agg(
+            F.count("*").alias("sales"),
+            F.count(amount).alias("amounts"),
+            F.sum(amount).alias("total"),
+            F.sum(amount * amount).alias("squares"),
+        )
     )
-    weight = F.zeroifnull(F.col("sales") - 1) + _PRIOR_SALES
-    mean = (F.zeroifnull(F.col("total") - amount) + _PRIOR_SALES * F.col("prior_total")) / weight
-    mean_square = (F.zeroifnull(F.col("squares") - amount * amount) + _PRIOR_SALES * F.col("prior_squares")) / weight
-    score = (amount - mean) ** 2 / F.greatest(mean_square - mean * mean, F.lit(_MIN_VARIANCE))
-    profiled = look_up(sales, everybody, ["currency"]).join(own, ["customerId", "currency"], "left")
-    return profiled.select(*sales.columns, F.zeroifnull(score).alias("amount_score"))
-
-
-def _score_habits(scored: DataFrame, sales: DataFrame, aspects: list[str]) -> DataFrame:
-    """Append a score per aspect: the surprise of its value, relative to the mean surprise over everybody."""
-    own = materialize(
-        sales.unpivot("customerId", aspects, "aspect", "value")
-        .dropna(subset=["value"])
-        .groupBy("aspect", "customerId", "value")
-        .agg(F.count("*").alias("times"))
+    is_known = F.col("customerId").isNotNull()
+    same_currency = Window.partitionBy("customerId", "currency")
+    own = {name: F.sum(name).over(same_currency) for name in ("amounts", "total", "squares")}
+    for aspect, column in _CHOICES.items():
+        stated = F.when(F.col(column).isNotNull(), F.col("sales"))
+        own[f"{aspect}_alike"] = F.sum(stated).over(Window.partitionBy("customerId", column))
+        own[f"{aspect}_stated"] = F.sum(stated).over(Window.partitionBy("customerId"))
+    # One shuffle by customer serves all the windows.
+    profiles = habits.repartition("customerId").withColumns({name: F.when(is_known, own[name]) for name in own})
+
+    common = _common_choices(habits)
+    for aspect, column in _CHOICES.items():
+        chance = _blended(F.col(f"{aspect}_alike") - 1, F.col(f"{aspect}_stated") - 1, F.col("share"))
+        shares = common.where(F.col("column") == column).select(F.col("value").alias(column), "share", "entropy")
+        score = F.zeroifnull(F.try_divide(-F.log(chance), "entropy"))
+        profiles = profiles.join(shares, column, "left").withColumn(f"{aspect}_score", score).drop("share", "entropy")
+    priors = [F.try_divide(F.sum(name), F.sum("amounts")).alias(f"prior_{name}") for name in ("total", "squares")]
+    profiles = profiles.select(*_HABIT, "amounts", "total", "squares", *[f"{aspect}_score" for aspect in _CHOICES])
+    return look_up(profiles, habits.groupBy("currency").agg(*priors), ["currency"])
+
+
+def _common_choices(habits: DataFrame) -> DataFrame:
+    """Per `column` of a choice and `value`: its `share` of everybody's sales, and the column's `entropy`."""
+    counts = (
+        habits.unpivot("sales", list(_CHOICES.values()), "column", "value")
+        .dropna()
+        .groupBy("column", "value")
+        .agg(F.sum("sales").alias("sales"))
     )
-    customers = own.dropna(subset=["customerId"]).groupBy("aspect", "customerId").agg(F.sum("times").alias("sales"))
-    blended = look_up(look_up(own, _common_habits(own), ["aspect", "value"]), customers, ["aspect", "customerId"])
-    # Sales without a customer find no row in `customers` and fall back on everybody's share.
-    chance = F.coalesce((F.col("times") - 1 + _PRIOR_SALES * F.col("share")) / (F.col("sales") - 1 + _PRIOR_SALES), "share")
-    surprises = materialize(blended.select("aspect", _habit_key("value"), F.try_divide(-F.log(chance), "entropy").alias("score")))
-    for aspect in aspects:
-        scored = (
-            scored.select("*", _habit_key(aspect))
-            .join(surprises.where(F.col("aspect") == aspect).drop("aspect"), "habit", "left")
-            .withColumn(f"{aspect}_score", F.zeroifnull("score"))
-            .drop("habit", "score")
-        )
-    return scored
+    share, same_column = F.col("share"), Window.partitionBy("column")
+    shares = counts.withColumn("share", F.col("sales") / F.sum("sales").over(same_column))
+    return materialize(shares.withColumn("entropy", F.sum(-share * F.log(share)).over(same_column)))
 
 
-def _common_habits(own: DataFrame) -> DataFrame:
-    """Each value's `share` of all sales, and the `entropy` of its aspect."""
-    times, total = F.col("times"), F.sum("times")
-    common = materialize(own.groupBy("aspect", "value").agg(total.alias("times")))
-    entropy = F.when(F.count("*") > 1, F.log(total) - F.sum(times * F.log(times)) / total)
-    aspects = common.groupBy("aspect").agg(total.alias("all_sales"), entropy.alias("entropy"))
-    # There is one row per aspect, so this side is always tiny.
-    return common.join(F.broadcast(aspects), "aspect").select("aspect", "value", (times / F.col("all_sales")).alias("share"), "entropy")
+def _amount_score() -> Column:
+    amount, others = F.col("log_amount"), F.col("amounts") - 1
+    mean = _blended(F.col("total") - amount, others, F.col("prior_total"))
+    mean_square = _blended(F.col("squares") - amount * amount, others, F.col("prior_squares"))
+    return F.zeroifnull((amount - mean) ** 2 / F.greatest(mean_square - mean * mean, F.lit(_MIN_VARIANCE)))
 
 
-def _habit_key(value: str) -> Column:
-    """A join key under which sales without a customer also find their row."""
-    return F.struct("customerId", F.col(value).alias("value")).alias("habit")
+def _blended(own_sum: Column, own_sales: Column, common_mean: Column) -> Column:
+    """A mean over the customer's other sales, if any, drawn toward everybody's mean."""
+    return (F.zeroifnull(own_sum) + _PRIOR_SALES * common_mean) / (F.zeroifnull(own_sales) + _PRIOR_SALES)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import HOUR, floor_div, micros, micros_between, time_slot, to_seconds
 from tillstream.operators.cleaning import latest_documents
+from tillstream.operators.joins import look_up
 from tillstream.operators.ordered import in_time_blocks, with_max_before
+from tillstream.sources.workspace import materialize
 
 _SAME_GOODS = ["customerId", "productId", "currency"]
 _SAME_PURCHASE = [*_SAME_GOODS, "productPrice", "productQuantity"]
@@ -50,7 +52,11 @@ def match_returns(documents: DataFrame, within: timedelta = timedelta(hours=720)
     joined, so no pairs of them are ever formed.
     """
     quantity = F.col("productQuantity")
-    sales = latest_documents(documents, [*_SAME_GOODS, "productQuantity", "transactionDate"]).where(quantity != 0)
+    latest = latest_documents(documents, [*_SAME_GOODS, "productQuantity", "transactionDate"])
+    # Returns are rare, so most purchases are ruled out before anything is sorted.
+    ever_returned = documents.where(quantity < 0).groupBy(*_SAME_GOODS).agg(F.lit(True).alias("ever_returned"))
+    flagged = look_up(latest, ever_returned, _SAME_GOODS)
+    sales = materialize(flagged.where((quantity < 0) | ((quantity > 0) & F.col("ever_returned"))))
     matchable = F.concat(*_SAME_GOODS).isNotNull() & F.col("transactionDate").isNotNull()
     purchase = F.when(quantity > 0, F.struct("transactionDate", "transactionId", "productQuantity"))
     timeline = with_max_before(

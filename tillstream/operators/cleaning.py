@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, StringType, TimestampType
 
 from tillstream.functions.text import ascii_upper, compose_accents, squeeze_spaces, utf8_text
 from tillstream.functions.times import to_seconds
-from tillstream.operators.codec import flatten, parse_fields, with_revenue
+from tillstream.operators.codec import parse_fields, with_revenue
 from tillstream.operators.joins import look_up
 from tillstream.schema import FIELD_TYPES, FIELDS, POSITION
 
@@ -94,11 +94,12 @@ def standardize(sales: DataFrame) -> DataFrame:
     White space is squeezed, currencies become upper case and the other values lower case, accents
     are composed, and empty text becomes null. Doing it twice changes nothing further.
     """
-    tidied = [compose_accents(recase(squeeze_spaces(F.col(name)))).alias(f"_{name}") for name, recase in _CASE_RULES.items()]
-    standard = {name: F.nullif(f"_{name}", F.lit("")) for name in _CASE_RULES}
+    recased = {f"_{name}": recase(squeeze_spaces(F.col(name))) for name, recase in _CASE_RULES.items()}
+    composed = {name: F.when(F.col(name) != "", compose_accents(F.col(name))) for name in recased}
+    standard = {name: F.col(f"_{name}") for name in _CASE_RULES}
     changed = reduce(or_, [~value.eqNullSafe(F.col(name)) for name, value in standard.items()])
-    both = flatten(with_revenue(sales), F.struct(*tidied), keep=["*"])
-    return both.withColumns({**standard, "changed": changed}).drop(*[f"_{name}" for name in _CASE_RULES])
+    both = with_revenue(sales).withColumns(recased).withColumns(composed)
+    return both.withColumns({**standard, "changed": changed}).drop(*recased)
 
 
 def profile(sales: DataFrame) -> DataFrame:

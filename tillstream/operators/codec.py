@@ -22,7 +22,13 @@ from tillstream.schema import FIELD_TYPES, FIELDS, POSITION, record
 
 _FLAGGED = "_flagged"
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": _FLAGGED}
-_TYPED_FIELDS = ("productPrice", "productQuantity", "transactionDate")
+
+# How the fields that are not text are read from a token.
+TOKEN_READERS = {
+    "productPrice": json_tokens.double_value,
+    "productQuantity": json_tokens.int_value,
+    "transactionDate": json_tokens.timestamp_value,
+}
 
 
 def encode_messages(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -49,7 +55,7 @@ def flatten(rows: DataFrame, struct: Column, keep: Sequence[str] = ()) -> DataFr
     With `struct.*`, the optimizer would copy the struct's expression into every later filter and
     so parse a payload once per condition. It does not look through `inline`.
     """
-    return rows.select(*keep, F.inline_outer(F.array(struct)))
+    return rows.withColumn("_struct", struct).select(*keep, F.inline_outer(F.array("_struct")))
 
 
 def parse_fields(
@@ -61,28 +67,21 @@ def parse_fields(
     "malformed" or "wrong_type". It is null for the others.
     """
     payload = F.col("value").cast("string")
-    first_pass, tokens = F.col("_first_pass"), F.col("_tokens")
     # Dates are read as text: the built-in parser would also take "03:04:05" to mean today.
-    first_types = {name: StringType() if name == "transactionDate" else FIELD_TYPES[name] for name in fields}
-    parsed = messages.withColumn("_first_pass", _from_json(payload, first_types))
-
-    # The first pass settles nearly every message. The doubtful ones are read again as tokens.
-    typed = [name for name in _TYPED_FIELDS if name in fields]
-    token_types = {STRING_MARK + name: StringType() for name in _TYPED_FIELDS}
-    second_pass = _from_json(json_tokens.mark_strings(payload), token_types)
-    parsed = parsed.withColumn("_tokens", F.when(_is_doubtful(first_pass, fields), second_pass))
-
-    values = {name: first_pass[name] for name in fields}
-    for name in typed:
-        values[name] = _settled(name, first_pass[name], tokens)
-    if diagnose:
-        lost = [_was_given(name, first_pass, tokens) & values[name].isNull() for name in typed]
-        values["defect"] = (
-            F.when(first_pass.isNull(), "empty")
-            .when(tokens[_FLAGGED].isNotNull(), "malformed")
-            .when(reduce(or_, lost, F.lit(False)), "wrong_type")
-        )
-    return flatten(parsed, F.struct(*[value.alias(name) for name, value in values.items()]), keep)
+    types = {name: StringType() if name == "transactionDate" else FIELD_TYPES[name] for name in fields}
+    if not diagnose and TOKEN_READERS.keys().isdisjoint(fields):
+        return flatten(messages, _from_json(payload, types), keep).drop(_FLAGGED)
+
+    def as_struct(values: dict[str, Column]) -> Column:
+        return F.struct(*[values[name].alias(name) for name in ([*fields, "defect"] if diagnose else fields)])
+
+    # One pass is enough for nearly every message. The doubtful ones are read again as tokens, which
+    # are handed to a lambda so that they are computed once however often it uses them.
+    parsed = F.col("_parsed")
+    tokens = _from_json(json_tokens.mark_strings(payload), {STRING_MARK + name: StringType() for name in TOKEN_READERS})
+    careful = F.transform(F.array(tokens), lambda read: as_struct(_careful_values(parsed, read, fields)))[0]
+    sale = F.when(_is_doubtful(parsed, fields, diagnose), careful).otherwise(as_struct(_plain_values(parsed, fields)))
+    return flatten(messages.withColumn("_parsed", _from_json(payload, types)), sale, keep)
 
 
 def with_revenue(transactions: DataFrame) -> DataFrame:
@@ -99,27 +98,38 @@ def _from_json(payload: Column, types: dict) -> Column:
     return F.from_json(payload, record(**types, **{_FLAGGED: StringType()}), _PARSE_OPTIONS)
 
 
-def _is_doubtful(first_pass: Column, fields: Sequence[str]) -> Column:
-    """Whether a value's JSON type or spelling could change what the first pass made of it.
+def _is_doubtful(parsed: Column, fields: Sequence[str], diagnose: bool) -> Column:
+    """Whether a value's JSON type or spelling could change what the built-in parser made of it.
 
-    After a type error the parser keeps an earlier value of a repeated key, it accepts spellings of
-    infinity such as "+INF", and a date of digits may have been a number or a string.
+    Its flag does not tell broken JSON from a type error, after a type error it keeps an earlier value
+    of a repeated key, it accepts spellings such as "+INF", and a date of digits may have been a string.
     """
-    doubtful = first_pass[_FLAGGED].isNotNull()
+    flagged = parsed[_FLAGGED].isNotNull()
+    doubts = [flagged] if diagnose else []
+    doubts += [flagged & parsed[name].isNotNull() for name in ("productPrice", "productQuantity") if name in fields]
     if "productPrice" in fields:
-        doubtful |= F.abs(first_pass["productPrice"]) == float("inf")
+        doubts.append(F.abs(parsed["productPrice"]) == float("inf"))
     if "transactionDate" in fields:
-        doubtful |= json_tokens.is_integer(first_pass["transactionDate"])
-    return doubtful
+        date_text = parsed["transactionDate"]
+        doubts.append(~date_text.contains(":") & json_tokens.is_integer(date_text))
+    return reduce(or_, doubts)
 
 
-def _settled(name: str, first_value: Column, tokens: Column) -> Column:
-    token = tokens[STRING_MARK + name]
-    if name == "transactionDate":
-        return F.coalesce(json_tokens.epoch_timestamp(token), json_tokens.iso_timestamp(first_value))
-    exact = json_tokens.double_value(token) if name == "productPrice" else json_tokens.int_value(token)
-    return F.when(tokens.isNull(), first_value).otherwise(exact)
-
-
-def _was_given(name: str, first_pass: Column, tokens: Column) -> Column:
-    return first_pass[name].isNotNull() | tokens[STRING_MARK + name].isNotNull()
+def _plain_values(parsed: Column, fields: Sequence[str]) -> dict[str, Column]:
+    values = {name: parsed[name] for name in fields}
+    defect = F.when(parsed.isNull(), "empty")
+    if "transactionDate" in fields:
+        values["transactionDate"] = json_tokens.iso_timestamp(parsed["transactionDate"])
+        defect = defect.when(parsed["transactionDate"].isNotNull() & values["transactionDate"].isNull(), "wrong_type")
+    return values | {"defect": defect}
+
+
+def _careful_values(parsed: Column, tokens: Column, fields: Sequence[str]) -> dict[str, Column]:
+    values = {name: parsed[name] for name in fields}
+    defect = F.when(tokens[_FLAGGED].isNotNull(), "malformed")
+    for name in fields:
+        if name in TOKEN_READERS:
+            token = tokens[STRING_MARK + name]
+            values[name] = TOKEN_READERS[name](token)
+            defect = defect.when(token.isNotNull() & values[name].isNull(), "wrong_type")
+    return values | {"defect": defect}

@@ -80,6 +80,8 @@ class BloomTable:
     blocks: DataFrame
 
     VALUES_PER_BLOCK = 16
+    # A block takes 40 bytes, so a filter is broadcast up to 20 MB and joined by shuffle beyond that.
+    MAX_BROADCAST_BLOCKS = 500_000
     WORDS = ("word_0", "word_1", "word_2", "word_3")
 
     @classmethod
@@ -100,7 +102,8 @@ class BloomTable:
             return rows.withColumn(verdict, F.lit(False))
         wanted = {word: self._bits(column, index) for index, word in enumerate(self.WORDS)}
         all_set = reduce(and_, [F.col(word).bitwiseAND(bits).eqNullSafe(bits) for word, bits in wanted.items()])
-        located = rows.select("*", self._block(column, any_block.block_count)).join(self.blocks, "block", "left")
+        blocks = F.broadcast(self.blocks) if any_block.block_count <= self.MAX_BROADCAST_BLOCKS else self.blocks
+        located = rows.select("*", self._block(column, any_block.block_count)).join(blocks, "block", "left")
         return located.select(*rows.columns, all_set.alias(verdict))
 
     @staticmethod
