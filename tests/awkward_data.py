@@ -17,12 +17,16 @@ _STEPS = [timedelta(seconds=seconds) for seconds in (0, 0, 30, 60, 120, 300, 600
 
 # Per field, its usual values and its odd ones.
 _VALUES = {
-    "productId": ([f"product{number}" for number in (1, 1, 1, 2, 2, 3, 4, 5, 10, 11)], ["", "Ｚ", "😀", "product1 "]),
-    "productName": (["kettle", "steel kettle"], ["", " \t", "Café", "café", 'say "hi"\\\r\n', "x y " * 3000]),
-    "productCategory": (["home", "electronic", "sports"], ["", "HOME", " home", " home"]),
+    "productId": ([f"product{n}" for n in (1, 1, 1, 2, 2, 3, 4, 5, 10, 11)], ["", "Ｚ", "😀", "product1 "]),
+    "productName": (
+        ["kettle", "steel kettle"],
+        ["", " \t", "Caf\u00e9", "cafe\u0301", 'say "hi"\\\r\n', "x y " * 3000],
+    ),
+    "productCategory": (["home", "electronic", "sports"], ["", "HOME", " home", "\u00a0home"]),
     "productPrice": (
         [19.99, 19.99, 19.99, 20.0, 10.0],
-        [0.0, -0.0, 0.004, 1.005, -1.005, 2.675, 9.999, 39.98, 1000.0, 1000.001, 1e9, 1.1e9, math.nan, math.inf, -math.inf],
+        [0.0, -0.0, 0.004, 1.005, -1.005, 2.675, 9.999, 39.98, 1000.0, 1000.001, 1e9, 1.1e9]
+        + [math.nan, math.inf, -math.inf],
     ),
     "productQuantity": ([1, 1, 1, 2, -1], [0, -3, 500, 2**31 - 1, -(2**31)]),
     "productBrand": (["acme", "bolt", "crest"], ["", "Acme", "a\tb"]),
@@ -147,7 +151,7 @@ def _progress(chance, published):
     """Batch ends that sometimes go backwards, with unfinished batches and partitions that only one side knows."""
     rows = [batch_end(3, 10, partition=9), batch_end(4, 10, None, partition=8), batch_end(99, 0)]
     for topic, partition in [("sales", 0), ("sales", 1), ("returns", 0)]:
-        offsets = sorted(sent["offset"] for sent in published if (sent["topic"], sent["partition"]) == (topic, partition))
+        offsets = sorted(row["offset"] for row in published if (row["topic"], row["partition"]) == (topic, partition))
         for batch_id in range(12):
             end = offsets[max(batch_id * 6 + chance.randrange(-8, 4), 0)] + chance.randrange(2)
             committed_at = None if batch_id == 11 or chance.random() < 0.1 else at(hours=batch_id, seconds=partition)

@@ -81,7 +81,8 @@ def test_components_of_long_chains_hubs_and_loops(spark):
 
 
 def test_shares_drain_into_a_node_without_moves(spark):
-    shares = frame(spark, [{"node": node, "share": 0.25} for node in range(4)], record(node=LongType(), share=DoubleType()))
+    equal_shares = [{"node": node, "share": 0.25} for node in range(4)]
+    shares = frame(spark, equal_shares, record(node=LongType(), share=DoubleType()))
     moves = [{"source": a, "target": b, "weight": weight} for a, b, weight in [(0, 1, 2), (1, 1, 1), (1, 2, 1)]]
     moves = frame(spark, moves, record(source=LongType(), target=LongType(), weight=LongType()))
     left = 0.375 / 2**6

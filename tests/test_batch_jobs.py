@@ -20,12 +20,14 @@ from tillstream.sources.versioned import VersionedTable
 
 def unreadable(messages):
     """The same messages, but any job that looks at their payloads fails."""
-    return messages.repartition(2).withColumn("value", F.when(F.col("offset") >= 0, F.raise_error("lost the broker")).cast("binary"))
+    failure = F.when(F.col("offset") >= 0, F.raise_error("lost the broker")).cast("binary")
+    return messages.repartition(2).withColumn("value", failure)
 
 
 def test_a_backfill_replaces_its_days_and_no_others(spark, tmp_path):
     def published(version, days):
-        return frame(spark, [message(day, payload(transactionId=version), timestamp=at(days=day - 2)) for day in days], MESSAGE)
+        rows = [message(day, payload(transactionId=version), timestamp=at(days=day - 2)) for day in days]
+        return frame(spark, rows, MESSAGE)
 
     target = str(tmp_path / "table")
     backfill(published("old", [1, 2, 3, 4]), date(2024, 7, 1), date(2024, 7, 5), target)
@@ -70,7 +72,8 @@ def test_a_merge_inserts_updates_and_withdraws(spark, tmp_path):
 
 def test_a_rollup_counts_each_message_once(spark, tmp_path):
     def topic(*positions):
-        return frame(spark, [message(offset, payload(), partition=partition) for partition, offset in positions], MESSAGE)
+        rows = [message(offset, payload(), partition=partition) for partition, offset in positions]
+        return frame(spark, rows, MESSAGE)
 
     def totals_after(messages):
         rollup.refresh(messages)
@@ -86,9 +89,10 @@ def test_a_rollup_counts_each_message_once(spark, tmp_path):
 
 
 def test_deduplication_accounts_for_every_document(spark, awkward_dir, tmp_path):
+    stored = stored_transactions(spark, awkward_dir)
     kept = upkeep.store_deduplicate(spark, awkward_dir, str(tmp_path))
     removed = VersionedTable(spark, f"{tmp_path}/removed").read()
-    assert tuples(kept.select("_id").union(removed.select("_id"))) == tuples(stored_transactions(spark, awkward_dir), "_id")
+    assert sorted(tuples(kept, "_id") + tuples(removed, "_id")) == tuples(stored, "_id")
     assert set(tuples(removed, "kept_id")) == set(tuples(kept.where("copies > 1"), "_id"))
     assert split_copies(kept.drop("copies"))[1].isEmpty()
 

@@ -31,7 +31,8 @@ def test_a_sound_payload_gives_its_fields_and_revenue(spark):
 
 
 def test_prices(spark):
-    expected = {"5": 5.0, "-5.5": -5.5, "1e2": 100.0, "1e999": math.inf, '"Infinity"': math.inf, '"-Infinity"': -math.inf}
+    expected = {"5": 5.0, "-5.5": -5.5, "1e2": 100.0}
+    expected |= {"1e999": math.inf, '"Infinity"': math.inf, '"-Infinity"': -math.inf}
     expected |= dict.fromkeys(['"5.5"', '"+INF"', '"infinity"', '""', "true", "[5]", "null"])
     assert field_values(spark, "productPrice", expected) == expected
     assert all(map(math.isnan, field_values(spark, "productPrice", ['"NaN"', "NaN"]).values()))
@@ -43,7 +44,8 @@ def test_quantities(spark):
 
 
 def test_text_fields_keep_other_values_as_compact_json(spark):
-    expected = {"7": "7", "true": "true", '{ "k" : [1, "a"] }': '{"k":[1,"a"]}', '"~x\\n"': "~x\n", '""': "", "null": None}
+    expected = {"7": "7", "true": "true", '{ "k" : [1, "a"] }': '{"k":[1,"a"]}'}
+    expected |= {'" x\\n"': " x\n", '""': "", "null": None}
     assert field_values(spark, "productBrand", expected) == expected
 
 
@@ -62,12 +64,14 @@ def test_dates(spark):
         "1704164645": utc(2024, 1, 2, 3, 4, 5),
         "-1": utc(1969, 12, 31, 23, 59, 59),
     }
-    expected |= dict.fromkeys(['"soon"', '"03:04:05"', '"2024-02-30"', '"1704164645"', "1704164645.5", str(10**17), '""'])
+    expected |= dict.fromkeys(['"soon"', '"03:04:05"', '"2024-02-30"', '"2024-02-30T03:04:05.123456"', '""'])
+    expected |= dict.fromkeys(['"1704164645"', "1704164645.5", str(10**17)])
     assert field_values(spark, "transactionDate", expected) == expected
 
 
 def test_the_last_of_repeated_keys_counts_even_if_wrongly_typed(spark):
-    payloads = [f'{{"productQuantity": {first}, "productQuantity": {last}}}' for first, last in [(1, 2), (1, '"1"'), ('"x"', 3)]]
+    repeats = [(1, 2), (1, '"1"'), ('"x"', 3)]
+    payloads = [f'{{"productQuantity": {first}, "productQuantity": {last}}}' for first, last in repeats]
     assert parsed_column(spark, payloads, "productQuantity") == [2, None, 3]
 
 

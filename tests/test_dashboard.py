@@ -22,7 +22,8 @@ def test_the_overview_agrees_with_the_single_reports(spark, awkward_dir):
     returns = reports.revenue_by(sales.where("productQuantity < 0"), "productCategory")
     assert_same_rows(card("Returns by category", "label", *totals), records(returns))
     top_customers = reports.top_by_revenue(sales, ["customerId"]).drop("dimension")
-    ranked = [row for row in card("Top customers", "position", "label", "total_revenue") if row["total_revenue"] is not None]
+    listed = card("Top customers", "position", "label", "total_revenue")
+    ranked = [row for row in listed if row["total_revenue"] is not None]
     assert_same_rows(ranked, records(top_customers))
 
 

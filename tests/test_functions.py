@@ -47,7 +47,9 @@ def test_an_unknown_grain_is_refused(spark):
 
 
 def test_spelling_variants_merge_and_then_stay_put(spark):
-    names = ["Café  Crème", " café\tcrème\r\n", "CAFÉ CRÈME", "café crème"]
+    composed, decomposed = "caf\u00e9 cr\u00e8me", "cafe\u0301 cre\u0300me"
+    names = [composed.replace(" ", "  "), f" {decomposed}\r\n".replace(" ", "\t"), composed.upper(), decomposed.title()]
     once = standardize(documents(spark, [sale(productName=name, currency=" usd", productBrand="\t") for name in names]))
-    assert set(tuples(once, "productName", "currency", "productBrand", "changed")) == {("café crème", "USD", None, True)}
+    merged = set(tuples(once, "productName", "currency", "productBrand", "changed"))
+    assert merged == {("caf\u00e9 cr\u00e8me", "USD", None, True)}
     assert set(tuples(standardize(once), "changed")) == {(False,)}

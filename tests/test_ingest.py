@@ -102,7 +102,9 @@ def test_a_replay_upserts_old_messages_and_adds_new_ones(spark, topic, store, ch
     deliver(topic.path, [message(2**33, None)])
     for replay in ("first", "second"):
         finish(ingest.start_upsert_ingest(topic.stream(spark), table, f"{checkpoint}-{replay}"))
-    assert tuples(table.read(), "_id", "transactionId") == [("sales:0:0", "t1"), ("sales:0:1", "t1"), ("sales:0:8589934592", None)]
+    stored = dict(tuples(table.read(), "_id", "transactionId"))
+    assert stored == {"sales:0:0": "t1", "sales:0:1": "t1", "sales:0:8589934592": None}
+    assert table.read().count() == 3
 
 
 def test_a_failure_between_store_and_quarantine_doubles_nothing(spark, topic, store, checkpoint, tmp_path):
@@ -113,8 +115,9 @@ def test_a_failure_between_store_and_quarantine_doubles_nothing(spark, topic, st
     accepted, quarantine = VersionedTable(spark, store.path), VersionedTable(spark, str(tmp_path / "quarantine"))
     # The second payload is deliberately not UTF-8.
     deliver(topic.path, [message(0, payload()), message(1, b"\xff{", key=b"\xfe")])
+    unreachable = Unreachable(spark, quarantine.path)
     with pytest.raises(StreamingQueryException, match="unreachable"):
-        finish(ingest.start_validated_ingest(topic.stream(spark), accepted, Unreachable(spark, quarantine.path), checkpoint))
+        finish(ingest.start_validated_ingest(topic.stream(spark), accepted, unreachable, checkpoint))
     finish(ingest.start_validated_ingest(topic.stream(spark), accepted, quarantine, checkpoint))
     assert tuples(accepted.read(), "offset", "revenue") == [(0, 19.99 * 3)]
     assert tuples(quarantine.read(), "offset", "key", "value", "reason") == [(1, b"\xfe", b"\xff{", "malformed")]
@@ -137,7 +140,8 @@ def test_catching_up_again_takes_only_new_messages(spark, topic, store, checkpoi
     table, log = VersionedTable(spark, store.path), VersionedTable(spark, f"{checkpoint}/log")
     for offsets in ([0, 1, 10**12], [10**12 + 1, 10**13]):
         deliver(topic.path, numbered(offsets))
-        finish(backlog.start_metered_ingest(backlog.limited_stream(spark, topic, 2, checkpoint), table, log, checkpoint))
+        limited = backlog.limited_stream(spark, topic, 2, checkpoint)
+        finish(backlog.start_metered_ingest(limited, table, log, checkpoint))
         forget_last_commit(checkpoint)
     assert_bounded_and_in_order(table.read(), 2)
     assert table.read().count() == log.read().agg(F.sum("messages")).first()[0] == 5
@@ -155,6 +159,8 @@ def test_the_feed_publishes_each_row_once_despite_a_failure(spark, topic, checkp
     assert topic.read(spark).count() == 8
     feed_topic(spark, topic, checkpoint, **pace)
     feed_topic(spark, topic, checkpoint, **pace)
+    with pytest.raises(ValueError, match="another bound"):
+        feed_topic(spark, topic, checkpoint, **pace | {"rows": 30})
 
     published = spark.read.parquet(topic.path)
     assert tuples(published, "row_id", "batch_index") == [(row_id, row_id // 4) for row_id in range(14)]

@@ -66,7 +66,8 @@ def minutes(*moments):
 
 def test_a_late_sale_joins_two_sessions_into_one(after_sales):
     def sessions(*moments):
-        return tuples(after_sales(live.stream_customer_sessions, *minutes(*moments)), "first_sale", "last_sale", "transactions")
+        table = after_sales(live.stream_customer_sessions, *minutes(*moments))
+        return tuples(table, "first_sale", "last_sale", "transactions")
 
     apart = (at(minutes=91), at(minutes=91), 1)
     assert sessions(0, 60, 91) == [(at(), at(), 1), (at(minutes=60), at(minutes=60), 1), apart]
@@ -104,8 +105,10 @@ def test_receipts_may_come_before_or_after_their_message(spark, tmp_path):
     def delays(new_messages, new_receipts):
         deliver(tmp_path / "topic_messages.parquet", [message(offset, None) for offset in new_messages])
         deliver(tmp_path / "delivery_receipts.parquet", new_receipts, RECEIPT)
-        return tuples(live.stream_receipt_match(spark, str(tmp_path), str(tmp_path / "output")), "offset", "delay_seconds")
+        table = live.stream_receipt_match(spark, str(tmp_path), str(tmp_path / "output"))
+        return tuples(table, "offset", "delay_seconds")
 
     assert delays([0], [receipt(1, at(seconds=600)), receipt(0, at(seconds=1), "timed out")]) == [(0, None)]
     assert delays([1], [receipt(0, at(seconds=9))]) == [(0, 9.0), (1, 600.0)]
-    assert delays([], [receipt(0, at(seconds=30)), receipt(1, at(seconds=2)), receipt(1, at(seconds=-1))]) == [(0, 9.0), (1, 2.0)]
+    stragglers = [receipt(0, at(seconds=30)), receipt(1, at(seconds=2)), receipt(1, at(seconds=-1))]
+    assert delays([], stragglers) == [(0, 9.0), (1, 2.0)]

@@ -10,8 +10,10 @@ import pytest
 
 from tests.support import at, documents, read_table, records, sale, tuples, write_tables
 from tillstream.functions.money import has_revenue, revenue_cents
-from tillstream.models import categories, recommendations
+from tillstream.models import categories
 from tillstream.models.anomalies import ASPECTS, anomaly_scores
+from tillstream.models.forecast import backtest
+from tillstream.models.recommendations import Recommender
 from tillstream.models.repeat_purchase import RepeatPurchaseModel
 from tillstream.models.segments import FEATURES, SegmentModel, customer_activity
 from tillstream.plans.predictions import queries as predictions
@@ -36,7 +38,9 @@ def other_future_dir(stored, tmp_path_factory):
 
 def purchases(stored):
     return [
-        row for row in stored if (row["productQuantity"] or 0) > 0 and row["customerId"] is not None and row["transactionDate"]
+        row
+        for row in stored
+        if (row["productQuantity"] or 0) > 0 and row["customerId"] is not None and row["transactionDate"]
     ]
 
 
@@ -50,7 +54,8 @@ def test_segments_are_tight_repeatable_and_saved(spark, sample_dir, tmp_path):
     points, labels = np.log1p(table[:, :3]), table[:, 3]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(labels) == set(range(5))
-    distances = np.stack([((points - points[labels == label].mean(axis=0)) ** 2).sum(axis=1) for label in range(5)], axis=1)
+    centres = np.array([points[labels == label].mean(axis=0) for label in range(5)])
+    distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.98
     assert distances[np.arange(len(labels)), labels].sum() <= 0.3 * (points**2).sum()
 
@@ -63,7 +68,8 @@ def test_segments_of_fewer_customers_than_segments(spark):
     sales = [sale(customerId="future", productQuantity=None), sale(customerId="twin", productQuantity=-1)]
     sales += [sale(customerId="old", transactionDate=at(days=-11)), sale(customerId=None), sale(transactionDate=None)]
     activity = customer_activity(documents(spark, sales), AS_OF)
-    assert tuples(SegmentModel.fit(activity).assign(activity)) == [("future", 0, 1, 0, 0), ("old", 10, 1, 3, 1), ("twin", 0, 1, 0, 0)]
+    segmented = tuples(SegmentModel.fit(activity).assign(activity))
+    assert segmented == [("future", 0, 1, 0, 0), ("old", 10, 1, 3, 1), ("twin", 0, 1, 0, 0)]
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
@@ -71,7 +77,8 @@ def test_forecasts_are_least_squares_fits(spark, request, data):
     folder, start = request.getfixturevalue(data), date(2024, 1, 1)
     priced = stored_transactions(spark, folder).where(has_revenue())
     history = defaultdict(lambda: [0] * 182)
-    for currency, category, moment, cents in tuples(priced.select("currency", "productCategory", "transactionDate", revenue_cents().alias("cents")).dropna()):
+    priced = priced.select("currency", "productCategory", "transactionDate", revenue_cents().alias("cents"))
+    for currency, category, moment, cents in tuples(priced.dropna()):
         if 0 <= (moment.date() - start).days < 182:
             history[currency, category][(moment.date() - start).days] += cents
     design = np.column_stack([np.arange(196), np.tile(np.eye(7), (28, 1))])
@@ -85,6 +92,18 @@ def test_forecasts_are_least_squares_fits(spark, request, data):
         assert row["fit_error"] == pytest.approx(np.sqrt(np.mean((series - fitted[:182]) ** 2)), abs=noise)
 
 
+def test_a_backtest_sees_only_the_days_before_its_forecast(spark):
+    """Revenue rises by 1 a day on top of a weekday pattern, but the last day brings no sale at all."""
+    revenues = [100.0 + day + 10 * (day % 7) for day in range(35)]
+    sales = [
+        sale(transactionDate=at(days=day), productPrice=revenue, productQuantity=1)
+        for day, revenue in enumerate(revenues[:-1])
+    ]
+    [figures] = tuples(backtest(documents(spark, sales), at(days=35).date(), history_weeks=3))
+    naive_error = (7 * 7 + 6 * 14 + revenues[20]) / 14
+    assert figures[2:] == pytest.approx((sum(revenues[21:-1]), sum(revenues[21:]), revenues[-1] / 14, naive_error))
+
+
 def test_categories_beat_a_lookup_by_product_id(spark, sample_dir, other_future_dir, stored, tmp_path):
     seen, held_out = defaultdict(Counter), {}
     for row in stored:
@@ -93,21 +112,23 @@ def test_categories_beat_a_lookup_by_product_id(spark, sample_dir, other_future_
         else:
             held_out[row["_id"]] = row
     lookup = {product: min(votes, key=lambda name: (-votes[name], name)) for product, votes in seen.items() if product}
-    predicted = dict(tuples(predictions.category_prediction(spark, sample_dir, str(tmp_path)), "_id", "predicted_category"))
+    columns = ["_id", "predicted_category"]
+    predicted = dict(tuples(predictions.category_prediction(spark, sample_dir, str(tmp_path)), *columns))
     assert predicted.keys() == held_out.keys() and None not in predicted.values()
 
     judged = [row for row in held_out.values() if row["productCategory"] is not None]
     accuracy = np.mean([predicted[row["_id"]] == row["productCategory"] for row in judged])
     assert accuracy >= np.mean([lookup.get(row["productId"]) == row["productCategory"] for row in judged])
     assert reported(spark, tmp_path) == [{"judged": len(judged), "accuracy": pytest.approx(accuracy)}]
-    assert dict(tuples(predictions.category_prediction(spark, other_future_dir), "_id", "predicted_category")) == predicted
+    assert dict(tuples(predictions.category_prediction(spark, other_future_dir), *columns)) == predicted
 
 
 def test_unknown_products_go_by_their_name_and_then_by_the_commonest_category(spark):
     known = [sale(productId=f"k{n}", productName=f"model{n} kettle") for n in range(6)]
     known += [sale(productId=f"t{n}", productName=f"model{n} tent", productCategory="sports") for n in range(5)]
-    unknown = [sale(productId="new", productName="padding " * 2000 + "TENT", productPrice=math.nan), dict.fromkeys(sale())]
-    predicted = categories.predict_categories(documents(spark, unknown), categories.learn_rules(documents(spark, known)))
+    unknown = [sale(productId="new", productName="padding " * 2000 + "TENT", productPrice=math.nan), {}]
+    rules = categories.learn_rules(documents(spark, known))
+    predicted = categories.predict_categories(documents(spark, unknown), rules)
     assert [row[1] for row in tuples(predicted, "_id", "predicted_category")] == ["sports", "home"]
 
 
@@ -132,13 +153,15 @@ def test_repeat_purchases_are_predicted_from_the_past_alone(spark, sample_dir, o
     area, error = area_under_roc(chances, outcomes), np.mean((chances - outcomes) ** 2)
     recency_area = area_under_roc([row[2].timestamp() for row in predicted], outcomes)
     assert area >= recency_area and error < outcomes.var()
-    figures = {row["predictor"]: (row["area_under_roc"], row["mean_squared_error"]) for row in reported(spark, tmp_path)}
+    quality = reported(spark, tmp_path)
+    figures = {row["predictor"]: (row["area_under_roc"], row["mean_squared_error"]) for row in quality}
     assert figures == {
         "model": pytest.approx((area, error)),
         "recency": (pytest.approx(recency_area), None),
         "constant": pytest.approx((0.5, outcomes.var())),
     }
-    assert [row[4] for row in tuples(predictions.repeat_purchase_prediction(spark, other_future_dir))] == pytest.approx(chances)
+    with_other_future = tuples(predictions.repeat_purchase_prediction(spark, other_future_dir))
+    assert [row[4] for row in with_other_future] == pytest.approx(chances)
 
 
 def test_a_history_with_one_outcome_gives_the_base_rate(spark):
@@ -173,9 +196,8 @@ def test_recommendations_beat_the_best_seller_list(spark, sample_dir, other_futu
 
 def test_customers_who_own_nearly_everything_get_what_is_left(spark):
     bought = {"all": "abcdefgh", "most": "abcdefg", "one": "b"}
-    sales = [sale(customerId=customer, productId=product) for customer, products in bought.items() for product in products]
-    owned = recommendations.owned_products(documents(spark, sales + sales + [sale(productQuantity=-1)]))
-    picks = tuples(recommendations.recommend(owned, recommendations.taste_groups(owned)))
+    sales = [sale(customerId=customer, productId=product) for customer in bought for product in bought[customer]]
+    picks = tuples(Recommender.fit(documents(spark, sales + sales + [sale(productQuantity=-1)])).picks())
     assert picks == [("most", 1, "h"), *[("one", rank, product) for rank, product in enumerate("acdef", start=1)]]
 
 
@@ -196,13 +218,15 @@ def test_planted_anomalies_get_the_top_scores_and_the_right_reason(spark):
         return sale(customerId=f"c{customer}", transactionId=name, **fields)
 
     ordinary = [purchase(customer, "ordinary") for customer in range(8) for _ in range(60)]
-    planted = [purchase(customer, aspect, **{aspect: habit(customer + 1)[aspect]}) for customer, aspect in enumerate(ASPECTS)]
+    planted = [purchase(n, aspect, **{aspect: habit(n + 1)[aspect]}) for n, aspect in enumerate(ASPECTS)]
     strangers = [purchase(0, "stranger") | {"customerId": name} for name in (None, "new")] + [dict.fromkeys(sale())]
-    scored = sorted(records(anomaly_scores(documents(spark, ordinary + planted + strangers))), key=lambda row: -row["anomaly_score"])
+    scores = anomaly_scores(documents(spark, ordinary + planted + strangers))
+    scored = records(scores.orderBy("anomaly_score", ascending=False))
     assert len(scored) == len(ordinary + planted + strangers)
     known = [row for row in scored if row["transactionId"] != "stranger"]
     assert {(row["transactionId"], row["main_reason"]) for row in known[:4]} == {(aspect, aspect) for aspect in ASPECTS}
-    assert [row["anomaly_score"] for row in scored if row["transactionId"] == "stranger"] == pytest.approx([4, 4], abs=0.2)
+    of_strangers = [row["anomaly_score"] for row in scored if row["transactionId"] == "stranger"]
+    assert of_strangers == pytest.approx([4, 4], abs=0.2)
     assert (scored[-1]["anomaly_score"], scored[-1]["main_reason"]) == (0, None)
 
 

@@ -38,7 +38,8 @@ def rows():
 
 
 def groups_of(rows):
-    return [list(members) for _, members in groupby(sorted(rows, key=itemgetter("group", "place")), itemgetter("group"))]
+    in_order = sorted(rows, key=itemgetter("group", "place"))
+    return [list(members) for _, members in groupby(in_order, itemgetter("group"))]
 
 
 @pytest.mark.parametrize("blocking", BLOCKINGS)
@@ -70,6 +71,24 @@ def test_max_before(spark, rows, blocking):
     assert tuples(marked, "place", "high") == sorted(expected)
 
 
+@pytest.mark.parametrize("threshold", [-5, 19])
+def test_previous_row_that_meets_a_condition(spark, rows, threshold):
+    among = F.col("amount") >= threshold
+    found = ordered.with_previous(frame(spark, rows, SCHEMA), ["group"], ["place"], among=among)
+    expected = [
+        (row["place"], max((other["place"] for other in members[:index] if other["amount"] >= threshold), default=None))
+        for members in groups_of(rows)
+        for index, row in enumerate(members)
+    ]
+    assert tuples(found, "place", F.col("previous.place").alias("previous")) == sorted(expected)
+
+
+def test_a_previous_row_is_carried_across_all_blocks(spark):
+    rows = spark.range(400).withColumn("group", F.lit("hot"))
+    found = ordered.with_previous(rows, ["group"], ["id"], among=F.col("id") == 0)
+    assert tuples(found.groupBy("previous.id").count()) == [(None, 1), (0, 399)]
+
+
 def test_quantiles_are_exact_and_skip_nulls(spark, rows):
     shares = [Fraction(1, 100), Fraction(1, 4), Fraction(1, 2), Fraction(95, 100), Fraction(1)]
     spread = ordered.distribution(frame(spark, rows, SCHEMA), ["group"], "mark")
@@ -77,5 +96,6 @@ def test_quantiles_are_exact_and_skip_nulls(spark, rows):
     expected = []
     for members in groups_of(rows):
         marks = sorted(row["mark"] for row in members if row["mark"] is not None)
-        expected.append((members[0]["group"], *[marks[math.ceil(len(marks) * share) - 1] if marks else None for share in shares]))
+        quantiles = [marks[math.ceil(len(marks) * share) - 1] if marks else None for share in shares]
+        expected.append((members[0]["group"], *quantiles))
     assert tuples(found) == expected

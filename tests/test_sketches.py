@@ -35,11 +35,14 @@ def test_distinct_customers(spark, data_dir):
 
 def test_a_customer_sketch_stays_small_and_close_for_many_customers(spark):
     sales = spark.range(500_000).select(
-        F.col("id").cast("string").alias("customerId"), F.lit(NOON).alias("transactionDate"), F.lit("home").alias("productCategory")
+        F.col("id").cast("string").alias("customerId"),
+        F.lit(NOON).alias("transactionDate"),
+        F.lit("home").alias("productCategory"),
     )
     daily = sketches.daily_customer_sketches(sales)
     assert len(daily.first().sketch) < 33_000
-    assert [row.customers for row in sketches.estimate_customers(daily).collect()] == pytest.approx([500_000] * 3, rel=0.02)
+    found = [row.customers for row in sketches.estimate_customers(daily).collect()]
+    assert found == pytest.approx([500_000] * 3, rel=0.02)
 
 
 def test_revenue_quantiles(spark, data_dir):
@@ -66,7 +69,8 @@ def test_heavy_hitters_among_far_more_values_than_counters(spark, tmp_path):
         random.Random(part).shuffle(customers)
         counts.update(name for name in customers if name is not None)
         payloads = ["{}" if name is None else f'{{"customerId": "{name}"}}' for name in customers]
-        deliver(tmp_path / "topic_messages.parquet", [message(n, text, partition=part) for n, text in enumerate(payloads)])
+        published = [message(offset, text, partition=part) for offset, text in enumerate(payloads)]
+        deliver(tmp_path / "topic_messages.parquet", published)
         found = records(estimates.approx_heavy_hitters(spark, str(tmp_path), str(tmp_path / "output")))
         forget_last_commit(tmp_path / "output/heavy_hitters/checkpoint")
     assert {row["dimension_value"] for row in found} == {"hot", "steady", ""}

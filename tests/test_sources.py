@@ -99,7 +99,8 @@ def test_kafka_options():
         "minPartitions": "64",
         "maxOffsetsPerTrigger": "500",
     }
-    assert json.loads(topic.starting_at({1: 70}).read_options()["startingOffsets"]) == {"sales": {"0": -2, "1": 70, "2": -2}}
+    starts = topic.starting_at({1: 70}).read_options()["startingOffsets"]
+    assert json.loads(starts) == {"sales": {"0": -2, "1": 70, "2": -2}}
     assert topic.write_options().items() >= {"topic": "sales", "kafka.acks": "all"}.items()
 
 

@@ -77,12 +77,16 @@ def test_both_ends_of_the_time_range_occur(spark):
 def test_the_stream_publishes_a_quarter_per_batch(spark, awkward_dir):
     count = len(read_table(awkward_dir, "pending_transactions"))
     published = records(publishing.generate_stream(spark, awkward_dir).orderBy("row_id"))
-    assert [(row["row_id"], row["batch_index"]) for row in published] == [(n, n // math.ceil(count / 4)) for n in range(count)]
+    rate = math.ceil(count / 4)
+    assert [(row["row_id"], row["batch_index"]) for row in published] == [(n, n // rate) for n in range(count)]
     assert all(row["message_key"] == json.loads(row["payload"])["transactionId"] for row in published)
 
 
-@pytest.mark.parametrize("name", ["gen_uuid", "gen_choice", "gen_price", "gen_quantity", "gen_customer", "gen_event_time"])
+@pytest.mark.parametrize(
+    "name", ["gen_uuid", "gen_choice", "gen_price", "gen_quantity", "gen_customer", "gen_event_time"]
+)
 def test_stand_ins_are_the_generated_sale_of_each_document_id(spark, tiny_dir, name):
     stand_ins = getattr(publishing, name)(spark, tiny_dir)
     ids = stored_transactions(spark, tiny_dir).select("_id").repartition(3)
-    assert tuples(stand_ins) == tuples(SalesGenerator().sales_for(ids.withColumn("row_id", ids["_id"])), *stand_ins.columns)
+    generated = SalesGenerator().sales_for(ids.withColumn("row_id", ids["_id"]))
+    assert tuples(stand_ins) == tuples(generated, *stand_ins.columns)

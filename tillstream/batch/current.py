@@ -17,7 +17,8 @@ class CurrentSales:
 
     def load(self, documents: DataFrame) -> None:
         """Start afresh from the latest stored document of each transaction."""
-        self.table.replace(with_revenue(latest_documents(documents).select(*FIELDS)).withColumn("origin", F.lit("kept")))
+        sales = with_revenue(latest_documents(documents).select(*FIELDS))
+        self.table.replace(sales.withColumn("origin", F.lit("kept")))
 
     def merge(self, messages: DataFrame) -> None:
         """Apply each id's last message. Only changed rows are written, all at once or not at all."""

@@ -40,8 +40,8 @@ class DailyRollup:
             (after.isNull() | (offset > after)) & (offset <= F.col("last_offset"))
         )
         added = _daily_totals(parse_fields(fresh, _FIELDS)).withColumn("added", F.col("transactions"))
-        totals = self.table.read().unionByName(added).groupBy(*_KEYS).agg(*merged_totals(), F.sum("added").alias("added"))
-        self.table.replace(totals, label)
+        both = self.table.read().unionByName(added)
+        self.table.replace(both.groupBy(*_KEYS).agg(*merged_totals(), F.sum("added").alias("added")), label)
 
     def read(self) -> DataFrame:
         """The totals, with `added` counting the transactions that came from messages."""
@@ -55,7 +55,9 @@ class DailyRollup:
         offsets = messages.select(*POSITION, F.lit(None).cast("long").alias("applied"))
         if label := self.table.last_label():
             offsets = offsets.union(self._offsets(label).read().select(*TOPIC_PARTITION, "last_offset", "last_offset"))
-        return offsets.groupBy(*TOPIC_PARTITION).agg(F.max("applied").alias("after_offset"), F.max("offset").alias("last_offset"))
+        return offsets.groupBy(*TOPIC_PARTITION).agg(
+            F.max("applied").alias("after_offset"), F.max("offset").alias("last_offset")
+        )
 
 
 def _daily_totals(sales: DataFrame) -> DataFrame:

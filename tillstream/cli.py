@@ -67,8 +67,9 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _resume(spark: SparkSession, args: Arguments) -> None:
     """Take over from a stopped ingest at the last committed offsets of its progress log."""
-    topic, progress = _topic(args.source, args), spark.read.schema(PROGRESS).parquet(args.progress)
-    finish(ingest.start_resumed_ingest(topic, progress, _store(args.target, args.format), args.checkpoint, not args.once))
+    topic, store = _topic(args.source, args), _store(args.target, args.format)
+    progress = spark.read.schema(PROGRESS).parquet(args.progress)
+    finish(ingest.start_resumed_ingest(topic, progress, store, args.checkpoint, not args.once))
 
 
 def _upsert(spark: SparkSession, args: Arguments) -> None:

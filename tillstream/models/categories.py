@@ -56,9 +56,9 @@ def accuracy(predicted: DataFrame) -> DataFrame:
 
 def _product() -> Column:
     """All that the model sees of a sale. As a struct, it joins even where a field is null."""
-    price_band = F.floor(F.log2("productPrice") * _PRICE_BANDS_PER_DOUBLING)
-    known_price = F.col("productPrice") < float("inf")
-    return F.struct("productId", "productName", "productBrand", F.when(known_price, price_band).alias("band")).alias("product")
+    price = F.col("productPrice")
+    band = F.when(price < float("inf"), F.floor(F.log2(price) * _PRICE_BANDS_PER_DOUBLING))
+    return F.struct("productId", "productName", "productBrand", band.alias("band")).alias("product")
 
 
 def _clues() -> Column:

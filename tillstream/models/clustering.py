@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 
-_POINTS_PER_TASK = 50_000
+_POINTS_PER_TASK = 25_000
+_MAX_TASKS = 10_000
 # MLlib fails if its sampling finds fewer starting centres than k, which its default of 2 steps can.
 _SAMPLING_STEPS = 4
 
@@ -20,4 +21,5 @@ def fit_k_means(points: DataFrame, keys: Sequence[str], k: int, **settings: obje
     if min(k, count) < 2:
         return None
     k_means = KMeans(k=min(k, count), weightCol="weight", initSteps=_SAMPLING_STEPS, **settings)
-    return k_means.fit(points.repartition(count // _POINTS_PER_TASK + 1, *keys).sortWithinPartitions(*keys))
+    tasks = min(count // _POINTS_PER_TASK + 1, _MAX_TASKS)
+    return k_means.fit(points.repartition(tasks, *keys).sortWithinPartitions(*keys))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.money import has_revenue, revenue_cents, to_amount
 from tillstream.functions.times import utc_date
 from tillstream.operators.reports import slice_sales
+from tillstream.sources.workspace import materialize
 
 _SERIES = ["currency", "productCategory"]
 _NOISE = 1e-6
@@ -26,9 +27,8 @@ def forecast_revenue(sales: DataFrame, first_day: date, history_weeks: int = 26,
     start = first_day - timedelta(days=history_days)
     day = F.col("day")
     series = (
-        slice_sales(sales.where(has_revenue()).dropna(subset=_SERIES), start, first_day)
-        .groupBy(*_SERIES, F.datediff(utc_date("transactionDate"), F.lit(start)).alias("day"))
-        .agg(to_amount(F.sum(revenue_cents())).alias("revenue"))
+        _daily_revenue(sales, start, first_day)
+        .withColumn("day", F.datediff("sale_day", F.lit(start)))
         .groupBy(*_SERIES)
         # At most one entry per day of the history.
         .agg(F.map_from_entries(F.collect_list(F.struct("day", "revenue"))).alias("by_day"))
@@ -52,5 +52,40 @@ def forecast_revenue(sales: DataFrame, first_day: date, history_weeks: int = 26,
     )
 
 
+def backtest(sales: DataFrame, end_day: date, history_weeks: int = 24, horizon_days: int = 14) -> DataFrame:
+    """How far each series' forecast for the last `horizon_days` before `end_day` was from what happened.
+
+    `forecast_error` is the mean absolute error per day. `naive_error` is that of simply repeating
+    the last week before the forecast, which a forecast has to beat to be of use.
+    """
+    first_day = end_day - timedelta(days=horizon_days)
+    last_week = first_day - timedelta(days=7)
+    daily = materialize(_daily_revenue(sales, last_week, end_day))
+    same_weekday = F.date_add(F.lit(last_week), F.datediff("forecast_day", F.lit(first_day)) % 7)
+    actual = F.col("actual")
+    return (
+        forecast_revenue(sales, first_day, history_weeks, horizon_days)
+        .withColumn("same_weekday", same_weekday)
+        .join(daily.toDF(*_SERIES, "forecast_day", "actual"), [*_SERIES, "forecast_day"], "left")
+        .join(daily.toDF(*_SERIES, "same_weekday", "naive"), [*_SERIES, "same_weekday"], "left")
+        .fillna(0, ["actual", "naive"])
+        .groupBy(*_SERIES)
+        .agg(
+            F.sum(actual).alias("actual_revenue"),
+            F.sum("forecast").alias("forecast_revenue"),
+            F.avg(F.abs(F.col("forecast") - actual)).alias("forecast_error"),
+            F.avg(F.abs(F.col("naive") - actual)).alias("naive_error"),
+        )
+    )
+
+
+def _daily_revenue(sales: DataFrame, first_day: date, end_day: date) -> DataFrame:
+    return (
+        slice_sales(sales.where(has_revenue()).dropna(subset=_SERIES), first_day, end_day)
+        .groupBy(*_SERIES, utc_date("transactionDate").alias("sale_day"))
+        .agg(to_amount(F.sum(revenue_cents())).alias("revenue"))
+    )
+
+
 def _without_noise(value: Column) -> Column:
     return F.when(F.abs(value) < _NOISE, 0.0).otherwise(value)

@@ -5,6 +5,8 @@ their group that they do not have yet. No pairs of products or of customers and
 scored, so the work grows in step with the purchases.
 """
 
+from dataclasses import dataclass, replace
+
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,79 +16,94 @@ from tillstream.operators.ordered import in_range_blocks, top_rows, with_sums_be
 from tillstream.sources.workspace import materialize
 
 _OWNED = ["customerId", "productId"]
+# The group that has no buyers of its own, so that its chart is the overall best-seller list.
+_EVERYBODY = -1
 # Products are hashed onto this many axes, which bounds a customer's vector however much they buy.
-_TASTE_AXES = 8_192
+_TASTE_AXES = 4_096
 # A group needs about this many customers before its best sellers say more than chance does.
 _CUSTOMERS_PER_GROUP = 40
 
 
-def owned_products(sales: DataFrame) -> DataFrame:
-    """The distinct pairs of a customer and a product that they bought."""
+@dataclass(frozen=True)
+class Recommender:
+    """Three tables: who has `owned` what, the `taste` group of all `customers`, and each group's `charts`."""
+
+    owned: DataFrame
+    customers: DataFrame
+    charts: DataFrame
+
+    @classmethod
+    def fit(cls, sales: DataFrame, max_groups: int = 24, seed: int = 42) -> "Recommender":
+        """Learn from the sales with a customer, a product and a positive quantity; repeats change nothing."""
+        owned = materialize(_owned_products(sales))
+        axes = F.sort_array(F.collect_set(F.pmod(F.xxhash64("productId"), F.lit(_TASTE_AXES))))
+        customers = materialize(owned.groupBy("customerId").agg(F.count("*").alias("products"), axes.alias("axes")))
+        groups = min(max_groups, customers.count() // _CUSTOMERS_PER_GROUP)
+        customers = _with_taste(customers, groups, seed)
+        return cls(owned, customers, _charts(owned.join(customers, "customerId"), groups))
+
+    def picks(self, k: int = 5) -> DataFrame:
+        """For each customer, the `k` products that rank highest in their group among those they lack.
+
+        A customer who owns n products is sure to find them in the first n + k places, so only those are read.
+        """
+        places = self.customers.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("products") + k)))
+        offers = places.join(self.charts, ["taste", "place"]).join(self.owned, _OWNED, "left_anti")
+        best = top_rows(offers, ["customerId"], ["place"], k, "pick_rank")
+        return best.select("customerId", "pick_rank", "productId")
+
+    def hit_rates(self, picks: DataFrame, later_sales: DataFrame, k: int = 5) -> DataFrame:
+        """The share of `judged` customers who went on to buy one of their picks, or of `k` plain best sellers.
+
+        A customer is judged if they later bought a product that could have been recommended to them.
+        """
+        new_to_them = materialize(
+            _owned_products(later_sales)
+            .join(self.owned, _OWNED, "left_anti")
+            .join(self.charts.where(F.col("taste") == _EVERYBODY), "productId", "left_semi")
+            .join(self.customers, "customerId", "left_semi")
+        )
+        judged = self.customers.join(new_to_them, "customerId", "left_semi")
+        best_sellers = replace(self, customers=judged.withColumn("taste", F.lit(_EVERYBODY))).picks(k)
+        methods = {"taste_groups": picks, "popularity": best_sellers}
+        for method, offered in methods.items():
+            new_to_them = new_to_them.join(offered.select(*_OWNED, F.lit(True).alias(method)), _OWNED, "left")
+        return (
+            new_to_them.groupBy("customerId")
+            .agg(*[F.max(method).alias(method) for method in methods])
+            .unpivot([], list(methods), "method", "hit")
+            .groupBy("method")
+            .agg(F.count("*").alias("judged"), F.count("hit").alias("hits"))
+            .withColumn("hit_rate", F.col("hits") / F.col("judged"))
+        )
+
+
+def _owned_products(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("productQuantity") > 0).select(*_OWNED).dropna().distinct()
 
 
-def taste_groups(owned: DataFrame, max_groups: int = 24, seed: int = 42) -> DataFrame:
-    """Each customer's `taste` group, by k-means on the angle between their sets of products."""
-    axis = F.pmod(F.xxhash64("productId"), F.lit(_TASTE_AXES))
-    customers = materialize(owned.groupBy("customerId").agg(F.sort_array(F.collect_set(axis)).alias("axes")))
+def _with_taste(customers: DataFrame, groups: int, seed: int) -> DataFrame:
+    """Replace `axes` by a `taste` group, found by k-means on the angle between sets of products."""
     as_vectors = HashingTF(inputCol="axes", outputCol="features", numFeatures=_TASTE_AXES, binary=True).transform
     points = as_vectors(customers.groupBy("axes").agg(F.count("*").alias("weight")))
-    groups = min(max_groups, customers.count() // _CUSTOMERS_PER_GROUP)
     clusters = fit_k_means(points, ["axes"], groups, seed=seed, distanceMeasure="cosine", maxIter=15)
     if clusters is None:
-        return one_group(customers)
-    return materialize(clusters.transform(as_vectors(customers)).select("customerId", F.col("prediction").alias("taste")))
-
-
-def one_group(owned: DataFrame) -> DataFrame:
-    """All customers in the same `taste` group, which turns `recommend` into a plain best-seller list."""
-    return owned.select("customerId").distinct().withColumn("taste", F.lit(0))
-
-
-def recommend(owned: DataFrame, tastes: DataFrame, k: int = 5) -> DataFrame:
-    """For each customer, the `k` products that rank highest in their group among those they lack.
-
-    A customer who owns n products is sure to find them in the first n + k places, so only those are read.
-    """
-    owned_counts = owned.groupBy("customerId").agg(F.count("*").alias("owned"))
-    places = tastes.join(owned_counts, "customerId").withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + k)))
-    offers = places.join(_group_charts(owned, tastes), ["taste", "place"]).join(owned, _OWNED, "left_anti")
-    return top_rows(offers, ["customerId"], ["place"], k, "pick_rank").select("customerId", "pick_rank", "productId")
-
-
-def hit_rates(picks: dict[str, DataFrame], owned: DataFrame, bought_later: DataFrame) -> DataFrame:
-    """Per named set of picks, the share of `judged` customers who went on to buy one of theirs.
-
-    A customer is judged if they later bought a product that could have been recommended to them.
-    """
-    new_to_them = (
-        bought_later.join(owned, _OWNED, "left_anti")
-        .join(materialize(owned.select("productId").distinct()), "productId", "left_semi")
-        .select(*_OWNED)
-    )
-    for method, rows in picks.items():
-        new_to_them = new_to_them.join(rows.select(*_OWNED, F.lit(True).alias(method)), _OWNED, "left")
-    return (
-        new_to_them.groupBy("customerId")
-        .agg(*[F.max(method).alias(method) for method in picks])
-        .join(owned.select("customerId").distinct(), "customerId", "left_semi")
-        .unpivot([], list(picks), "method", "hit")
-        .groupBy("method")
-        .agg(F.count("*").alias("judged"), F.count("hit").alias("hits"))
-        .withColumn("hit_rate", F.col("hits") / F.col("judged"))
-    )
+        return customers.select("customerId", "products", F.lit(_EVERYBODY).alias("taste"))
+    grouped = clusters.transform(as_vectors(customers))
+    return materialize(grouped.select("customerId", "products", F.col("prediction").alias("taste")))
 
 
-def _group_charts(owned: DataFrame, tastes: DataFrame) -> DataFrame:
+def _charts(purchases: DataFrame, groups: int) -> DataFrame:
     """Every product's `place` in each group: by buyers in the group, then by buyers overall, then by id."""
-    group_count = tastes.agg(F.zeroifnull(F.max("taste")) + 1).first()[0]
-    buyers = owned.join(tastes, "customerId") if group_count > 1 else owned.withColumn("taste", F.lit(0))
-    by_group = F.array(*[F.count_if(F.col("taste") == group) for group in range(group_count)])
-    charts = (
-        buyers.groupBy("productId")
-        .agg(F.count("*").alias("all_buyers"), by_group.alias("by_group"))
-        .select("productId", "all_buyers", F.posexplode("by_group").alias("taste", "buyers"), F.lit(1).alias("products"))
+    by_group = [
+        F.struct(F.lit(group).alias("taste"), F.count_if(F.col("taste") == group).alias("buyers"))
+        for group in (_EVERYBODY, *range(groups))
+    ]
+    entries = (
+        purchases.groupBy("productId")
+        .agg(F.count("*").alias("all_buyers"), F.array(*by_group).alias("by_group"))
+        .select("productId", "all_buyers", F.inline("by_group"), F.lit(1).alias("entries"))
     )
     order = [F.desc("buyers"), F.desc("all_buyers"), "productId"]
-    ranked = with_sums_before(in_range_blocks(charts, "taste", *order), ["taste"], order, ["products"])
-    return materialize(ranked.select("taste", (F.col("products_before") + 1).alias("place"), "productId"))
+    ranked = with_sums_before(in_range_blocks(entries, "taste", *order), ["taste"], order, ["entries"])
+    return materialize(ranked.select("taste", (F.col("entries_before") + 1).alias("place"), "productId"))

@@ -22,7 +22,8 @@ def purchase_histories(sales: DataFrame, cutoff: datetime, horizon: timedelta =
     moment = F.col("transactionDate")
     earlier = F.when(moment < instant(cutoff), moment)
     return (
-        sales.where((F.col("productQuantity") > 0) & F.col("customerId").isNotNull() & (moment < instant(cutoff + horizon)))
+        sales.where((F.col("productQuantity") > 0) & F.col("customerId").isNotNull())
+        .where(moment < instant(cutoff + horizon))
         .groupBy("customerId", time_slot(earlier, DAY).alias("day"))
         .agg(F.count(earlier).alias("purchases"), F.min(earlier).alias("first"), F.max(earlier).alias("last"))
         .groupBy("customerId")
@@ -73,8 +74,11 @@ def quality(predicted: DataFrame) -> DataFrame:
     "recency" ranks customers by their last purchase, and "constant" gives all the true base rate.
     """
     returned = F.col("bought_again").cast("int")
-    base_rate = predicted.agg(F.avg(returned)).scalar()
-    scores = {"model": F.col("probability"), "recency": F.unix_micros("last_purchase").cast("double"), "constant": base_rate}
+    scores = {
+        "model": F.col("probability"),
+        "recency": F.unix_micros("last_purchase").cast("double"),
+        "constant": predicted.agg(F.avg(returned)).scalar(),
+    }
     tied = (
         predicted.withColumns(scores)
         .unpivot("bought_again", list(scores), "predictor", "score")
@@ -93,7 +97,8 @@ def quality(predicted: DataFrame) -> DataFrame:
 
 
 def _features(cutoff: datetime) -> list[Column]:
-    idle_days, known_days = (micros_between(name, instant(cutoff)) / micros(DAY) for name in ("last_purchase", "first_purchase"))
+    idle_days = micros_between("last_purchase", instant(cutoff)) / micros(DAY)
+    known_days = micros_between("first_purchase", instant(cutoff)) / micros(DAY)
     visits = F.col("shopping_days")
     # How many visits the customer would have made by now at their former pace. A month is added
     # to the time they were active, so that one busy day does not look like a daily habit.

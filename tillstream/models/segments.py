@@ -62,9 +62,10 @@ class SegmentModel(SavedAsRow):
     def assign(self, activity: DataFrame) -> DataFrame:
         """Append `segment`, the number of the nearest centre. Customers need not have been in the training."""
         point = _standardized(self.means, self.scales)
-        distances = [sum((value - aim) * (value - aim) for value, aim in zip(point, centre)) for centre in self.centres]
-        options = [F.struct(distance.alias("distance"), F.lit(number).alias("segment")) for number, distance in enumerate(distances)]
-        return activity.withColumn("segment", F.array_min(F.array(*options))["segment"])
+        distances = F.array(
+            *[sum((value - aim) * (value - aim) for value, aim in zip(point, centre)) for centre in self.centres]
+        )
+        return activity.withColumn("segment", F.array_position(distances, F.array_min(distances)).cast("int") - 1)
 
 
 def _standardized(means: list[float], scales: list[float]) -> list[Column]:

@@ -107,7 +107,8 @@ def _contenders(baskets: Baskets, small_pairs: DataFrame, k: int) -> DataFrame:
     reaches_bar = _standing("ceiling") <= F.col("bar")
 
     # A product without a bar has fewer than k companions, and they are all among the likely ones.
-    from_small = baskets.with_ceiling(small_pairs).join(bars, "productId", "left").where(F.col("bar").isNull() | reaches_bar)
+    from_small = baskets.with_ceiling(small_pairs).join(bars, "productId", "left")
+    from_small = from_small.where(F.col("bar").isNull() | reaches_bar)
     unsettled = masks.join(bars, "productId").where(F.col("in_large") >= -F.col("bar.negated_baskets"))
     lowest_bars = unsettled.groupBy(*SPAN).agg(F.max("bar").alias("bar"))
     challengers = masks.withColumn("companion_id", F.col("productId")).join(lowest_bars, SPAN)
@@ -120,7 +121,6 @@ def _front_runners(masks: DataFrame, count: int) -> DataFrame:
     """The masks of each large basket's most widespread products, and of those that win its ties."""
     is_member = F.getbit("days", F.col("day")) == 1
     members = masks.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(63)))).where(is_member)
-    widespread, first_by_id = (
-        top_rows(members, [*SPAN, "day"], order, count, "place") for order in ([F.desc("in_large"), "productId"], ["productId"])
-    )
+    widespread = top_rows(members, [*SPAN, "day"], [F.desc("in_large"), "productId"], count, "place")
+    first_by_id = top_rows(members, [*SPAN, "day"], ["productId"], count, "place")
     return materialize(widespread.union(first_by_id).select(*masks.columns).distinct())

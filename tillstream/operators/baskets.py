@@ -18,7 +18,7 @@ from tillstream.functions.times import DAY, time_slot
 from tillstream.sources.workspace import materialize
 
 # A basket of up to this many purchases is small. The limit changes how work is done, never a result.
-SMALL_BASKET = 100
+SMALL_BASKET = 200
 
 PAIR = ["productId", "companion_id"]
 SPAN = ["customerId", "span"]
@@ -71,10 +71,11 @@ class Baskets:
     @cached_property
     def products(self) -> DataFrame:
         """Per product, the baskets that hold it (`held_in`) and how many of them are large (`in_large`)."""
-        counts = self.small.select(F.explode("products").alias("productId"), F.lit(1).alias("held_in"), F.lit(0).alias("in_large"))
+        counts = self.small.select(F.explode("products"), F.lit(1), F.lit(0)).toDF("productId", "held_in", "in_large")
         if self.large is not None:
             counts = counts.union(self.large.select("productId", F.bit_count("days"), F.bit_count("days")))
-        return materialize(counts.groupBy("productId").agg(*[F.sum(name).alias(name) for name in ("held_in", "in_large")]))
+        sums = [F.sum(name).alias(name) for name in ("held_in", "in_large")]
+        return materialize(counts.groupBy("productId").agg(*sums))
 
     def with_product_counts(self, pairs: DataFrame) -> DataFrame:
         """Append the columns of `products` for both members; the companion's are prefixed `companion_`."""
@@ -95,8 +96,8 @@ class Baskets:
             could_qualify = qualify(F.col("ceiling"), held_in, companion_held_in)
             # Without a small basket in common, a product's best hope is a partner in exactly its large ones.
             hopeful = self.large.join(self.products, "productId").where(qualify(in_large, held_in, in_large))
-            in_large_only = large_overlaps(hopeful, hopeful).where(F.col("productId") < F.col("companion_id"))
-            pairs = self.complete_pairs(self.with_ceiling(pairs).where(could_qualify), in_large_only.where(could_qualify))
+            overlaps = large_overlaps(hopeful, hopeful).where(F.col("productId") < F.col("companion_id"))
+            pairs = self.complete_pairs(self.with_ceiling(pairs).where(could_qualify), overlaps.where(could_qualify))
         passing = self.with_product_counts(pairs).where(qualify(F.col("baskets"), held_in, companion_held_in))
         return passing.select(*PAIR, "baskets")
 

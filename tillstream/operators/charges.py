@@ -1,46 +1,44 @@
-"""Sales that relate to an earlier one: double charges and returns.
+"""Sales that relate to an earlier one: double charges and returns, and what they do to revenue.
 
-Both jobs first reduce the store to each transaction's latest document, so replays and corrections
-are never mistaken for a second sale.
+The store is first reduced to each transaction's latest document, so replays and corrections are
+never mistaken for a second sale.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import HOUR, floor_div, micros, micros_between, time_slot, to_seconds
-from tillstream.operators.cleaning import latest_documents
+from tillstream.functions.money import has_revenue, revenue_cents, to_amount
+from tillstream.functions.times import micros, micros_between, to_seconds
+from tillstream.operators.cleaning import latest_documents, with_copies
 from tillstream.operators.joins import look_up
-from tillstream.operators.ordered import in_time_blocks, with_max_before
+from tillstream.operators.ordered import with_previous
+from tillstream.operators.reports import with_sale_month
 from tillstream.sources.workspace import materialize
 
 _SAME_GOODS = ["customerId", "productId", "currency"]
 _SAME_PURCHASE = [*_SAME_GOODS, "productPrice", "productQuantity"]
-_GAPS_PER_SLOT = 20
 
 
 def double_charges(documents: DataFrame, within: timedelta = timedelta(seconds=60)) -> DataFrame:
     """The purchases that repeat the one before under a new transaction id, at most `within` later."""
-    purchases = (
-        latest_documents(documents, [*_SAME_PURCHASE, "transactionDate"])
-        .dropna(subset=[*_SAME_PURCHASE, "transactionDate"])
-        .where(F.col("productQuantity") > 0)
-    )
-    # Purchases are compared within slots of time, which spreads a busy customer over many tasks.
-    # One near the end of its slot also appears in the next, as a possible predecessor only.
-    slot_length = max(within, timedelta(seconds=1)) * _GAPS_PER_SLOT
-    own_slot = time_slot("transactionDate", slot_length)
-    last_slot = floor_div(F.unix_micros("transactionDate") + micros(within), micros(slot_length))
-    in_order = Window.partitionBy(*_SAME_PURCHASE, "slot").orderBy("transactionDate", "transactionId")
-    paired = purchases.withColumn("slot", F.explode(F.sequence(own_slot, last_slot))).withColumns(
-        {
-            "previous_id": F.lag("transactionId").over(in_order),
-            "gap": micros_between(F.lag("transactionDate").over(in_order), "transactionDate"),
-        }
-    )
-    return paired.where((F.col("slot") == own_slot) & (F.col("gap") <= micros(within))).select(
-        "transactionId", "customerId", "transactionDate", "previous_id", to_seconds(F.col("gap")).alias("gap_seconds")
+    fields = [*_SAME_PURCHASE, "transactionDate"]
+    # Few purchases ever recur, and counting a hash of each rules out the rest before anything is sorted.
+    fingerprint = F.xxhash64(*_SAME_PURCHASE).alias("fingerprint")
+    recurring = documents.groupBy(fingerprint).count().where(F.col("count") > 1).drop("count")
+    purchases = latest_documents(documents, fields).dropna(subset=fields).where(F.col("productQuantity") > 0)
+    suspects = materialize(look_up(purchases.select("*", fingerprint), recurring, ["fingerprint"], "inner"))
+    return (
+        with_previous(suspects.select("transactionId", *fields), _SAME_PURCHASE, ["transactionDate", "transactionId"])
+        .where(_since_previous() <= micros(within))
+        .select(
+            "transactionId",
+            "customerId",
+            "transactionDate",
+            F.col("previous.transactionId").alias("previous_id"),
+            to_seconds(_since_previous()).alias("gap_seconds"),
+        )
     )
 
 
@@ -51,23 +49,16 @@ def match_returns(documents: DataFrame, within: timedelta = timedelta(hours=720)
     for a return that nothing matches. Returns and purchases share one timeline instead of being
     joined, so no pairs of them are ever formed.
     """
-    quantity = F.col("productQuantity")
-    latest = latest_documents(documents, [*_SAME_GOODS, "productQuantity", "transactionDate"])
-    # Returns are rare, so most purchases are ruled out before anything is sorted.
+    quantity, is_return = F.col("productQuantity"), F.col("is_return")
+    latest = latest_documents(documents, [*_SAME_GOODS, "productQuantity", "transactionDate"]).drop("copies")
+    # Returns are rare, so this rules out most purchases before any sorting, and all that have a null key.
     ever_returned = documents.where(quantity < 0).groupBy(*_SAME_GOODS).agg(F.lit(True).alias("ever_returned"))
-    flagged = look_up(latest, ever_returned, _SAME_GOODS)
-    sales = materialize(flagged.where((quantity < 0) | ((quantity > 0) & F.col("ever_returned"))))
-    matchable = F.concat(*_SAME_GOODS).isNotNull() & F.col("transactionDate").isNotNull()
-    purchase = F.when(quantity > 0, F.struct("transactionDate", "transactionId", "productQuantity"))
-    timeline = with_max_before(
-        in_time_blocks(sales.where(matchable), "transactionDate", HOUR),
-        _SAME_GOODS,
-        ["transactionDate", quantity < 0],
-        purchase,
-        "purchase",
-    )
-    returns = timeline.unionByName(sales.where(~matchable), allowMissingColumns=True).where(quantity < 0)
-    match = F.when(micros_between("purchase.transactionDate", "transactionDate") <= micros(within), F.col("purchase"))
+    flagged = look_up(latest.withColumn("is_return", quantity < 0), ever_returned, _SAME_GOODS)
+    sales = materialize(flagged.where(is_return | ((quantity > 0) & F.col("ever_returned"))))
+
+    order = ["transactionDate", "is_return", "transactionId"]
+    returns = with_previous(sales, _SAME_GOODS, order, ["productQuantity"], among=~is_return).where(is_return)
+    match = F.when(_since_previous() <= micros(within), F.col("previous"))
     return returns.select(
         "transactionId",
         "customerId",
@@ -76,3 +67,38 @@ def match_returns(documents: DataFrame, within: timedelta = timedelta(hours=720)
         match["transactionDate"].alias("purchased_at"),
         (match["productQuantity"] + quantity < 0).alias("exceeds_purchase"),
     )
+
+
+def revenue_bridge(documents: DataFrame) -> DataFrame:
+    """Per currency and month, the steps from the revenue as stored to what was really earned.
+
+    `stored_revenue` less `superseded` documents, `double_charged` purchases and `refunded` returns
+    is exactly `net_revenue`. Null is a currency and a month of its own.
+    """
+    charged_twice = double_charges(documents).select("transactionId", F.lit(True).alias("charged_twice"))
+    kind = (
+        F.when(F.col("_id") != F.col("kept_id"), "superseded")
+        .when(F.col("charged_twice"), "double_charged")
+        .when(F.col("productQuantity") < 0, "return")
+        .otherwise("sale")
+    )
+    totals = (
+        with_sale_month(look_up(with_copies(documents).where(has_revenue()), charged_twice, ["transactionId"]))
+        .groupBy("currency", "sale_month", kind.alias("kind"))
+        .agg(F.sum(revenue_cents()).alias("cents"))
+    )
+
+    def cents_of(*kinds: str) -> Column:
+        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("cents")).otherwise(0))
+
+    return totals.groupBy("currency", "sale_month").agg(
+        to_amount(F.sum("cents")).alias("stored_revenue"),
+        to_amount(cents_of("superseded")).alias("superseded"),
+        to_amount(cents_of("double_charged")).alias("double_charged"),
+        to_amount(-cents_of("return")).alias("refunded"),
+        to_amount(cents_of("sale", "return")).alias("net_revenue"),
+    )
+
+
+def _since_previous() -> Column:
+    return micros_between("previous.transactionDate", "transactionDate")

@@ -30,11 +30,10 @@ def latest_documents(documents: DataFrame, fields: Sequence[str] = _DETAILS) ->
     return _latest_per_id(documents, F.col("_id"), fields)
 
 
-def split_copies(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents to keep and those to remove, when each transaction keeps only its latest.
+def with_copies(documents: DataFrame) -> DataFrame:
+    """Append the number of `copies` of each document's transaction, and the `kept_id` of its latest.
 
-    Documents without a transaction id are all kept. Kept rows count their `copies`; removed rows
-    name the `kept_id` that supersedes them.
+    A document without a transaction id is its own only copy.
     """
     # Only ids and counts are aggregated, and only the few repeated ids are joined back.
     repeated = (
@@ -43,11 +42,15 @@ def split_copies(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.max("_id").alias("kept_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    marked = look_up(with_revenue(documents), repeated, ["transactionId"])
-    columns = ["_id", *FIELDS, "revenue"]
-    kept = marked.where(F.col("kept_id").isNull() | (F.col("_id") == F.col("kept_id")))
-    removed = marked.where(F.col("_id") != F.col("kept_id"))
-    return kept.select(*columns, F.coalesce("copies", F.lit(1)).alias("copies")), removed.select(*columns, "kept_id")
+    marked = look_up(documents, repeated, ["transactionId"])
+    return marked.withColumns({"kept_id": F.coalesce("kept_id", "_id"), "copies": F.coalesce("copies", F.lit(1))})
+
+
+def split_copies(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each transaction's latest document with its `copies`, and all others with the `kept_id` that replaces them."""
+    marked, columns = with_copies(with_revenue(documents)), ["_id", *FIELDS, "revenue"]
+    is_kept = F.col("_id") == F.col("kept_id")
+    return marked.where(is_kept).select(*columns, "copies"), marked.where(~is_kept).select(*columns, "kept_id")
 
 
 def latest_changes(messages: DataFrame) -> DataFrame:

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import has_revenue, revenue_cents, to_amount
 from tillstream.functions.times import first_day, utc_date
 from tillstream.operators.graphs import propagate_shares
 from tillstream.operators.joins import look_up
-from tillstream.operators.ordered import distribution, in_range_blocks, quantile, with_max_before
+from tillstream.operators.ordered import distribution, quantile, with_previous
 from tillstream.sources.workspace import materialize
 
 
@@ -37,10 +37,12 @@ def rfm_scores(sales: DataFrame, grades: int = 5) -> DataFrame:
     cuts = cuts.groupBy("currency").agg(
         *[F.max(F.when(F.col("measure") == name, F.col("cuts"))).alias(f"{name}_cuts") for name in measures]
     )
-    scores = [
-        sum(((value > F.col(f"{name}_cuts")[step]).cast("int") for step in range(grades - 1)), F.lit(1)).alias(f"{name}_score")
-        for name, value in measures.items()
-    ]
+
+    def grade(name: str) -> Column:
+        above = [(measures[name] > F.col(f"{name}_cuts")[step]).cast("int") for step in range(grades - 1)]
+        return sum(above, F.lit(1))
+
+    scores = [grade(name).alias(f"{name}_score") for name in measures]
     return look_up(customers, cuts, ["currency"]).select(
         "currency", "customerId", "last_sale", "transactions", to_amount("cents").alias("total_revenue"), *scores
     )
@@ -51,10 +53,11 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     weeks = _active_periods(sales, "week")
     cohorts = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("customerId")))
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int")
+    from_first_week = Window.partitionBy("cohort_week").orderBy("weeks_since")
     return (
         cohorts.groupBy("cohort_week", weeks_since.alias("weeks_since"))
         .agg(F.count("*").alias("active_customers"))
-        .withColumn("cohort_size", F.first("active_customers").over(Window.partitionBy("cohort_week").orderBy("weeks_since")))
+        .withColumn("cohort_size", F.first("active_customers").over(from_first_week))
         .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )
 
@@ -103,9 +106,7 @@ def brand_switching(documents: DataFrame, steps: int = 20) -> DataFrame:
         .select("customerId", *order, "productBrand")
         .dropna(subset=["customerId", "transactionDate", "productBrand"])
     )
-    sequenced = with_max_before(
-        in_range_blocks(purchases, "customerId", *order), ["customerId"], order, F.struct(*order, "productBrand"), "previous"
-    )
+    sequenced = with_previous(purchases, ["customerId"], order, ["productBrand"])
     # A customer's first purchase has no source, but still counts toward its brand's share.
     arrivals = materialize(
         sequenced.groupBy(F.col("previous.productBrand").alias("source"), F.col("productBrand").alias("target")).agg(
@@ -122,7 +123,7 @@ def brand_switching(documents: DataFrame, steps: int = 20) -> DataFrame:
         current.withColumnRenamed("share", "current_share")
         .join(loyalty, "node", "left")
         .join(propagate_shares(current, moves, steps), "node")
-        .select(F.col("node").alias("productBrand"), "current_share", "loyalty", F.col("share").alias("projected_share"))
+        .withColumnsRenamed({"node": "productBrand", "share": "projected_share"})
     )
 
 

@@ -16,6 +16,39 @@ def delivered_per_partition(messages: DataFrame) -> DataFrame:
     )
 
 
+def partition_balance(messages: DataFrame) -> DataFrame:
+    """Per topic and publish hour, how evenly messages spread over the partitions seen up to then.
+
+    `imbalance` is the busiest partition's load over an even share. A micro-batch waits for its
+    slowest partition, so this is also the factor by which the ingest is slower than it could be.
+    """
+    held, hour_start = F.col("held"), F.col("hour_start")
+    loads = (
+        messages.groupBy(*TOPIC_PARTITION, period_start("timestamp", "hour").alias("hour_start"))
+        .agg(F.count("*").alias("held"), F.sum(F.octet_length("value")).alias("bytes"))
+        .withColumn("is_new", hour_start == F.min(hour_start).over(Window.partitionBy(*TOPIC_PARTITION)))
+    )
+    hours = loads.groupBy("topic", "hour_start").agg(
+        F.sum(held).alias("messages"),
+        F.zeroifnull(F.sum("bytes")).alias("payload_bytes"),
+        F.count_if("is_new").alias("new"),
+        F.count("*").alias("busy"),
+        F.min(F.struct(-held, "partition"))["partition"].alias("busiest_partition"),
+        F.max(held).alias("most"),
+    )
+    partitions = F.sum("new").over(Window.partitionBy("topic").orderBy(hour_start))
+    return hours.select(
+        "topic",
+        "hour_start",
+        "messages",
+        "payload_bytes",
+        partitions.alias("partitions"),
+        (partitions - F.col("busy")).alias("idle_partitions"),
+        "busiest_partition",
+        (F.col("most") * partitions / F.col("messages")).alias("imbalance"),
+    )
+
+
 def hourly_failures(receipts: DataFrame) -> DataFrame:
     """Attempts, failures and the commonest error per topic and hour. A receipt logged twice counts once."""
     failed = F.col("error").isNotNull()

@@ -29,7 +29,8 @@ def propagate_shares(shares: DataFrame, moves: DataFrame, steps: int) -> DataFra
     In a step, a node hands its whole share on in proportion to its moves; one without moves keeps it.
     """
     outgoing = moves.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    leaving = moves.join(outgoing, "source").select("source", "target", (F.col("weight") / F.col("outgoing")).alias("rate"))
+    rate = F.col("weight") / F.col("outgoing")
+    leaving = moves.join(outgoing, "source").select("source", "target", rate.alias("rate"))
     # Every node gets a loop, if only of rate 0, so that it stays listed once its share has drained away.
     loops = shares.select(F.col("node").alias("source")).join(outgoing, "source", "left")
     rates = materialize(leaving.union(loops.select("source", "source", F.col("outgoing").isNull().cast("double"))))

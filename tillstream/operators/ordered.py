@@ -3,19 +3,22 @@
 A window sorts its whole group in one task, which fails when one customer, currency or partition
 holds much of the data. Here rows first get a block number that never falls along their order.
 Windows then run inside each block, and one summary row per block carries over what came before it.
+
+Throughout, `keys` name the group and must not be null.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import time_slot
 from tillstream.sources.workspace import materialize
 
+Order = Sequence[Column | str]
+
 BLOCK = "_block"
+_CARRIED = "_carried"
 _COUNTER_BLOCK_BITS = 18
 
 
@@ -32,52 +35,60 @@ def in_counter_blocks(rows: DataFrame, counter: Column | str) -> DataFrame:
     return rows.withColumn(BLOCK, F.shiftright(counter, _COUNTER_BLOCK_BITS))
 
 
-def in_time_blocks(rows: DataFrame, timestamp: str, length: timedelta) -> DataFrame:
-    """Blocks of a fixed length of time. This costs no extra pass."""
-    return rows.withColumn(BLOCK, time_slot(timestamp, length))
+def with_max_before(blocked: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
+    """Add column `name`: the greatest non-null `value` among the group's earlier rows, if any."""
+    carried = (
+        blocked.groupBy(*keys, BLOCK)
+        .agg(F.max(value).alias(_CARRIED))
+        .withColumn(_CARRIED, F.max(_CARRIED).over(_earlier_rows(keys, [BLOCK])))
+        .where(F.col(_CARRIED).isNotNull())
+    )
+    return _running_max(blocked, carried, keys, order, value, name)
 
 
-def with_max_before(
-    blocked: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str] = (), among: Column | None = None
 ) -> DataFrame:
-    """Add column `name`: the greatest non-null `value` among the group's earlier rows, if any.
+    """Add the struct `previous`: the `order` columns and `fields` of the group's previous row, if any.
 
-    With a struct that starts with the sort columns as `value`, this is the previous row, or with a
-    condition around it, the last earlier row that meets the condition. Keys must not be null.
+    With `among`, it is the last earlier row that meets this condition, as in an as-of join.
     """
-    block_keys = [*keys, BLOCK]
-    carried = (
-        blocked.groupBy(*block_keys)
-        .agg(F.max(value).alias("_carried"))
-        .withColumn("_carried", F.max("_carried").over(_earlier_rows(keys, [BLOCK])))
-        .where(F.col("_carried").isNotNull())
-    )
-    within = blocked.withColumn(name, F.max(value).over(_earlier_rows(block_keys, order)))
-    return within.join(carried, block_keys, "left").withColumn(name, F.greatest(name, "_carried")).drop("_carried", BLOCK)
+    value = F.struct(*order, *fields)
+    value = value if among is None else F.when(among, value)
+    blocked = in_range_blocks(rows, *keys, *order)
+    # Ranges follow each other without gaps, and only a block's last group can go on into the next.
+    # That leaves one row per shuffle partition to carry over, however many groups there are.
+    ends = blocked.groupBy(BLOCK).agg(F.max(F.struct(*keys, value.alias(_CARRIED))).alias("end")).select(BLOCK, "end.*")
+    so_far = F.max(_CARRIED).over(Window.partitionBy(*keys).orderBy(BLOCK))
+    carried = ends.withColumn(_CARRIED, so_far).withColumn(BLOCK, F.col(BLOCK) + 1)
+    return _running_max(blocked, F.broadcast(carried), keys, order, value, "previous")
 
 
-def with_sums_before(
-    blocked: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: Sequence[str]
-) -> DataFrame:
-    """Add, per column in `values`, `<value>_before` and `<value>_total`.
+def with_sums_before(blocked: DataFrame, keys: Sequence[str], order: Order, values: Sequence[str]) -> DataFrame:
+    """Add, per non-null column in `values`, `<value>_before` and `<value>_total`.
 
     They are its sums over the group's earlier rows (0 if none) and over the whole group.
-    Keys and values must not be null.
     """
     block_keys = [*keys, BLOCK]
-    sums = blocked.groupBy(*block_keys).agg(*[F.sum(value).alias(value) for value in values])
-    carried = sums.select(
-        *block_keys,
-        *[F.sum(value).over(_earlier_rows(keys, [BLOCK])).alias(f"_carried_{value}") for value in values],
-        *[F.sum(value).over(Window.partitionBy(*keys)).alias(f"{value}_total") for value in values],
+
+    def sums(suffix: str, window: WindowSpec) -> list[Column]:
+        return [F.zeroifnull(F.sum(value).over(window)).alias(value + suffix) for value in values]
+
+    carried = (
+        blocked.groupBy(*block_keys)
+        .agg(*[F.sum(value).alias(value) for value in values])
+        .select(*block_keys, *sums(_CARRIED, _earlier_rows(keys, [BLOCK])), *sums("_total", Window.partitionBy(*keys)))
+    )
+    return (
+        blocked.select("*", *sums("_before", _earlier_rows(block_keys, order)))
+        .join(carried, block_keys)
+        .withColumns({f"{value}_before": F.col(f"{value}_before") + F.col(value + _CARRIED) for value in values})
+        .drop(BLOCK, *[value + _CARRIED for value in values])
     )
-    within = blocked.withColumns({f"{value}_before": F.sum(value).over(_earlier_rows(block_keys, order)) for value in values})
-    combined = {f"{value}_before": F.zeroifnull(f"{value}_before") + F.zeroifnull(f"_carried_{value}") for value in values}
-    return within.join(carried, block_keys).withColumns(combined).drop(BLOCK, *[f"_carried_{value}" for value in values])
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
-    """One row per group and distinct `value`, ready for `quantile`. Keys must not be null.
+    """One row per group and distinct `value`, ready for `quantile`.
 
     `weight` counts the value's rows, `weight_before` the group's rows with smaller values and
     `weight_total` all of them. A null value weighs nothing. `aggregates` are computed alongside.
@@ -92,8 +103,8 @@ def quantile(value: str, share: Fraction) -> Column:
     return F.min(F.when(last_position * share.denominator >= F.col("weight_total") * share.numerator, F.col(value)))
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
-    """The first `k` rows of each group, numbered from 1 in column `rank`.
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
+    """The first `k` rows of each group, numbered from 1 in column `rank`. Here a key may be null.
 
     Spark keeps only `k` rows per group in each task before it shuffles, so large groups are safe
     for any `k` up to `spark.sql.optimizer.windowGroupLimitThreshold` (1000 unless set).
@@ -103,5 +114,17 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col(rank) <= k)
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[Column | str]):
+def _running_max(
+    blocked: DataFrame, carried: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str
+) -> DataFrame:
+    block_keys = [*keys, BLOCK]
+    return (
+        blocked.withColumn(name, F.max(value).over(_earlier_rows(block_keys, order)))
+        .join(carried, block_keys, "left")
+        .withColumn(name, F.greatest(name, _CARRIED))
+        .drop(_CARRIED, BLOCK)
+    )
+
+
+def _earlier_rows(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -23,10 +23,11 @@ def catalog(sales: DataFrame) -> DataFrame:
 
     Each attribute is chosen on its own among non-null values; ties go to the smallest.
     """
+    moment = F.col("transactionDate")
     variants = materialize(
         sales.where(F.col("productId").isNotNull())
         .groupBy("productId", *_ATTRIBUTES)
-        .agg(F.count("*").alias("sales"), F.min("transactionDate").alias("first"), F.max("transactionDate").alias("last"))
+        .agg(F.count("*").alias("sales"), F.min(moment).alias("first"), F.max(moment).alias("last"))
     )
     votes = (
         variants.unpivot(["productId", "sales"], list(_ATTRIBUTES), "attribute", "value")
@@ -186,4 +187,5 @@ def check_prices(sales: DataFrame, usual: DataFrame, factor: int = 2) -> DataFra
 
 def _usable_prices(sales: DataFrame) -> DataFrame:
     price = F.col("productPrice")
-    return sales.where((price > 0) & (price <= MAX_PRICE)).dropna(subset=_PRICED_PRODUCT).withColumn("cents", price_cents())
+    usable = sales.where((price > 0) & (price <= MAX_PRICE)).dropna(subset=_PRICED_PRODUCT)
+    return usable.withColumn("cents", price_cents())

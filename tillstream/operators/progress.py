@@ -94,14 +94,17 @@ def batch_latency(messages: DataFrame, progress: DataFrame) -> DataFrame:
             to_seconds(F.max("wait")).alias("max_wait"),
         )
     )
-    return finished.select("batch_id").distinct().join(figures, "batch_id", "left").fillna(0, ["messages", "payload_bytes"])
+    batches = finished.select("batch_id").distinct()
+    return batches.join(figures, "batch_id", "left").fillna(0, ["messages", "payload_bytes"])
 
 
 def event_lateness(messages: DataFrame) -> DataFrame:
     """Per topic and publish day, by how many seconds sales are older than their messages."""
     keys = ["topic", "publish_day"]
     delays = parse_fields(messages, ["transactionDate"], keep=["topic", "timestamp"]).select(
-        "topic", utc_date("timestamp").alias("publish_day"), micros_between("transactionDate", "timestamp").alias("delay")
+        "topic",
+        utc_date("timestamp").alias("publish_day"),
+        micros_between("transactionDate", "timestamp").alias("delay"),
     )
     delay = F.col("delay")
     counted = {"undated": delay.isNull(), "future_dated": delay < 0, "over_7_days": delay > micros(EXPECTED_LATENESS)}

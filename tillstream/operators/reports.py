@@ -52,7 +52,8 @@ def with_sale_month(sales: DataFrame) -> DataFrame:
 
 def summary(sales: DataFrame) -> DataFrame:
     """Per currency: transactions, distinct customers, units, and total and mean revenue."""
-    per_customer = sales.groupBy("currency", "customerId").agg(*sales_totals(), F.count_if(has_revenue()).alias("priced"))
+    priced = F.count_if(has_revenue()).alias("priced")
+    per_customer = sales.groupBy("currency", "customerId").agg(*sales_totals(), priced)
     totals = per_customer.groupBy("currency").agg(
         *merged_totals(), F.count("customerId").alias("customers"), F.sum("priced").alias("priced")
     )

@@ -12,8 +12,8 @@ from tillstream.streaming.aggregates import dominant_values
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a customer sketch per day and category, and estimate days, weeks and months from those."""
-    table = OutputFolder(spark, output).table("customer_sketches")
-    return sketches.estimate_customers(table.replace(sketches.daily_customer_sketches(stored_transactions(spark, data_dir))))
+    daily = sketches.daily_customer_sketches(stored_transactions(spark, data_dir))
+    return sketches.estimate_customers(OutputFolder(spark, output).table("customer_sketches").replace(daily))
 
 
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,5 +30,5 @@ def approx_seen_ids(spark: SparkSession, data_dir: str, output: str | None = Non
     """Write a Bloom filter of the stored transaction ids, and screen the topic's messages against it."""
     table = OutputFolder(spark, output).table("stored_ids")
     written = table.replace(sketches.BloomTable.of(stored_transactions(spark, data_dir), "transactionId").blocks)
-    incoming = parse_fields(topic_messages(spark, data_dir), ["transactionId"], keep=POSITION).dropna(subset=["transactionId"])
+    incoming = parse_fields(topic_messages(spark, data_dir), ["transactionId"], keep=POSITION).dropna()
     return sketches.BloomTable(written).screen(incoming, "transactionId", "maybe_stored")

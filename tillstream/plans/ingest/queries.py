@@ -39,7 +39,8 @@ def quarantine_records(spark: SparkSession, data_dir: str, output: str | None =
     """Ingest sound sales, quarantine all other messages with a reason, and list each message's outcome."""
     out = OutputFolder(spark, output)
     store, quarantine = out.table("store"), out.table("quarantine")
-    finish(ingest.start_validated_ingest(dataset.message_stream(spark, data_dir), store, quarantine, out.path("checkpoint")))
+    messages = dataset.message_stream(spark, data_dir)
+    finish(ingest.start_validated_ingest(messages, store, quarantine, out.path("checkpoint")))
     accepted = store.read().select(*POSITION, F.lit(ACCEPTED).alias("outcome"), "transactionId", "revenue")
     return accepted.union(quarantine.read().select(*POSITION, "reason", "transactionId", F.lit(None)))
 
@@ -79,7 +80,8 @@ def batch_backfill(
     end_day: date = date(2024, 7, 6),
 ) -> DataFrame:
     """Reload a range of publish days from the topic into a table kept by day."""
-    return backfill(dataset.topic_messages(spark, data_dir), first_day, end_day, OutputFolder(spark, output).path("by_day"))
+    target = OutputFolder(spark, output).path("by_day")
+    return backfill(dataset.topic_messages(spark, data_dir), first_day, end_day, target)
 
 
 def stream_source(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH activity AS (
-    SELECT customerId, date_trunc('week', sold_at)::DATE AS week, min(week) OVER (PARTITION BY customerId) AS cohort_week
+    SELECT customerId, date_trunc('week', sold_at)::DATE AS week,
+           min(week) OVER (PARTITION BY customerId) AS cohort_week
     FROM stored_sales
     WHERE customerId IS NOT NULL AND sold_at IS NOT NULL
 )

@@ -2,7 +2,8 @@ WITH RECURSIVE held AS (
     SELECT basket, [productId] AS members, held_in AS baskets, all_baskets
     FROM basket_items
     UNION ALL
-    SELECT basket, list_append(members, productId) AS grown, count(*) OVER (PARTITION BY grown) AS holding, held.all_baskets
+    SELECT basket, list_append(members, productId) AS grown,
+           count(*) OVER (PARTITION BY grown) AS holding, held.all_baskets
     FROM held JOIN basket_items USING (basket)
     WHERE len(members) < 4 AND productId > members[-1]
     QUALIFY holding >= 3 AND holding * 1000 >= held.all_baskets

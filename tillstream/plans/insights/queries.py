@@ -32,6 +32,11 @@ def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return charges.match_returns(stored_transactions(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue as stored, less replays, double charges and refunds, down to what was earned."""
+    return charges.revenue_bridge(stored_transactions(spark, data_dir))
+
+
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's score from 1 to 5 for recency, frequency and spend, per currency."""
     return customers.rfm_scores(stored_transactions(spark, data_dir))

@@ -5,7 +5,8 @@ WITH windowed AS (
     WHERE productId IS NOT NULL AND sold_at IS NOT NULL AND productQuantity > 0
 )
 SELECT window_start,
-       row_number() OVER (PARTITION BY window_start ORDER BY sum(productQuantity) DESC, productId)::INTEGER AS units_rank,
+       row_number() OVER (PARTITION BY window_start ORDER BY sum(productQuantity) DESC, productId)::INTEGER
+           AS units_rank,
        productId, sum(productQuantity)::BIGINT AS units
 FROM windowed
 GROUP BY window_start, productId

@@ -6,7 +6,8 @@ WITH committed AS (
     SELECT *, "offset" >= coalesce(committed_offset, "offset") AS unread
     FROM committed FULL JOIN topic_messages USING (topic, "partition")
 )
-SELECT topic, "partition", committed_offset, max("offset") + 1 AS next_offset, count(*) FILTER (unread) AS unread_messages,
+SELECT topic, "partition", committed_offset, max("offset") + 1 AS next_offset,
+       count(*) FILTER (unread) AS unread_messages,
        coalesce(sum(octet_length(value)) FILTER (unread), 0)::BIGINT AS unread_bytes,
        min("timestamp") FILTER (unread) AS oldest_unread
 FROM compared

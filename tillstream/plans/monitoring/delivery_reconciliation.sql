@@ -5,7 +5,8 @@ WITH held AS (
     GROUP BY ALL
 ), reported AS (
     SELECT topic, message_key, count(error) AS failed,
-           list(DISTINCT ("partition", "offset")) FILTER (error IS NULL AND "partition" + "offset" IS NOT NULL) AS claimed
+           list(DISTINCT ("partition", "offset"))
+               FILTER (error IS NULL AND "partition" + "offset" IS NOT NULL) AS claimed
     FROM (SELECT DISTINCT * FROM delivery_receipts WHERE message_key IS NOT NULL)
     GROUP BY ALL
 )

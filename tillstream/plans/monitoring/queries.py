@@ -11,6 +11,11 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.delivered_per_partition(topic_messages(spark, data_dir))
 
 
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each hour's messages spread over the topic's partitions."""
+    return delivery.partition_balance(topic_messages(spark, data_dir))
+
+
 def delivery_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publisher's hourly failure rate and commonest error."""
     return delivery.hourly_failures(delivery_receipts(spark, data_dir))

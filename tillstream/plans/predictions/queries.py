@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import instant
-from tillstream.models import categories, recommendations, repeat_purchase
+from tillstream.models import categories, repeat_purchase
 from tillstream.models.anomalies import anomaly_scores
-from tillstream.models.forecast import forecast_revenue
+from tillstream.models.forecast import backtest, forecast_revenue
+from tillstream.models.recommendations import Recommender
 from tillstream.models.repeat_purchase import RepeatPurchaseModel
 from tillstream.models.segments import SegmentModel, customer_activity
 from tillstream.operators.cleaning import split_copies
@@ -37,7 +38,14 @@ def revenue_forecast(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return forecast_revenue(stored_transactions(spark, data_dir), as_of)
 
 
-def category_prediction(spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CUTOFF) -> DataFrame:
+def forecast_backtest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How well the revenue forecast would have done over the last two weeks, beside a naive one."""
+    return backtest(stored_transactions(spark, data_dir), as_of)
+
+
+def category_prediction(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Learn categories from the labelled sales before the cutoff, and predict those of all other sales."""
     out = OutputFolder(spark, output)
     sales = stored_transactions(spark, data_dir)
@@ -69,10 +77,9 @@ def product_recommendations(
     """Five new products for each customer, learned from everyone's purchases before the cutoff."""
     out = OutputFolder(spark, output)
     sales = stored_transactions(spark, data_dir)
-    owned = materialize(recommendations.owned_products(slice_sales(sales, end=cutoff)))
-    picks = out.table("recommendations").replace(recommendations.recommend(owned, recommendations.taste_groups(owned)))
-    methods = {"taste_groups": picks, "popularity": recommendations.recommend(owned, recommendations.one_group(owned))}
-    _report(out, recommendations.hit_rates(methods, owned, recommendations.owned_products(slice_sales(sales, start=cutoff))))
+    recommender = Recommender.fit(slice_sales(sales, end=cutoff))
+    picks = out.table("recommendations").replace(recommender.picks())
+    _report(out, recommender.hit_rates(picks, slice_sales(sales, start=cutoff)))
     return picks
 
 

@@ -36,7 +36,8 @@ def publish_ingest_report(spark: SparkSession, data_dir: str, output: str | None
     """The whole flow: publish the pending sales, ingest them, and report revenue per currency and category."""
     out = OutputFolder(spark, output)
     topic, store = FolderTopic(out.path("topic")), FolderStore(out.path("store"))
-    return publish_ingest_and_report(dataset.pending_transactions(spark, data_dir), topic, store, out.path("checkpoint"))
+    pending = dataset.pending_transactions(spark, data_dir)
+    return publish_ingest_and_report(pending, topic, store, out.path("checkpoint"))
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,8 @@ def gen_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_pending(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     topic = FolderTopic(OutputFolder(spark, output).path("topic"))
-    logger.info("delivered %d messages to %s", publish(dataset.pending_transactions(spark, data_dir), topic), topic.name)
+    delivered = publish(dataset.pending_transactions(spark, data_dir), topic)
+    logger.info("delivered %d messages to %s", delivered, topic.name)
     return topic.read(spark)
 
 

@@ -1,7 +1,8 @@
 WITH daily AS (
     SELECT productId, currency, sold_at::DATE AS day, price
     FROM stored_sales
-    WHERE productPrice > 0 AND price IS NOT NULL AND productId IS NOT NULL AND currency IS NOT NULL AND sold_at IS NOT NULL
+    WHERE productPrice > 0 AND price IS NOT NULL
+      AND productId IS NOT NULL AND currency IS NOT NULL AND sold_at IS NOT NULL
     GROUP BY productId, currency, day, price
     QUALIFY row_number() OVER (PARTITION BY productId, currency, day ORDER BY count(*) DESC, price DESC) = 1
 ), runs AS (

@@ -47,7 +47,8 @@ def repair_payloads(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def standardize_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a copy of the store in which spelling variants of a dimension value are merged."""
-    return OutputFolder(spark, output).table("standardized").replace(cleaning.standardize(stored_transactions(spark, data_dir)))
+    standardized = cleaning.standardize(stored_transactions(spark, data_dir))
+    return OutputFolder(spark, output).table("standardized").replace(standardized)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +63,5 @@ def product_catalog(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def price_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each product's usual price as periods of validity."""
-    return OutputFolder(spark, output).table("prices").replace(products.price_history(stored_transactions(spark, data_dir)))
+    history = products.price_history(stored_transactions(spark, data_dir))
+    return OutputFolder(spark, output).table("price_history").replace(history)

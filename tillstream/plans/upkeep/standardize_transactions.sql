@@ -1,6 +1,7 @@
 WITH squeezed AS (
     SELECT *, [productName, productCategory, productBrand, paymentMethod, currency] AS given,
-           list_transform(given, lambda text: nullif(trim(regexp_replace(text, '[ \t\r\n]+', ' ', 'g'), ' '), '')) AS texts
+           list_transform(given, lambda text: nullif(trim(regexp_replace(text, '[ \t\r\n]+', ' ', 'g'), ' '), ''))
+               AS texts
     FROM stored_transactions
 ), recased AS (
     SELECT *, list_append(
@@ -11,5 +12,6 @@ WITH squeezed AS (
 )
 SELECT _id, transactionId, productId, standard[1] AS productName, standard[2] AS productCategory, productPrice,
        productQuantity, standard[3] AS productBrand, standard[5] AS currency, customerId, transactionDate,
-       standard[4] AS paymentMethod, productPrice * productQuantity AS revenue, standard IS DISTINCT FROM given AS changed
+       standard[4] AS paymentMethod, productPrice * productQuantity AS revenue,
+       standard IS DISTINCT FROM given AS changed
 FROM recased

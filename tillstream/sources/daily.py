@@ -43,4 +43,5 @@ class DailyTable:
         current = [f"{day}/{load}" for day, load in self._index().read().collect()]
         stored = StructType([*schema.fields, StructField(_LOAD, StringType())])
         folder = F.concat_ws("/", F.col(self.day_column).cast("string"), _LOAD)
-        return self.spark.read.schema(stored).parquet(self.path).where(folder.isin(current)).select(*schema.fieldNames())
+        all_loads = self.spark.read.schema(stored).parquet(self.path)
+        return all_loads.where(folder.isin(current)).select(*schema.fieldNames())

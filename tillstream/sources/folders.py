@@ -8,15 +8,24 @@ from tillstream.sources import files
 
 # Where Spark's file sink lists the files of its finished batches. Readers see no other files.
 _SINK_LOG = "_spark_metadata"
+_BYTES_PER_CORE = 512 * 2**20
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str | int) -> DataFrame:
-    """A stream over one Parquet file, or over a folder's present files and those that arrive later."""
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A stream over one Parquet file, or over a folder's present files and those that arrive later.
+
+    Unless `files_per_batch` says otherwise, a backlog comes in batches sized to the cluster, so that
+    a failure costs one batch and not the whole backlog.
+    """
     if files.is_file(spark, path):
         # A file stream needs a folder or a glob, so the file is named by a glob with one choice.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    # By default, Spark would pass over an arriving file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", _BYTES_PER_CORE * spark.sparkContext.defaultParallelism).parquet(path)
 
 
 def folder_sink(rows: DataFrame, path: str, file_format: str, checkpoint: str) -> DataStreamWriter:

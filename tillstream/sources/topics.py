@@ -14,6 +14,7 @@ from tillstream.sources.folders import folder_sink, refuse_stream_output, stream
 
 # In a map of starting offsets, this stands for the oldest message that a partition retains.
 _EARLIEST = -2
+_MESSAGES_PER_CORE = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,10 @@ class KafkaTopic:
         return spark.read.format("kafka").options(**self.read_options()).load()
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The retained messages and then new ones, as a stream."""
-        return spark.readStream.format("kafka").options(**self.read_options()).load()
+        """The retained messages and then new ones, in micro-batches sized to the cluster unless limited."""
+        intake = _MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", intake)
+        return reader.options(**self.read_options()).load()
 
     def send(self, messages: DataFrame) -> None:
         """Publish a batch of `key` and `value`. Returns once all are acknowledged, or raises."""
@@ -86,8 +89,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The archived messages and then those of new files, as a stream."""
-        intake = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return stream_parquet(spark, self.path, MESSAGE, **intake)
+        return stream_parquet(spark, self.path, MESSAGE, self.files_per_batch)
 
     def send(self, messages: DataFrame) -> None:
         """Publish a batch of `key` and `value` after the messages that the folder already holds."""

@@ -19,6 +19,7 @@ from tillstream.sources import files
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _VERSION, _DELETED = "_version", "_deleted"
+_ANY_VERSION, _DONE = "[0-9]*-*-*", "_SUCCESS"
 
 
 class _Version(NamedTuple):
@@ -38,8 +39,10 @@ class VersionedTable:
     """A table in the folder `path`. One with `keys` takes upserts, one without takes appends.
 
     A write can carry a `label`, which commits together with its rows. A job that is restarted asks
-    for `last_label` to learn whether its unfinished step had landed. After `compact_every` upserts,
-    the changes are folded into a new snapshot to keep reads fast.
+    for `last_label` to learn whether its unfinished step had landed.
+
+    Every `compact_every` upserts, the changes are folded into a new snapshot if they have outgrown
+    the old one. Rewriting thus costs at most twice what was upserted, however large the table is.
     """
 
     spark: SparkSession
@@ -49,12 +52,12 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._versions())
+        return self._last_version() is not None
 
     def last_label(self) -> str | None:
         """The label of the last finished write; None before the first."""
-        versions = self._versions()
-        return versions[-1].label if versions else None
+        last = self._last_version()
+        return last and last.label
 
     def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the table's whole content, and return them as read back from it."""
@@ -65,8 +68,9 @@ class VersionedTable:
         """Add `rows` unless the last write already had this label, and return them as read back."""
         if self.keys:
             raise ValueError("a table with keys takes upserts, not appends")
-        landed = [version.path for version in self._versions()[-1:] if label and version.label == label]
-        return self.spark.read.schema(rows.schema).parquet(*landed or [self._write(rows, _CHANGES, label)])
+        last = self._last_version()
+        folder = last.path if label and last and last.label == label else self._write(rows, _CHANGES, label)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def upsert(self, rows: DataFrame, label: str = "", delete_when: str | None = None) -> None:
         """Insert or replace `rows`, which hold no key twice. Null is a key value like any other.
@@ -75,14 +79,18 @@ class VersionedTable:
         """
         if not self.keys:
             raise ValueError("an upsert needs a table with keys")
-        changes = rows.withColumnRenamed(delete_when, _DELETED) if delete_when else rows.withColumn(_DELETED, F.lit(False))
+        changes = rows.withColumn(_DELETED, F.lit(False))
+        if delete_when:
+            changes = rows.withColumnRenamed(delete_when, _DELETED)
         live = self._live_versions()
         if not live:
             self._write(changes.where(~F.col(_DELETED)).drop(_DELETED), _SNAPSHOT, label)
             return
         self._write(changes.withColumn(_VERSION, F.lit(len(live))), _CHANGES, label)
-        if len(live) >= self.compact_every:
-            self.compact()
+        if len(live) % self.compact_every == 0:
+            snapshot_size, *change_sizes = (files.size(self.spark, version.path) for version in self._live_versions())
+            if sum(change_sizes) >= snapshot_size:
+                self.compact()
 
     def compact(self) -> None:
         """Rewrite the current content as one snapshot."""
@@ -103,7 +111,7 @@ class VersionedTable:
         snapshot, changes = self.spark.read.parquet(paths[0]), self.spark.read.parquet(*paths[1:])
         untouched = snapshot.join(changes, [snapshot[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
         if len(paths) > 2:
-            # A key has at most one row per version, so no window is larger than `compact_every`.
+            # A key has at most one row per version, so no key can be hot here.
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION))
             changes = changes.withColumn(_VERSION, F.row_number().over(newest_first)).where(F.col(_VERSION) == 1)
         return untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_VERSION, _DELETED))
@@ -114,14 +122,15 @@ class VersionedTable:
         return [version.path for version in self._attempts() if live and version.number < live[0].number]
 
     def _attempts(self) -> list[_Version]:
-        return [_Version.at(path) for path in files.find(self.spark, self.path, "[0-9]*-*-*")]
+        return [_Version.at(path) for path in files.find(self.spark, self.path, _ANY_VERSION)]
 
-    def _versions(self) -> list[_Version]:
-        markers = files.find(self.spark, self.path, "[0-9]*-*-*/_SUCCESS")
-        return [_Version.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
+    def _last_version(self) -> _Version | None:
+        newest_first = reversed(self._attempts())
+        return next((version for version in newest_first if files.exists(self.spark, f"{version.path}/{_DONE}")), None)
 
     def _live_versions(self) -> list[_Version]:
-        versions = self._versions()
+        markers = files.find(self.spark, self.path, f"{_ANY_VERSION}/{_DONE}")
+        versions = [_Version.at(marker.removesuffix(f"/{_DONE}")) for marker in markers]
         snapshots = [index for index, version in enumerate(versions) if version.kind == _SNAPSHOT]
         return versions[snapshots[-1] :] if snapshots else versions
 

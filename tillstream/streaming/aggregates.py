@@ -26,7 +26,8 @@ _AMOUNT_FIELDS = ("currency", "productPrice", "productQuantity", "transactionDat
 def hourly_revenue(messages: DataFrame, folder: str) -> LiveTable:
     """Transactions, units and revenue per UTC hour of sale, currency and category."""
     sales = parse_fields(messages, [*_AMOUNT_FIELDS, "productCategory"]).dropna(subset=["transactionDate"])
-    totals = revenue_by(sales.withColumn("hour_start", period_start("transactionDate", "hour")), "hour_start", "productCategory")
+    sales = sales.withColumn("hour_start", period_start("transactionDate", "hour"))
+    totals = revenue_by(sales, "hour_start", "productCategory")
     keys = ["hour_start", "currency", "productCategory"]
     return LiveTable(totals.select(*keys, "transactions", "units", "total_revenue"), folder, keys)
 
@@ -45,8 +46,9 @@ def customer_totals(messages: DataFrame, folder: str) -> LiveTable:
             last["transactionDate"].alias("last_sale"),
             last["productId"].alias("last_product"),
         )
+        .select(*keys, *reported_totals(), "first_sale", "last_sale", "last_product")
     )
-    return LiveTable(profiles.select(*keys, *reported_totals(), "first_sale", "last_sale", "last_product"), folder, keys)
+    return LiveTable(profiles, folder, keys)
 
 
 def trending_products(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.codec import encode_messages
 from tillstream.operators.synthetic import SalesGenerator, tasks_for
+from tillstream.sources import files
 from tillstream.sources.topics import Topic
 from tillstream.streaming.runner import start
 
@@ -29,14 +30,16 @@ def feed_topic(
     """
     if rate < 1:
         raise ValueError("the rate must be at least one sale per micro-batch")
+    checkpoint = _pinned_checkpoint(spark, checkpoint, rows, rate)
     # This source's clock starts at 0 and moves on by a set step per batch, so it numbers the batches.
     ticks = spark.readStream.format("rate-micro-batch").options(
         rowsPerBatch=rate, numPartitions=min(rate, tasks_for(spark, rate)), advanceMillisPerBatch=1
     )
     row_ids = ticks.load().select(F.col("value").alias("row_id"), F.unix_millis("timestamp").alias("batch_index"))
     messages = encode_messages(generator.sales_for(row_ids.where(F.col("row_id") < rows)), keep=row_ids.columns)
-    writer = topic.sink(messages, checkpoint, sequence="row_id")
-    query = start(writer.trigger(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds"), checkpoint, True)
+    pace = f"{interval // timedelta(milliseconds=1)} milliseconds"
+    writer = topic.sink(messages, checkpoint, sequence="row_id").trigger(processingTime=pace)
+    query = start(writer, checkpoint, follow=True)
     try:
         while not query.awaitTermination(_POLL_SECONDS):
             progress = query.lastProgress
@@ -45,3 +48,12 @@ def feed_topic(
         raise RuntimeError("the feed was stopped before it reached its bound")
     finally:
         query.stop()
+
+
+def _pinned_checkpoint(spark: SparkSession, checkpoint: str, rows: int, rate: int) -> str:
+    """A subfolder named after the bound and the rate, since carrying on with others would skip rows."""
+    name = f"{rows}_rows_at_{rate}"
+    others = [path for path in files.find(spark, checkpoint, "*_rows_at_*") if not path.endswith(f"/{name}")]
+    if others:
+        raise ValueError(f"{others[0]} belongs to a feed with another bound or rate; use a new checkpoint")
+    return f"{checkpoint}/{name}"

@@ -50,7 +50,9 @@ def start_resumed_ingest(
     return start_ingest(unread, store, checkpoint, follow, keep=POSITION)
 
 
-def start_upsert_ingest(messages: DataFrame, target: BatchTarget, checkpoint: str, follow: bool = False) -> StreamingQuery:
+def start_upsert_ingest(
+    messages: DataFrame, target: BatchTarget, checkpoint: str, follow: bool = False
+) -> StreamingQuery:
     """Upsert each sale under an `_id` made from its message's position.
 
     Neither a retried batch nor a lost checkpoint can store a message twice. A table must be keyed by `_id`.

@@ -12,5 +12,6 @@ from tillstream.streaming.live import LiveTable
 def price_checks(messages: DataFrame, history: DataFrame, folder: str) -> LiveTable:
     """A verdict on each message's price. Median prices are taken from `history` once, when this is called."""
     sales = parse_fields(messages, ["transactionId", "productId", "currency", "productPrice"], keep=POSITION)
-    checked = check_prices(sales, usual_prices(history)).select(*POSITION, "transactionId", "price", "usual_price", "verdict")
-    return LiveTable(checked, folder, apply=VersionedTable.append, output_mode="append")
+    checked = check_prices(sales, usual_prices(history))
+    verdicts = checked.select(*POSITION, "transactionId", "price", "usual_price", "verdict")
+    return LiveTable(verdicts, folder, apply=VersionedTable.append, output_mode="append")

@@ -39,8 +39,9 @@ def receipt_matches(
             _pair(affected.where(~is_receipt), nearby.where(is_receipt), deadline, "left")
             .groupBy(*POSITION, F.col("moment").alias("published_at"))
             .agg(F.min("later_moment").alias("confirmed_at"))
+            .withColumn("delay_seconds", to_seconds(micros_between("published_at", "confirmed_at")))
         )
-        table.upsert(confirmed.withColumn("delay_seconds", to_seconds(micros_between("published_at", "confirmed_at"))), label)
+        table.upsert(confirmed, label)
 
     return LiveTable(events, folder, POSITION, revise, "append")
 
@@ -56,6 +57,7 @@ def _pair(messages: DataFrame, events: DataFrame, deadline: timedelta, how: str)
     last_slot = floor_div(F.unix_micros("moment") + micros(deadline), micros(slot_length))
     waiting = messages.withColumn("slot", F.explode(F.sequence(own_slot, last_slot)))
     keys = [*POSITION, "slot"]
-    later = events.select(*POSITION, own_slot, "moment").toDF(*[f"later_{name}" for name in (*keys, "moment")]).distinct()
+    later = events.select(*POSITION, own_slot.alias("slot"), "moment").distinct()
+    later = later.toDF(*[f"later_{name}" for name in later.columns])
     in_time = micros_between("moment", "later_moment").between(0, micros(deadline))
     return waiting.join(later, [*[F.col(key) == F.col(f"later_{key}") for key in keys], in_time], how).drop("slot")

@@ -26,12 +26,14 @@ def velocity_alerts(
     def near(rows: DataFrame, time: str, new_sales: DataFrame, slots_away: list[int]) -> DataFrame:
         steps = new_sales.withColumn("step", F.explode(F.lit(slots_away)))
         slots = steps.select("customerId", (time_slot("transactionDate", within) + F.col("step")).alias("slot"))
-        return rows.withColumn("slot", time_slot(time, within)).join(slots.distinct(), slots.columns, "left_semi").drop("slot")
+        slotted = rows.withColumn("slot", time_slot(time, within))
+        return slotted.join(slots.distinct(), slots.columns, "left_semi").drop("slot")
 
     def revise(table: VersionedTable, batch: DataFrame, label: str) -> None:
         new_sales = log.append(batch.distinct(), label)
         if table.exists():
-            earlier = log.read().where(F.col("transactionDate").between(*time_reach(new_sales, "transactionDate", 2 * within)))
+            start, end = time_reach(new_sales, "transactionDate", 2 * within)
+            earlier = log.read().where(F.col("transactionDate").between(start, end))
             counts = recent_sales(near(earlier, "transactionDate", new_sales, [-1, 0, 1]).distinct(), within)
             counts = near(counts, "alert_time", new_sales, [0, 1])
         else:
