@@ -39,9 +39,9 @@ def mixed_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("baskets"), stored_transactions=with_ids(sales))
 
 
-@pytest.fixture(scope="module", params=[0, 4, 25, 1000])
+@pytest.fixture(scope="module", params=[0, 6, 600, 10**6])
 def baskets(spark, mixed_dir, request):
-    return Baskets.of(stored_transactions(spark, mixed_dir), small_limit=request.param)
+    return Baskets.of(stored_transactions(spark, mixed_dir), max_listed_pairs=request.param)
 
 
 @pytest.mark.parametrize("name", ANALYSES)
@@ -49,6 +49,12 @@ def test_the_size_limit_changes_no_result(baskets, mixed_dir, name):
     assert_matches_statement(ANALYSES[name](baskets), mixed_dir, name)
 
 
+def test_companions_are_exact_when_the_search_takes_several_steps(spark, mixed_dir, monkeypatch):
+    monkeypatch.setattr("tillstream.operators.baskets._MEMBERS_PER_TILE", 2)
+    baskets = Baskets.of(stored_transactions(spark, mixed_dir), max_listed_pairs=20)
+    assert_matches_statement(affinity.top_companions(baskets), mixed_dir, "insights/product_pairs")
+
+
 def test_a_basket_with_billions_of_pairs_is_never_expanded(spark):
     size = 60_000
     sales = spark.range(size).select(

@@ -4,15 +4,18 @@ from fractions import Fraction
 from itertools import combinations
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.operators.baskets import PAIR, SPAN, Baskets, large_overlaps
+from tillstream.operators.baskets import PAIR, SPAN, Baskets, in_tiles, large_overlaps
 from tillstream.operators.graphs import connected_components
 from tillstream.operators.joins import look_up
 from tillstream.operators.ordered import top_rows
 from tillstream.sources.workspace import materialize
 
+# Each step of the search for companions covers this many times more tiles. Fewer take a single step.
+_TILE_GROWTH = 8
+
 
 def top_companions(baskets: Baskets, k: int = 5) -> DataFrame:
     """For each product, the `k` others that share the most baskets with it; ties go by id.
@@ -23,10 +26,9 @@ def top_companions(baskets: Baskets, k: int = 5) -> DataFrame:
     small = baskets.small_pairs()
     both_ways = F.arrays_zip(F.array(*PAIR), F.array(*reversed(PAIR)))
     pairs = small.select(F.inline(both_ways).alias(*PAIR), "baskets")
-    if baskets.large is not None:
-        pairs = _contenders(baskets, materialize(pairs), k)
+    best = _best(pairs, k) if baskets.large is None else _best_with_large(baskets, materialize(pairs), k)
     confidence = F.col("baskets") / F.col("held_in")
-    return baskets.with_product_counts(_best(pairs, k)).select(
+    return baskets.with_product_counts(best).select(
         "productId",
         "companion_rank",
         "companion_id",
@@ -89,32 +91,41 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return top_rows(pairs, ["productId"], [F.desc("baskets"), "companion_id"], k, "companion_rank")
 
 
-def _standing(shared: str) -> Column:
-    """A value that sorts a product's companions best first."""
-    return F.struct((-F.col(shared)).cast("long").alias("negated_baskets"), "companion_id")
-
-
-def _contenders(baskets: Baskets, small_pairs: DataFrame, k: int) -> DataFrame:
-    """Pairs that include every product's best `k`, with exact counts for all that can be among them.
+def _best_with_large(baskets: Baskets, small_pairs: DataFrame, k: int) -> DataFrame:
+    """Every product's best `k` pairs, counted exactly without listing the pairs of large baskets.
 
     A few likely companions are counted first, and the k-th of them sets the product's bar. After
-    that, a pair is counted only if its ceiling reaches the bar.
+    that, a pair is counted only if its ceiling reaches the bar. All tiles are searched, but in ever
+    larger steps from the smallest ids up: those win ties, so each step raises the bar for the next.
     """
     masks = materialize(baskets.large.join(baskets.products, "productId"))
-    seeded = large_overlaps(masks, _front_runners(masks, k + 1))
-    likely = materialize(_best(baskets.complete_pairs(_best(small_pairs, k), seeded), k))
-    bars = likely.where(F.col("companion_rank") == k).select("productId", _standing("baskets").alias("bar"))
-    reaches_bar = _standing("ceiling") <= F.col("bar")
-
-    # A product without a bar has fewer than k companions, and they are all among the likely ones.
-    from_small = baskets.with_ceiling(small_pairs).join(bars, "productId", "left")
-    from_small = from_small.where(F.col("bar").isNull() | reaches_bar)
-    unsettled = masks.join(bars, "productId").where(F.col("in_large") >= -F.col("bar.negated_baskets"))
-    lowest_bars = unsettled.groupBy(*SPAN).agg(F.max("bar").alias("bar"))
-    challengers = masks.withColumn("companion_id", F.col("productId")).join(lowest_bars, SPAN)
-    challengers = materialize(challengers.where(_standing("in_large") <= F.col("bar")).select(*masks.columns))
-    from_large = large_overlaps(unsettled, challengers).where(reaches_bar)
-    return baskets.complete_pairs(from_small, from_large.select(*PAIR).union(likely.select(*PAIR)))
+    likely = large_overlaps(masks, in_tiles(_front_runners(masks, k + 1)), F.lit(True))
+    best = materialize(_best(baskets.complete_pairs(_best(small_pairs, k), likely), k))
+
+    ceiling, bar = F.col("ceiling"), F.col("bar")
+    reaches_bar = (ceiling > bar) | ((ceiling == bar) & (F.col("companion_id") <= F.col("bar_id")))
+    companions = in_tiles(masks)
+    last_tile = companions.agg(F.max("tile")).first()[0]
+    start, end = 0, _TILE_GROWTH if last_tile < _TILE_GROWTH else 1
+    while start <= last_tile:
+        bars = best.where(F.col("companion_rank") == k).select(*PAIR, "baskets").toDF("productId", "bar_id", "bar")
+        # A product without a bar has fewer than k companions, and they are all among its best already.
+        from_small = baskets.with_ceiling(small_pairs).join(bars, "productId", "left").where(bar.isNull() | reaches_bar)
+        searched = companions.where(F.col("tile").between(start, end - 1))
+        from_large = large_overlaps(_decisive_masks(masks.join(bars, "productId")), searched, reaches_bar)
+        counted = baskets.complete_pairs(from_small, from_large.select(*PAIR).union(best.select(*PAIR)))
+        best = materialize(_best(counted, k))
+        start, end = end, end * _TILE_GROWTH
+    return best
+
+
+def _decisive_masks(masks: DataFrame) -> DataFrame:
+    """Each product's fullest masks, so many that a companion who misses them all cannot reach the `bar`."""
+    fullest_first = Window.partitionBy("productId").orderBy(F.bit_count("days").desc(), *SPAN)
+    passed = F.sum(F.bit_count("days")).over(fullest_first.rowsBetween(Window.unboundedPreceding, -1))
+    remaining = F.col("in_large") - F.zeroifnull(passed)
+    within_reach = masks.where(F.col("in_large") >= F.col("bar"))
+    return within_reach.withColumn("remaining", remaining).where(F.col("remaining") >= F.col("bar")).drop("remaining")
 
 
 def _front_runners(masks: DataFrame, count: int) -> DataFrame:
@@ -123,4 +134,4 @@ def _front_runners(masks: DataFrame, count: int) -> DataFrame:
     members = masks.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(63)))).where(is_member)
     widespread = top_rows(members, [*SPAN, "day"], [F.desc("in_large"), "productId"], count, "place")
     first_by_id = top_rows(members, [*SPAN, "day"], ["productId"], count, "place")
-    return materialize(widespread.union(first_by_id).select(*masks.columns).distinct())
+    return widespread.union(first_by_id).select(*masks.columns).distinct()

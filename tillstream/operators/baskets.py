@@ -14,15 +14,18 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import DAY, time_slot
+from tillstream.functions.times import DAY, floor_div, time_slot
+from tillstream.operators.joins import fan_out
+from tillstream.operators.ordered import in_range_blocks, with_sums_before
 from tillstream.sources.workspace import materialize
 
-# A basket of up to this many purchases is small. The limit changes how work is done, never a result.
-SMALL_BASKET = 200
+# A customer's baskets in a span are large once they hold more pairs than this between them.
+# The limit changes how the work is done, never a result.
+MAX_LISTED_PAIRS = 125_000
 
 PAIR = ["productId", "companion_id"]
 SPAN = ["customerId", "span"]
-_BASKET = ["customerId", "day"]
+_BASKET = [*SPAN, "day"]
 _MEMBERS_PER_TILE = 256
 
 # Takes the baskets that a pair shares and those that hold each product. It must stay true when the
@@ -43,28 +46,32 @@ class Baskets:
     large: DataFrame | None
 
     @classmethod
-    def of(cls, sales: DataFrame, small_limit: int = SMALL_BASKET) -> "Baskets":
+    def of(cls, sales: DataFrame, max_listed_pairs: int = MAX_LISTED_PAIRS) -> "Baskets":
         """The baskets formed by sales with a customer, a product, a date and a positive quantity."""
+        day = time_slot("transactionDate", DAY)
         items = (
             sales.where(F.col("productQuantity") > 0)
             .dropna(subset=["customerId", "productId", "transactionDate"])
-            .select("customerId", time_slot("transactionDate", DAY).alias("day"), "productId")
+            .select("customerId", F.shiftright(day, 6).alias("span"), day.bitwiseAND(63).alias("day"), "productId")
         )
-        # One row for each large basket, and a single one with null keys that counts all the others.
-        is_large = F.col("count") > small_limit
-        sizes = items.groupBy(*_BASKET).count()
-        census = materialize(sizes.groupBy(*[F.when(is_large, F.col(key)).alias(key) for key in _BASKET]).count())
-        count, large_count = census.agg(F.zeroifnull(F.sum("count")), F.count("day")).first()
+        size = F.col("size")
+        spans = (
+            items.groupBy(*_BASKET)
+            .agg(F.count_distinct("productId").alias("size"))
+            .groupBy(*SPAN)
+            .agg(F.count("*").alias("baskets"), (F.sum(size * (size - 1) / 2) > max_listed_pairs).alias("is_large"))
+        )
+        # One row for each span of large baskets, and a single one with null keys that counts all the others.
+        keys_if_large = {key: F.when(F.col("is_large"), F.col(key)) for key in SPAN}
+        census = materialize(_summed(spans.withColumns(keys_if_large), SPAN))
+        count, large_spans = census.agg(F.zeroifnull(F.sum("baskets")), F.count("span")).first()
 
         large = None
-        if large_count:
-            day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("day", F.lit(64)).cast("int"))
-            large = materialize(
-                items.join(census, _BASKET, "left_semi")
-                .groupBy("customerId", F.shiftright("day", 6).alias("span"), "productId")
-                .agg(F.bit_or(day_bit).alias("days"))
-            )
-            items = items.join(census, _BASKET, "left_anti")
+        if large_spans:
+            day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("day").cast("int"))
+            in_large = items.join(census, SPAN, "left_semi")
+            large = materialize(in_large.groupBy(*SPAN, "productId").agg(F.bit_or(day_bit).alias("days")))
+            items = items.join(census, SPAN, "left_anti")
         small = items.groupBy(*_BASKET).agg(F.sort_array(F.collect_set("productId")).alias("products"))
         return cls(count, materialize(small.select("products")), large)
 
@@ -96,8 +103,9 @@ class Baskets:
             could_qualify = qualify(F.col("ceiling"), held_in, companion_held_in)
             # Without a small basket in common, a product's best hope is a partner in exactly its large ones.
             hopeful = self.large.join(self.products, "productId").where(qualify(in_large, held_in, in_large))
-            overlaps = large_overlaps(hopeful, hopeful).where(F.col("productId") < F.col("companion_id"))
-            pairs = self.complete_pairs(self.with_ceiling(pairs).where(could_qualify), overlaps.where(could_qualify))
+            overlaps = large_overlaps(hopeful, in_tiles(hopeful), could_qualify)
+            overlaps = overlaps.where(F.col("productId") < F.col("companion_id"))
+            pairs = self.complete_pairs(self.with_ceiling(pairs).where(could_qualify), overlaps)
         passing = self.with_product_counts(pairs).where(qualify(F.col("baskets"), held_in, companion_held_in))
         return passing.select(*PAIR, "baskets")
 
@@ -136,30 +144,49 @@ class Baskets:
         return held.where(F.col("days") != 0).select(*members, F.bit_count("days").alias("baskets"))
 
 
-def large_overlaps(products: DataFrame, companions: DataFrame) -> DataFrame:
-    """Pairs from two shortlists of masks, each with its product's counts, that share a large basket.
+def in_tiles(masks: DataFrame) -> DataFrame:
+    """Masks, each with its product's counts, as companions for `large_overlaps` to search.
+
+    Companions that are about equally widespread share a `shelf`, along which `tile` rises with their id.
+    """
+    shelf = [*SPAN, "shelf"]
+    shelved = masks.withColumns({"shelf": F.floor(F.log2("in_large")), "members": F.lit(1)})
+    numbered = with_sums_before(in_range_blocks(shelved, *shelf, "productId"), shelf, ["productId"], ["members"])
+    return materialize(
+        numbered.select(
+            *shelf,
+            floor_div(F.col("members_before"), _MEMBERS_PER_TILE).alias("tile"),
+            F.col("productId").alias("companion_id"),
+            *[F.col(name).alias(f"companion_{name}") for name in ("held_in", "in_large", "days")],
+        )
+    )
+
+
+def large_overlaps(masks: DataFrame, companions: DataFrame, could_matter: Column) -> DataFrame:
+    """The pairs of a product and a companion that share a large basket and could matter, once per span.
 
-    A pair comes once per span, with a `ceiling` on the large baskets it shares over all spans.
-    A long list of companions is cut into tiles, so that one span's work spreads over many tasks.
+    `could_matter` sees the columns of `masks`, `companion_id`, `companion_held_in` and a `ceiling` on
+    the large baskets the pair shares. It must stay true for a smaller id, fewer baskets or a higher
+    ceiling, because a product meets the members of a tile only if the tile's best case could matter.
     """
-    tiles = companions.groupBy(*SPAN).agg(F.ceil(F.count("*") / _MEMBERS_PER_TILE).alias("tiles"))
-    tiled = companions.join(tiles, SPAN).select(
-        *SPAN,
-        F.pmod(F.xxhash64("productId"), "tiles").alias("tile"),
-        F.col("productId").alias("companion_id"),
-        F.col("held_in").alias("companion_held_in"),
-        F.col("days").alias("companion_days"),
-        (F.col("in_large") - F.bit_count("days")).alias("companion_elsewhere"),
+    tile = [*SPAN, "shelf", "tile"]
+    best_cases = companions.groupBy(*tile).agg(
+        F.min("companion_id").alias("companion_id"),
+        F.min("companion_held_in").alias("companion_held_in"),
+        F.max("companion_in_large").alias("companion_in_large"),
+    )
+    visits = (
+        fan_out(masks, best_cases, SPAN, spread_by="productId")
+        .withColumn("ceiling", F.least("in_large", "companion_in_large"))
+        .where(could_matter)
+        .select(*masks.columns, "shelf", "tile")
     )
-    tasks = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probes = products.join(tiles, SPAN).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     shared_here = F.bit_count(F.col("days").bitwiseAND(F.col("companion_days")))
-    elsewhere = F.least(F.col("in_large") - F.bit_count("days"), "companion_elsewhere")
+    elsewhere = F.least(*[F.col(f"{side}in_large") - F.bit_count(f"{side}days") for side in ("", "companion_")])
     return (
-        probes.repartition(tasks, *SPAN, "tile")
-        .join(tiled, [*SPAN, "tile"])
-        .where((shared_here > 0) & (F.col("productId") != F.col("companion_id")))
+        fan_out(visits, companions, tile, spread_by="productId")
         .withColumn("ceiling", shared_here + elsewhere)
+        .where((shared_here > 0) & (F.col("productId") != F.col("companion_id")) & could_matter)
     )
 
 

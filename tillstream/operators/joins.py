@@ -1,11 +1,14 @@
-"""Joining many rows to a summary of them when one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.sources.workspace import materialize
 
+_SALTS = 16
+
 
 def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to `summary`, which has at most one row per key.
@@ -16,3 +19,16 @@ def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     a join straight onto an aggregate.
     """
     return rows.join(materialize(summary), list(keys), how)
+
+
+def fan_out(rows: DataFrame, matches: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner join in which each row meets many `matches`, salted by the column `spread_by` of `rows`.
+
+    Such a join does far more work than the size of its input suggests, so adaptive execution would
+    merge its tasks rather than split them. Here their number is pinned and every key is spread.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS))).repartition(tasks, *keys, "_salt")
+    copies = matches.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    # The planner overlooks the growth by `explode`, and must not broadcast the copies on that estimate.
+    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
