@@ -2,6 +2,8 @@
 
 import json
 import math
+import random
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.awkward_data import ODD_PAYLOADS
 from tests.support import assert_same_rows, frame, messages, payload, read_table, records, sale
 from tillstream.operators.codec import encode_messages, flatten, parse_fields, parse_sales
-from tillstream.operators.payloads import validate
+from tillstream.operators.payloads import repair, schema_drift, validate
 from tillstream.plans.catalog import named_queries
 from tillstream.schema import FIELDS, TRANSACTION
 
@@ -105,6 +107,59 @@ def test_a_field_parses_the_same_alone_as_with_the_others(spark, field):
     assert_same_rows(records(parse_fields(odd, [field], keep=["offset"])), records(together))
 
 
+def damaged_payloads(count):
+    """Sound payloads with a few characters deliberately inserted, replaced or cut out."""
+    chance = random.Random(4)
+    sound = '{"transactionId": "t", "productQuantity": 3, "x": ["a", {"b": 1}], "currency": "u", "productPrice": 1.5}'
+    splinters = ['"', "\\", "\n", "\n}", "\\q,", "}", "{", "[", "]", ",", ":", " ", "0", "-", ".", "e", "null", ""]
+    for _ in range(count):
+        text = sound
+        for _ in range(chance.randint(1, 3)):
+            place = chance.randrange(len(text) + 1)
+            text = text[:place] + chance.choice(splinters) + text[place + chance.choice([0, 0, 1, 2, 9]) :]
+        yield text
+
+
+def read_with_python(text):
+    """The object that the text begins with, or None."""
+    try:
+        value, _ = json.JSONDecoder().raw_decode(text.lstrip(" \t\r\n"))
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
+@pytest.mark.parametrize("diagnose", [False, True])
+@pytest.mark.parametrize("fields", [["transactionId", "currency"], FIELDS])
+def test_damaged_payloads_are_read_as_another_parser_reads_them(spark, fields, diagnose):
+    texts = list(damaged_payloads(20_000))
+    parsed = parse_fields(messages(spark, texts), fields, keep=["offset"], diagnose=diagnose)
+    for text, row in zip(texts, records(parsed.orderBy("offset")), strict=True):
+        members = read_with_python(text)
+        if diagnose:
+            assert (row["defect"] == "malformed") == (members is None), text
+        for name in fields:
+            value = (members or {}).get(name)
+            if name == "productPrice":
+                assert row[name] == (value if type(value) in (int, float) else None), text
+            elif name == "productQuantity":
+                assert row[name] == (value if type(value) is int else None), text
+            elif value is None or isinstance(value, str):
+                assert row[name] == value, text
+            else:
+                assert json.loads(row[name]) == value, text
+
+
+def test_damaged_payloads_are_neither_counted_as_drift_nor_repaired(spark):
+    texts = [text.replace("currency", "Currency") for text in damaged_payloads(20_000)]
+    objects = [read_with_python(text) for text in texts]
+    kinds = {str: "string", int: "integer", float: "number", dict: "object", list: "array", type(None): "null"}
+    expected = Counter((name, kinds[type(value)]) for members in objects for name, value in (members or {}).items())
+    drift = tuples(schema_drift(messages(spark, texts)), "field_name", "json_type", "messages")
+    assert {(name, kind): count for name, kind, count in drift} == expected
+    assert all(objects[offset] for (offset,) in tuples(repair(messages(spark, texts)), "offset"))
+
+
 def test_flatten_keeps_rows_whose_struct_is_null(spark):
     struct = F.when(F.col("id") == 0, F.struct(F.lit("a").alias("x"), F.lit(2).alias("y")))
     assert_same_rows(

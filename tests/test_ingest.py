@@ -1,7 +1,9 @@
 """The ingest jobs across restarts, failures, replays and new arrivals."""
 
+import os
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -78,6 +80,15 @@ def test_a_following_ingest_stores_late_and_repeated_arrivals(spark, topic, stor
     assert tuples(store.read(spark, SALE), "transactionDate") == [(at(days=-45),), (at(),), (at(),)]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, topic, store, checkpoint):
+    for offset, name in enumerate(["recent", "restored"]):
+        deliver(f"{topic.path}/{name}", numbered([offset]))
+        for restored in Path(topic.path).glob("restored/*"):
+            os.utime(restored, (10**9, 10**9))
+        finish(ingest.start_ingest(FolderTopic(f"{topic.path}/*").stream(spark), store, checkpoint))
+    assert store.read(spark, SALE).count() == 2
+
+
 def test_a_new_checkpoint_on_an_old_store_is_refused(spark, topic, store, checkpoint):
     deliver(topic.path, numbered(range(3)))
     finish(ingest.start_ingest(topic.stream(spark), store, checkpoint))

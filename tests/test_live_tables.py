@@ -20,6 +20,7 @@ from tillstream.plans.catalog import named_queries
 from tillstream.plans.ingest.queries import stream_deduplicate
 from tillstream.plans.live import queries as live
 from tillstream.schema import DOCUMENT, MESSAGE, RECEIPT
+from tillstream.sources.versioned import VersionedTable
 
 STREAMS = [
     "ingest/quarantine_records",
@@ -75,6 +76,12 @@ def test_a_late_sale_joins_two_sessions_into_one(after_sales):
     assert sessions() == [(at(), at(minutes=60), 3), apart]
 
 
+def test_a_table_without_its_checkpoint_is_not_filled_again(spark, after_sales, tmp_path):
+    VersionedTable(spark, str(tmp_path / "output/sessions/table")).replace(spark.range(1))
+    with pytest.raises(ValueError, match="count messages twice"):
+        after_sales(live.stream_customer_sessions, {})
+
+
 def test_a_late_sale_raises_and_revises_alerts(after_sales):
     def alerts(*moments):
         return tuples(after_sales(live.stream_velocity_alerts, *minutes(*moments)), "alert_time", "recent_sales")

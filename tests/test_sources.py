@@ -58,6 +58,13 @@ def test_an_append_is_skipped_when_its_label_has_landed(spark, tmp_path):
     assert table.read().count() == 8
 
 
+def test_upserts_cannot_be_read_without_their_keys(spark, tmp_path):
+    for _ in range(2):
+        VersionedTable(spark, str(tmp_path), ["id"]).upsert(spark.range(2))
+    with pytest.raises(ValueError, match="keys"):
+        VersionedTable(spark, str(tmp_path)).read()
+
+
 def test_an_unwritten_table(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "missing"))
     assert not table.exists()

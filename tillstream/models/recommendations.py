@@ -85,7 +85,8 @@ def _owned_products(sales: DataFrame) -> DataFrame:
 def _with_taste(customers: DataFrame, groups: int, seed: int) -> DataFrame:
     """Replace `axes` by a `taste` group, found by k-means on the angle between sets of products."""
     as_vectors = HashingTF(inputCol="axes", outputCol="features", numFeatures=_TASTE_AXES, binary=True).transform
-    points = as_vectors(customers.groupBy("axes").agg(F.count("*").alias("weight")))
+    # A customer weighs in by their number of products, since a single purchase says little about taste.
+    points = as_vectors(customers.groupBy("axes").agg(F.sum("products").alias("weight")))
     clusters = fit_k_means(points, ["axes"], groups, seed=seed, distanceMeasure="cosine", maxIter=15)
     if clusters is None:
         return customers.select("customerId", "products", F.lit(_EVERYBODY).alias("taste"))

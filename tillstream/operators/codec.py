@@ -6,8 +6,6 @@ a payload that does not begin with a complete JSON object gives a row of nulls.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +22,7 @@ _FLAGGED = "_flagged"
 _PARSE_OPTIONS = {"columnNameOfCorruptRecord": _FLAGGED}
 
 # How the fields that are not text are read from a token.
-TOKEN_READERS = {
+_READERS = {
     "productPrice": json_tokens.double_value,
     "productQuantity": json_tokens.int_value,
     "transactionDate": json_tokens.timestamp_value,
@@ -69,18 +67,17 @@ def parse_fields(
     payload = F.col("value").cast("string")
     # Dates are read as text: the built-in parser would also take "03:04:05" to mean today.
     types = {name: StringType() if name == "transactionDate" else FIELD_TYPES[name] for name in fields}
-    if not diagnose and TOKEN_READERS.keys().isdisjoint(fields):
-        return flatten(messages, _from_json(payload, types), keep).drop(_FLAGGED)
+    names = [*fields, "defect"] if diagnose else fields
 
     def as_struct(values: dict[str, Column]) -> Column:
-        return F.struct(*[values[name].alias(name) for name in ([*fields, "defect"] if diagnose else fields)])
+        return F.struct(*[values[name].alias(name) for name in names])
 
     # One pass is enough for nearly every message. The doubtful ones are read again as tokens, which
     # are handed to a lambda so that they are computed once however often it uses them.
     parsed = F.col("_parsed")
-    tokens = _from_json(json_tokens.mark_strings(payload), {STRING_MARK + name: StringType() for name in TOKEN_READERS})
+    tokens = _from_json(json_tokens.mark_strings(payload), {STRING_MARK + name: StringType() for name in _READERS})
     careful = F.transform(F.array(tokens), lambda read: as_struct(_careful_values(parsed, read, fields)))[0]
-    sale = F.when(_is_doubtful(parsed, fields, diagnose), careful).otherwise(as_struct(_plain_values(parsed, fields)))
+    sale = F.when(_is_doubtful(parsed, fields), careful).otherwise(as_struct(_plain_values(parsed, fields)))
     return flatten(messages.withColumn("_parsed", _from_json(payload, types)), sale, keep)
 
 
@@ -98,21 +95,19 @@ def _from_json(payload: Column, types: dict) -> Column:
     return F.from_json(payload, record(**types, **{_FLAGGED: StringType()}), _PARSE_OPTIONS)
 
 
-def _is_doubtful(parsed: Column, fields: Sequence[str], diagnose: bool) -> Column:
-    """Whether a value's JSON type or spelling could change what the built-in parser made of it.
+def _is_doubtful(parsed: Column, fields: Sequence[str]) -> Column:
+    """Whether the built-in parser may have read the payload more loosely than it should.
 
-    Its flag does not tell broken JSON from a type error, after a type error it keeps an earlier value
-    of a repeated key, it accepts spellings such as "+INF", and a date of digits may have been a string.
+    It flags broken JSON and type errors alike. After either it may keep values that should go, such as
+    an earlier one of a repeated key. It also accepts "+INF", and a date of digits may have been a string.
     """
-    flagged = parsed[_FLAGGED].isNotNull()
-    doubts = [flagged] if diagnose else []
-    doubts += [flagged & parsed[name].isNotNull() for name in ("productPrice", "productQuantity") if name in fields]
+    doubtful = parsed[_FLAGGED].isNotNull()
     if "productPrice" in fields:
-        doubts.append(F.abs(parsed["productPrice"]) == float("inf"))
+        doubtful |= F.abs(parsed["productPrice"]) == float("inf")
     if "transactionDate" in fields:
         date_text = parsed["transactionDate"]
-        doubts.append(~date_text.contains(":") & json_tokens.is_integer(date_text))
-    return reduce(or_, doubts)
+        doubtful |= ~date_text.contains(":") & json_tokens.is_integer(date_text)
+    return doubtful
 
 
 def _plain_values(parsed: Column, fields: Sequence[str]) -> dict[str, Column]:
@@ -125,11 +120,13 @@ def _plain_values(parsed: Column, fields: Sequence[str]) -> dict[str, Column]:
 
 
 def _careful_values(parsed: Column, tokens: Column, fields: Sequence[str]) -> dict[str, Column]:
+    # Any JSON value can be read as a token, so a flag here can only mean broken JSON.
+    is_object = tokens[_FLAGGED].isNull()
     values = {name: parsed[name] for name in fields}
-    defect = F.when(tokens[_FLAGGED].isNotNull(), "malformed")
+    defect = F.when(~is_object, "malformed")
     for name in fields:
-        if name in TOKEN_READERS:
+        if name in _READERS:
             token = tokens[STRING_MARK + name]
-            values[name] = TOKEN_READERS[name](token)
+            values[name] = _READERS[name](token)
             defect = defect.when(token.isNotNull() & values[name].isNull(), "wrong_type")
-    return values | {"defect": defect}
+    return {name: F.when(is_object, value) for name, value in values.items()} | {"defect": defect}

@@ -28,6 +28,11 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per
     return reader.option("maxBytesPerTrigger", _BYTES_PER_CORE * spark.sparkContext.defaultParallelism).parquet(path)
 
 
+def is_new_checkpoint(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether no stream has begun a batch under this checkpoint yet."""
+    return not files.find(spark, checkpoint, "offsets/[0-9]*")
+
+
 def folder_sink(rows: DataFrame, path: str, file_format: str, checkpoint: str) -> DataStreamWriter:
     """An exactly-once appending sink on a folder.
 
@@ -35,7 +40,7 @@ def folder_sink(rows: DataFrame, path: str, file_format: str, checkpoint: str) -
     its first batches without a word. That pairing is refused.
     """
     spark = rows.sparkSession
-    if files.find(spark, path, f"{_SINK_LOG}/[0-9]*") and not files.find(spark, checkpoint, "offsets/[0-9]*"):
+    if files.find(spark, path, f"{_SINK_LOG}/[0-9]*") and is_new_checkpoint(spark, checkpoint):
         raise ValueError(f"{path} was written under a checkpoint other than {checkpoint}; use that or a new folder")
     if files.exists(spark, f"{path}/_SUCCESS"):
         raise ValueError(f"{path} holds batch output, which a stream would hide from readers; use a new folder")

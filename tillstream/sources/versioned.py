@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tillstream.session import scoped_settings
 from tillstream.sources import files
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SNAPSHOT, _APPENDED, _UPSERTED = "snapshot", "appended", "upserted"
 _VERSION, _DELETED = "_version", "_deleted"
 _ANY_VERSION, _DONE = "[0-9]*-*-*", "_SUCCESS"
 
@@ -69,7 +69,7 @@ class VersionedTable:
         if self.keys:
             raise ValueError("a table with keys takes upserts, not appends")
         last = self._last_version()
-        folder = last.path if label and last and last.label == label else self._write(rows, _CHANGES, label)
+        folder = last.path if label and last and last.label == label else self._write(rows, _APPENDED, label)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def upsert(self, rows: DataFrame, label: str = "", delete_when: str | None = None) -> None:
@@ -86,7 +86,7 @@ class VersionedTable:
         if not live:
             self._write(changes.where(~F.col(_DELETED)).drop(_DELETED), _SNAPSHOT, label)
             return
-        self._write(changes.withColumn(_VERSION, F.lit(len(live))), _CHANGES, label)
+        self._write(changes.withColumn(_VERSION, F.lit(len(live))), _UPSERTED, label)
         if len(live) % self.compact_every == 0:
             snapshot_size, *change_sizes = (files.size(self.spark, version.path) for version in self._live_versions())
             if sum(change_sizes) >= snapshot_size:
@@ -101,13 +101,16 @@ class VersionedTable:
 
         Before the first write, that is no rows of the schema `if_unwritten`, or else an error.
         """
-        paths = [version.path for version in self._live_versions()]
-        if not paths and if_unwritten:
+        live = self._live_versions()
+        if not live and if_unwritten:
             return self.spark.createDataFrame([], if_unwritten)
-        if not paths:
+        if not live:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        if not self.keys or len(paths) == 1:
+        paths = [version.path for version in live]
+        if live[-1].kind != _UPSERTED:
             return self.spark.read.parquet(*paths)
+        if not self.keys:
+            raise ValueError(f"{self.path} holds upserts, so it can only be read with its keys")
         snapshot, changes = self.spark.read.parquet(paths[0]), self.spark.read.parquet(*paths[1:])
         untouched = snapshot.join(changes, [snapshot[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
         if len(paths) > 2:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import micros
+from tillstream.sources.folders import is_new_checkpoint
 from tillstream.sources.versioned import VersionedTable
 from tillstream.streaming.runner import batch_label, finish, start_batches
 
@@ -34,11 +35,14 @@ class LiveTable:
 
     def start(self, follow: bool = True) -> StreamingQuery:
         """Carry on from the checkpoint, by default until the returned query is stopped."""
+        checkpoint = f"{self.folder}/checkpoint"
+        if self.table.exists() and is_new_checkpoint(self.table.spark, checkpoint):
+            raise ValueError(f"{checkpoint} is gone, and starting over would count messages twice; use a new folder")
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             self.apply(self.table, batch, batch_label(batch, batch_id))
 
-        return start_batches(self.changes, handle, f"{self.folder}/checkpoint", follow, self.output_mode)
+        return start_batches(self.changes, handle, checkpoint, follow, self.output_mode)
 
     def refresh(self) -> DataFrame:
         """Take in everything that is waiting, then return the table's content."""
