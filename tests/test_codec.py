@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.awkward_data import ODD_PAYLOADS
-from tests.support import assert_same_rows, frame, messages, payload, read_table, records, sale
+from tests.support import assert_same_rows, frame, messages, payload, read_table, records, sale, tuples
 from tillstream.operators.codec import encode_messages, flatten, parse_fields, parse_sales
 from tillstream.operators.payloads import repair, schema_drift, validate
 from tillstream.plans.catalog import named_queries

@@ -27,6 +27,7 @@ PAIR = ["productId", "companion_id"]
 SPAN = ["customerId", "span"]
 _BASKET = [*SPAN, "day"]
 _MEMBERS_PER_TILE = 256
+_MAX_BROADCAST_SPANS = 100_000
 
 # Takes the baskets that a pair shares and those that hold each product. It must stay true when the
 # first rises or the others fall.
@@ -68,6 +69,7 @@ class Baskets:
 
         large = None
         if large_spans:
+            census = F.broadcast(census) if large_spans <= _MAX_BROADCAST_SPANS else census
             day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("day").cast("int"))
             in_large = items.join(census, SPAN, "left_semi")
             large = materialize(in_large.groupBy(*SPAN, "productId").agg(F.bit_or(day_bit).alias("days")))

@@ -4,6 +4,7 @@ The store is first reduced to each transaction's latest document, so replays and
 never mistaken for a second sale.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -21,18 +22,24 @@ _SAME_GOODS = ["customerId", "productId", "currency"]
 _SAME_PURCHASE = [*_SAME_GOODS, "productPrice", "productQuantity"]
 
 
-def double_charges(documents: DataFrame, within: timedelta = timedelta(seconds=60)) -> DataFrame:
-    """The purchases that repeat the one before under a new transaction id, at most `within` later."""
+def double_charges(
+    documents: DataFrame, within: timedelta = timedelta(seconds=60), keep: Sequence[str] = ()
+) -> DataFrame:
+    """The purchases that repeat the one before under a new transaction id, at most `within` later.
+
+    Each row starts with the columns `keep` of the repeating document.
+    """
     fields = [*_SAME_PURCHASE, "transactionDate"]
     # Few purchases ever recur, and counting a hash of each rules out the rest before anything is sorted.
     fingerprint = F.xxhash64(*_SAME_PURCHASE).alias("fingerprint")
     recurring = documents.groupBy(fingerprint).count().where(F.col("count") > 1).drop("count")
-    purchases = latest_documents(documents, fields).dropna(subset=fields).where(F.col("productQuantity") > 0)
+    purchases = latest_documents(documents, [*keep, *fields]).dropna(subset=fields).where(F.col("productQuantity") > 0)
     suspects = materialize(look_up(purchases.select("*", fingerprint), recurring, ["fingerprint"], "inner"))
     return (
-        with_previous(suspects.select("transactionId", *fields), _SAME_PURCHASE, ["transactionDate", "transactionId"])
+        with_previous(suspects, _SAME_PURCHASE, ["transactionDate", "transactionId"])
         .where(_since_previous() <= micros(within))
         .select(
+            *keep,
             "transactionId",
             "customerId",
             "transactionDate",
@@ -75,7 +82,7 @@ def revenue_bridge(documents: DataFrame) -> DataFrame:
     `stored_revenue` less `superseded` documents, `double_charged` purchases and `refunded` returns
     is exactly `net_revenue`. Null is a currency and a month of its own.
     """
-    charged_twice = double_charges(documents).select("transactionId", F.lit(True).alias("charged_twice"))
+    charged_twice = double_charges(documents, keep=["_id"]).select("_id", F.lit(True).alias("charged_twice"))
     kind = (
         F.when(F.col("_id") != F.col("kept_id"), "superseded")
         .when(F.col("charged_twice"), "double_charged")
@@ -83,7 +90,7 @@ def revenue_bridge(documents: DataFrame) -> DataFrame:
         .otherwise("sale")
     )
     totals = (
-        with_sale_month(look_up(with_copies(documents).where(has_revenue()), charged_twice, ["transactionId"]))
+        with_sale_month(look_up(with_copies(documents).where(has_revenue()), charged_twice, ["_id"]))
         .groupBy("currency", "sale_month", kind.alias("kind"))
         .agg(F.sum(revenue_cents()).alias("cents"))
     )

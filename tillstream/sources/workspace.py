@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.session import scoped_settings
 from tillstream.sources import files
 from tillstream.sources.versioned import VersionedTable
 
@@ -34,7 +35,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    # Otherwise Spark leaves a join's hot key in one task whenever splitting it would cost another shuffle.
+    with scoped_settings(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
