@@ -1,7 +1,6 @@
 """Publishing sales to the topic, alone or as the first stage of the whole flow."""
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillstream.operators.codec import encode_messages
 from tillstream.operators.reports import revenue_by
@@ -17,9 +16,9 @@ def publish(transactions: DataFrame, topic: Topic) -> int:
 
     It returns only once the topic has them all; otherwise it raises.
     """
-    delivered = Observation()
-    topic.send(encode_messages(transactions).observe(delivered, F.count("*").alias("messages")))
-    return delivered.get["messages"]
+    topic.send(encode_messages(transactions))
+    # Not every connector reports observed metrics, so the sales are counted apart; that reads no column.
+    return transactions.count()
 
 
 def publish_ingest_and_report(transactions: DataFrame, topic: Topic, store: Store, checkpoint: str) -> DataFrame:

@@ -94,7 +94,10 @@ def _catch_up(spark: SparkSession, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace a range of publish days in a table kept by day."""
-    return backfill(_topic(args.source, args).read(spark), args.first_day, args.end_day, args.target)
+    topic = _topic(args.source, args)
+    if isinstance(topic, KafkaTopic):
+        topic = topic.published_since(args.first_day)
+    return backfill(topic.read(spark), args.first_day, args.end_day, args.target)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from tillstream.functions.times import WIRE_TIME_OPTIONS
 from tillstream.sources.folders import folder_sink, refuse_stream_output
 
+CONNECTOR = "mongodb"
+
 
 @dataclass(frozen=True)
 class DocumentCollection:
@@ -30,19 +32,19 @@ class DocumentCollection:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """All documents, under a declared schema so that none have to be sampled first."""
-        return spark.read.format("mongodb").options(**self.connector_options()).schema(schema).load()
+        return spark.read.format(CONNECTOR).options(**self.connector_options()).schema(schema).load()
 
     def append(self, rows: DataFrame) -> None:
         """Store each row as a document."""
-        rows.write.format("mongodb").options(**self.connector_options()).mode("append").save()
+        rows.write.format(CONNECTOR).options(**self.connector_options()).mode("append").save()
 
     def upsert(self, rows: DataFrame) -> None:
         """Store each row under its `_id`, replacing any document that has it."""
-        rows.write.format("mongodb").options(**self.upsert_options()).mode("append").save()
+        rows.write.format(CONNECTOR).options(**self.upsert_options()).mode("append").save()
 
     def sink(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that appends a stream at least once: a batch that is retried is stored again."""
-        return rows.writeStream.format("mongodb").options(**self.connector_options()).outputMode("append")
+        return rows.writeStream.format(CONNECTOR).options(**self.connector_options()).outputMode("append")
 
 
 @dataclass(frozen=True)

@@ -3,15 +3,19 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillstream.functions.times import as_utc
 from tillstream.schema import DEFAULT_TOPIC, MESSAGE
 from tillstream.sources import files
 from tillstream.sources.folders import folder_sink, refuse_stream_output, stream_parquet
 
+CONNECTOR = "kafka"
+
 # In a map of starting offsets, this stands for the oldest message that a partition retains.
 _EARLIEST = -2
 _MESSAGES_PER_CORE = 5_000_000
@@ -51,23 +55,29 @@ class KafkaTopic:
         starts = {partition: offsets.get(partition, _EARLIEST) for partition in range(self.partitions)}
         return replace(self, options={**self.options, "startingOffsets": json.dumps({self.name: starts})})
 
+    def published_since(self, moment: date | datetime) -> "KafkaTopic":
+        """The same topic, with each partition read from its first message at or after `moment`."""
+        milliseconds = int(as_utc(moment).timestamp() * 1000)
+        seek = {"startingTimestamp": str(milliseconds), "startingOffsetsByTimestampStrategy": "latest"}
+        return replace(self, options={**self.options, **seek})
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The retained messages, as a batch."""
-        return spark.read.format("kafka").options(**self.read_options()).load()
+        return spark.read.format(CONNECTOR).options(**self.read_options()).load()
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The retained messages and then new ones, in micro-batches sized to the cluster unless limited."""
         intake = _MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
-        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", intake)
+        reader = spark.readStream.format(CONNECTOR).option("maxOffsetsPerTrigger", intake)
         return reader.options(**self.read_options()).load()
 
     def send(self, messages: DataFrame) -> None:
         """Publish a batch of `key` and `value`. Returns once all are acknowledged, or raises."""
-        messages.select("key", "value").write.format("kafka").options(**self.write_options()).save()
+        messages.select("key", "value").write.format(CONNECTOR).options(**self.write_options()).mode("append").save()
 
     def sink(self, messages: DataFrame, checkpoint: str, sequence: str) -> DataStreamWriter:
         """A writer that publishes a stream of `key` and `value` at least once; brokers give the offsets."""
-        return messages.select("key", "value").writeStream.format("kafka").options(**self.write_options())
+        return messages.select("key", "value").writeStream.format(CONNECTOR).options(**self.write_options())
 
 
 @dataclass(frozen=True)
