@@ -37,8 +37,9 @@ def test_a_backfill_replaces_its_days_and_no_others(spark, tmp_path):
     with pytest.raises(Exception, match="lost the broker"):
         backfill(unreadable(published("failed", [1, 2])), date(2024, 7, 1), date(2024, 7, 5), target)
 
-    table = DailyTable(spark, target, "publish_day").read(reloaded.schema)
-    assert tuples(table, "offset", "transactionId") == [(1, "old"), (2, "new"), (4, "old")]
+    table = DailyTable(spark, target, "publish_day")
+    assert tuples(table.read(reloaded.schema), "offset", "transactionId") == [(1, "old"), (2, "new"), (4, "old")]
+    assert [folder.split("/")[-2][-2:] for folder in table.superseded_folders()] == ["02", "02", "03"]
     assert len(list((tmp_path / "table").glob("publish_day=*"))) == 4
 
 

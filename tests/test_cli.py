@@ -2,10 +2,10 @@
 
 import pytest
 
-from tests.support import batch_end, deliver, message, payload, tuples
+from tests.support import at, batch_end, deliver, message, payload, receipt, sale, tuples
 from tillstream.cli import main
 from tillstream.plans.catalog import named_queries
-from tillstream.schema import PROGRESS
+from tillstream.schema import PROGRESS, RECEIPT, TRANSACTION
 from tillstream.sources.versioned import VersionedTable
 
 
@@ -47,7 +47,12 @@ def test_the_feed_and_the_whole_flow_give_the_same_sales(spark, tillstream, tmp_
 @pytest.mark.usefixtures("topic")
 @pytest.mark.parametrize(
     ("command", "rows"),
-    [("upsert --once", 3), ("validate --once --quarantine ~/bad", 2), ("catch-up --max-per-batch 2", 3)],
+    [
+        ("upsert --once", 3),
+        ("deduplicate --once", 3),
+        ("validate --once --quarantine ~/bad", 2),
+        ("catch-up --max-per-batch 2", 3),
+    ],
 )
 def test_ingests_into_tables(spark, tillstream, tmp_path, command, rows):
     tillstream(f"{command} --source ~/topic --target ~/table --checkpoint ~/checkpoint")
@@ -62,6 +67,15 @@ def test_resume_and_backfill(spark, tillstream, tmp_path):
     assert "t2" in tillstream("backfill --source ~/topic --first-day 2024-07-02 --end-day 2024-07-03 --target ~/days")
 
 
+@pytest.mark.usefixtures("topic")
+def test_live_tables(tillstream, tmp_path):
+    deliver(tmp_path / "receipts", [receipt(0, at(seconds=7.25))], RECEIPT)
+    deliver(tmp_path / "history", [sale(productPrice=5.0)], TRANSACTION)
+    assert "119.94" in tillstream("live hourly_revenue --source ~/topic --target ~/hours --once")
+    assert "7.25" in tillstream("live receipt_matches --source ~/topic --against ~/receipts --target ~/matches --once")
+    assert "high" in tillstream("live price_checks --source ~/topic --against ~/history --target ~/checks --once")
+
+
 def test_named_queries_are_listed_and_run(tillstream, tiny_dir):
     assert [line.split()[0] for line in tillstream("list").splitlines()] == list(named_queries())
     assert "rolled_up" in tillstream("run revenue_cube --output ~/cube --data", tiny_dir)

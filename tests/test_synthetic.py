@@ -10,18 +10,18 @@ from itertools import combinations, product
 import pytest
 
 from tests.support import NOON, at, read_table, records, tuples
-from tillstream.operators import synthetic
+from tillstream import shop
 from tillstream.operators.synthetic import SalesGenerator
 from tillstream.plans.publishing import queries as publishing
 from tillstream.sources.dataset import stored_transactions
 
 DOMAINS = {
-    "productId": synthetic.PRODUCT_IDS,
-    "productName": synthetic.PRODUCT_NAMES,
-    "productCategory": synthetic.CATEGORIES,
-    "productBrand": synthetic.BRANDS,
-    "currency": synthetic.CURRENCIES,
-    "paymentMethod": synthetic.PAYMENT_METHODS,
+    "productId": shop.PRODUCT_IDS,
+    "productName": shop.PRODUCT_NAMES,
+    "productCategory": shop.CATEGORIES,
+    "productBrand": shop.BRANDS,
+    "currency": shop.CURRENCIES,
+    "paymentMethod": shop.PAYMENT_METHODS,
     "productQuantity": range(1, 11),
     "price_tenth": range(10),
     "time_tenth": range(10),

@@ -16,14 +16,15 @@ from tillstream.batch.publish import publish, publish_ingest_and_report
 from tillstream.operators import dashboard
 from tillstream.operators.synthetic import SalesGenerator
 from tillstream.plans.catalog import named_queries
-from tillstream.schema import DEFAULT_TOPIC, PROGRESS, TRANSACTION
+from tillstream.schema import DEFAULT_TOPIC, PROGRESS, RECEIPT, TRANSACTION
 from tillstream.session import build_session
+from tillstream.sources.folders import stream_parquet
 from tillstream.sources.stores import DocumentCollection, FolderStore, Store
 from tillstream.sources.topics import FolderTopic, KafkaTopic, Topic
 from tillstream.sources.versioned import VersionedTable
-from tillstream.streaming import backlog, ingest
+from tillstream.streaming import aggregates, backlog, ingest, prices, receipts, sessions, velocity
 from tillstream.streaming.feed import feed_topic
-from tillstream.streaming.runner import finish
+from tillstream.streaming.runner import finish, stop_on_signals
 
 Arguments = argparse.Namespace
 
@@ -31,6 +32,17 @@ _KAFKA, _MONGODB = "kafka://", "mongodb:"
 # The connection string holds a password, so it comes from the environment and not from the command line.
 _URI_VARIABLE = "MONGODB_URI"
 
+_LIVE_TABLES = {
+    "hourly_revenue": aggregates.hourly_revenue,
+    "customer_totals": aggregates.customer_totals,
+    "trending_products": aggregates.trending_products,
+    "dominant_values": aggregates.dominant_values,
+    "customer_sessions": sessions.customer_sessions,
+    "velocity_alerts": velocity.velocity_alerts,
+    "price_checks": prices.price_checks,
+    "receipt_matches": receipts.receipt_matches,
+}
+
 _TOPIC = {"required": True, "help": f"{_KAFKA}HOST:PORT[,HOST:PORT] or a Parquet file or folder of messages"}
 _STORE = {"required": True, "help": f"{_MONGODB}DATABASE.COLLECTION (on the server in ${_URI_VARIABLE}) or a folder"}
 _TOPIC_FLAGS = {
@@ -40,12 +52,8 @@ _TOPIC_FLAGS = {
 }
 _FORMAT_FLAG = {"--format": {"choices": ["parquet", "json"], "default": "parquet", "help": "of a folder of sales"}}
 _CHECKPOINT_FLAG = {"--checkpoint": {"required": True, "help": "a durable folder that records the job's progress"}}
-_INGEST_FLAGS = {
-    "--source": _TOPIC,
-    **_TOPIC_FLAGS,
-    "--target": _STORE,
-    **_CHECKPOINT_FLAG,
-}
+_SUBSCRIBE_FLAGS = {"--source": _TOPIC, **_TOPIC_FLAGS}
+_INGEST_FLAGS = {**_SUBSCRIBE_FLAGS, "--target": _STORE, **_CHECKPOINT_FLAG}
 _ONCE_FLAG = {"--once": {"action": "store_true", "help": "stop when the waiting messages are stored"}}
 _GENERATOR_FLAGS = {
     "--rows": {"type": int, "required": True, "help": "how many sales to make"},
@@ -85,6 +93,26 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
     finish(ingest.start_validated_ingest(messages, accepted, quarantine, args.checkpoint, not args.once))
 
 
+def _deduplicate(spark: SparkSession, args: Arguments) -> None:
+    """Ingest each sale once, dropping resent copies but keeping corrections."""
+    messages, table = _topic(args.source, args).stream(spark), VersionedTable(spark, args.target)
+    finish(ingest.start_deduplicated_ingest(messages, table, args.checkpoint, not args.once))
+
+
+def _live(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep a result table up to date from the topic, until stopped."""
+    inputs = [_topic(args.source, args).stream(spark)]
+    if args.table in ("price_checks", "receipt_matches") and not args.against:
+        raise ValueError(f"{args.table} needs --against")
+    if args.table == "price_checks":
+        inputs.append(_store(args.against, args.format).read(spark, TRANSACTION))
+    if args.table == "receipt_matches":
+        inputs.append(stream_parquet(spark, args.against, RECEIPT))
+    live = _LIVE_TABLES[args.table](*inputs, args.target)
+    finish(live.start(not args.once))
+    return live.table.read()
+
+
 def _catch_up(spark: SparkSession, args: Arguments) -> None:
     """Drain the topic's backlog in micro-batches of bounded size."""
     messages = backlog.limited_stream(spark, _topic(args.source, args), args.max_per_batch, args.checkpoint)
@@ -131,7 +159,8 @@ def _export(spark: SparkSession, args: Arguments) -> DataFrame:
 def _dashboard(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer a dashboard's questions over the stored sales."""
     saved = args.questions and dashboard.questions_from_json(args.questions.read_text(encoding="utf-8"))
-    return dashboard.answer(_sales(spark, args), dashboard.SALES_OVERVIEW if saved is None else saved)
+    cards = dashboard.answer(_sales(spark, args), dashboard.SALES_OVERVIEW if saved is None else saved)
+    return cards.orderBy("question", "currency", "position", "label", "series")
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -178,6 +207,10 @@ def _parser() -> argparse.ArgumentParser:
         "--data": required(str, "the folder with the input tables"),
         "--output": {"help": "where the query keeps its tables and checkpoints between runs"},
     }
+    live = {
+        "table": {"choices": list(_LIVE_TABLES)},
+        "--against": {"help": "the stored sales for price_checks, or the receipts for receipt_matches"},
+    }
     parameters = {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "fills the marker :NAME"}
     table = {"--target": required(str, "the table's folder")}
 
@@ -186,7 +219,9 @@ def _parser() -> argparse.ArgumentParser:
     command("upsert", _upsert, _INGEST_FLAGS, _ONCE_FLAG)
     command("validate", _validate, _INGEST_FLAGS, _ONCE_FLAG, {"--quarantine": _STORE})
     command("catch-up", _catch_up, _INGEST_FLAGS, {"--max-per-batch": required(int, "messages per micro-batch")})
-    command("backfill", _backfill, {"--source": _TOPIC}, _TOPIC_FLAGS, days, table, _RESULT_FLAGS)
+    command("deduplicate", _deduplicate, _SUBSCRIBE_FLAGS, table, _CHECKPOINT_FLAG, _ONCE_FLAG)
+    command("live", _live, live, _SUBSCRIBE_FLAGS, table, _FORMAT_FLAG, _ONCE_FLAG, _RESULT_FLAGS)
+    command("backfill", _backfill, _SUBSCRIBE_FLAGS, days, table, _RESULT_FLAGS)
     command("publish", _publish, sales, {"--target": _TOPIC}, _TOPIC_FLAGS)
     command("flow", _flow, sales, {"--via": _TOPIC, "--target": _STORE}, _TOPIC_FLAGS, _CHECKPOINT_FLAG, _RESULT_FLAGS)
     command("generate", _generate, _GENERATOR_FLAGS, {"--target": _STORE}, _FORMAT_FLAG)
@@ -209,7 +244,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        result = args.job(spark or build_session(args.master, _pairs(args.conf)), args)
+        spark = spark or build_session(args.master, _pairs(args.conf))
+        if "once" in args and not args.once:
+            stop_on_signals(spark)
+        result = args.job(spark, args)
     except ValueError as refusal:
         parser.exit(2, f"{parser.prog}: {refusal}\n")
     if result is not None and args.save:

@@ -11,7 +11,7 @@ from tillstream.functions.money import MAX_PRICE, has_revenue, price_cents, reve
 from tillstream.functions.times import utc_date
 from tillstream.operators.joins import look_up
 from tillstream.operators.ordered import distribution, in_range_blocks, quantile, with_sums_before
-from tillstream.operators.synthetic import PRICE_RANGE
+from tillstream.shop import PRICE_RANGE
 from tillstream.sources.workspace import materialize
 
 _ATTRIBUTES = ("productName", "productCategory", "productBrand")

@@ -22,7 +22,7 @@ from tillstream.functions.money import (
 )
 from tillstream.functions.times import GRAINS, first_day, instant, period_start, utc_date
 from tillstream.operators.ordered import top_rows
-from tillstream.operators.synthetic import PAYMENT_METHODS
+from tillstream.shop import PAYMENT_METHODS
 from tillstream.sources.workspace import materialize
 
 DIMENSIONS = ("productCategory", "productBrand", "productId", "customerId", "paymentMethod")

@@ -6,18 +6,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream import shop
 from tillstream.functions.draws import Draws
 
-# The values that synthetic sales are drawn from. Every field is drawn on its own.
-PRODUCT_IDS = ("product1", "product2", "product3", "product4", "product5", "product6")
-PRODUCT_NAMES = ("laptop", "mobile", "tablet", "watch", "headphone", "speaker")
-CATEGORIES = ("electronic", "fashion", "grocery", "home", "beauty", "sports")
-BRANDS = ("apple", "samsung", "oneplus", "mi", "boat", "sony")
-CURRENCIES = ("USD", "GBP")
-PAYMENT_METHODS = ("credit_card", "debit_card", "online_transfer")
-PRICE_RANGE = (10, 1000)
-QUANTITY_RANGE = (1, 10)
-
 _ROWS_PER_TASK = 2_000_000
 
 
@@ -30,20 +21,20 @@ class SalesGenerator:
     end: datetime = datetime(2024, 7, 8, tzinfo=UTC)
 
     def fields(self, row_id: Column) -> dict[str, Column]:
-        """The eleven fields of the sale with this id, which may be a number or text."""
+        """The eleven fields of the sale with this id, which may be a number or text. Each is drawn on its own."""
         draws = Draws(row_id, self.seed)
         return {
             "transactionId": draws.uuid("transactionId"),
-            "productId": draws.choice("productId", PRODUCT_IDS),
-            "productName": draws.choice("productName", PRODUCT_NAMES),
-            "productCategory": draws.choice("productCategory", CATEGORIES),
-            "productPrice": draws.amount("productPrice", *PRICE_RANGE),
-            "productQuantity": draws.integer("productQuantity", *QUANTITY_RANGE).cast("int"),
-            "productBrand": draws.choice("productBrand", BRANDS),
-            "currency": draws.choice("currency", CURRENCIES),
+            "productId": draws.choice("productId", shop.PRODUCT_IDS),
+            "productName": draws.choice("productName", shop.PRODUCT_NAMES),
+            "productCategory": draws.choice("productCategory", shop.CATEGORIES),
+            "productPrice": draws.amount("productPrice", *shop.PRICE_RANGE),
+            "productQuantity": draws.integer("productQuantity", *shop.QUANTITY_RANGE).cast("int"),
+            "productBrand": draws.choice("productBrand", shop.BRANDS),
+            "currency": draws.choice("currency", shop.CURRENCIES),
             "customerId": draws.user_name("customerId"),
             "transactionDate": draws.moment("transactionDate", self.start, self.end),
-            "paymentMethod": draws.choice("paymentMethod", PAYMENT_METHODS),
+            "paymentMethod": draws.choice("paymentMethod", shop.PAYMENT_METHODS),
         }
 
     def sales_for(self, row_ids: DataFrame) -> DataFrame:

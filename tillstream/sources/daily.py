@@ -4,10 +4,11 @@ import uuid
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillstream.sources import files
 from tillstream.sources.versioned import VersionedTable
 
 _LOAD = "load"
@@ -25,9 +26,6 @@ class DailyTable:
     path: str
     day_column: str
 
-    def _index(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/_current_loads", keys=[self.day_column])
-
     def replace_days(self, rows: DataFrame, first_day: date, end_day: date) -> None:
         """Make `rows` the content of the days from `first_day` to the day before `end_day`."""
         if end_day <= first_day:
@@ -39,9 +37,21 @@ class DailyTable:
 
     def read(self, schema: StructType) -> DataFrame:
         """Every day's current rows. Folders of replaced loads are pruned without being opened."""
-        # The index has one row per calendar day.
-        current = [f"{day}/{load}" for day, load in self._index().read().collect()]
+        current = [f"{day}/{load}" for day, load in self._current_loads()]
         stored = StructType([*schema.fields, StructField(_LOAD, StringType())])
         folder = F.concat_ws("/", F.col(self.day_column).cast("string"), _LOAD)
         all_loads = self.spark.read.schema(stored).parquet(self.path)
         return all_loads.where(folder.isin(current)).select(*schema.fieldNames())
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced and failed loads, for a retention job to remove while no reload runs."""
+        current = tuple(f"={day}/{_LOAD}={load}" for day, load in self._current_loads())
+        loads = files.find(self.spark, self.path, f"{self.day_column}=*/{_LOAD}=*")
+        return [folder for folder in loads if not folder.endswith(current)]
+
+    def _index(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/_current_loads", keys=[self.day_column])
+
+    def _current_loads(self) -> list[Row]:
+        # The index has one row per calendar day.
+        return self._index().read().collect()

@@ -4,10 +4,12 @@ By default a job takes in what is waiting and then stops. With `follow`, it keep
 arrivals until it is stopped. Either way, the next start under the same checkpoint carries on.
 """
 
+import signal
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Thread
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.session import scoped_settings
@@ -46,13 +48,25 @@ def start_batches(
 
 
 def finish(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
-    """Wait for a query to end and raise its failure, if any. On a timeout or an interrupt, stop it."""
+    """Wait for a query to end and raise its failure, if any. On a timeout, stop it."""
     try:
         query.awaitTermination(timeout_seconds)
     finally:
         query.stop()
 
 
+def stop_on_signals(spark: SparkSession) -> None:
+    """Make Ctrl-C and a request to terminate stop the session's queries, so that `finish` returns normally."""
+
+    def stop_queries() -> None:
+        for query in spark.streams.active:
+            query.stop()
+
+    for request in (signal.SIGINT, signal.SIGTERM):
+        # The interrupted thread is in the middle of a call to the JVM and cannot make another.
+        signal.signal(request, lambda *_: Thread(target=stop_queries).start())
+
+
 def batch_label(batch: DataFrame, batch_id: int) -> str:
     """A name for a micro-batch that is the same on a retry, and different under another checkpoint."""
     return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
