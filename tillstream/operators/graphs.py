@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.joins import look_up
 from tillstream.sources.workspace import materialize
 
 _STEPS_PER_WRITE = 5
@@ -13,14 +14,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots themselves get no row. This is the alternating large-star and small-star method (Kiveris
     et al., "Connected Components in MapReduce and Beyond", 2014). It needs few passes even for
-    long chains, and never adds edges.
+    long chains, and never adds edges. The root of a giant component is a hot key, which `look_up` splits.
     """
     links = edges.select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("root"))
-    links = links.where(F.col("node") != F.col("root"))
-    while True:
-        links = materialize(_small_star(_large_star(links)))
-        if _all_stars(links):
-            return links
+    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
+    while not _all_stars(links):
+        links = materialize(small_star(materialize(large_star(links))))
+    return links
 
 
 def propagate_shares(shares: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
@@ -42,17 +42,18 @@ def propagate_shares(shares: DataFrame, moves: DataFrame, steps: int) -> DataFra
     return shares
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     smallest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
-    return links.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root")).distinct()
+    return look_up(links, smallest, ["root"]).select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def small_star(links: DataFrame) -> DataFrame:
     """Hand each node, and its smaller neighbours, over to the smallest of those."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     handed_over = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(smallest, "node").select(handed_over.alias("node"), F.col("smallest").alias("root")).distinct()
+    joined = look_up(links, smallest, ["node"], "inner")
+    return joined.select(handed_over.alias("node"), F.col("smallest").alias("root")).distinct()
 
 
 def _all_stars(links: DataFrame) -> bool:
