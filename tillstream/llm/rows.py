@@ -14,8 +14,9 @@ def nest(rows: DataFrame, /, **working: Column) -> DataFrame:
 def unnest(rows: DataFrame, /, **results: Column) -> DataFrame:
     """The columns that `nest` put away, then the `results`, which replace any of the same name."""
     kept = [name for name in rows.schema[ROW].dataType.names if name.lower() not in results]
-    carried = [F.col(ROW)[name].alias(name) for name in kept]
-    return rows.select(*carried, *[column.alias(name) for name, column in results.items()])
+    # The results come first, in a step of their own, or a carried column could shadow a working one.
+    finished = rows.select(ROW, *[column.alias(name) for name, column in results.items()])
+    return finished.select(*[finished[ROW][name].alias(name) for name in kept], *results)
 
 
 def source_key() -> Column:
