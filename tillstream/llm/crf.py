@@ -17,7 +17,9 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LEXICON_MIN_COUNT = 3
 
 _MEAN_RUN_WORDS, _SEQUENCE_WORDS, _STEP_WORDS = 12, 32, 4096
-_EPOCHS, _LEAST_STEPS, _LEARNING_RATE = 3, 30, 0.1
+_EPOCHS, _LEAST_STEPS = 3, 30
+# For feature weights and for transitions. A word has dozens of features but only one transition.
+_LEARNING_RATES = (0.1, 1.0)
 
 
 class Spellings(NamedTuple):
@@ -118,9 +120,9 @@ def fit_tagger(passages: pa.Array, labels: list[str], seed: int) -> LanguageTagg
         by_feature = np.stack([np.bincount(feature, error[owner], len(used)) for error in (truth - marginals).T])
         followed = np.flatnonzero(np.diff(sequence) == 0)
         by_transition = truth[followed].T @ truth[followed + 1] - expected
-        for parameter, square, gradient in zip(parameters, squares, (by_feature, by_transition)):
+        for parameter, rate, square, gradient in zip(parameters, _LEARNING_RATES, squares, (by_feature, by_transition)):
             square += gradient**2
-            parameter += _LEARNING_RATE * gradient / np.sqrt(square)
+            parameter += rate * gradient / np.sqrt(square)
 
     all_weights = np.zeros((len(languages), 2**_FEATURE_BITS + len(languages)), dtype=np.float32)
     all_weights[:, used] = weights
