@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.rows import nest, source_key, unnest
+from tillstream.llm.rows import ROW, nest, source_key, unnest
+from tillstream.operators.joins import look_up
 from tillstream.operators.ordered import in_range_blocks, with_sums_before
 from tillstream.sources.workspace import materialize
 
-_PHASES = 2**20
-
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add each row's `shard` and its `slot` there, both from 0. Row counts differ by one at most.
 
     Rows are shuffled within their `source` by a seeded hash of `doc_id`. The r-th of n then stands at
-    the fraction r / n of one common order, which is cut into equal parts. Every stretch of that order
-    holds the sources in proportion, so any shard does, and so does any run of slots. A seeded phase per
-    source, less than one row, keeps many tiny sources from meeting at the same fraction.
+    the fraction (r + 1/2) / n of one common order, which is cut into equal parts. Every stretch of that order
+    holds the sources in proportion, so any shard does, and so does any run of slots.
 
     Null is a source of its own. Repeated rows each get a slot. With fewer rows than shards, some shards
     stay empty. Both rankings go block by block, so no task sorts a whole source. All columns are carried
@@ -24,14 +22,13 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    drawn = nest(docs, stratum=source_key(), draw=F.xxhash64(F.lit(seed), "doc_id"), rows=F.lit(1))
-    ranked = with_sums_before(in_range_blocks(materialize(drawn), "stratum", "draw"), ["stratum"], ["draw"], ["rows"])
+    drawn = materialize(nest(docs, stratum=source_key(), draw=F.xxhash64(F.lit(seed), "doc_id"), rows=F.lit(1)))
+    ranked = with_sums_before(in_range_blocks(drawn, "stratum", "draw"), ["stratum"], ["draw"], ["rows"])
 
-    phase = F.pmod(F.xxhash64(F.lit(seed), "stratum"), F.lit(_PHASES)) / _PHASES
-    spread = ranked.withColumn("fraction", (F.col("rows_before") + phase) / F.col("rows_total"))
+    fraction = ((F.col("rows_before") + F.col("phase")) / F.col("rows_total")).alias("fraction")
+    spread = materialize(look_up(ranked, _phases(drawn), ["stratum"]).select(ROW, "stratum", "rows", fraction))
     order = ["fraction", "stratum"]
-    blocked = in_range_blocks(materialize(spread.drop("draw", "rows_before", "rows_total")), *order)
-    merged = with_sums_before(blocked, [], order, ["rows"])
+    merged = with_sums_before(in_range_blocks(spread, *order), [], order, ["rows"])
 
     shard = F.call_function("div", F.col("rows_before") * shards, F.col("rows_total"))
     first_row = F.call_function("div", shard * F.col("rows_total") + (shards - 1), F.lit(shards))
@@ -56,3 +53,13 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, file_ro
     placed = unnest(joined, shard=F.col("shard"), part=part, slot=F.col("slot"))
     in_order = placed.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
     in_order.write.partitionBy("shard", "part").parquet(path)
+
+
+def _phases(drawn: DataFrame) -> DataFrame:
+    """Each source's `phase`: one half, or evenly staggered around it among sources of the same size.
+
+    Those would otherwise all meet at the same fractions, and many tiny ones would fill whole shards.
+    """
+    sizes = drawn.groupBy("stratum").agg(F.count("*").alias("size"), F.lit(1).alias("peers"))
+    ranked = with_sums_before(in_range_blocks(sizes, "size", "stratum"), ["size"], ["stratum"], ["peers"])
+    return ranked.select("stratum", ((F.col("peers_before") + 0.5) / F.col("peers_total")).alias("phase"))
