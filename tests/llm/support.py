@@ -9,12 +9,14 @@ from collections import Counter, defaultdict
 from functools import cache
 from string import ascii_lowercase, ascii_uppercase
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from tillstream.llm.queries import VOCABULARY
+from tests.support import assert_same_rows
+from tillstream.llm.queries import VOCABULARY, statement
 from tillstream.llm.tokenizing import vocabulary_file
 
 DOCUMENT = pa.schema(
@@ -29,7 +31,7 @@ ODD_TEXTS = [
     "  Two WORDS ",
     "12 34 !!",
     "ÉCOLE école ΟΔΟΣ İstanbul straße 東京 🙂",
-    "no break wide\x85next\x1cfile ́mark nul\x00byte",
+    "no\xa0break\u2003wide\x85next\x1cfile \u0301mark nul\x00byte",
     "it's <|endoftext|> x<|startoftext|>y we'll",
     "w" * 30_000,
     "a long text goes on\n" * 8_000,
@@ -45,7 +47,7 @@ _TO_LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
 def document(doc_id, text, lang="en", source="web"):
-    return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": text and len(text) or None}
+    return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": len(text or "")}
 
 
 def odd_documents():
@@ -161,3 +163,12 @@ def cosine(left, right):
 
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_matches_sql(df, folder, name):
+    with duckdb.connect() as connection:
+        for table in ("documents", "embeddings"):
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        actual, expected = df.toArrow(), connection.sql(statement(name)).to_arrow_table()
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
