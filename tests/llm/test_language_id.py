@@ -64,7 +64,8 @@ def test_only_labelled_text_with_letters_is_learned_and_layout_is_irrelevant(spa
 def test_words_are_labelled_through_switches_and_shared_words_follow_their_neighbours(spark, tagger):
     languages = ["aa", "bb", "cc", "bb"]
     runs = [f"{written_in(language, 1, 6)} NA, 42 {written_in(language, 2, 6)}" for language in languages]
-    labelled = records(label_words(corpus(spark, [document(1, " ".join(runs)), document(2, None)]), tagger).sort("doc_id"))
+    docs = corpus(spark, [document(1, " ".join(runs)), document(2, None)])
+    labelled = records(label_words(docs, tagger).sort("doc_id"))
     assert [label["lang"] for label in labelled[0]["labels"]][6::13] == languages
     assert {label["word"] for label in labelled[0]["labels"][6::13]} == {"na"}
     assert np.mean([label["lang"] for label in labelled[0]["labels"]] == np.repeat(languages, 13)) > 0.9
@@ -103,5 +104,6 @@ def test_empty_tables_and_a_single_language(spark, tagger):
 def test_held_out_accuracy_on_a_sample(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in read_table(sample_dir, "documents")}
     predicted = records(queries.language_id(spark, sample_dir))
-    assert sorted((row["doc_id"], row["held_out"]) for row in predicted) == [(i, fold_of(i, 4) == 2) for i in sorted(truth)]
+    folds = sorted((doc_id, fold_of(doc_id, 4) == 2) for doc_id in truth)
+    assert sorted((row["doc_id"], row["held_out"]) for row in predicted) == folds
     assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in predicted if row["held_out"]]) >= 0.98

@@ -42,8 +42,9 @@ def assert_mixed_to_targets(rows):
 
 
 def test_clamping_one_source_can_push_the_next_over_its_cap(spark):
-    sizes = F.when(F.col("id") < 10, "a").when(F.col("id") < 110, "b").when(F.col("id") < 900, "c").otherwise("unweighed")
-    sized = spark.range(1000).select(F.col("id").alias("doc_id"), sizes.alias("source"), F.lit(1).alias("size"))
+    number = F.col("id")
+    source = F.when(number < 10, "a").when(number < 110, "b").when(number < 900, "c").otherwise("unweighed")
+    sized = spark.range(1000).select(number.alias("doc_id"), source.alias("source"), F.lit(1).alias("size"))
     weights = spark.sql("SELECT * FROM VALUES ('a', 8), ('b', 1), ('c', 1), ('absent', 9) AS t(source, weight)")
     plan = plan_mix(sized, weights, budget=1.0, max_epochs=3)
     assert tuples(plan, "source", "target") == [("a", 30), ("b", 300), ("c", 670), ("unweighed", 0)]
@@ -75,7 +76,8 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_on_a_sample(spark, sample_dir):
-    docs, mix = {row["doc_id"]: row for row in read_table(sample_dir, "documents")}, queries.source_mix(spark, sample_dir)
+    docs = {row["doc_id"]: row for row in read_table(sample_dir, "documents")}
+    mix = queries.source_mix(spark, sample_dir)
     rows = [row | {"source": docs[row["doc_id"]]["source"]} for row in records(mix)]
     assert {row["doc_id"]: row["size"] for row in rows} == {i: len(words_of(row["text"])) for i, row in docs.items()}
     assert_mixed_to_targets(rows)

@@ -49,7 +49,8 @@ def test_every_stage_takes_odd_rows_with_clashing_columns(spark, tmp_path):
     docs = with_clashing_columns(corpus(spark, odd_documents()))
     results = {name: stage(spark, docs, str(tmp_path)).toArrow() for name, stage in corpus_pipeline.STAGES}
     assert len(results.pop("packing")) == pieces_of(odd_documents(), 2048).total()
-    assert all(result.schema.names == DOCUMENT.names and result.schema.types == DOCUMENT.types for result in results.values())
+    for result in results.values():
+        assert (result.schema.names, result.schema.types) == (DOCUMENT.names, DOCUMENT.types)
     assert [len(result) for result in results.values()][:3] == [11, 17, 11]
     assert 17 <= len(results["source_mix"]) <= 34
 

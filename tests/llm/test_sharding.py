@@ -41,7 +41,8 @@ def test_places_depend_on_the_seed_but_not_on_the_layout(spark):
     def places(rows, partitions, seed):
         return tuples(assign_shards(corpus(spark, rows, partitions), 7, seed), "doc_id", "shard", "slot")
 
-    assert places(skewed_rows(), 2, seed=1) == places(skewed_rows()[::-1], 5, seed=1) != places(skewed_rows(), 2, seed=2)
+    skewed = skewed_rows()
+    assert places(skewed, 2, seed=1) == places(skewed[::-1], 5, seed=1) != places(skewed, 2, seed=2)
 
 
 def test_odd_rows_in_more_shards_than_rows_and_an_empty_table(spark):
@@ -56,7 +57,7 @@ def test_odd_rows_in_more_shards_than_rows_and_an_empty_table(spark):
 def test_written_shards_hold_every_row_in_slot_order(spark, tmp_path):
     write_shards(corpus(spark, odd_documents()), f"{tmp_path}/shards", 2, file_rows=5)
     parts = [pq.read_table(path).to_pylist() for path in sorted(tmp_path.glob("shards/shard=*/part=*/*.parquet"))]
-    assert [[row["slot"] for row in part] for part in parts] == [[0, 1, 2, 3, 4], [5, 6, 7, 8], [0, 1, 2, 3, 4], [5, 6, 7]]
+    assert [[row["slot"] for row in part] for part in parts] == [[*range(5)], [5, 6, 7, 8], [*range(5)], [5, 6, 7]]
     written = Counter((row["doc_id"], row["text"]) for part in parts for row in part)
     assert written == Counter((row["doc_id"], row["text"]) for row in odd_documents())
 

@@ -86,7 +86,7 @@ def test_one_document_of_each_group_stays(spark):
     rows = odd_documents() + copies_and_others()
     docs = with_clashing_columns(corpus(spark, rows))
     kept = drop_near_duplicates(docs)
-    expected = {(row["doc_id"], row["text"]) for row, (_, least) in zip(rows, component_ids(rows)) if row["doc_id"] == least}
+    expected = {(least, row["text"]) for row, (_, least) in zip(rows, component_ids(rows)) if row["doc_id"] == least}
     assert Counter(tuples(kept, "doc_id", "text")) == Counter(row for row in expected if row[0] is not None)
     assert kept.columns == docs.columns
 

@@ -31,7 +31,8 @@ def top_inner_products(
     or if their product with themselves overflows the score. Of rows that share an id, the vector
     that sorts first stands for all.
     """
-    integral = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, vectors))
+    components = [side.schema["embedding"].dataType.elementType for side in (queries, vectors)]
+    integral = all(isinstance(component, IntegralType) for component in components)
     mass = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     fits = mass < (2.0**63 * (1 - _SLACK) if integral else float("inf"))
 
