@@ -1,15 +1,14 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
 import re
-import time
-from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -38,6 +37,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Create a new folder under `parent` that goes away when this application exits."""
     path = f"{parent.rstrip('/')}/{name}"
@@ -48,19 +53,32 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return path
 
 
-def line_up(spark: SparkSession, paths: Sequence[str], folder: str) -> None:
-    """Move files behind those in `folder`, so that a file stream, which goes by age, reads them in order.
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file; None if it is missing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
-    File systems take the times set here. Object stores ignore them, but date each file as it moves.
-    """
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    present = [status.getModificationTime() for status in file_system.listStatus(location)]
-    modified = max(present, default=int(time.time()) * 1000)
-    for number, path in enumerate(paths, start=len(present)):
-        _, source = _locate(spark, path)
-        _, target = _locate(spark, f"{folder}/{number:012d}.parquet")
-        if not file_system.rename(source, target):
-            raise OSError(f"could not move {path} into {folder}")
-        modified += 1000
-        file_system.setTimes(target, modified, -1)
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in place. A reader may meet it half written."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new, small text file that appears whole or not at all."""
+    write_text(spark, f"{path}.draft", text)
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location.suffix(".draft"), location):
+        raise OSError(f"could not create {path}")
+
+
+def first_text(spark: SparkSession, path: str, text: str) -> str:
+    """Keep `text` in a file unless an earlier run kept one there, and return what is kept."""
+    if not exists(spark, path):
+        create_text(spark, path, text)
+    return read_text(spark, path)

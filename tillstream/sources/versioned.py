@@ -1,15 +1,17 @@
 """Result tables on plain Parquet that can be replaced, appended to and upserted into safely.
 
-Every write goes to a new numbered folder and counts once Spark has marked it `_SUCCESS`. Nothing is
-overwritten or deleted, so a failed write leaves the table as it was and readers are never cut off.
-An upsert writes only its own rows; reading lays those changes over the last full snapshot.
+Every write goes to a new numbered folder and counts once a manifest in it names the table's live
+folders. No data is overwritten or deleted, so a failed write leaves the table as it was and readers
+are never cut off. An upsert writes only its own rows; reading lays those changes over the base.
 A table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,21 +19,20 @@ from pyspark.sql.types import StructType
 from tillstream.session import scoped_settings
 from tillstream.sources import files
 
-_SNAPSHOT, _APPENDED, _UPSERTED = "snapshot", "appended", "upserted"
 _VERSION, _DELETED = "_version", "_deleted"
-_ANY_VERSION, _DONE = "[0-9]*-*-*", "_SUCCESS"
+_MANIFEST, _HINT = "_manifest.json", "_latest"
+_LARGE_BYTES = 256 * 2**20
 
+# The number of a folder and its size in bytes.
+_Part = tuple[int, int]
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
-    label: str
-    path: str
 
-    @classmethod
-    def at(cls, path: str) -> "_Version":
-        number, kind, label = path.rpartition("/")[2].split("-", 2)
-        return cls(int(number), kind, label, path)
+class _Manifest(NamedTuple):
+    label: str
+    schema: dict
+    last_written: _Part
+    base: list[_Part]
+    changes: list[_Part]
 
 
 @dataclass(frozen=True)
@@ -41,36 +42,56 @@ class VersionedTable:
     A write can carry a `label`, which commits together with its rows. A job that is restarted asks
     for `last_label` to learn whether its unfinished step had landed.
 
-    Every `compact_every` upserts, the changes are folded into a new snapshot if they have outgrown
-    the old one. Rewriting thus costs at most twice what was upserted, however large the table is.
+    Once `compact_every` small writes have gathered, those of like size are merged. Changes are folded
+    into the base when they have outgrown it. Neither reads nor writes slow down as versions pile up.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
-    compact_every: int = 100
+    compact_every: int = 16
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._last_version() is not None
+        return self._manifest() is not None
 
     def last_label(self) -> str | None:
         """The label of the last finished write; None before the first."""
-        last = self._last_version()
-        return last and last.label
-
-    def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make `rows` the table's whole content, and return them as read back from it."""
-        folder = self._write(rows, _SNAPSHOT, label, partition_by)
-        return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+        manifest = self._manifest()
+        return manifest and manifest.label
+
+    def replace(
+        self,
+        rows: DataFrame,
+        label: str = "",
+        partition_by: Sequence[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Make `rows` the table's whole content, and return them as read back from it.
+
+        `check` sees the written rows before any reader does, and can refuse them by raising.
+        """
+        part = self._write(rows, partition_by)
+        written = self._scan([part], rows.schema)
+        if check:
+            check(written)
+        self._commit(part, _Manifest(label, rows.schema.jsonValue(), part, [part], []))
+        return written
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add `rows` unless the last write already had this label, and return them as read back."""
         if self.keys:
             raise ValueError("a table with keys takes upserts, not appends")
-        last = self._last_version()
-        folder = last.path if label and last and last.label == label else self._write(rows, _APPENDED, label)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        manifest = self._manifest()
+        if not manifest:
+            return self.replace(rows, label)
+        if label and label == manifest.label:
+            return self._scan([manifest.last_written], rows.schema)
+        part = self._write(rows)
+        manifest = self._commit(part, manifest._replace(label=label, last_written=part, base=[*manifest.base, part]))
+        if merged := self._merged(manifest.base, rows.schema):
+            self._commit(merged[-1], manifest._replace(base=merged))
+        return self._scan([part], rows.schema)
 
     def upsert(self, rows: DataFrame, label: str = "", delete_when: str | None = None) -> None:
         """Insert or replace `rows`, which hold no key twice. Null is a key value like any other.
@@ -79,69 +100,106 @@ class VersionedTable:
         """
         if not self.keys:
             raise ValueError("an upsert needs a table with keys")
-        changes = rows.withColumn(_DELETED, F.lit(False))
-        if delete_when:
-            changes = rows.withColumnRenamed(delete_when, _DELETED)
-        live = self._live_versions()
-        if not live:
-            self._write(changes.where(~F.col(_DELETED)).drop(_DELETED), _SNAPSHOT, label)
+        rows = rows.withColumnRenamed(delete_when, _DELETED) if delete_when else rows.withColumn(_DELETED, F.lit(False))
+        manifest = self._manifest()
+        if not manifest:
+            self.replace(rows.where(~F.col(_DELETED)).drop(_DELETED), label)
             return
-        self._write(changes.withColumn(_VERSION, F.lit(len(live))), _UPSERTED, label)
-        if len(live) % self.compact_every == 0:
-            snapshot_size, *change_sizes = (files.size(self.spark, version.path) for version in self._live_versions())
-            if sum(change_sizes) >= snapshot_size:
-                self.compact()
+        rows = rows.withColumn(_VERSION, F.lit(manifest.last_written[0]).cast("long"))
+        part = self._write(rows)
+        changes = [*manifest.changes, part]
+        manifest = self._commit(part, manifest._replace(label=label, last_written=part, changes=changes))
+        worth_a_job = len(changes) >= self.compact_every or _bytes(changes) >= _LARGE_BYTES
+        if worth_a_job and _bytes(changes) >= _bytes(manifest.base):
+            self.compact()
+        elif merged := self._merged(changes, rows.schema):
+            self._commit(merged[-1], manifest._replace(changes=merged))
 
     def compact(self) -> None:
-        """Rewrite the current content as one snapshot."""
-        self._write(self.read(), _SNAPSHOT, self.last_label())
+        """Rewrite the current content as one folder."""
+        self.replace(self.read(), self.last_label())
 
     def read(self, if_unwritten: StructType | None = None) -> DataFrame:
         """The content as of now; later writes do not show in it.
 
         Before the first write, that is no rows of the schema `if_unwritten`, or else an error.
         """
-        live = self._live_versions()
-        if not live and if_unwritten:
+        manifest = self._manifest()
+        if not manifest and if_unwritten:
             return self.spark.createDataFrame([], if_unwritten)
-        if not live:
+        if not manifest:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        paths = [version.path for version in live]
-        if live[-1].kind != _UPSERTED:
-            return self.spark.read.parquet(*paths)
+        schema = StructType.fromJson(manifest.schema)
+        base = self._scan(manifest.base, schema)
+        if not manifest.changes:
+            return base
         if not self.keys:
             raise ValueError(f"{self.path} holds upserts, so it can only be read with its keys")
-        snapshot, changes = self.spark.read.parquet(paths[0]), self.spark.read.parquet(*paths[1:])
-        untouched = snapshot.join(changes, [snapshot[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
-        if len(paths) > 2:
-            # A key has at most one row per version, so no key can be hot here.
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION))
-            changes = changes.withColumn(_VERSION, F.row_number().over(newest_first)).where(F.col(_VERSION) == 1)
+        changes = self._scan(manifest.changes, schema.add(_DELETED, "boolean").add(_VERSION, "long"))
+        untouched = base.join(changes, [base[key].eqNullSafe(changes[key]) for key in self.keys], "left_anti")
+        # A key has at most one row per version, so no key can be hot here.
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION))
+        changes = changes.withColumn(_VERSION, F.row_number().over(newest_first)).where(F.col(_VERSION) == 1)
         return untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_VERSION, _DELETED))
 
     def superseded_folders(self) -> list[str]:
-        """Folders from before the last snapshot, for a retention job to remove once readers are done."""
-        live = self._live_versions()
-        return [version.path for version in self._attempts() if live and version.number < live[0].number]
-
-    def _attempts(self) -> list[_Version]:
-        return [_Version.at(path) for path in files.find(self.spark, self.path, _ANY_VERSION)]
-
-    def _last_version(self) -> _Version | None:
-        newest_first = reversed(self._attempts())
-        return next((version for version in newest_first if files.exists(self.spark, f"{version.path}/{_DONE}")), None)
-
-    def _live_versions(self) -> list[_Version]:
-        markers = files.find(self.spark, self.path, f"{_ANY_VERSION}/{_DONE}")
-        versions = [_Version.at(marker.removesuffix(f"/{_DONE}")) for marker in markers]
-        snapshots = [index for index, version in enumerate(versions) if version.kind == _SNAPSHOT]
-        return versions[snapshots[-1] :] if snapshots else versions
-
-    def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> str:
-        number = max((attempt.number for attempt in self._attempts()), default=0) + 1
-        folder = f"{self.path}/{number:010d}-{kind}-{label}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        """Folders that the table no longer needs, for a retention job to remove once readers are done."""
+        manifest = self._manifest()
+        live = [manifest.last_written, *manifest.base, *manifest.changes] if manifest else []
+        needed = {number for number, _ in live}
+        return [self._folder(n) for n in self._listed() if n < max(needed, default=0) and n not in needed]
+
+    def _merged(self, parts: list[_Part], schema: StructType) -> list[_Part] | None:
+        """If enough small parts have gathered, the same rows with the newest of them written as one.
+
+        A part joins in only if those after it are at least as large, so a row is rewritten few times.
+        """
+        first = max((at + 1 for at, (_, size) in enumerate(parts) if size >= _LARGE_BYTES), default=0)
+        if len(parts) - first < max(self.compact_every, 2):
+            return None
+        while first < len(parts) - 2 and parts[first][1] > _bytes(parts[first + 1 :]):
+            first += 1
+        rows = self._scan(parts[first:], schema).coalesce(1 + 4 * _bytes(parts[first:]) // _LARGE_BYTES)
+        return [*parts[:first], self._write(rows)]
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{number:010d}"
+
+    def _listed(self) -> list[int]:
+        return [int(path[-10:]) for path in files.find(self.spark, self.path, "[0-9]" * 10)]
+
+    def _last_attempt(self) -> int:
+        """The hint spares a listing of all versions. It may lag behind or be half written, so it is only a start."""
+        try:
+            number = int(files.read_text(self.spark, f"{self.path}/{_HINT}") or "")
+        except (ValueError, Py4JJavaError):
+            number = max(self._listed(), default=0)
+        while files.exists(self.spark, self._folder(number + 1)):
+            number += 1
+        return number
+
+    def _manifest(self) -> _Manifest | None:
+        for number in range(self._last_attempt(), 0, -1):
+            if text := files.read_text(self.spark, f"{self._folder(number)}/{_MANIFEST}"):
+                return _Manifest(**json.loads(text))
+        return None
+
+    def _scan(self, parts: list[_Part], schema: StructType) -> DataFrame:
+        folders = [self._folder(number) for number, _ in parts]
+        return self.spark.read.schema(schema).parquet(*folders).select(*schema.fieldNames())
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> _Part:
+        number = self._last_attempt() + 1
         # Spark's default encoding of times has no statistics, so scans could not skip files by time.
         with scoped_settings(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
-            writer.partitionBy(*partition_by).parquet(folder)
-        return folder
+            rows.write.partitionBy(*partition_by).parquet(self._folder(number))
+        return number, files.size(self.spark, self._folder(number))
+
+    def _commit(self, part: _Part, manifest: _Manifest) -> _Manifest:
+        files.create_text(self.spark, f"{self._folder(part[0])}/{_MANIFEST}", json.dumps(manifest._asdict()))
+        files.write_text(self.spark, f"{self.path}/{_HINT}", str(part[0]))
+        return manifest
+
+
+def _bytes(parts: list[_Part]) -> int:
+    return sum(size for _, size in parts)

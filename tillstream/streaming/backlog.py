@@ -1,89 +1,107 @@
 """Catching up on a backlog in micro-batches of bounded size, rather than in one huge first batch."""
 
-import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillstream.functions.offsets import by_partition, within_ranges
 from tillstream.functions.times import floor_div
 from tillstream.operators.codec import parse_sales
 from tillstream.operators.joins import look_up
-from tillstream.operators.ordered import in_counter_blocks, with_sums_before
-from tillstream.schema import MESSAGE, POSITION, POSITIONED_SALE, TOPIC_PARTITION
+from tillstream.operators.ordered import BLOCK, with_sums_before
+from tillstream.schema import POSITION, POSITIONED_SALE, TOPIC_PARTITION, record
 from tillstream.sources import files
-from tillstream.sources.topics import FolderTopic, KafkaTopic, Topic
+from tillstream.sources.folders import stream_parquet
+from tillstream.sources.topics import KafkaTopic, Topic
 from tillstream.sources.versioned import VersionedTable
+from tillstream.sources.workspace import materialize
 from tillstream.streaming.ingest import BatchTarget, store_once
 from tillstream.streaming.runner import batch_label, start_batches
 
 METERED_SALE = StructType([*POSITIONED_SALE, StructField("batch_id", LongType())])
 
-_MAX_SEGMENT_SIZE = 1_000_000
-_STRIPS_PER_SEGMENT = 32
-_SEGMENT_FOLDER = "segments_of_"
+_STRIPS_PER_BATCH = 1024
+_PROGRESS_BLOCKS = 4096
 
 
-def limited_stream(spark: SparkSession, topic: Topic, messages_per_batch: int, checkpoint: str) -> DataFrame:
-    """A topic as a stream whose micro-batches never exceed `messages_per_batch`, in order of offsets.
+@dataclass(frozen=True)
+class PlannedBacklog:
+    """Archived `messages` with a `plan` of offset ranges per batch, and a stream of `ticks` with one per batch."""
+
+    messages: DataFrame
+    plan: DataFrame
+    ticks: DataFrame
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """A batch's messages. Its ranges, one per partition at most, reach the file scan as a filter."""
+        ranges = self.plan.where(F.col("batch_id") == batch_id).select(*TOPIC_PARTITION, "first", "last")
+        return self.messages.where(within_ranges(ranges.collect()))
+
+
+def limited_stream(
+    spark: SparkSession, topic: Topic, messages_per_batch: int, checkpoint: str
+) -> DataFrame | PlannedBacklog:
+    """A topic in micro-batches that never exceed `messages_per_batch`, in order of offsets.
 
     Brokers do this by themselves. A file stream can only limit its number of files, so whatever an
-    archive has gained since the last call is cut into segment files, kept with the checkpoint.
+    archive has gained since the last call is planned as offset ranges, from the positions alone.
+    The plan is kept with the checkpoint, so a new limit applies only to messages not planned before.
     """
     if messages_per_batch < 1:
         raise ValueError("a micro-batch must be allowed at least one message")
     if isinstance(topic, KafkaTopic):
         return topic.limited_to(messages_per_batch).stream(spark)
 
-    size = _segment_size(spark, messages_per_batch, checkpoint)
-    segments = FolderTopic(f"{checkpoint}/{_SEGMENT_FOLDER}{size}", files_per_batch=messages_per_batch // size)
-    backlog = topic.read(spark)
-    if files.exists(spark, segments.path):
-        backlog = backlog.join(segments.read(spark), list(POSITION), "left_anti")
-    staging = files.make_temporary_folder(spark, checkpoint, f"cutting_{uuid.uuid4().hex}")
-    files.line_up(spark, _cut_segments(backlog, size, f"{staging}/segments"), segments.path)
-    return segments.stream(spark)
+    messages, plan = topic.read(spark), VersionedTable(spark, f"{checkpoint}/plan")
+    planned = plan.read().groupBy(*TOPIC_PARTITION).max("last", "batch_id").collect() if plan.exists() else []
+    unplanned = {(name, partition): F.col("offset") > last for name, partition, last, _ in planned}
+    next_batch = max((batch_id + 1 for *_, batch_id in planned), default=0)
+    plan.append(_plan_ranges(messages.where(by_partition(unplanned, others=True)), messages_per_batch, next_batch))
+    batches = plan.read().agg(F.zeroifnull(F.max("batch_id") + 1)).first()[0]
+    return PlannedBacklog(messages, plan.read(), _ticks(spark, f"{checkpoint}/ticks", batches))
 
 
 def start_metered_ingest(
-    messages: DataFrame, target: BatchTarget, batch_log: VersionedTable, checkpoint: str, follow: bool = False
+    intake: DataFrame | PlannedBacklog, target: BatchTarget, batch_log: VersionedTable, checkpoint: str
 ) -> StreamingQuery:
-    """Store each sale with its position and `batch_id`, and each batch's message count in `batch_log`."""
+    """Drain a `limited_stream`. Sales are stored with their position and `batch_id`, and counted in `batch_log`."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         number = F.lit(batch_id).cast("long").alias("batch_id")
         store_once(target, parse_sales(batch, keep=POSITION).select("*", number), batch_id)
         batch_log.append(batch.agg(number, F.count("*").alias("messages")), batch_label(batch, batch_id))
 
-    return start_batches(messages.select(*POSITION, "value"), store, checkpoint, follow)
-
-
-def _segment_size(spark: SparkSession, messages_per_batch: int, checkpoint: str) -> int:
-    """The most messages per segment: a task's share of a batch, or what an earlier run settled on."""
-    earlier = files.find(spark, checkpoint, f"{_SEGMENT_FOLDER}*")
-    if not earlier:
-        return min(max(messages_per_batch // spark.sparkContext.defaultParallelism, 1), _MAX_SEGMENT_SIZE)
-    size = int(earlier[0].rpartition(_SEGMENT_FOLDER)[2])
-    if size > messages_per_batch:
-        raise ValueError(f"this checkpoint's segments hold up to {size} messages, so the limit cannot be lower")
-    return size
+    if isinstance(intake, PlannedBacklog):
+        return start_batches(intake.ticks, lambda _, batch_id: store(intake.batch(batch_id), batch_id), checkpoint)
+    return start_batches(intake.select(*POSITION, "value"), store, checkpoint)
 
 
-def _cut_segments(messages: DataFrame, size: int, folder: str) -> list[str]:
-    """Write files of at most `size` successive messages of a partition, and list them in reading order.
+def _plan_ranges(messages: DataFrame, limit: int, first_batch: int) -> DataFrame:
+    """The `first` and `last` offset that each `batch_id` takes from each partition.
 
-    Narrow strips of offsets are counted and packed into segments, so messages need no row numbers
-    and are shuffled only once. The list takes one segment from each partition in turn.
+    Narrow strips of offsets are counted, lined up by their progress through their partition, and
+    packed into batches. All partitions thus advance together, as they did when the files were written.
     """
-    strip_width = size // _STRIPS_PER_SEGMENT + 1
-    strip_keys = [*TOPIC_PARTITION, "strip"]
-    striped = messages.withColumn("strip", floor_div(F.col("offset"), strip_width))
-    counts = in_counter_blocks(striped.groupBy(*strip_keys).count(), "strip")
-    # A segment takes the strips that start within it, so it leaves room for the last one to be full.
-    turn = floor_div(F.col("count_before"), size - strip_width + 1)
-    segment = F.format_string("%012d_%s_%d", turn, F.md5("topic"), "partition").alias("segment")
-    placement = with_sums_before(counts, TOPIC_PARTITION, ["strip"], ["count"]).select(*strip_keys, segment)
-    placed = look_up(striped, placement, strip_keys).select(*MESSAGE.fieldNames(), "segment")
-    placed.repartition("segment").write.option("maxRecordsPerFile", 0).partitionBy("segment").parquet(folder)
-    return files.find(messages.sparkSession, folder, "segment=*/*.parquet")
+    width, strip = limit // _STRIPS_PER_BATCH + 1, F.col("strip")
+    ends = [F.min("offset").alias("first"), F.max("offset").alias("last")]
+    strips = messages.groupBy(*TOPIC_PARTITION, floor_div(F.col("offset"), width).alias("strip"))
+    strips = materialize(strips.agg(F.count("*").alias("count"), *ends))
+    extents = strips.groupBy(*TOPIC_PARTITION).agg(F.min(strip).alias("low"), F.max(strip).alias("high"))
+    progress = (strip - F.col("low")) / (F.col("high") - F.col("low") + 1)
+    lined_up = look_up(strips, extents, TOPIC_PARTITION).withColumn("progress", progress)
+    blocked = lined_up.withColumn(BLOCK, F.floor(F.col("progress") * _PROGRESS_BLOCKS))
+    counted = with_sums_before(blocked, [], ["progress", *TOPIC_PARTITION, "strip"], ["count"])
+    # A batch takes the strips that start within it, so it leaves room for the last one to be full.
+    batch_id = (floor_div(F.col("count_before"), limit - width + 1) + first_batch).alias("batch_id")
+    return counted.groupBy(batch_id, *TOPIC_PARTITION).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def _ticks(spark: SparkSession, folder: str, batches: int) -> DataFrame:
+    """A stream that ends after so many micro-batches, of one row each."""
+    files.make_folder(spark, folder)
+    if missing := batches - len(files.find(spark, folder, "*.parquet")):
+        spark.range(0, missing, numPartitions=1).write.option("maxRecordsPerFile", 1).mode("append").parquet(folder)
+    return stream_parquet(spark, folder, record(id=LongType()), files_per_batch=1)
