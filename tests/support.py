@@ -3,7 +3,9 @@
 import json
 import math
 import uuid
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -123,6 +125,26 @@ def tuples(df, *columns):
     return sorted((tuple(row.values()) for row in records(df.select(*columns) if columns else df)), key=_sort_key)
 
 
+@contextmanager
+def executed_plans(spark):
+    """Gives a list that, after the `with` block, holds the final plan of every job that ran in it."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        newest_first = store.executionsList().reverseIterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    plans, last = [], next((execution.executionId() for execution in executions()), -1)
+    yield plans
+    plans += [run.physicalPlanDescription() for run in takewhile(lambda run: run.executionId() > last, executions())]
+
+
+def pushed_filters(plans):
+    return "\n".join(line for plan in plans for line in plan.splitlines() if line.startswith("PushedFilters"))
+
+
 def duckdb_result(folder, sql):
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")

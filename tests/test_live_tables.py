@@ -1,6 +1,7 @@
 """Stateful streams end with the same table whatever the arrival order, batch boundaries and restarts."""
 
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -9,18 +10,28 @@ from tests.support import (
     assert_matches_statement,
     at,
     deliver,
+    executed_plans,
     forget_last_commit,
     message,
     payload,
     read_table,
     receipt,
+    sale,
     tuples,
+    with_ids,
+    write_tables,
 )
 from tillstream.plans.catalog import named_queries
 from tillstream.plans.ingest.queries import stream_deduplicate
 from tillstream.plans.live import queries as live
 from tillstream.schema import DOCUMENT, MESSAGE, RECEIPT
+from tillstream.session import scoped_settings
+from tillstream.sources.folders import stream_parquet
 from tillstream.sources.versioned import VersionedTable
+from tillstream.streaming.receipts import receipt_matches
+from tillstream.streaming.runner import finish
+from tillstream.streaming.sessions import customer_sessions
+from tillstream.streaming.velocity import velocity_alerts
 
 STREAMS = [
     "ingest/quarantine_records",
@@ -119,3 +130,57 @@ def test_receipts_may_come_before_or_after_their_message(spark, tmp_path):
     assert delays([1], [receipt(0, at(seconds=9))]) == [(0, 9.0), (1, 600.0)]
     stragglers = [receipt(0, at(seconds=30)), receipt(1, at(seconds=2)), receipt(1, at(seconds=-1))]
     assert delays([], stragglers) == [(0, 9.0), (1, 2.0)]
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (customer_sessions, "live/stream_customer_sessions"),
+        (velocity_alerts, "live/stream_velocity_alerts"),
+        (receipt_matches, "live/stream_receipt_match"),
+    ],
+)
+def test_work_per_batch_does_not_grow_with_the_history(spark, tmp_path, job, statement):
+    """Twenty batches, each with sales from bursts all over one week."""
+    chance, batches, size = random.Random(3), 20, 30
+    moments = [at(hours=-7 * chance.randrange(24), seconds=chance.randrange(2400)) for _ in range(batches * size)]
+    sales = [payload(transactionId=f"t{n}", customerId=f"c{n % 2}", transactionDate=t) for n, t in enumerate(moments)]
+    topic = [message(offset, value, timestamp=moments[offset]) for offset, value in enumerate(sales)]
+    log = [receipt(offset, moments[offset]) for offset in chance.choices(range(len(topic)), k=len(topic))]
+    inputs = [(topic, MESSAGE), (log, RECEIPT)] if job is receipt_matches else [(topic, MESSAGE)]
+    for number, (rows, schema) in enumerate(inputs):
+        for batch in range(batches):
+            deliver(tmp_path / f"input{number}", rows[batch * size : (batch + 1) * size], schema)
+
+    streams = [stream_parquet(spark, f"{tmp_path}/input{n}", schema, 1) for n, (_, schema) in enumerate(inputs)]
+    table = job(*streams, str(tmp_path / "output"))
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.maxMetadataStringLength": "2000"}
+    with scoped_settings(spark, settings), executed_plans(spark) as plans:
+        query = table.start(follow=False)
+        finish(query)
+    touched_keys = [progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress]
+    assert len(touched_keys) == batches and max(touched_keys) <= 3 * size
+    # The one job that reads earlier output is the table's compaction.
+    assert sum(bool(re.search("Location: .*/output/", plan)) for plan in plans) == 1
+    folder = write_tables(tmp_path, topic_messages=topic, delivery_receipts=log)
+    assert_matches_statement(table.table.read(), folder, statement)
+    assert not table.table.read().isEmpty()
+
+
+def test_the_burst_of_a_busy_customer_is_kept_in_parts_and_counted_whole(spark, tmp_path):
+    seconds = random.Random(8).sample(range(1500), 300)
+    for offsets, busy_customers in [(range(200), ["ann"]), (range(200, 400), [])]:
+        sales = [payload(transactionId=f"t{n % 300}", transactionDate=at(seconds=seconds[n % 300])) for n in offsets]
+        deliver(tmp_path / "topic", [message(offset, value) for offset, value in zip(offsets, sales)])
+        stream = stream_parquet(spark, str(tmp_path / "topic"), MESSAGE)
+        alerts = velocity_alerts(stream, str(tmp_path), min_sales=1, busy_customers=busy_customers).refresh()
+    expected = [(at(seconds=end), sum(end - 600 < second <= end for second in seconds)) for end in sorted(seconds)]
+    assert tuples(alerts, "alert_time", "recent_sales") == expected
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() == 4 * 16
+
+
+def test_usual_prices_survive_a_restart_on_a_grown_store(after_sales, tmp_path):
+    for prices in ([10.0], [90.0, 90.0]):
+        deliver(tmp_path / "stored_transactions.parquet", with_ids([sale(productPrice=p) for p in prices]), DOCUMENT)
+        checked = after_sales(live.stream_price_check, {})
+    assert tuples(checked, "usual_price") == [(10.0,), (10.0,)]

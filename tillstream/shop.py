@@ -8,3 +8,6 @@ CURRENCIES = ("USD", "GBP")
 PAYMENT_METHODS = ("credit_card", "debit_card", "online_transfer")
 PRICE_RANGE = (10, 1000)
 QUANTITY_RANGE = (1, 10)
+
+# Accounts that many people buy through, and which therefore hold a large share of all sales.
+SHARED_ACCOUNTS = ("guest_checkout",)

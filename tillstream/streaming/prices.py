@@ -10,8 +10,10 @@ from tillstream.streaming.live import LiveTable
 
 
 def price_checks(messages: DataFrame, history: DataFrame, folder: str) -> LiveTable:
-    """A verdict on each message's price. Median prices are taken from `history` once, when this is called."""
+    """A verdict on each message's price. Median prices are taken from `history` at the first start, and kept."""
+    saved = VersionedTable(messages.sparkSession, f"{folder}/usual_prices")
+    usual = saved.read() if saved.exists() else saved.replace(usual_prices(history))
     sales = parse_fields(messages, ["transactionId", "productId", "currency", "productPrice"], keep=POSITION)
-    checked = check_prices(sales, usual_prices(history))
+    checked = check_prices(sales, usual)
     verdicts = checked.select(*POSITION, "transactionId", "price", "usual_price", "verdict")
     return LiveTable(verdicts, folder, apply=VersionedTable.append, output_mode="append")

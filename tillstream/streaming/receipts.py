@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import floor_div, micros, micros_between, time_slot, to_seconds
 from tillstream.schema import POSITION
-from tillstream.sources.versioned import VersionedTable
-from tillstream.streaming.live import LiveTable, time_reach
+from tillstream.streaming.live import LiveTable
 
 _DEADLINES_PER_SLOT = 6
 
@@ -20,44 +19,25 @@ def receipt_matches(
 
     A message is listed as unconfirmed at once and revised when its receipt comes, and either may
     arrive first. An outer join of the streams could not do that: it needs a watermark, which drops
-    stragglers and holds back the newest messages. So both sides go to one log, and each micro-batch
-    matches the messages that it brings or whose receipts it brings.
+    stragglers and holds back the newest messages. So both sides meet in the state store, from which a
+    micro-batch gets back just the positions that it touches.
+
+    The key includes the slot of time in which a message was, or could have been, published. That
+    spreads out a position that a faulty publisher reports again and again.
     """
+    slot_length = deadline * _DEADLINES_PER_SLOT
+    published = messages.select(*POSITION, time_slot("timestamp", slot_length).alias("slot"), "timestamp")
+    earliest_slot = floor_div(F.unix_micros("reported_at") - micros(deadline), micros(slot_length))
+    slots = F.explode(F.sequence(earliest_slot, time_slot("reported_at", slot_length))).alias("slot")
     acknowledged = receipts.where(F.col("error").isNull()).dropna(subset=list(POSITION))
-    events = messages.select(*POSITION, F.col("timestamp").alias("moment"), F.lit(False).alias("is_receipt")).union(
-        acknowledged.select(*POSITION, "reported_at", F.lit(True))
+
+    timely = F.filter("reports", lambda report: micros_between("published_at", report).between(0, micros(deadline)))
+    matches = (
+        published.unionByName(acknowledged.select(*POSITION, slots, "reported_at"), allowMissingColumns=True)
+        .groupBy(*POSITION, "slot")
+        .agg(F.min("timestamp").alias("published_at"), F.collect_set("reported_at").alias("reports"))
+        .where(F.col("published_at").isNotNull())
+        .select(*POSITION, "published_at", F.array_min(timely).alias("confirmed_at"))
+        .withColumn("delay_seconds", to_seconds(micros_between("published_at", "confirmed_at")))
     )
-    log = VersionedTable(messages.sparkSession, f"{folder}/events")
-    is_receipt = F.col("is_receipt")
-
-    def revise(table: VersionedTable, batch: DataFrame, label: str) -> None:
-        nearby = affected = log.append(batch, label)
-        if table.exists():
-            nearby = log.read().where(F.col("moment").between(*time_reach(affected, "moment", deadline)))
-            affected = _pair(nearby.where(~is_receipt), affected, deadline, "left_semi").distinct()
-        confirmed = (
-            _pair(affected.where(~is_receipt), nearby.where(is_receipt), deadline, "left")
-            .groupBy(*POSITION, F.col("moment").alias("published_at"))
-            .agg(F.min("later_moment").alias("confirmed_at"))
-            .withColumn("delay_seconds", to_seconds(micros_between("published_at", "confirmed_at")))
-        )
-        table.upsert(confirmed, label)
-
-    return LiveTable(events, folder, POSITION, revise, "append")
-
-
-def _pair(messages: DataFrame, events: DataFrame, deadline: timedelta, how: str) -> DataFrame:
-    """Join messages to the events at their position from their own moment up to the deadline.
-
-    The join key includes a slot of time, which spreads out a position that a faulty publisher
-    reports again and again.
-    """
-    slot_length = deadline * _DEADLINES_PER_SLOT
-    own_slot = time_slot("moment", slot_length)
-    last_slot = floor_div(F.unix_micros("moment") + micros(deadline), micros(slot_length))
-    waiting = messages.withColumn("slot", F.explode(F.sequence(own_slot, last_slot)))
-    keys = [*POSITION, "slot"]
-    later = events.select(*POSITION, own_slot.alias("slot"), "moment").distinct()
-    later = later.toDF(*[f"later_{name}" for name in later.columns])
-    in_time = micros_between("moment", "later_moment").between(0, micros(deadline))
-    return waiting.join(later, [*[F.col(key) == F.col(f"later_{key}") for key in keys], in_time], how).drop("slot")
+    return LiveTable(matches, folder, POSITION)

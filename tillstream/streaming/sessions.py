@@ -1,76 +1,96 @@
 """Shopping sessions, kept correct as late sales extend and connect them."""
 
+from collections.abc import Iterator
 from datetime import timedelta
+from operator import add
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillstream.functions.times import micros, micros_between, time_slot
+from tillstream.functions.times import micros, time_slot
 from tillstream.operators.codec import parse_fields
 from tillstream.sources.versioned import VersionedTable
-from tillstream.streaming.live import LiveTable, time_reach
-from tillstream.streaming.runner import cached
+from tillstream.streaming.live import LiveTable
 
-# The end is part of the key so that filters on it apply before the table's versions are merged.
-_KEYS = ["customerId", "first_sale", "last_sale"]
+# What is known of a session or a piece of one, with times in microseconds, and how it is summed up from sales.
+_MEASURES = {
+    "first": ("moment", "min"),
+    "last": ("moment", "max"),
+    "transactions": ("moment", "count"),
+    "units": ("units", "sum"),
+    "quantities": ("productQuantity", "count"),
+}
 
 
 def customer_sessions(messages: DataFrame, folder: str, gap: timedelta = timedelta(minutes=30)) -> LiveTable:
     """Each customer's runs of sales in which no pause is longer than `gap`, open ones included.
 
-    Spark's own session windows emit nothing until a watermark closes them, and sort all of a
-    customer's sales in one task. Here the session table is the state: a micro-batch is merged with
-    the stored sessions near it, and merged sessions replace their pieces in a single write.
+    Spark's own session windows emit nothing until a watermark closes them. Here the state store holds
+    each customer's sessions, of which there is at most one per `gap` of time however much they buy.
+    A micro-batch reads the state of its own customers only, and in a single write merged sessions
+    replace their pieces in the table.
     """
     sales = parse_fields(messages, ["customerId", "productQuantity", "transactionDate"])
+    changes = _session_changes(_pieces(sales.dropna(subset=["customerId", "transactionDate"]), gap), micros(gap))
+    first, last, transactions, units, quantities, gone = (F.col("change")[at] for at in range(len(_MEASURES) + 1))
+    sessions = changes.select(
+        "customerId",
+        F.timestamp_micros(first).alias("first_sale"),
+        F.timestamp_micros(last).alias("last_sale"),
+        transactions.alias("transactions"),
+        F.when(quantities > 0, units).alias("units"),
+        (gone == 1).alias("gone"),
+    )
 
-    def merge(table: VersionedTable, batch: DataFrame, label: str) -> None:
-        if table.last_label() == label:
-            return
-        if not table.exists():
-            table.upsert(_join_pieces(_pieces(batch, gap), gap).drop("grown"), label)
-            return
-        with cached(_pieces(batch, gap)) as pieces:
-            start, end = time_reach(pieces, "first_sale", 2 * gap)
-            nearby = table.read().where((F.col("last_sale") >= start) & (F.col("first_sale") <= end))
-            nearby = nearby.join(pieces, "customerId", "left_semi").withColumn("grown", F.lit(False))
-            with cached(nearby), cached(_join_pieces(pieces.unionByName(nearby), gap)) as sessions:
-                absorbed = nearby.join(sessions, _KEYS, "left_anti")
-                changes = sessions.where(F.col("grown")).unionByName(absorbed)
-                table.upsert(changes.withColumn("gone", ~F.col("grown")).drop("grown"), label, delete_when="gone")
+    def apply(table: VersionedTable, batch: DataFrame, label: str) -> None:
+        table.upsert(batch, label, delete_when="gone")
 
-    return LiveTable(sales.dropna(subset=["customerId", "transactionDate"]), folder, _KEYS, merge, "append")
+    return LiveTable(sessions, folder, ["customerId", "first_sale"], apply)
 
 
 def _pieces(sales: DataFrame, gap: timedelta) -> DataFrame:
-    """One row per customer and slot as long as the gap. Sales within a slot always share a session."""
-    return (
-        sales.groupBy("customerId", time_slot("transactionDate", gap).alias("slot"))
-        .agg(
-            F.min("transactionDate").alias("first_sale"),
-            F.max("transactionDate").alias("last_sale"),
-            F.count("*").alias("transactions"),
-            F.sum("productQuantity").alias("units"),
-            F.lit(True).alias("grown"),
-        )
-        .drop("slot")
-    )
+    """Each task's sales as one `piece` per customer and slot as long as the gap, which always share a session.
+
+    A stream can have no second aggregate, so this is what shrinks a busy customer before the shuffle.
+    """
 
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if task_rows := list(batches):
+            slots = pa.Table.from_batches(task_rows).group_by(["customerId", "slot"], use_threads=False)
+            totals = slots.aggregate(list(_MEASURES.values()))
+            columns = {name: totals["_".join(measure)] for name, measure in _MEASURES.items()}
+            yield from pa.table({"customerId": totals["customerId"], **columns}).to_batches()
 
-def _join_pieces(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge pieces that overlap or lie within the gap. A customer has at most two per slot of time."""
-    in_order = Window.partitionBy("customerId").orderBy("first_sale")
-    reached = F.max("last_sale").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        pieces.withColumn("opens", micros_between(reached, "first_sale") > micros(gap))
-        .withColumn("session", F.count_if("opens").over(in_order))
-        .groupBy("customerId", "session")
-        .agg(
-            F.min("first_sale").alias("first_sale"),
-            F.max("last_sale").alias("last_sale"),
-            F.sum("transactions").alias("transactions"),
-            F.sum("units").alias("units"),
-            F.max("grown").alias("grown"),
-        )
-        .drop("session")
+    numbers = sales.select(
+        "customerId",
+        "productQuantity",
+        time_slot("transactionDate", gap).alias("slot"),
+        F.unix_micros("transactionDate").alias("moment"),
+        F.zeroifnull("productQuantity").alias("units"),
     )
+    summed = numbers.mapInArrow(sum_up, ", ".join(["customerId string", *(f"{name} long" for name in _MEASURES)]))
+    return summed.select("customerId", F.array(*_MEASURES).alias("piece"))
+
+
+def _session_changes(pieces: DataFrame, gap_micros: int) -> DataFrame:
+    """The measures of each new, grown or absorbed session as `change`, followed by 1 if it was absorbed."""
+
+    def merge(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = sessions = state.get[0] if state.exists else []
+        for batch in batches:
+            waiting, sessions = sorted(sessions + [piece.tolist() for piece in batch["piece"]]), []
+            for piece in waiting:
+                if sessions and piece[0] - sessions[-1][1] <= gap_micros:
+                    first, last, *sums = sessions.pop()
+                    piece = [first, max(last, piece[1]), *map(add, sums, piece[2:])]
+                sessions.append(piece)
+        state.update((sessions,))
+        absorbed = {session[0]: session for session in before}
+        grown = [[*session, 0] for session in sessions if absorbed.pop(session[0], None) != session]
+        yield pd.DataFrame({"customerId": key[0], "change": grown + [[*session, 1] for session in absorbed.values()]})
+
+    schemas = "customerId string, change array<long>", "sessions array<array<long>>"
+    return pieces.groupBy("customerId").applyInPandasWithState(merge, *schemas, "update", GroupStateTimeout.NoTimeout)

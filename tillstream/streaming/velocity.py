@@ -1,66 +1,87 @@
 """Alerts on customers who buy unusually often within a few minutes."""
 
+import json
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import floor_div, micros, time_slot
 from tillstream.operators.codec import parse_fields
+from tillstream.shop import SHARED_ACCOUNTS
+from tillstream.sources import files
 from tillstream.sources.versioned import VersionedTable
-from tillstream.streaming.live import LiveTable, time_reach
+from tillstream.streaming.live import LiveTable
 
-_SALE = ["customerId", "transactionId", "transactionDate"]
+_PART = ["customerId", "slot", "part"]
+_BUSY_PARTS = 16
 
 
 def velocity_alerts(
-    messages: DataFrame, folder: str, min_sales: int = 5, within: timedelta = timedelta(minutes=10)
+    messages: DataFrame,
+    folder: str,
+    min_sales: int = 5,
+    within: timedelta = timedelta(minutes=10),
+    busy_customers: Sequence[str] = SHARED_ACCOUNTS,
 ) -> LiveTable:
     """The moments at which a customer had made `min_sales` distinct sales in the period `within`.
 
-    Sales are logged beside the alerts. A micro-batch recounts only the customers and slots of time
-    that it touches, so a late sale revises the alerts after it. Counts never fall, so none is withdrawn.
-    """
-    log = VersionedTable(messages.sparkSession, f"{folder}/sales")
+    The state store holds, per customer and slot of that length, the sales in it and in the slot before.
+    A micro-batch gets back just the slots that it touches and recounts those, however late a sale is and
+    however long the history. Counts never fall, so no alert is withdrawn.
 
-    def near(rows: DataFrame, time: str, new_sales: DataFrame, slots_away: list[int]) -> DataFrame:
-        steps = new_sales.withColumn("step", F.explode(F.lit(slots_away)))
-        slots = steps.select("customerId", (time_slot("transactionDate", within) + F.col("step")).alias("slot"))
-        slotted = rows.withColumn("slot", time_slot(time, within))
-        return slotted.join(slots.distinct(), slots.columns, "left_semi").drop("slot")
+    The slots of `busy_customers` are cut into parts that different tasks keep and count, and a sale
+    wakes all parts of its slots. That changes no result. The names given at the first start are kept.
+    """
+    busy = json.loads(files.first_text(messages.sparkSession, f"{folder}/busy.json", json.dumps(list(busy_customers))))
+    parts, slot = F.when(F.col("customerId").isin(busy), _BUSY_PARTS).otherwise(1), time_slot("transactionDate", within)
+    belongs = F.col("part") == floor_div(_phase(F.col("transactionDate"), within) * parts, micros(within))
+    touched = (
+        parse_fields(messages, ["customerId", "transactionId", "transactionDate"])
+        .dropna()
+        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .groupBy(*_PART, parts.alias("parts"))
+        .agg(F.collect_set(F.when(belongs, F.struct("transactionDate", "transactionId"))).alias("sales"))
+    )
 
     def revise(table: VersionedTable, batch: DataFrame, label: str) -> None:
-        new_sales = log.append(batch.distinct(), label)
-        if table.exists():
-            start, end = time_reach(new_sales, "transactionDate", 2 * within)
-            earlier = log.read().where(F.col("transactionDate").between(start, end))
-            counts = recent_sales(near(earlier, "transactionDate", new_sales, [-1, 0, 1]).distinct(), within)
-            counts = near(counts, "alert_time", new_sales, [0, 1])
-        else:
-            counts = recent_sales(new_sales, within)
-        table.upsert(counts.where(F.col("recent_sales") >= min_sales), label)
+        table.upsert(_recent_sales(batch, within).where(F.col("recent_sales") >= min_sales).distinct(), label)
 
-    return LiveTable(parse_fields(messages, _SALE).dropna(), folder, ["customerId", "alert_time"], revise, "append")
+    return LiveTable(touched, folder, ["customerId", "alert_time"], revise)
 
 
-def recent_sales(sales: DataFrame, within: timedelta) -> DataFrame:
-    """Per customer and time of sale (`alert_time`), their sales in the period `within` that ends there.
+def _recent_sales(parts: DataFrame, within: timedelta) -> DataFrame:
+    """For each sale at `alert_time` in the slots that these parts make up, the sales in the period that ends there.
 
-    A sliding frame would be summed afresh for every row. Instead each sale enters at its own time
-    and expires `within` later, which is always in the next slot of that length. The count at any
-    moment is the slot's entries so far plus its expiries to come, so one pass per slot is enough.
+    A sale enters in its own slot and expires at the same phase of the next, so the count at any phase is
+    the slot's entries so far plus its expiries to come. Each part tells every part of its slot what it
+    adds to the count at their start. From there on, a running sum within the part is enough.
     """
-    period = micros(within)
-    events = sales.select("customerId", "transactionDate", F.explode(F.lit([0, 1])).alias("expires")).select(
-        "customerId", "expires", (F.unix_micros("transactionDate") + F.col("expires") * period).alias("moment")
-    )
-    moments = events.groupBy("customerId", "moment").agg(
-        F.sum(1 - F.col("expires")).alias("entries"), F.sum("expires").alias("expiries")
-    )
-    slot = Window.partitionBy("customerId", floor_div(F.col("moment"), period))
-    count = F.sum("expiries").over(slot) + F.sum(F.col("entries") - F.col("expiries")).over(slot.orderBy("moment"))
+
+    def enters(time: Column) -> Column:
+        return time_slot(time, within) == F.col("slot")
+
+    def event(part: Column, phase: Column, change: Column, time: Column) -> Column:
+        return F.struct(part.alias("part"), phase.alias("phase"), change.alias("change"), time.alias("alert_time"))
+
+    def from_sale(time: Column) -> Column:
+        return event(own, _phase(time, within), F.when(enters(time), 1).otherwise(-1), F.when(enters(time), time))
+
+    def to_part(part: Column) -> Column:
+        return event(part, F.lit(-1), F.when(part > own, entries).otherwise(F.size(times) - entries), F.lit(None))
+
+    own, times = F.col("part"), F.col("sales.transactionDate")
+    entries = F.size(F.filter(times, enters))
+    events = F.concat(F.transform(times, from_sale), F.transform(F.sequence(F.lit(0), F.col("parts") - 1), to_part))
     return (
-        moments.withColumn("recent_sales", count)
-        .where(F.col("entries") > 0)
-        .select("customerId", F.timestamp_micros("moment").alias("alert_time"), "recent_sales")
+        parts.select("customerId", "slot", F.inline(events))
+        .withColumn("recent_sales", F.sum("change").over(Window.partitionBy(*_PART).orderBy("phase")))
+        .where(F.col("alert_time").isNotNull())
+        .select("customerId", "alert_time", "recent_sales")
     )
+
+
+def _phase(time: Column, within: timedelta) -> Column:
+    return F.pmod(F.unix_micros(time), F.lit(micros(within)))
