@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, documents, read_table, records, sale, tuples, write_tables
 from tillstream.functions.money import has_revenue, revenue_cents
@@ -185,11 +186,11 @@ def test_recommendations_beat_the_best_seller_list(spark, sample_dir, other_futu
     for customer, products in owned.items():
         candidates = [product for product in best_sellers if product not in products]
         assert len(picks[customer].intersection(candidates)) == 5
-        offers = {"judged": candidates, "popularity": candidates[:5], "taste_groups": picks[customer]}
+        offers = {"judged": candidates, "popularity": candidates[:5], "companions": picks[customer]}
         tally.update(name for name, offered in offers.items() if later[customer].intersection(offered))
-    assert tally["taste_groups"] > 1.3 * tally["popularity"]
+    assert tally["companions"] > 1.3 * tally["popularity"]
     assert {(row["method"], row["judged"], row["hits"]) for row in reported(spark, tmp_path)} == {
-        (method, tally["judged"], tally[method]) for method in ("popularity", "taste_groups")
+        (method, tally["judged"], tally[method]) for method in ("popularity", "companions")
     }
     assert tuples(predictions.product_recommendations(spark, other_future_dir)) == rows
 
@@ -201,6 +202,41 @@ def test_customers_who_own_nearly_everything_get_what_is_left(spark):
     assert picks == [("most", 1, "h"), *[("one", rank, product) for rank, product in enumerate("acdef", start=1)]]
 
 
+def test_twenty_customers_in_two_taste_groups_get_personal_picks(spark):
+    lacking = {f"{taste} {number}": f"{taste} {number % 5}" for taste in ("tea", "tools") for number in range(10)}
+    shelves = {customer: [f"{customer.split()[0]} {number}" for number in range(5)] for customer in lacking}
+    sales = [sale(customerId=c, productId=product) for c in lacking for product in shelves[c] if product != lacking[c]]
+    assert dict(tuples(Recommender.fit(documents(spark, sales)).picks(1), "customerId", "productId")) == lacking
+
+
+def test_a_catalog_of_fifty_thousand_products_beats_the_best_seller_list(spark):
+    # Five customers share each shelf of ten products. Each buys nine of them early and the tenth later.
+    customer, item = F.floor(F.col("id") / 10), F.col("id") % 10
+    sales = spark.range(250_000).select(
+        customer.cast("string").alias("customerId"),
+        (F.floor(customer / 5) * 10 + item).cast("string").alias("productId"),
+        F.lit(at()).alias("transactionDate"),
+        F.lit(1).alias("productQuantity"),
+        (item == customer % 5).alias("later"),
+    )
+    recommender = Recommender.fit(sales.where("NOT later"))
+    assert recommender.chart.count() == 50_000
+    rates = dict(tuples(recommender.hit_rates(recommender.picks(), sales.where("later")), "method", "hit_rate"))
+    assert rates["companions"] == 1 and rates["popularity"] < 0.01
+
+
+def test_a_new_product_and_every_kind_of_odd_amount_outrank_ordinary_sales(spark):
+    price = random.Random(6).uniform
+    ordinary = [
+        sale(customerId=f"c{n % 3}", productId=f"product{n % 4}", productPrice=price(95, 109)) for n in range(600)
+    ]
+    odd_prices = (0.0, 0.01, -102.0, 2e9, math.inf, math.nan)
+    planted = [sale(customerId="c0", transactionId="amount", productPrice=odd) for odd in odd_prices]
+    planted.append(sale(customerId="c0", transactionId="product", productId="never sold", productPrice=102.0))
+    scored = records(anomaly_scores(documents(spark, ordinary + planted)).orderBy("anomaly_score", ascending=False))
+    assert all(row["main_reason"] == row["transactionId"] for row in scored[: len(planted)])
+
+
 def test_planted_anomalies_get_the_top_scores_and_the_right_reason(spark):
     chance = random.Random(2)
 

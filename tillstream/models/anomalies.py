@@ -2,25 +2,30 @@
 
 A sale is compared with the customer's other sales, so it cannot vouch for itself. Those are blended
 with everybody's behaviour, which is all there is to go by for a new or unknown customer. Each of
-four aspects scores around 1 or less for an ordinary sale, and 0 where its field is missing.
+four aspects scores around 1 or less for an ordinary sale, and 0 where its fields are null.
 """
 
+import math
+import sys
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import has_revenue, revenue
+from tillstream.functions.money import revenue
 from tillstream.functions.times import DAY, time_slot
 from tillstream.operators.joins import look_up
 from tillstream.sources.workspace import materialize
 
 ASPECTS = ("amount", "time", "product", "payment")
 
-# The aspects that are a choice among values, and the columns that hold those values.
-_CHOICES = {"time": "day_part", "product": "productCategory", "payment": "paymentMethod"}
-_HABIT = ("customerId", "currency", *_CHOICES.values())
+# The columns in which a customer chooses among a few values.
+_CHOICES = ("day_part", "category", "paymentMethod")
+_HABIT = ("customerId", "unit", *_CHOICES)
 _DAY_PARTS = 8
 # Everybody's behaviour weighs as much as this many of the customer's own sales.
 _PRIOR_SALES = 5
+# A product that was never sold otherwise counts as this many sales.
+_UNSEEN_SALES = 0.5
 # On the log scale, amounts are taken to vary by at least a tenth.
 _MIN_VARIANCE = 0.01
 
@@ -28,36 +33,38 @@ _MIN_VARIANCE = 0.01
 def anomaly_scores(documents: DataFrame) -> DataFrame:
     """Each document with a score per aspect, their sum `anomaly_score`, and the aspect that adds most.
 
-    The amount scores its squared number of standard deviations from the usual log amount in that
-    currency. The time of day, product category and payment method score how surprising they are,
-    relative to the mean surprise over everybody's sales.
+    The amount scores its squared number of standard deviations from the usual amount in that currency,
+    on a log scale that keeps the price's sign. Zero, negative and huge prices thus stand out, returns do
+    not, and an amount that is NaN or infinite scores like the largest number there is. The time of day,
+    product and payment method score how surprising they are, relative to the mean surprise over
+    everybody's sales.
     """
-    sales = documents.withColumns(
-        {
-            "day_part": F.pmod(time_slot("transactionDate", DAY / _DAY_PARTS), F.lit(_DAY_PARTS)).cast("string"),
-            "log_amount": F.when(has_revenue(), F.log(F.abs(revenue()))),
-        }
-    )
+    amount = F.col("productPrice") * F.abs(F.col("productQuantity").cast("long"))
+    is_named = F.coalesce("productId", "productCategory").isNotNull()
+    features = {
+        "unit": F.coalesce("currency", F.lit("")),
+        "is_finite": F.abs(amount) < math.inf,
+        "log_amount": F.when(F.abs(amount) < math.inf, F.signum(amount) * F.log1p(F.abs(amount))),
+        "day_part": F.pmod(time_slot("transactionDate", DAY / _DAY_PARTS), F.lit(_DAY_PARTS)).cast("string"),
+        "category": F.when(is_named, F.coalesce("productCategory", F.lit(""))),
+        "product": F.when(is_named, F.coalesce("productId", F.lit(""))),
+    }
+    shown = ["_id", "transactionId", "customerId", "transactionDate", "currency", "revenue"]
+    sales = documents.withColumns({**features, "revenue": revenue()})
+    sales = materialize(sales.select(*shown, "paymentMethod", *features))
+
     # As a struct, the key also joins where a field is null. It spreads a busy customer over many tasks.
     habit = F.struct(*_HABIT).alias("habit")
     scored = look_up(sales.select("*", habit), _learn_habits(sales).select("*", habit).drop(*_HABIT), ["habit"])
+    scored = _with_product_score(scored, sales).withColumn("amount_score", _amount_score())
     scores = [F.col(f"{aspect}_score") for aspect in ASPECTS]
     reasons = [F.struct(score.alias("score"), F.lit(aspect).alias("aspect")) for score, aspect in zip(scores, ASPECTS)]
-    return scored.withColumn("amount_score", _amount_score()).select(
-        "_id",
-        "transactionId",
-        "customerId",
-        "transactionDate",
-        "currency",
-        revenue(),
-        *scores,
-        sum(scores).alias("anomaly_score"),
-        F.when(sum(scores) > 0, F.greatest(*reasons)["aspect"]).alias("main_reason"),
-    )
+    main_reason = F.when(sum(scores) > 0, F.greatest(*reasons)["aspect"])
+    return scored.select(*shown, *scores, sum(scores).alias("anomaly_score"), main_reason.alias("main_reason"))
 
 
 def _learn_habits(sales: DataFrame) -> DataFrame:
-    """Per combination of `_HABIT`: its scores for the choices, and the sums that amounts are judged by.
+    """Per combination of `_HABIT`: what its choices score or how likely they are, and the sums to judge amounts by.
 
     A customer has one row per combination however much they buy, which keeps the windows here small.
     """
@@ -71,30 +78,30 @@ def _learn_habits(sales: DataFrame) -> DataFrame:
         )
     )
     is_known = F.col("customerId").isNotNull()
-    same_currency = Window.partitionBy("customerId", "currency")
-    own = {name: F.sum(name).over(same_currency) for name in ("amounts", "total", "squares")}
-    for aspect, column in _CHOICES.items():
+    own = {name: F.sum(name).over(Window.partitionBy("customerId", "unit")) for name in ("amounts", "total", "squares")}
+    for column in _CHOICES:
         stated = F.when(F.col(column).isNotNull(), F.col("sales"))
-        own[f"{aspect}_alike"] = F.sum(stated).over(Window.partitionBy("customerId", column))
-        own[f"{aspect}_stated"] = F.sum(stated).over(Window.partitionBy("customerId"))
+        own[f"{column}_alike"] = F.sum(stated).over(Window.partitionBy("customerId", column))
+        own[f"{column}_stated"] = F.sum(stated).over(Window.partitionBy("customerId"))
     # One shuffle by customer serves all the windows.
     profiles = habits.repartition("customerId").withColumns({name: F.when(is_known, own[name]) for name in own})
 
     common = _common_choices(habits)
-    for aspect, column in _CHOICES.items():
-        chance = _blended(F.col(f"{aspect}_alike") - 1, F.col(f"{aspect}_stated") - 1, F.col("share"))
+    for column in _CHOICES:
+        chance = _blended(F.col(f"{column}_alike") - 1, F.col(f"{column}_stated") - 1, F.col("share"))
         shares = common.where(F.col("column") == column).select(F.col("value").alias(column), "share", "entropy")
-        score = F.zeroifnull(F.try_divide(-F.log(chance), "entropy"))
-        profiles = profiles.join(shares, column, "left").withColumn(f"{aspect}_score", score).drop("share", "entropy")
+        judged = {f"{column}_chance": chance, f"{column}_score": _surprise(chance, F.col("entropy"))}
+        profiles = profiles.join(shares, column, "left").withColumns(judged).drop("share", "entropy")
+    scores = [F.col("day_part_score").alias("time_score"), F.col("paymentMethod_score").alias("payment_score")]
+    profiles = profiles.select(*_HABIT, "amounts", "total", "squares", "category_chance", "category_stated", *scores)
     priors = [F.try_divide(F.sum(name), F.sum("amounts")).alias(f"prior_{name}") for name in ("total", "squares")]
-    profiles = profiles.select(*_HABIT, "amounts", "total", "squares", *[f"{aspect}_score" for aspect in _CHOICES])
-    return look_up(profiles, habits.groupBy("currency").agg(*priors), ["currency"])
+    return look_up(profiles, habits.groupBy("unit").agg(*priors), ["unit"])
 
 
 def _common_choices(habits: DataFrame) -> DataFrame:
     """Per `column` of a choice and `value`: its `share` of everybody's sales, and the column's `entropy`."""
     counts = (
-        habits.unpivot("sales", list(_CHOICES.values()), "column", "value")
+        habits.unpivot("sales", list(_CHOICES), "column", "value")
         .dropna()
         .groupBy("column", "value")
         .agg(F.sum("sales").alias("sales"))
@@ -104,13 +111,36 @@ def _common_choices(habits: DataFrame) -> DataFrame:
     return materialize(shares.withColumn("entropy", F.sum(-share * F.log(share)).over(same_column)))
 
 
+def _with_product_score(scored: DataFrame, sales: DataFrame) -> DataFrame:
+    """A product is as likely as the customer's other purchases of it say.
+
+    That backs off to their liking for its category, times its share of everybody's other sales there.
+    """
+    sold, named = F.col("sold"), sales.where(F.col("product").isNotNull())
+    products = materialize(named.groupBy("category", "product").agg(F.count("*").alias("sold")))
+    entropy = products.agg(F.log(F.sum(sold)) - F.sum(sold * F.log(sold)) / F.sum(sold)).first()[0]
+    categories = products.groupBy("category").agg(F.sum(sold).alias("category_sold"))
+    bought = named.groupBy("customerId", "product").agg(F.count("*").alias("bought")).where(F.col("bought") > 1)
+
+    share = (sold - 1 + _UNSEEN_SALES) / (F.col("category_sold") - 1 + _UNSEEN_SALES)
+    chance = _blended(F.col("bought") - 1, F.col("category_stated") - 1, F.col("category_chance") * share)
+    scored = look_up(scored.join(products, ["category", "product"], "left"), categories, ["category"])
+    score = _surprise(chance, F.lit(entropy).cast("double"))
+    return look_up(scored, bought, ["customerId", "product"]).withColumn("product_score", score)
+
+
 def _amount_score() -> Column:
-    amount, others = F.col("log_amount"), F.col("amounts") - 1
-    mean = _blended(F.col("total") - amount, others, F.col("prior_total"))
-    mean_square = _blended(F.col("squares") - amount * amount, others, F.col("prior_squares"))
+    counted, others = F.zeroifnull("log_amount"), F.col("amounts") - F.col("is_finite").cast("int")
+    mean = _blended(F.col("total") - counted, others, F.zeroifnull("prior_total"))
+    mean_square = _blended(F.col("squares") - counted * counted, others, F.zeroifnull("prior_squares"))
+    amount = F.when(~F.col("is_finite"), math.log(sys.float_info.max)).otherwise(F.col("log_amount"))
     return F.zeroifnull((amount - mean) ** 2 / F.greatest(mean_square - mean * mean, F.lit(_MIN_VARIANCE)))
 
 
+def _surprise(chance: Column, entropy: Column) -> Column:
+    return F.greatest(F.try_divide(-F.log(chance), entropy), F.lit(0.0))
+
+
 def _blended(own_sum: Column, own_sales: Column, common_mean: Column) -> Column:
     """A mean over the customer's other sales, if any, drawn toward everybody's mean."""
     return (F.zeroifnull(own_sum) + _PRIOR_SALES * common_mean) / (F.zeroifnull(own_sales) + _PRIOR_SALES)

@@ -1,71 +1,91 @@
-"""Product recommendations from groups of customers with similar taste.
+"""Product recommendations from what other customers bought around the same products.
 
-Customers are clustered by the products they have bought, and each is offered the best sellers of
-their group that they do not have yet. No pairs of products or of customers and products are
-scored, so the work grows in step with the purchases.
+Two products go together once for each customer in whose history they stand close, the way a language
+model pairs a word with its context. Every purchase thus meets a fixed number of others, so the work
+grows in step with the purchases, even for an account that has bought the whole catalog.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.models.clustering import fit_k_means
 from tillstream.operators.ordered import in_range_blocks, top_rows, with_sums_before
 from tillstream.sources.workspace import materialize
 
 _OWNED = ["customerId", "productId"]
-# The group that has no buyers of its own, so that its chart is the overall best-seller list.
-_EVERYBODY = -1
-# Products are hashed onto this many axes, which bounds a customer's vector however much they buy.
-_TASTE_AXES = 4_096
-# A group needs about this many customers before its best sellers say more than chance does.
-_CUSTOMERS_PER_GROUP = 40
+# Affinities are whole numbers in these units, so that their sums do not depend on the order of adding.
+_AFFINITY_UNITS = 10**6
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """Three tables: who has `owned` what, the `taste` group of all `customers`, and each group's `charts`."""
+    """Three tables: who has `owned` what, each product's closest `companions`, and the best-seller `chart`."""
 
     owned: DataFrame
-    customers: DataFrame
-    charts: DataFrame
+    companions: DataFrame
+    chart: DataFrame
 
     @classmethod
-    def fit(cls, sales: DataFrame, max_groups: int = 24, seed: int = 42) -> "Recommender":
-        """Learn from the sales with a customer, a product and a positive quantity; repeats change nothing."""
-        owned = materialize(_owned_products(sales))
-        axes = F.sort_array(F.collect_set(F.pmod(F.xxhash64("productId"), F.lit(_TASTE_AXES))))
-        customers = materialize(owned.groupBy("customerId").agg(F.count("*").alias("products"), axes.alias("axes")))
-        groups = min(max_groups, customers.count() // _CUSTOMERS_PER_GROUP)
-        customers = _with_taste(customers, groups, seed)
-        return cls(owned, customers, _charts(owned.join(customers, "customerId"), groups))
+    def fit(cls, sales: DataFrame, context: int = 10, companions: int = 20) -> "Recommender":
+        """Learn from the sales with a customer, a product and a positive quantity; repeats change nothing.
+
+        A customer's products stand in order of their first purchase, and each goes with the `context`
+        before and after it. A product's `affinity` to another is the share of its buyers for whom the two
+        go together; the model is each product's strongest `companions`.
+        """
+        order = ["first_bought", "productId"]
+        firsts = _purchases(sales).groupBy(*_OWNED).agg(F.min("transactionDate").alias("first_bought"))
+        blocked = in_range_blocks(firsts, "customerId", *order).withColumn("products", F.lit(1))
+        numbered = with_sums_before(blocked, ["customerId"], order, ["products"])
+        owned = materialize(numbered.select(*_OWNED, F.col("products_before").alias("turn"), "products_total"))
+        chart = _chart(owned)
+
+        # Each stretch of a history is gathered together with the next, so no group exceeds twice the context.
+        stretch = F.floor(F.col("turn") / context)
+        stretches = (
+            owned.withColumn("stretch", F.explode(F.sequence(F.greatest(stretch - 1, F.lit(0)), stretch)))
+            .groupBy("customerId", "stretch")
+            .agg(F.sort_array(F.collect_list(F.struct("turn", "productId")))["productId"].alias("products"))
+        )
+        pairs = (
+            stretches.select("products", F.posexplode(F.slice("products", 1, context)).alias("at", "one"))
+            .select("one", F.explode(F.slice("products", F.col("at") + 2, context)).alias("other"))
+            .select(F.inline(F.arrays_zip(F.array("one", "other"), F.array("other", "one"))))
+            .toDF("productId", "companion")
+        )
+        counts = pairs.groupBy("productId", "companion").count()
+        closest = top_rows(counts, ["productId"], [F.desc("count"), "companion"], companions, "rank")
+        affinity = F.ceil(F.col("count") / F.col("buyers") * _AFFINITY_UNITS).alias("affinity")
+        affinities = closest.join(chart, "productId").select("productId", "companion", affinity)
+        return cls(owned, materialize(affinities), chart)
 
     def picks(self, k: int = 5) -> DataFrame:
-        """For each customer, the `k` products that rank highest in their group among those they lack.
+        """For each customer, the `k` products they lack with the most affinity to those they own.
 
-        A customer who owns n products is sure to find them in the first n + k places, so only those are read.
+        Best sellers break ties, and fill the list where the companions run out.
         """
-        places = self.customers.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("products") + k)))
-        offers = places.join(self.charts, ["taste", "place"]).join(self.owned, _OWNED, "left_anti")
-        best = top_rows(offers, ["customerId"], ["place"], k, "pick_rank")
-        return best.select("customerId", "pick_rank", "productId")
+        related = self.owned.join(self.companions, "productId").select("customerId", "companion", "affinity")
+        return self._best(self._chart_offers(k).union(related), k)
+
+    def best_sellers(self, k: int = 5) -> DataFrame:
+        """For each customer, the `k` products they lack that have the most buyers."""
+        return self._best(self._chart_offers(k), k)
 
     def hit_rates(self, picks: DataFrame, later_sales: DataFrame, k: int = 5) -> DataFrame:
         """The share of `judged` customers who went on to buy one of their picks, or of `k` plain best sellers.
 
         A customer is judged if they later bought a product that could have been recommended to them.
         """
-        new_to_them = materialize(
-            _owned_products(later_sales)
+        new_to_them = (
+            _purchases(later_sales)
+            .select(*_OWNED)
+            .distinct()
             .join(self.owned, _OWNED, "left_anti")
-            .join(self.charts.where(F.col("taste") == _EVERYBODY), "productId", "left_semi")
-            .join(self.customers, "customerId", "left_semi")
+            .join(self.chart, "productId", "left_semi")
+            .join(self.owned.where(F.col("turn") == 0), "customerId", "left_semi")
         )
-        judged = self.customers.join(new_to_them, "customerId", "left_semi")
-        best_sellers = replace(self, customers=judged.withColumn("taste", F.lit(_EVERYBODY))).picks(k)
-        methods = {"taste_groups": picks, "popularity": best_sellers}
+        methods = {"companions": picks, "popularity": self.best_sellers(k)}
         for method, offered in methods.items():
             new_to_them = new_to_them.join(offered.select(*_OWNED, F.lit(True).alias(method)), _OWNED, "left")
         return (
@@ -77,34 +97,27 @@ class Recommender:
             .withColumn("hit_rate", F.col("hits") / F.col("judged"))
         )
 
+    def _chart_offers(self, k: int) -> DataFrame:
+        """A customer who owns n products is sure to lack `k` of the first n + k, so only those are offered."""
+        turn = F.col("turn")
+        places = F.explode(F.sequence(F.when(turn == 0, 1).otherwise(turn + k + 1), turn + k + 1))
+        offered = self.owned.select("customerId", places.alias("place")).join(self.chart, "place")
+        return offered.select(*_OWNED, F.lit(0).alias("affinity"))
+
+    def _best(self, offers: DataFrame, k: int) -> DataFrame:
+        totals = offers.groupBy(*_OWNED).agg(F.sum("affinity").alias("affinity"))
+        lacking = totals.join(self.owned, _OWNED, "left_anti").join(self.chart, "productId")
+        best = top_rows(lacking, ["customerId"], [F.desc("affinity"), "place"], k, "pick_rank")
+        return best.select("customerId", "pick_rank", "productId")
+
+
+def _purchases(sales: DataFrame) -> DataFrame:
+    return sales.where(F.col("productQuantity") > 0).dropna(subset=_OWNED)
+
 
-def _owned_products(sales: DataFrame) -> DataFrame:
-    return sales.where(F.col("productQuantity") > 0).select(*_OWNED).dropna().distinct()
-
-
-def _with_taste(customers: DataFrame, groups: int, seed: int) -> DataFrame:
-    """Replace `axes` by a `taste` group, found by k-means on the angle between sets of products."""
-    as_vectors = HashingTF(inputCol="axes", outputCol="features", numFeatures=_TASTE_AXES, binary=True).transform
-    # A customer weighs in by their number of products, since a single purchase says little about taste.
-    points = as_vectors(customers.groupBy("axes").agg(F.sum("products").alias("weight")))
-    clusters = fit_k_means(points, ["axes"], groups, seed=seed, distanceMeasure="cosine", maxIter=15)
-    if clusters is None:
-        return customers.select("customerId", "products", F.lit(_EVERYBODY).alias("taste"))
-    grouped = clusters.transform(as_vectors(customers))
-    return materialize(grouped.select("customerId", "products", F.col("prediction").alias("taste")))
-
-
-def _charts(purchases: DataFrame, groups: int) -> DataFrame:
-    """Every product's `place` in each group: by buyers in the group, then by buyers overall, then by id."""
-    by_group = [
-        F.struct(F.lit(group).alias("taste"), F.count_if(F.col("taste") == group).alias("buyers"))
-        for group in (_EVERYBODY, *range(groups))
-    ]
-    entries = (
-        purchases.groupBy("productId")
-        .agg(F.count("*").alias("all_buyers"), F.array(*by_group).alias("by_group"))
-        .select("productId", "all_buyers", F.inline("by_group"), F.lit(1).alias("entries"))
-    )
-    order = [F.desc("buyers"), F.desc("all_buyers"), "productId"]
-    ranked = with_sums_before(in_range_blocks(entries, "taste", *order), ["taste"], order, ["entries"])
-    return materialize(ranked.select("taste", (F.col("entries_before") + 1).alias("place"), "productId"))
+def _chart(owned: DataFrame) -> DataFrame:
+    """Every product's `buyers` and `place`; ties go by id."""
+    entries = owned.groupBy("productId").agg(F.count("*").alias("buyers"), F.lit(1).alias("entries"))
+    order = [F.desc("buyers"), "productId"]
+    ranked = with_sums_before(in_range_blocks(entries, *order), [], order, ["entries"])
+    return materialize(ranked.select("productId", "buyers", (F.col("entries_before") + 1).alias("place")))
