@@ -8,7 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
-from tests.support import NOON, assert_matches_statement, at, frame, records, sale, tuples, with_ids, write_tables
+from tests.support import (
+    NOON,
+    assert_matches_statement,
+    at,
+    documents,
+    frame,
+    records,
+    sale,
+    tuples,
+    with_ids,
+    write_tables,
+)
 from tillstream.operators import affinity
 from tillstream.operators.baskets import Baskets
 from tillstream.operators.graphs import connected_components, propagate_shares
@@ -70,6 +81,36 @@ def test_a_basket_with_billions_of_pairs_is_never_expanded(spark):
     assert tuples(affinity.product_families(baskets).groupBy("family_size", "links").count()) == [(1, 0, size)]
 
 
+def test_a_family_with_a_billion_links_is_counted_without_listing_them(spark):
+    size = 50_000
+    sales = spark.range(size).select(
+        F.lit("guest").alias("customerId"),
+        F.format_string("p%06d", "id").alias("productId"),
+        F.explode(F.array(F.lit(NOON), F.lit(at(days=1)))).alias("transactionDate"),
+        F.lit(1).alias("productQuantity"),
+    )
+    on_the_side = [sale(customerId=name, productId=product) for name in "xy" for product in ("p000007", "outsider")]
+    families = affinity.product_families(Baskets.of(sales.union(documents(spark, on_the_side).select(*sales.columns))))
+    assert tuples(families.groupBy("family_id", "family_size", "links").count()) == [
+        ("outsider", size + 1, 1, 1),
+        ("outsider", size + 1, size - 1, size - 1),
+        ("outsider", size + 1, size, 1),
+    ]
+
+
+def test_rare_products_never_enter_the_pairs_of_bundles(spark, monkeypatch):
+    paired, small_pairs = set(), Baskets.small_pairs
+
+    def watched(baskets):
+        paired.update(tuples(small_pairs(baskets), "productId", "companion_id"))
+        return small_pairs(baskets)
+
+    monkeypatch.setattr(Baskets, "small_pairs", watched)
+    sales = [sale(customerId=name, productId=product) for name in "xyz" for product in ("a", "b", f"only {name}")]
+    assert affinity.frequent_bundles(Baskets.of(documents(spark, sales)), max_size=2).count() == 1
+    assert paired == {("a", "b")}
+
+
 def test_bundles_can_be_larger_and_rarer_than_by_default(spark, tmp_path):
     sales = [sale(customerId=customer, productId=product) for customer in "xy" for product in "abcde"]
     baskets = Baskets.of(stored_transactions(spark, write_tables(tmp_path, stored_transactions=with_ids(sales))))

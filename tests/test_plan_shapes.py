@@ -5,9 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import frame, tuples
+from tillstream.functions.offsets import by_partition
 from tillstream.operators.codec import parse_sales
+from tillstream.operators.graphs import large_star, small_star
 from tillstream.operators.joins import look_up
 from tillstream.plans.catalog import named_queries
+from tillstream.schema import MESSAGE, POSITION
 from tillstream.session import scoped_settings
 from tillstream.sources.dataset import topic_messages
 
@@ -51,13 +55,32 @@ def test_a_top_list_is_cut_before_its_shuffle(spark, tiny_dir, plan_of):
 
 
 @pytest.mark.usefixtures("like_big_data")
-def test_a_hot_key_is_split_when_the_summary_is_too_large_to_broadcast(spark, plan_of):
-    rows = spark.range(0, 60_000, numPartitions=6).withColumn("key", F.greatest(F.col("id") % 1000 - 800, F.lit(0)))
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda rows: look_up(rows, rows.groupBy("key").count(), ["key"]),
+        lambda rows: large_star(rows.toDF("node", "root")),
+        lambda rows: small_star(rows.toDF("root", "node")),
+    ],
+    ids=["look_up", "large_star", "small_star"],
+)
+def test_a_hot_key_is_split_when_the_summary_is_too_large_to_broadcast(spark, plan_of, join):
+    key = F.greatest(F.col("id") % 1000 - 800, F.lit(0))
     as_if_large = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with scoped_settings(spark, as_if_large):
-        joined = look_up(rows, rows.groupBy("key").count(), ["key"])
+        joined = join(spark.range(1000, 61_000, numPartitions=6).withColumn("key", key))
         assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_each_partition_gets_its_own_condition(spark):
+    positions = [(topic, partition, offset) for topic in "abc" for partition in range(-1, 9) for offset in range(9)]
+    starts = {("a", 0): 3, ("a", 1): 5, ("a", 4): 8, ("a", 7): 1, ("b", 2): 2}
+    rows = frame(spark, [dict(zip(POSITION, position)) for position in positions], MESSAGE)
+    for others in (True, False):
+        wanted = by_partition({partition: F.col("offset") >= start for partition, start in starts.items()}, others)
+        expected = [row for row in positions if (row[2] >= starts[row[:2]] if row[:2] in starts else others)]
+        assert tuples(rows.where(wanted), *POSITION) == expected

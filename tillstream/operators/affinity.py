@@ -43,10 +43,12 @@ def frequent_bundles(
 ) -> DataFrame:
     """The sets of two to `max_size` products held by at least `min_baskets` and `min_support` of all baskets.
 
-    Sets grow by one product at a time, and one is counted only if all its subsets are frequent
-    (Agrawal and Srikant's Apriori, 1994). Members ascend from `product_1`; unused places are null.
+    Rare products leave the baskets first. Sets then grow by one product at a time, and one is counted
+    only if all its subsets are frequent (Agrawal and Srikant's Apriori, 1994). Members ascend from
+    `product_1`; unused places are null.
     """
     needed = max(min_baskets, ceil(baskets.count * min_support))
+    baskets = baskets.restricted_to(baskets.products.where(F.col("held_in") >= needed))
     places = [f"product_{place}" for place in range(1, max_size + 1)]
     bundles = level = materialize(baskets.pairs_that(lambda shared, *_: shared >= needed).toDF(*places[:2], "baskets"))
     pairs = level.drop("baskets")
@@ -70,21 +72,35 @@ def product_families(baskets: Baskets, min_baskets: int = 2, min_overlap: Fracti
     """Each product's family: all products that a chain of links connects it to, named after the smallest.
 
     Two products are linked if the baskets holding both number at least `min_baskets` and at least
-    `min_overlap` of the baskets holding either.
+    `min_overlap` of the baskets holding either. Products in exactly the same baskets have the same links,
+    so one stands for them all, and the links among them are counted without being listed.
     """
 
     def linked(shared: Column, first: Column, second: Column) -> Column:
         either = first + second - shared
         return (shared >= min_baskets) & (shared * min_overlap.denominator >= either * min_overlap.numerator)
 
-    links = materialize(baskets.pairs_that(linked).select(*PAIR))
-    degrees = links.select(F.explode(F.array(*PAIR)).alias("productId")).groupBy("productId").count()
-    roots = connected_components(links.toDF("source", "target")).toDF("productId", "root")
-    members = baskets.products.join(roots, "productId", "left").withColumn("family_id", F.coalesce("root", "productId"))
-    sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
-    return look_up(members.join(degrees, "productId", "left"), sizes, ["family_id"]).select(
-        "productId", "family_id", "family_size", F.zeroifnull("count").alias("links")
+    twins = baskets.twins()
+    firsts = twins.where(F.col("productId") == F.col("first_twin")).select("productId", "twins")
+    links = materialize(baskets.restricted_to(firsts).pairs_that(linked).select(*PAIR))
+    ends = links.select(F.inline(F.arrays_zip(F.array(*PAIR), F.array(*reversed(PAIR)))).alias("node", "productId"))
+    outward = ends.join(firsts, "productId").groupBy("node").agg(F.sum("twins").alias("outward"))
+    roots = connected_components(links.toDF("source", "target"))
+
+    # Twins in too few baskets to be linked to each other have no link at all.
+    together = linked(*[F.col("held_in")] * 3)
+    nodes = twins.join(baskets.products, "productId").select(
+        "productId",
+        F.when(together, F.col("first_twin")).otherwise(F.col("productId")).alias("node"),
+        F.when(together, F.col("twins") - 1).otherwise(0).alias("inward"),
     )
+    members = look_up(nodes, outward.join(roots, "node", "left"), ["node"]).select(
+        "productId",
+        F.coalesce("root", "node").alias("family_id"),
+        (F.col("inward") + F.zeroifnull("outward")).alias("links"),
+    )
+    sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
+    return look_up(members, sizes, ["family_id"]).select("productId", "family_id", "family_size", "links")
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import DAY, floor_div, time_slot
-from tillstream.operators.joins import fan_out
+from tillstream.operators.joins import fan_out, look_up
 from tillstream.operators.ordered import in_range_blocks, with_sums_before
 from tillstream.sources.workspace import materialize
 
@@ -74,8 +74,7 @@ class Baskets:
             in_large = items.join(census, SPAN, "left_semi")
             large = materialize(in_large.groupBy(*SPAN, "productId").agg(F.bit_or(day_bit).alias("days")))
             items = items.join(census, SPAN, "left_anti")
-        small = items.groupBy(*_BASKET).agg(F.sort_array(F.collect_set("productId")).alias("products"))
-        return cls(count, materialize(small.select("products")), large)
+        return cls(count, _listed(items), large)
 
     @cached_property
     def products(self) -> DataFrame:
@@ -86,6 +85,28 @@ class Baskets:
         sums = [F.sum(name).alias(name) for name in ("held_in", "in_large")]
         return materialize(counts.groupBy("productId").agg(*sums))
 
+    def restricted_to(self, products: DataFrame) -> "Baskets":
+        """The same baskets, holding only the distinct values of `productId` in `products`."""
+        products = materialize(products.select("productId"))
+        items = self.small.select(*_BASKET, F.explode("products").alias("productId"))
+        large = self.large
+        if large is not None:
+            large = materialize(large.join(products, "productId", "left_semi").select(*large.columns))
+        return Baskets(self.count, _listed(items.join(products, "productId", "left_semi")), large)
+
+    def twins(self) -> DataFrame:
+        """Per product, the number of `twins` that are in exactly its baskets, itself included, and the `first_twin`.
+
+        Sets of baskets are compared by a 128-bit hash that needs no order, so none is ever gathered.
+        """
+        places = self.small.select(F.explode("products").alias("productId"), *_BASKET)
+        if self.large is not None:
+            places = places.union(self.large.select("productId", *SPAN, "days"))
+        halves = [F.bit_xor(F.xxhash64(F.lit(half), *_BASKET)).alias(half) for half in ("low", "high")]
+        hashed = materialize(places.groupBy("productId").agg(*halves))
+        classes = hashed.groupBy("low", "high").agg(F.count("*").alias("twins"), F.min("productId").alias("first_twin"))
+        return materialize(look_up(hashed, classes, ["low", "high"]).drop("low", "high"))
+
     def with_product_counts(self, pairs: DataFrame) -> DataFrame:
         """Append the columns of `products` for both members; the companion's are prefixed `companion_`."""
         companions = self.products.toDF("companion_id", "companion_held_in", "companion_in_large")
@@ -192,6 +213,10 @@ def large_overlaps(masks: DataFrame, companions: DataFrame, could_matter: Column
     )
 
 
+def _listed(items: DataFrame) -> DataFrame:
+    return materialize(items.groupBy(*_BASKET).agg(F.sort_array(F.collect_set("productId")).alias("products")))
+
+
 def _after(products: str, place: str) -> Column:
     """The part of an array behind the zero-based `place`."""
     return F.slice(products, F.col(place) + 2, F.size(products))
