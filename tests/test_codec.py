@@ -63,14 +63,26 @@ def test_dates(spark):
         '"2024-01-02T03:04Z"': utc(2024, 1, 2, 3, 4),
         '"2024-03-10 02:30:00"': utc(2024, 3, 10, 2, 30),
         '"2024-01-02"': utc(2024, 1, 2),
+        '"20240702T030405Z"': utc(2024, 7, 2, 3, 4, 5),
+        '"20240702T0304+0130"': utc(2024, 7, 2, 1, 34),
+        '"20240702"': utc(2024, 7, 2),
+        '"2024-07-02T03:04:05,25"': utc(2024, 7, 2, 3, 4, 5, 250000),
         "1704164645": utc(2024, 1, 2, 3, 4, 5),
         "-1": utc(1969, 12, 31, 23, 59, 59),
     }
     expected |= dict.fromkeys(['"soon"', '"03:04:05"', '"2024-02-30"', '"2024-02-30T03:04:05.123456"', '""'])
-    expected |= dict.fromkeys(['"1704164645"', "1704164645.5", str(10**17)])
+    expected |= dict.fromkeys(['"1704164645"', "1704164645.5", str(10**17), '"2024-07-02T03:04,5"'])
     assert field_values(spark, "transactionDate", expected) == expected
 
 
+def test_only_exactly_whole_numbers_are_repaired_into_quantities(spark):
+    whole = {"2.0": 2, "0.2e1": 2, "-300e-2": -3, "1E2": 100, "0.0": 0, "2147483647.00": 2**31 - 1}
+    literals = [*whole, "2.0000000000000001", "1e-400", "1e400", "2.5", "2147483648.0", '"2.0"', "true", "[2]"]
+    payloads = [f'{{"note": ["a\\"1", -1], "productQuantity": {literal}}}' for literal in literals]
+    repaired = records(repair(messages(spark, payloads)))
+    assert {literals[row["offset"]]: row["productQuantity"] for row in repaired} == whole
+
+
 def test_the_last_of_repeated_keys_counts_even_if_wrongly_typed(spark):
     repeats = [(1, 2), (1, '"1"'), ('"x"', 3)]
     payloads = [f'{{"productQuantity": {first}, "productQuantity": {last}}}' for first, last in repeats]

@@ -18,8 +18,18 @@ _DATE = r"[+-]?[0-9]{4,5}-[0-9]{2}-[0-9]{2}"
 _MINUTE = _DATE + r"[T ][0-9]{2}:[0-9]{2}"
 _SECOND = r":[0-9]{2}(?:\.[0-9]+)?"
 _ZONE = r"Z|[+-][0-9]{2}(?::?[0-9]{2})?"
-# Within this bound, the microseconds between any two times still fit 64 bits.
-_MAX_EPOCH_SECONDS = 4 * 10**12
+# The steps, in order, that bring a date and time into the one form that Spark's cast reads safely.
+_ISO_SHORTHANDS = {
+    r"\A([0-9]{4})([0-9]{2})([0-9]{2})(?=T|\z)": "$1-$2-$3",
+    rf"\A{_DATE}\z": "$0T00:00",
+    rf"\A({_DATE}T[0-9]{{2}})([0-9]{{2}})([0-9]{{2}})": "$1:$2:$3",
+    rf"\A({_DATE}T[0-9]{{2}})([0-9]{{2}})": "$1:$2",
+    rf"\A{_MINUTE}(?![:.,])": "$0:00",
+    r"(?<=:[0-9]{2}),": ".",
+    rf"\A{_MINUTE}{_SECOND}\z": "$0Z",
+}
+# A timestamp is 64 bits of microseconds.
+_MAX_EPOCH_SECONDS = 2**63 // 10**6
 
 
 def mark_strings(json_text: Column) -> Column:
@@ -33,6 +43,22 @@ def mark_strings(json_text: Column) -> Column:
     return json_text
 
 
+def quote_numbers(json_text: Column) -> Column:
+    """The JSON text with quotes around every number, so that the parser hands over its digits unrounded."""
+    up_to_number = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^-"0-9]++)*+)'
+    return F.regexp_replace(json_text, up_to_number + r"(-?[0-9][-+.0-9eE]*+)", '$1"$2"')
+
+
+def whole_value(literal: Column) -> Column:
+    """A number literal such as 2.0 or 0.2e1 as a 32-bit integer; null unless it is exactly one."""
+
+    def significant_digits(number: Column) -> Column:
+        return F.btrim(F.regexp_replace(number, "[-.]|[eE].*", ""), F.lit("0"))
+
+    nearest = literal.try_cast("double").try_cast("int")
+    return F.when(significant_digits(literal) == significant_digits(nearest.cast("string")), nearest)
+
+
 def string_value(token: Column) -> Column:
     """The text of a string token; null for any other."""
     return F.when(token.startswith(STRING_MARK), F.substr(token, F.lit(len(STRING_MARK) + 1)))
@@ -73,11 +99,14 @@ def int_value(token: Column) -> Column:
 
 
 def iso_timestamp(text: Column) -> Column:
-    """ISO-8601 text as an instant. It is UTC unless it names a zone, and a bare date is midnight."""
-    padded = F.regexp_replace(text, rf"\A{_DATE}\z", "$0T00:00")
-    padded = F.regexp_replace(padded, rf"\A{_MINUTE}(?!:)", "$0:00")
-    padded = F.regexp_replace(padded, rf"\A{_MINUTE}{_SECOND}\z", "$0Z")
-    in_full = F.when(text.rlike(rf"\A(?:{_DATE}|{_MINUTE}(?:{_SECOND})?(?:{_ZONE})?)\z"), padded)
+    """ISO-8601 text, with or without separators, as an instant.
+
+    It is UTC unless it names a zone, and a bare date is midnight.
+    """
+    padded = text
+    for shorthand, spelled_out in _ISO_SHORTHANDS.items():
+        padded = F.regexp_replace(padded, shorthand, spelled_out)
+    in_full = F.regexp_extract(padded, rf"\A{_MINUTE}{_SECOND}(?:{_ZONE})\z", 0)
     # Text in the shape of 2024-07-02T03:04:05.000000 only lacks its zone, and is spared the patterns.
     is_usual = (F.octet_length(text) == 26) & (F.instr(text, "T") == 11) & (F.instr(text, ".") == 20)
     return F.coalesce(F.when(is_usual, F.concat(text, F.lit("Z"))).try_cast("timestamp"), in_full.try_cast("timestamp"))

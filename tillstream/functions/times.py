@@ -32,7 +32,7 @@ def instant(moment: date | datetime) -> Column:
 
 def floor_div(dividend: Column, divisor: int) -> Column:
     """Whole-number division toward minus infinity, exact over all 64 bits."""
-    return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))
+    return F.call_function("div", dividend, F.lit(divisor)) - (dividend % divisor < 0).cast("long")
 
 
 def time_slot(timestamp: Column | str, length: timedelta) -> Column:
@@ -51,17 +51,18 @@ def first_day(day: Column, grain: str) -> Column:
 
 
 def period_start(timestamp: Column | str, grain: str) -> Column:
-    """The instant at which a timestamp's UTC hour, day, week or month begins."""
+    """The instant at which a timestamp's UTC hour, day, week or month begins; null if no timestamp is that early."""
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
     if grain == "hour":
-        return F.timestamp_micros(time_slot(timestamp, HOUR) * micros(HOUR))
-    return F.timestamp_micros(F.unix_date(first_day(utc_date(timestamp), grain)) * micros(DAY))
+        return F.timestamp_micros(F.try_multiply(time_slot(timestamp, HOUR), F.lit(micros(HOUR))))
+    return F.timestamp_micros(F.try_multiply(F.unix_date(first_day(utc_date(timestamp), grain)), F.lit(micros(DAY))))
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    """Microseconds from `start` to `end`; negative if `end` comes first."""
-    return F.unix_micros(end) - F.unix_micros(start)
+    """Microseconds from `start` to `end`; negative if `end` comes first. It stops at the ends of 64 bits."""
+    start, end = F.unix_micros(start), F.unix_micros(end)
+    return F.coalesce(F.try_subtract(end, start), F.when(end > start, 2**63 - 1).when(end < start, 1 - 2**63))
 
 
 def to_seconds(microseconds: Column) -> Column:

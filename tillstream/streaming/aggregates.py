@@ -4,13 +4,15 @@ Sales count however late they come, so there is no watermark and state is never
 merges rows within a task before it shuffles, and writes only what a micro-batch changed.
 """
 
+import math
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import reported_totals, sales_totals
-from tillstream.functions.times import period_start
+from tillstream.functions.times import DAY, HOUR, micros, period_start, time_slot
 from tillstream.operators.codec import parse_fields
 from tillstream.operators.ordered import top_rows
 from tillstream.operators.reports import revenue_by
@@ -52,13 +54,19 @@ def customer_totals(messages: DataFrame, folder: str) -> LiveTable:
 
 
 def trending_products(
-    messages: DataFrame, folder: str, k: int = 5, length: str = "24 hours", slide: str = "6 hours"
+    messages: DataFrame, folder: str, k: int = 5, length: timedelta = DAY, slide: timedelta = 6 * HOUR
 ) -> LiveTable:
     """The `k` products with the most units sold in each sliding window; ties go by id."""
+    phase = F.pmod(F.unix_micros("transactionDate"), F.lit(micros(slide)))
+    slides_back = F.explode(F.sequence(F.lit(0), F.lit(math.ceil(length / slide) - 1)))
+    # Spark's own windows overflow on a sale at either end of time, which would stop the stream for good.
+    start = F.try_multiply(time_slot("transactionDate", slide) - F.col("slides_back"), F.lit(micros(slide)))
     units = (
         parse_fields(messages, ["productId", "productQuantity", "transactionDate"])
         .where(F.col("productId").isNotNull() & (F.col("productQuantity") > 0))
-        .select("*", F.window("transactionDate", length, slide)["start"].alias("window_start"))
+        .withColumn("slides_back", slides_back)
+        .where(start.isNotNull() & (phase + F.col("slides_back").cast("long") * micros(slide) < micros(length)))
+        .withColumn("window_start", F.timestamp_micros(start))
         .groupBy("window_start", "productId")
         .agg(F.sum("productQuantity").alias("units"))
     )
