@@ -20,21 +20,27 @@ from tillstream.sources.workspace import materialize
 
 _SAME_GOODS = ["customerId", "productId", "currency"]
 _SAME_PURCHASE = [*_SAME_GOODS, "productPrice", "productQuantity"]
+_REPEAT_PERIOD = timedelta(seconds=60)
 
 
-def double_charges(
-    documents: DataFrame, within: timedelta = timedelta(seconds=60), keep: Sequence[str] = ()
-) -> DataFrame:
+def double_charges(documents: DataFrame, within: timedelta = _REPEAT_PERIOD, keep: Sequence[str] = ()) -> DataFrame:
     """The purchases that repeat the one before under a new transaction id, at most `within` later.
 
     Each row starts with the columns `keep` of the repeating document.
     """
-    fields = [*_SAME_PURCHASE, "transactionDate"]
+    return _repeats(with_copies(documents), within, keep)
+
+
+def _repeats(documents: DataFrame, within: timedelta, keep: Sequence[str]) -> DataFrame:
+    """`double_charges` among documents that `with_copies` has marked."""
+    is_latest = F.col("_id") == F.col("kept_id")
+    fields = [*_SAME_PURCHASE, "transactionDate", "transactionId"]
+    purchases = documents.where(is_latest & (F.col("productQuantity") > 0)).dropna(subset=fields)
     # Few purchases ever recur, and counting a hash of each rules out the rest before anything is sorted.
     fingerprint = F.xxhash64(*_SAME_PURCHASE).alias("fingerprint")
-    recurring = documents.groupBy(fingerprint).count().where(F.col("count") > 1).drop("count")
-    purchases = latest_documents(documents, [*keep, *fields]).dropna(subset=fields).where(F.col("productQuantity") > 0)
-    suspects = materialize(look_up(purchases.select("*", fingerprint), recurring, ["fingerprint"], "inner"))
+    purchases = purchases.select(*keep, *fields, fingerprint)
+    recurring = purchases.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
+    suspects = materialize(look_up(purchases, recurring, ["fingerprint"], "inner"))
     return (
         with_previous(suspects, _SAME_PURCHASE, ["transactionDate", "transactionId"])
         .where(_since_previous() <= micros(within))
@@ -82,7 +88,8 @@ def revenue_bridge(documents: DataFrame) -> DataFrame:
     `stored_revenue` less `superseded` documents, `double_charged` purchases and `refunded` returns
     is exactly `net_revenue`. Null is a currency and a month of its own.
     """
-    charged_twice = double_charges(documents, keep=["_id"]).select("_id", F.lit(True).alias("charged_twice"))
+    marked = with_copies(documents)
+    charged_twice = _repeats(marked, _REPEAT_PERIOD, ["_id"]).select("_id", F.lit(True).alias("charged_twice"))
     kind = (
         F.when(F.col("_id") != F.col("kept_id"), "superseded")
         .when(F.col("charged_twice"), "double_charged")
@@ -90,7 +97,7 @@ def revenue_bridge(documents: DataFrame) -> DataFrame:
         .otherwise("sale")
     )
     totals = (
-        with_sale_month(look_up(with_copies(documents).where(has_revenue()), charged_twice, ["_id"]))
+        with_sale_month(look_up(marked.where(has_revenue()), charged_twice, ["_id"]))
         .groupBy("currency", "sale_month", kind.alias("kind"))
         .agg(F.sum(revenue_cents()).alias("cents"))
     )

@@ -41,7 +41,7 @@ def catalog(sales: DataFrame) -> DataFrame:
     )
     contradicts = reduce(or_, [F.col(name) != F.col(f"usual_{name}") for name in _ATTRIBUTES])
     return (
-        variants.join(usual, "productId", "left")
+        look_up(variants, usual, ["productId"])
         .groupBy("productId", *[F.col(f"usual_{name}").alias(name) for name in _ATTRIBUTES])
         .agg(
             F.sum("sales").alias("transactions"),
