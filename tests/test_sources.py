@@ -1,5 +1,6 @@
 """Tables, topics, stores and scratch space."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -57,6 +58,32 @@ def test_an_append_is_skipped_when_its_label_has_landed(spark, tmp_path):
     assert table.read().count() == 8
 
 
+def test_small_writes_are_merged_and_earlier_versions_are_never_listed(spark, tmp_path, monkeypatch):
+    log, keyed = (VersionedTable(spark, f"{tmp_path}/{len(keys)}", keys, compact_every=3) for keys in ([], ["key"]))
+    log.append(spark.range(1), "0")
+    keyed.upsert(spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("key"), F.col("id").alias("value")))
+    with monkeypatch.context() as patched:
+        patched.setattr("tillstream.sources.files.find", None)
+        for number in range(1, 8):
+            for _ in range(2):
+                assert tuples(log.append(spark.range(number, number + 1), str(number))) == [(number,)]
+            keyed.upsert(changes(spark, {"a": number, "b": number if number % 3 == 0 else None}), delete_when="gone")
+        assert tuples(log.read()) == [(number,) for number in range(8)]
+        assert tuples(keyed.read().where("length(key) = 1")) == [("a", 7)]
+    for table in (log, keyed):
+        live = {Path(path).parent.name for path in table.read().inputFiles()}
+        assert len(live) <= 3 and live.isdisjoint(Path(path).name for path in table.superseded_folders())
+
+
+def test_a_damaged_hint_only_costs_a_listing(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    for _ in range(2):
+        table.append(spark.range(2))
+        # Deliberately corrupted for the test.
+        (tmp_path / "_latest").write_text("?")
+    assert table.read().count() == 4
+
+
 def test_upserts_cannot_be_read_without_their_keys(spark, tmp_path):
     for _ in range(2):
         VersionedTable(spark, str(tmp_path), ["id"]).upsert(spark.range(2))
@@ -72,15 +99,16 @@ def test_an_unwritten_table(spark, tmp_path):
         table.read()
 
 
-def test_an_archived_topic_keeps_keys_in_one_partition_and_offsets_rising(spark, tmp_path):
+def test_an_archived_topic_keeps_keys_in_one_partition_and_offsets_gapless(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"), partitions=3)
     sales = frame(spark, [sale(transactionId=f"t{number}") for number in range(20)], TRANSACTION)
     assert publish(sales, topic) == 20
-    first_offsets = tuples(topic.read(spark), "offset")
+    first = tuples(topic.read(spark), "partition", "offset")
     assert publish(sales, topic) == 20
     assert publish(sales.where("false"), topic) == 0
-    offsets = tuples(topic.read(spark), "offset")
-    assert offsets[:20] == first_offsets and len(set(offsets)) == 40
+    sizes = sorted(Counter(partition for partition, _ in first).items())
+    for sends, positions in enumerate([first, tuples(topic.read(spark), "partition", "offset")], start=1):
+        assert positions == [(partition, offset) for partition, size in sizes for offset in range(sends * size)]
     assert len(set(tuples(topic.read(spark), "key", "partition"))) == 20
 
 

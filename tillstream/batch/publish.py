@@ -1,12 +1,15 @@
 """Publishing sales to the topic, alone or as the first stage of the whole flow."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.operators.codec import encode_messages
 from tillstream.operators.reports import revenue_by
-from tillstream.schema import SALE
+from tillstream.schema import RECEIPT, SALE
+from tillstream.sources import files
 from tillstream.sources.stores import Store
-from tillstream.sources.topics import Topic
+from tillstream.sources.topics import FolderTopic, Topic
+from tillstream.sources.workspace import materialize
 from tillstream.streaming.ingest import start_ingest
 from tillstream.streaming.runner import finish
 
@@ -14,16 +17,45 @@ from tillstream.streaming.runner import finish
 def publish(transactions: DataFrame, topic: Topic) -> int:
     """Send every sale as a JSON message keyed by its transaction id, and return how many were delivered.
 
-    It returns only once the topic has them all; otherwise it raises.
+    It returns only once the topic has them all; otherwise it raises. The sales are read once, so the
+    count is right even if they change meanwhile.
     """
-    topic.send(encode_messages(transactions))
-    # Not every connector reports observed metrics, so the sales are counted apart; that reads no column.
-    return transactions.count()
+    return topic.send(encode_messages(transactions)).count
+
+
+def publish_with_receipts(transactions: DataFrame, topic: FolderTopic, log: Store) -> int:
+    """Like `publish`, and append a receipt for every message to `log`.
+
+    A success is logged, with its position, only after the write. A send to a folder fails as a whole:
+    all its messages are then logged with the error and no position, and the error is raised. Live
+    brokers are refused, because their connector does not tell where a message landed.
+    """
+    if not isinstance(topic, FolderTopic):
+        raise ValueError("receipts can only be logged for a topic in a folder")
+    messages = materialize(encode_messages(transactions))
+    try:
+        delivery = topic.send(messages)
+    except Exception as failure:
+        unplaced = messages.withColumns({"topic": F.lit(topic.name), "partition": F.lit(None), "offset": F.lit(None)})
+        headline = f"{type(failure).__name__}: {failure}".splitlines()[0]
+        log.append(_receipts(unplaced, F.lit(headline)))
+        raise
+    log.append(_receipts(delivery.messages, F.lit(None)))
+    return delivery.count
 
 
 def publish_ingest_and_report(transactions: DataFrame, topic: Topic, store: Store, checkpoint: str) -> DataFrame:
-    """Publish sales, ingest the topic into the store, and report the store's revenue per currency and category."""
-    spark = transactions.sparkSession
-    publish(transactions, topic)
+    """Publish sales, ingest the topic into the store, and report the store's revenue per currency and category.
+
+    The finished publish is recorded with the checkpoint, so a rerun under it does not publish again.
+    """
+    spark, published = transactions.sparkSession, f"{checkpoint}/published"
+    if not files.exists(spark, published):
+        files.create_text(spark, published, str(publish(transactions, topic)))
     finish(start_ingest(topic.stream(spark), store, checkpoint))
     return revenue_by(store.read(spark, SALE), "productCategory")
+
+
+def _receipts(messages: DataFrame, error: Column) -> DataFrame:
+    outcomes = messages.withColumns({"message_key": F.col("key"), "error": error, "reported_at": F.current_timestamp()})
+    return outcomes.select(*[F.col(field.name).cast(field.dataType) for field in RECEIPT])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.text import utf8_text
 from tillstream.functions.times import period_start
 from tillstream.operators.codec import parse_fields
-from tillstream.schema import TOPIC_PARTITION
+from tillstream.schema import POSITION, TOPIC_PARTITION
 
 
 def delivered_per_partition(messages: DataFrame) -> DataFrame:
@@ -105,6 +105,26 @@ def reconcile_receipts(receipts: DataFrame, messages: DataFrame) -> DataFrame:
     return counts.withColumn("status", status)
 
 
+def audit_receipts(receipts: DataFrame, messages: DataFrame) -> DataFrame:
+    """One row that counts positions: `confirmed` ones, `lost` (acknowledged only) and `unconfirmed` (held only).
+
+    A receipt counts only if the topic has a message with its key, null or not, at its position.
+    """
+    held = messages.select(*POSITION, utf8_text(F.col("key")).alias("message_key"), F.lit(True).alias("is_held"))
+    acknowledged = receipts.where(F.col("error").isNull()).select(*POSITION, "message_key", F.lit(False))
+    sides = [F.max("is_held").alias("held"), F.max(~F.col("is_held")).alias("acknowledged")]
+    return (
+        held.union(acknowledged)
+        .groupBy(*POSITION, "message_key")
+        .agg(*sides)
+        .agg(
+            F.count_if(F.col("held") & F.col("acknowledged")).alias("confirmed"),
+            F.count_if(~F.col("held")).alias("lost"),
+            F.count_if(~F.col("acknowledged")).alias("unconfirmed"),
+        )
+    )
+
+
 def audit_keys(messages: DataFrame) -> DataFrame:
     """Per partition, how many keys are missing, match their payload's transaction id or do not.
 

@@ -4,15 +4,18 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillstream.functions.times import as_utc
+from tillstream.functions.times import as_utc, floor_div
+from tillstream.operators.ordered import in_counter_blocks, with_sums_before
 from tillstream.schema import DEFAULT_TOPIC, MESSAGE
 from tillstream.sources import files
 from tillstream.sources.folders import folder_sink, refuse_stream_output, stream_parquet
+from tillstream.sources.workspace import materialize
 
 CONNECTOR = "kafka"
 
@@ -21,6 +24,13 @@ _EARLIEST = -2
 _MESSAGES_PER_CORE = 5_000_000
 
 
+class Delivery(NamedTuple):
+    """How many messages a send delivered, and those messages, with their positions if the topic tells them."""
+
+    count: int
+    messages: DataFrame
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on live brokers. Needs Spark's Kafka connector on the class path.
@@ -71,9 +81,12 @@ class KafkaTopic:
         reader = spark.readStream.format(CONNECTOR).option("maxOffsetsPerTrigger", intake)
         return reader.options(**self.read_options()).load()
 
-    def send(self, messages: DataFrame) -> None:
+    def send(self, messages: DataFrame) -> Delivery:
         """Publish a batch of `key` and `value`. Returns once all are acknowledged, or raises."""
-        messages.select("key", "value").write.format(CONNECTOR).options(**self.write_options()).mode("append").save()
+        # The connector reports no count, so the messages are pinned and then counted as pinned.
+        pinned = materialize(messages.select("key", "value"))
+        pinned.write.format(CONNECTOR).options(**self.write_options()).mode("append").save()
+        return Delivery(pinned.count(), pinned)
 
     def sink(self, messages: DataFrame, checkpoint: str, sequence: str) -> DataStreamWriter:
         """A writer that publishes a stream of `key` and `value` at least once; brokers give the offsets."""
@@ -84,8 +97,8 @@ class KafkaTopic:
 class FolderTopic:
     """A topic archived as a Parquet file or folder. Reading gives every message in it.
 
-    Messages sent here are labelled `name` and get a partition from their key. Their offsets are
-    unique and rise from one send to the next, but are not consecutive.
+    Messages sent here are labelled `name`. Equal keys share a partition, and each partition's offsets
+    run from 0 without gaps. A folder takes one publisher at a time.
     """
 
     path: str
@@ -101,23 +114,41 @@ class FolderTopic:
         """The archived messages and then those of new files, as a stream."""
         return stream_parquet(spark, self.path, MESSAGE, self.files_per_batch)
 
-    def send(self, messages: DataFrame) -> None:
-        """Publish a batch of `key` and `value` after the messages that the folder already holds."""
+    def send(self, messages: DataFrame) -> Delivery:
+        """Publish a batch of `key` and `value`, in its order, after the messages that the folder already holds."""
         spark = messages.sparkSession
         refuse_stream_output(spark, self.path)
-        last = self.read(spark).agg(F.max("offset")).first()[0] if files.exists(spark, self.path) else None
-        offset = F.monotonically_increasing_id() + (0 if last is None else last + 1)
-        self._addressed(messages, offset).write.mode("append").parquet(self.path)
+        partition = F.pmod(F.hash("key"), F.lit(self.partitions)).alias("partition")
+        pinned = materialize(messages.select("key", "value", partition, F.monotonically_increasing_id().alias("turn")))
+        # Numbering goes block by block, so no task holds a whole partition.
+        blocked = in_counter_blocks(pinned, "turn").withColumn("sent", F.lit(1))
+        numbered = with_sums_before(blocked, ["partition"], ["turn"], ["sent"])
+        offset = F.lit(self._next_offsets(spark))[F.col("partition")] + F.col("sent_before")
+        addressed = self._addressed(numbered, F.col("partition"), offset).select(*MESSAGE.fieldNames())
+        written = Observation()
+        addressed.observe(written, F.count("*").alias("messages")).write.mode("append").parquet(self.path)
+        return Delivery(written.get["messages"], addressed)
 
     def sink(self, messages: DataFrame, checkpoint: str, sequence: str) -> DataStreamWriter:
-        """A writer that publishes a stream exactly once, with its unique column `sequence` as the offset."""
-        return folder_sink(self._addressed(messages, F.col(sequence)), self.path, "parquet", checkpoint)
+        """A writer that publishes a stream of distinct keys exactly once.
+
+        Its column `sequence` counts the messages from 0, and they are dealt to the partitions in turn.
+        """
+        position = F.pmod(sequence, F.lit(self.partitions)).cast("int"), floor_div(F.col(sequence), self.partitions)
+        return folder_sink(self._addressed(messages, *position), self.path, "parquet", checkpoint)
+
+    def _next_offsets(self, spark: SparkSession) -> list[int]:
+        last = {}
+        if files.exists(spark, self.path):
+            own = self.read(spark).where(F.col("topic") == self.name)
+            last = dict(own.groupBy("partition").max("offset").collect())
+        return [last.get(partition, -1) + 1 for partition in range(self.partitions)]
 
-    def _addressed(self, messages: DataFrame, offset: Column) -> DataFrame:
+    def _addressed(self, messages: DataFrame, partition: Column, offset: Column) -> DataFrame:
         return messages.withColumns(
             {
                 "topic": F.lit(self.name),
-                "partition": F.pmod(F.hash("key"), F.lit(self.partitions)),
+                "partition": partition,
                 "offset": offset,
                 "timestamp": F.current_timestamp(),
                 "timestampType": F.lit(0),
