@@ -2,7 +2,7 @@
 
 import os
 from collections import Counter
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -15,14 +15,17 @@ from tests.support import (
     at,
     batch_end,
     deliver,
+    executed_plans,
     forget_last_commit,
     frame,
     message,
     payload,
+    pushed_filters,
     records,
     tuples,
 )
 from tillstream.operators.codec import parse_fields
+from tillstream.operators.progress import offset_gaps
 from tillstream.operators.synthetic import SalesGenerator
 from tillstream.plans.ingest.queries import stream_rate_limit
 from tillstream.schema import FIELDS, POSITIONED_SALE, PROGRESS, SALE
@@ -30,7 +33,7 @@ from tillstream.sources.stores import FolderStore
 from tillstream.sources.topics import FolderTopic
 from tillstream.sources.versioned import VersionedTable
 from tillstream.streaming import backlog, ingest
-from tillstream.streaming.feed import feed_topic
+from tillstream.streaming.feed import feed_and_ingest, feed_topic
 from tillstream.streaming.runner import finish
 
 
@@ -101,11 +104,23 @@ def test_resume_starts_at_the_last_committed_batch_and_survives_a_restart(spark,
     deliver(topic.path, numbered(range(6)) + numbered(range(2), partition=1))
     finish(ingest.start_resumed_ingest(topic, frame(spark, log, PROGRESS), store, checkpoint))
     deliver(topic.path, numbered([6]) + numbered([0], partition=2))
-    finish(ingest.start_resumed_ingest(topic, frame(spark, [batch_end(9, 99)], PROGRESS), store, checkpoint))
+    with executed_plans(spark) as plans:
+        finish(ingest.start_resumed_ingest(topic, frame(spark, [batch_end(9, 99)], PROGRESS), store, checkpoint))
+    assert "GreaterThanOrEqual(offset,4)" in pushed_filters(plans)
     stored = tuples(store.read(spark, POSITIONED_SALE), "partition", "offset")
     assert stored == [(0, 4), (0, 5), (0, 6), (1, 0), (1, 1), (2, 0)]
 
 
+def test_resume_skips_the_files_before_its_offsets(spark, topic, store, checkpoint):
+    for offsets in (range(50), range(50, 60)):
+        deliver(topic.path, numbered(offsets) + numbered(offsets, partition=1))
+    log = frame(spark, [batch_end(1, 50), batch_end(1, 55, partition=1)], PROGRESS)
+    query = ingest.start_resumed_ingest(topic, log, store, checkpoint)
+    finish(query)
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 20
+    assert store.read(spark, SALE).count() == 15
+
+
 def test_a_replay_upserts_old_messages_and_adds_new_ones(spark, topic, store, checkpoint):
     table = VersionedTable(spark, store.path, keys=["_id"])
     deliver(topic.path, [message(0, payload()), message(1, payload())])
@@ -116,6 +131,17 @@ def test_a_replay_upserts_old_messages_and_adds_new_ones(spark, topic, store, ch
     stored = dict(tuples(table.read(), "_id", "transactionId"))
     assert stored == {"sales:0:0": "t1", "sales:0:1": "t1", "sales:0:8589934592": None}
     assert table.read().count() == 3
+    assert spark.read.parquet(f"{store.path}/0*").count() == 3
+
+
+def test_deduplication_keeps_only_a_digest_per_sale_with_an_id(spark, topic, store, checkpoint):
+    versions = [payload(productPrice=0.0), payload(productPrice=-0.0), payload(), payload(transactionId=None), "{"]
+    deliver(topic.path, [message(offset, value) for offset, value in enumerate(versions * 3)])
+    table = VersionedTable(spark, store.path)
+    finish(ingest.start_deduplicated_ingest(topic.stream(spark), table, checkpoint))
+    assert table.read().count() == 2 + 6
+    state = spark.read.format("statestore").load(checkpoint)
+    assert [[len(field) for field in key] for key in state.select("key.*").collect()] == [[32], [32]]
 
 
 def test_a_failure_between_store_and_quarantine_doubles_nothing(spark, topic, store, checkpoint, tmp_path):
@@ -141,7 +167,11 @@ def assert_bounded_and_in_order(stored, limit):
 
 
 def test_a_backlog_is_drained_in_bounded_batches(spark, awkward_dir, tmp_path):
-    stored = stream_rate_limit(spark, awkward_dir, str(tmp_path))
+    with executed_plans(spark) as plans:
+        stored = stream_rate_limit(spark, awkward_dir, str(tmp_path))
+    reading_payloads = [plan for plan in plans if "value:binary" in plan]
+    assert len(reading_payloads) >= 4
+    assert all("Exchange" not in plan and "(offset," in pushed_filters([plan]) for plan in reading_payloads)
     assert_matches_statement(stored.select(*SALE.fieldNames()), awkward_dir, "ingest/ingested_sales")
     assert_bounded_and_in_order(stored, (stored.count() + 3) // 4)
     assert tuples(VersionedTable(spark, f"{tmp_path}/batches").read()) == tuples(stored.groupBy("batch_id").count())
@@ -158,12 +188,13 @@ def test_catching_up_again_takes_only_new_messages(spark, topic, store, checkpoi
     assert table.read().count() == log.read().agg(F.sum("messages")).first()[0] == 5
 
 
-def test_the_feed_publishes_each_row_once_despite_a_failure(spark, topic, checkpoint):
-    class FailsOnThirdBatch(FolderTopic):
-        def sink(self, messages, checkpoint, sequence):
-            healthy = F.assert_true(F.col("batch_index") < 2, "the topic is down").isNull()
-            return super().sink(messages.where(healthy), checkpoint, sequence)
+class FailsOnThirdBatch(FolderTopic):
+    def sink(self, messages, checkpoint, sequence):
+        healthy = F.assert_true(F.col("batch_index") < 2, "the topic is down").isNull()
+        return super().sink(messages.where(healthy), checkpoint, sequence)
 
+
+def test_the_feed_publishes_each_row_once_despite_a_failure(spark, topic, checkpoint):
     pace = {"rows": 14, "rate": 4, "interval": timedelta(0)}
     with pytest.raises(StreamingQueryException, match="the topic is down"):
         feed_topic(spark, FailsOnThirdBatch(topic.path), checkpoint, **pace)
@@ -176,3 +207,16 @@ def test_the_feed_publishes_each_row_once_despite_a_failure(spark, topic, checkp
     published = spark.read.parquet(topic.path)
     assert tuples(published, "row_id", "batch_index") == [(row_id, row_id // 4) for row_id in range(14)]
     assert_same_rows(records(parse_fields(published, FIELDS, ["row_id"])), records(SalesGenerator().table(spark, 14)))
+    assert len(list(Path(checkpoint).glob("*/offsets/[0-9]*"))) == 4
+    assert offset_gaps(published).isEmpty()
+
+
+def test_a_live_feed_keeps_its_start_across_a_failure(spark, topic, store, checkpoint):
+    began, pace = datetime.now(UTC), {"rows": 14, "rate": 4, "interval": timedelta(0)}
+    with pytest.raises(StreamingQueryException, match="the topic is down"):
+        feed_and_ingest(spark, FailsOnThirdBatch(topic.path), store, checkpoint, **pace)
+    failed = datetime.now(UTC)
+    run_start = feed_and_ingest(spark, topic, store, checkpoint, **pace)
+    assert began <= run_start <= failed and not spark.streams.active
+    expected = SalesGenerator(start=run_start - timedelta(days=7), end=run_start).table(spark, 14)
+    assert tuples(store.read(spark, SALE), *FIELDS) == tuples(expected, *FIELDS)

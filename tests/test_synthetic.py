@@ -36,6 +36,7 @@ def generated(spark, sample_dir):
 def test_ids_names_prices_and_times_are_well_formed(generated, sample_dir):
     assert sorted(row["row_id"] for row in generated) == list(range(len(read_table(sample_dir, "stored_transactions"))))
     assert len({row["transactionId"] for row in generated}) == len(generated)
+    assert len({row["customerId"] for row in generated}) > 0.99 * len(generated)
     for row in generated:
         assert str(uuid.UUID(row["transactionId"], version=4)) == row["transactionId"]
         assert row["customerId"].isalnum()
@@ -90,3 +91,13 @@ def test_stand_ins_are_the_generated_sale_of_each_document_id(spark, tiny_dir, n
     ids = stored_transactions(spark, tiny_dir).select("_id").repartition(3)
     generated = SalesGenerator().sales_for(ids.withColumn("row_id", ids["_id"]))
     assert tuples(stand_ins) == tuples(generated, *stand_ins.columns)
+
+
+def test_values_drawn_from_text_ids_fill_their_ranges(spark, tiny_dir):
+    ids = stored_transactions(spark, tiny_dir).select("_id").toDF("row_id")
+    drawn = SalesGenerator().sales_for(ids).toArrow().to_pydict()
+    assert all(set(drawn[name]) == set(domain) for name, domain in DOMAINS.items() if name in drawn)
+    assert len({uuid.UUID(text, version=4) for text in drawn["transactionId"]}) == len(drawn["row_id"])
+    assert len(set(drawn["customerId"])) > 0.99 * len(drawn["row_id"])
+    for name, low, high in [("productPrice", 10, 1000), ("transactionDate", SalesGenerator.start, SalesGenerator.end)]:
+        assert {int((value - low) / (high - low) * 10) for value in drawn[name]} == set(range(10))

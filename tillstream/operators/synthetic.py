@@ -1,7 +1,7 @@
 """Synthetic sales for load tests. A row depends only on the seed and its id."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tillstream import shop
 from tillstream.functions.draws import Draws
 
+# How far before the present a live feed dates its sales.
+LOOK_BACK = timedelta(days=7)
+
 _ROWS_PER_TASK = 2_000_000
 
 

@@ -58,10 +58,10 @@ def stream_rate_limit(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_idempotent_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the topic by message position, then replay all of it under a new checkpoint, which adds nothing."""
     out = OutputFolder(spark, output)
-    store = out.table("store", keys=["_id"])
+    store = out.table("store")
     for checkpoint in ("checkpoint", f"replays/{uuid.uuid4().hex}"):
         finish(ingest.start_upsert_ingest(dataset.message_stream(spark, data_dir), store, out.path(checkpoint)))
-    return store.read()
+    return store.read().drop(*POSITION)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

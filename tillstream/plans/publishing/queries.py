@@ -7,15 +7,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.batch.publish import publish, publish_ingest_and_report
-from tillstream.functions.times import wire_time
+from tillstream.batch.publish import publish, publish_ingest_and_report, publish_with_receipts
+from tillstream.functions.times import instant, wire_time
 from tillstream.operators import codec
+from tillstream.operators.delivery import audit_receipts
 from tillstream.operators.synthetic import SalesGenerator
+from tillstream.schema import POSITION, RECEIPT, SALE
 from tillstream.sources import dataset
 from tillstream.sources.stores import FolderStore
 from tillstream.sources.topics import FolderTopic
 from tillstream.sources.workspace import OutputFolder
-from tillstream.streaming.feed import feed_topic
+from tillstream.streaming.feed import feed_and_ingest, feed_topic
 
 logger = logging.getLogger(__name__)
 
@@ -32,6 +34,19 @@ def sink_publish(spark: SparkSession, data_dir: str, output: str | None = None)
     return codec.parse_fields(messages, keep=["topic", "message_key"])
 
 
+def publish_delivery_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the pending sales with a receipt for each, and show each receipt with the sale at its position."""
+    out = OutputFolder(spark, output)
+    topic, log = FolderTopic(out.path("topic")), FolderStore(out.path("receipts"))
+    publish_with_receipts(dataset.pending_transactions(spark, data_dir), topic, log)
+    receipts, messages = log.read(spark, RECEIPT), topic.read(spark)
+    logger.info("messages by their receipts: %s", audit_receipts(receipts, messages).first().asDict())
+    fields = ["transactionId", "productId", "transactionDate"]
+    held = codec.parse_fields(messages, fields, keep=POSITION)
+    confirmed = receipts.where(F.col("error").isNull()).join(held, list(POSITION), "left")
+    return confirmed.select("message_key", *POSITION, "reported_at", *fields)
+
+
 def publish_ingest_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole flow: publish the pending sales, ingest them, and report revenue per currency and category."""
     out = OutputFolder(spark, output)
@@ -61,10 +76,19 @@ def generate_stream(spark: SparkSession, data_dir: str, output: str | None = Non
     """Feed a topic with as many synthetic sales as are pending, a quarter of them per micro-batch."""
     out = OutputFolder(spark, output)
     topic, rows = FolderTopic(out.path("topic")), dataset.pending_transactions(spark, data_dir).count()
-    feed_topic(spark, topic, out.path("checkpoint"), rows, rate=max(math.ceil(rows / 4), 1), interval=timedelta(0))
+    feed_topic(spark, topic, out.path("checkpoint"), rows, rate=_quarter(rows), interval=timedelta(0))
     return codec.decode_messages(spark.read.parquet(topic.path), keep=["row_id", "batch_index", "topic"])
 
 
+def live_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Feed a topic with as many synthetic sales of the last week as are pending, while the ingest stores them."""
+    out = OutputFolder(spark, output)
+    topic, store = FolderTopic(out.path("topic")), FolderStore(out.path("store"))
+    rows = dataset.pending_transactions(spark, data_dir).count()
+    started = feed_and_ingest(spark, topic, store, out.path("checkpoint"), rows, _quarter(rows), interval=timedelta(0))
+    return store.read(spark, SALE).withColumn("run_start", instant(started))
+
+
 def gen_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
     """A synthetic transaction id for each stored document."""
     return _stand_ins(spark, data_dir, "transactionId")
@@ -96,6 +120,10 @@ def gen_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stand_ins(spark, data_dir, "transactionDate")
 
 
+def _quarter(rows: int) -> int:
+    return max(math.ceil(rows / 4), 1)
+
+
 def _publish_pending(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     topic = FolderTopic(OutputFolder(spark, output).path("topic"))
     delivered = publish(dataset.pending_transactions(spark, data_dir), topic)

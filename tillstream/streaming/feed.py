@@ -1,17 +1,18 @@
-"""A steady feed of synthetic sales into a topic, for load-testing the ingest."""
+"""A steady feed of synthetic sales into a topic, alone or with the ingest beside it."""
 
-from datetime import timedelta
+import time
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.codec import encode_messages
-from tillstream.operators.synthetic import SalesGenerator, tasks_for
+from tillstream.operators.synthetic import LOOK_BACK, SalesGenerator, tasks_for
 from tillstream.sources import files
-from tillstream.sources.topics import Topic
-from tillstream.streaming.runner import start
-
-_POLL_SECONDS = 0.05
+from tillstream.sources.stores import Store
+from tillstream.sources.topics import FolderTopic, Topic
+from tillstream.streaming.ingest import start_ingest
+from tillstream.streaming.runner import finish, start
 
 
 def feed_topic(
@@ -37,17 +38,53 @@ def feed_topic(
     )
     row_ids = ticks.load().select(F.col("value").alias("row_id"), F.unix_millis("timestamp").alias("batch_index"))
     messages = encode_messages(generator.sales_for(row_ids.where(F.col("row_id") < rows)), keep=row_ids.columns)
-    pace = f"{interval // timedelta(milliseconds=1)} milliseconds"
-    writer = topic.sink(messages, checkpoint, sequence="row_id").trigger(processingTime=pace)
-    query = start(writer, checkpoint, follow=True)
+    writer, due = topic.sink(messages, checkpoint, sequence="row_id"), time.monotonic()
+    # The source never ends, but only one batch of it is ever waiting. So each start publishes that
+    # batch and stops by itself, and no batch beyond the bound is begun or cut short.
+    while _committed_batches(spark, checkpoint) * rate < max(rows, 1):
+        time.sleep(max(0.0, due - time.monotonic()))
+        due = time.monotonic() + interval.total_seconds()
+        finish(start(writer, checkpoint))
+
+
+def generator_up_to_now(spark: SparkSession, checkpoint: str, seed: int, look_back: timedelta) -> SalesGenerator:
+    """Sales of the period `look_back` that ends when this is first called for the checkpoint."""
+    end = datetime.fromisoformat(files.first_text(spark, f"{checkpoint}/run_start", datetime.now(UTC).isoformat()))
+    return SalesGenerator(seed, end - look_back, end)
+
+
+def feed_and_ingest(
+    spark: SparkSession,
+    topic: Topic,
+    store: Store,
+    checkpoint: str,
+    rows: int,
+    rate: int,
+    seed: int = SalesGenerator.seed,
+    look_back: timedelta = LOOK_BACK,
+    interval: timedelta = timedelta(seconds=1),
+) -> datetime:
+    """Feed the topic with recent sales while the ingest stores them, until all `rows` are stored.
+
+    Returns the time at which the run first started and at which the sales end. A restart keeps it.
+    """
+    generator = generator_up_to_now(spark, checkpoint, seed, look_back)
+    if isinstance(topic, FolderTopic):
+        files.make_folder(spark, topic.path)
+    ingest = start_ingest(topic.stream(spark), store, f"{checkpoint}/ingest", follow=True)
     try:
-        while not query.awaitTermination(_POLL_SECONDS):
-            progress = query.lastProgress
-            if progress and (progress.batchId + 1) * rate >= rows:
-                return
-        raise RuntimeError("the feed was stopped before it reached its bound")
+        feed_topic(spark, topic, f"{checkpoint}/feed", rows, rate, generator, interval)
+        # The first wait may end on a look at the topic from before the last batch; the second cannot.
+        ingest.processAllAvailable()
+        ingest.processAllAvailable()
     finally:
-        query.stop()
+        ingest.stop()
+    return generator.end
+
+
+def _committed_batches(spark: SparkSession, checkpoint: str) -> int:
+    commits = files.find(spark, checkpoint, "commits/[0-9]*")
+    return max((int(path.rpartition("/")[2]) + 1 for path in commits), default=0)
 
 
 def _pinned_checkpoint(spark: SparkSession, checkpoint: str, rows: int, rate: int) -> str:

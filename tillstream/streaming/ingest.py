@@ -3,15 +3,19 @@
 None of them has a watermark, since a sale may be published weeks after it happened and must still be stored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.functions.offsets import by_partition, within_ranges
 from tillstream.operators.codec import parse_fields, parse_sales, position_id, with_revenue
 from tillstream.operators.payloads import ACCEPTED, validate
-from tillstream.operators.progress import committed_offsets, is_unread
+from tillstream.operators.progress import committed_offsets
 from tillstream.schema import FIELDS, POSITION, TOPIC_PARTITION
 from tillstream.sources.stores import DocumentCollection, Store
 from tillstream.sources.topics import KafkaTopic, Topic
@@ -42,23 +46,38 @@ def start_resumed_ingest(
     spark = progress.sparkSession
     saved = VersionedTable(spark, f"{checkpoint}/resume_points")
     points = saved.read() if saved.exists() else saved.replace(committed_offsets(progress))
+    starts = {(name, partition): offset for name, partition, offset in points.dropna().collect()}
     if isinstance(topic, KafkaTopic) and topic.partitions:
-        # Brokers can seek, which spares fetching what the filter below would discard.
-        own = points.where((F.col("topic") == topic.name) & F.col("partition").between(0, topic.partitions - 1))
-        topic = topic.starting_at(dict(own.dropna().select("partition", "committed_offset").collect()))
-    unread = topic.stream(spark).join(points, list(TOPIC_PARTITION), "left").where(is_unread())
-    return start_ingest(unread, store, checkpoint, follow, keep=POSITION)
+        topic = topic.starting_at({number: start for (name, number), start in starts.items() if name == topic.name})
+    # Brokers seek to these offsets, and a scan of files skips those that lie wholly before them.
+    is_unread = by_partition({partition: F.col("offset") >= start for partition, start in starts.items()}, others=True)
+    return start_ingest(topic.stream(spark).where(is_unread), store, checkpoint, follow, keep=POSITION)
 
 
 def start_upsert_ingest(
     messages: DataFrame, target: BatchTarget, checkpoint: str, follow: bool = False
 ) -> StreamingQuery:
-    """Upsert each sale under an `_id` made from its message's position.
+    """Upsert each sale, with its position, under an `_id` made from that position.
 
-    Neither a retried batch nor a lost checkpoint can store a message twice. A table must be keyed by `_id`.
+    Neither a retried batch nor a lost checkpoint can store a message twice. What a position holds never
+    changes, so a table only takes the positions that it lacks. It looks for them within the batch's
+    range of offsets alone, and a replay neither parses nor writes a row.
     """
-    documents = parse_sales(messages.withColumn("_id", position_id()), keep=["_id"])
-    return start_batches(documents, lambda batch, _: target.upsert(batch), checkpoint, follow)
+
+    def documents(batch: DataFrame) -> DataFrame:
+        return parse_sales(batch.withColumn("_id", position_id()), keep=["_id", *POSITION])
+
+    def insert_absent(batch: DataFrame, _: int) -> None:
+        table = replace(target, keys=())
+        if table.exists():
+            ranges = batch.groupBy(*TOPIC_PARTITION).agg(F.min("offset"), F.max("offset")).collect()
+            batch = batch.join(table.read().where(within_ranges(ranges)), list(POSITION), "left_anti")
+        table.append(documents(batch))
+
+    messages = messages.select(*POSITION, "value")
+    if isinstance(target, DocumentCollection):
+        return start_batches(documents(messages), lambda batch, _: target.upsert(batch), checkpoint, follow)
+    return start_batches(messages, insert_absent, checkpoint, follow)
 
 
 def start_validated_ingest(
@@ -85,18 +104,11 @@ def start_deduplicated_ingest(
     """Append each sale in the micro-batch that first sees it, and drop its copies whenever they come.
 
     Copies agree in all eleven fields, so corrections stay, as does every message without an id.
-    `dropDuplicates` would send all copies of a sale to one task. An aggregate merges them before the
-    shuffle, and a sale is new exactly when all its sightings carry the time of the same batch.
+    The state is one SHA-256 digest per distinct sale. Messages without an id pass it by.
     """
-    sightings = parse_fields(messages, keep=POSITION).withColumns(
-        {"lone_message": F.when(F.col("transactionId").isNull(), position_id()), "batch_time": F.current_timestamp()}
-    )
-    new_sales = (
-        sightings.groupBy(*FIELDS, "lone_message")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where(F.col("is_new"))
-        .select(*FIELDS)
-    )
+    sales = parse_fields(messages).where(F.col("transactionId").isNotNull()).withColumn("digest", _digest())
+    new_sales = _thinned(sales).dropDuplicates(["digest"]).drop("digest")
+    unnamed = parse_fields(messages, ["transactionId"], keep=["value"]).where(F.col("transactionId").isNull())
 
     def append(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch, batch_id)
@@ -106,7 +118,7 @@ def start_deduplicated_ingest(
         else:
             table.append(batch, label)
 
-    return start_batches(with_revenue(new_sales), append, checkpoint, follow, "update")
+    return start_batches(with_revenue(new_sales.union(parse_fields(unnamed))), append, checkpoint, follow)
 
 
 def store_once(target: BatchTarget, rows: DataFrame, batch_id: int) -> None:
@@ -115,3 +127,20 @@ def store_once(target: BatchTarget, rows: DataFrame, batch_id: int) -> None:
         target.upsert(rows.withColumn("_id", position_id()))
     else:
         target.append(rows, batch_label(rows, batch_id))
+
+
+def _digest() -> Column:
+    """Equal exactly for sales with equal fields. Adding zero turns a price of -0.0 into 0.0."""
+    exact = {"transactionDate": F.unix_micros("transactionDate"), "productPrice": F.col("productPrice") + 0.0}
+    texts = [exact.get(name, F.col(name)).cast("string") for name in FIELDS]
+    return F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))
+
+
+def _thinned(sales: DataFrame) -> DataFrame:
+    """Drop copies within each run of some thousand rows, so that a flood of one sale does not reach one task."""
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+    return sales.mapInArrow(first_of_each, sales.schema)
