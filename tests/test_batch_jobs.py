@@ -1,20 +1,44 @@
 """Batch jobs that keep tables, when they are run again, fed more or made to fail."""
 
+from collections import Counter
 from datetime import date
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, documents, frame, message, payload, records, sale, tuples
+from tests.support import (
+    assert_matches_statement,
+    assert_same_rows,
+    at,
+    deliver,
+    documents,
+    executed_plans,
+    frame,
+    message,
+    payload,
+    pushed_filters,
+    read_table,
+    records,
+    sale,
+    tuples,
+)
 from tillstream.batch.backfill import backfill
+from tillstream.batch.compaction import compact_by_sale_time, with_data_file
 from tillstream.batch.current import CurrentSales
+from tillstream.batch.publish import publish, publish_with_receipts
 from tillstream.batch.rollup import DailyRollup
 from tillstream.operators.cleaning import split_copies
+from tillstream.operators.delivery import audit_receipts
+from tillstream.plans.publishing import queries as publishing
 from tillstream.plans.reports.queries import scan_transactions
 from tillstream.plans.upkeep import queries as upkeep
-from tillstream.schema import MESSAGE
+from tillstream.schema import MESSAGE, RECEIPT, TRANSACTION
 from tillstream.sources.daily import DailyTable
 from tillstream.sources.dataset import stored_transactions
+from tillstream.sources.stores import FolderStore
+from tillstream.sources.topics import FolderTopic
 from tillstream.sources.versioned import VersionedTable
 
 
@@ -57,10 +81,10 @@ def test_a_merge_inserts_updates_and_withdraws(spark, tmp_path):
     ]
     with pytest.raises(Exception, match="lost the broker"):
         current.merge(unreadable(frame(spark, log, MESSAGE)))
-    assert tuples(current.table.read(), "origin") == [("kept",)] * 4
+    assert tuples(current.read(), "origin") == [("kept",)] * 4
 
     current.merge(frame(spark, log, MESSAGE))
-    merged = current.table.read()
+    merged = current.read()
     assert tuples(merged, "transactionId", "productQuantity", "origin") == [
         ("changed", None, "updated"),
         ("kept", 3, "kept"),
@@ -68,7 +92,16 @@ def test_a_merge_inserts_updates_and_withdraws(spark, tmp_path):
         ("restored", 3, "updated"),
     ]
     current.merge(frame(spark, log, MESSAGE))
-    assert tuples(current.table.read().drop("origin")) == tuples(merged.drop("origin"))
+    assert tuples(current.read()) == tuples(merged)
+
+
+def test_an_older_message_merged_later_neither_overwrites_nor_revives(spark, tmp_path):
+    current = CurrentSales(spark, str(tmp_path))
+    current.load(documents(spark, [sale()]))
+    current.merge(frame(spark, [message(9, payload(productPrice=9.0)), message(8, None, key="t2")], MESSAGE))
+    older = [message(1, payload(productPrice=1.0)), message(2, payload(transactionId="t2")), message(3, None, key="t1")]
+    current.merge(frame(spark, older, MESSAGE))
+    assert tuples(current.read(), "transactionId", "productPrice", "origin") == [("t1", 9.0, "updated")]
 
 
 def test_a_rollup_counts_each_message_once(spark, tmp_path):
@@ -89,6 +122,74 @@ def test_a_rollup_counts_each_message_once(spark, tmp_path):
     assert totals_after(topic((1, 0), (2, 0))) == [(5, 4, 299.85)]
 
 
+def test_a_rollup_pushes_its_offsets_into_the_scan(spark, tmp_path):
+    rollup, topic = DailyRollup(spark, f"{tmp_path}/rollup"), FolderTopic(f"{tmp_path}/topic")
+    rollup.load(documents(spark, []))
+    for offset in (5, 8):
+        deliver(topic.path, [message(offset, payload())])
+        with executed_plans(spark) as plans:
+            rollup.refresh(topic.read(spark))
+    assert "GreaterThan(offset,5)" in pushed_filters(plans) and "GreaterThanOrEqual(offset,8)" in pushed_filters(plans)
+    with executed_plans(spark) as plans:
+        rollup.refresh(topic.read(spark))
+    assert len(plans) == 1 and "value:binary" not in plans[0]
+
+
+def test_the_flow_does_not_publish_again_after_a_crash(spark, tiny_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as crashing, pytest.raises(TypeError):
+        crashing.setattr("tillstream.batch.publish.start_ingest", None)
+        publishing.publish_ingest_report(spark, tiny_dir, str(tmp_path))
+    for _ in range(2):
+        report = publishing.publish_ingest_report(spark, tiny_dir, str(tmp_path))
+        assert_matches_statement(report, tiny_dir, "publishing/publish_ingest_report")
+
+
+def test_every_pending_sale_gets_a_receipt_for_its_own_position(spark, awkward_dir):
+    logged = records(publishing.publish_delivery_log(spark, awkward_dir))
+    fields = itemgetter("transactionId", "productId", "transactionDate")
+    assert Counter(map(fields, logged)) == Counter(map(fields, read_table(awkward_dir, "pending_transactions")))
+    assert all(row["message_key"] == row["transactionId"] and row["reported_at"] for row in logged)
+    sizes = Counter(row["partition"] for row in logged)
+    assert {(row["partition"], row["offset"]) for row in logged} == {(p, n) for p in sizes for n in range(sizes[p])}
+
+
+def test_failed_sends_are_logged_and_the_audit_finds_what_is_amiss(spark, tmp_path):
+    sales = frame(spark, [sale(), sale(transactionId=None)], TRANSACTION)
+    topic, log = FolderTopic(f"{tmp_path}/topic"), FolderStore(f"{tmp_path}/log")
+    (tmp_path / "taken/_spark_metadata").mkdir(parents=True)
+    with pytest.raises(ValueError, match="output of a stream"):
+        publish_with_receipts(sales, FolderTopic(f"{tmp_path}/taken"), log)
+    failures = tuples(log.read(spark, RECEIPT), "message_key", "partition", "offset", F.col("error").contains("stream"))
+    assert failures == [(None, None, None, True), ("t1", None, None, True)]
+    assert publish_with_receipts(sales, topic, log) == 2
+    publish(sales, topic)
+    surviving = topic.read(spark).where(F.col("key").isNull())
+    assert tuples(audit_receipts(log.read(spark, RECEIPT), surviving)) == [(1, 1, 1)]
+
+
+def test_compaction_gives_few_files_of_unbroken_stretches(spark, awkward_dir, tmp_path):
+    table, stored = VersionedTable(spark, str(tmp_path)), stored_transactions(spark, awkward_dir)
+    table.append(stored.repartition(30))
+    file_rows = stored.count() // 5
+    for files_before in (30, 5):
+        assert compact_by_sale_time(table, file_rows) == (files_before, 5)
+        assert_same_rows(records(table.read()), records(stored))
+    in_order = tuples(with_data_file(table.read()), "transactionDate", "_id", "data_file")
+    stretches = [len(list(rows)) for _, rows in groupby(in_order, key=lambda row: row[2])]
+    assert len(stretches) == 5 and max(stretches) <= 2 * file_rows
+
+
+def test_a_compaction_that_loses_a_document_is_not_used(spark, tmp_path):
+    class Leaky(VersionedTable):
+        def replace(self, rows, label="", **options):
+            return super().replace(rows.limit(1), label, **options)
+
+    VersionedTable(spark, str(tmp_path)).append(documents(spark, [sale(), sale()]))
+    with pytest.raises(RuntimeError, match="differ"):
+        compact_by_sale_time(Leaky(spark, str(tmp_path)), 100)
+    assert VersionedTable(spark, str(tmp_path)).read().count() == 2
+
+
 def test_deduplication_accounts_for_every_document(spark, awkward_dir, tmp_path):
     stored = stored_transactions(spark, awkward_dir)
     kept = upkeep.store_deduplicate(spark, awkward_dir, str(tmp_path))

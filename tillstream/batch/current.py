@@ -2,26 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillstream.operators.cleaning import latest_changes, latest_documents
+from tillstream.operators.cleaning import PUBLISH_ORDER, latest_changes, latest_documents
 from tillstream.operators.codec import with_revenue
-from tillstream.schema import FIELDS
+from tillstream.schema import FIELDS, MESSAGE
 from tillstream.sources.versioned import VersionedTable
 
 
 class CurrentSales:
-    """Sales keyed by transaction id. `origin` says whether a row was "kept", "updated" or "inserted"."""
+    """Sales keyed by transaction id.
+
+    Each row remembers when and where the message that set it was `published`, and a withdrawn sale
+    stays behind as such a mark. Messages can therefore be merged in any order and any number of times.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = VersionedTable(spark, path, keys=["transactionId"])
 
     def load(self, documents: DataFrame) -> None:
         """Start afresh from the latest stored document of each transaction."""
-        sales = with_revenue(latest_documents(documents).select(*FIELDS))
-        self.table.replace(sales.withColumn("origin", F.lit("kept")))
+        never = F.lit(None).cast(StructType([MESSAGE[name] for name in PUBLISH_ORDER]))
+        marks = {"origin": F.lit("kept"), "withdrawn": F.lit(False), "published": never}
+        self.table.replace(with_revenue(latest_documents(documents).select(*FIELDS)).withColumns(marks))
 
     def merge(self, messages: DataFrame) -> None:
-        """Apply each id's last message. Only changed rows are written, all at once or not at all."""
-        known = self.table.read().select("transactionId", F.lit("updated").alias("origin"))
+        """Apply each id's last message unless a later one was. Only changed rows are written, all or none."""
+        known = self.table.read().select("transactionId", "origin", F.col("published").alias("applied"))
         changes = with_revenue(latest_changes(messages)).join(known, "transactionId", "left")
-        self.table.upsert(changes.fillna("inserted", ["origin"]), delete_when="withdrawn")
+        newer = changes.where(F.col("applied").isNull() | (F.col("published") > F.col("applied"))).drop("applied")
+        origin = F.when(F.col("origin") != "inserted", "updated").otherwise("inserted")
+        self.table.upsert(newer.withColumn("origin", origin))
+
+    def read(self) -> DataFrame:
+        """The current sales. `origin` says whether each was "kept" as stored, "updated" or "inserted"."""
+        return self.table.read().where(~F.col("withdrawn")).select(*FIELDS, "revenue", "origin")

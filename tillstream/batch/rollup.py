@@ -1,14 +1,17 @@
 """A daily revenue table that is kept current from new messages, without rescanning the store."""
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import merged_totals, reported_totals, sales_totals
+from tillstream.functions.offsets import by_partition, within_ranges
 from tillstream.functions.times import utc_date
 from tillstream.operators.codec import parse_fields
-from tillstream.schema import POSITION, TOPIC_PARTITION
+from tillstream.schema import TOPIC_PARTITION
+from tillstream.sources import files
 from tillstream.sources.versioned import VersionedTable
 
 _KEYS = ("sale_day", "currency", "productCategory")
@@ -31,14 +34,20 @@ class DailyRollup:
         self.table.replace(_daily_totals(sales).withColumn("added", F.lit(0).cast("long")))
 
     def refresh(self, messages: DataFrame) -> None:
-        """Add the messages beyond the recorded offsets to the days of their sales, however old."""
-        label = uuid.uuid4().hex
+        """Add the messages beyond the recorded offsets to the days of their sales, however old.
+
+        The offsets reach the scan as a filter, so files of earlier messages are skipped.
+        """
+        applied = self._applied_offsets()
+        unapplied = by_partition({key: F.col("offset") > last for key, last in applied.items()}, others=True)
         # Fixing the upper ends first keeps out messages that arrive while the totals are computed.
-        ranges = self._offsets(label).replace(self._new_ranges(messages))
-        offset, after = F.col("offset"), F.col("after_offset")
-        fresh = messages.join(ranges, list(TOPIC_PARTITION)).where(
-            (after.isNull() | (offset > after)) & (offset <= F.col("last_offset"))
-        )
+        ranges = messages.where(unapplied).groupBy(*TOPIC_PARTITION).agg(F.min("offset"), F.max("offset")).collect()
+        if not ranges:
+            return
+        label = uuid.uuid4().hex
+        applied |= {(topic, partition): last for topic, partition, _, last in ranges}
+        files.create_text(self.table.spark, self._record(label), json.dumps(list(applied.items())))
+        fresh = messages.where(within_ranges(ranges))
         added = _daily_totals(parse_fields(fresh, _FIELDS)).withColumn("added", F.col("transactions"))
         both = self.table.read().unionByName(added)
         self.table.replace(both.groupBy(*_KEYS).agg(*merged_totals(), F.sum("added").alias("added")), label)
@@ -47,17 +56,14 @@ class DailyRollup:
         """The totals, with `added` counting the transactions that came from messages."""
         return self.table.read().select(*_KEYS, *reported_totals(), "added")
 
-    def _offsets(self, label: str) -> VersionedTable:
-        return VersionedTable(self.table.spark, f"{self.folder}/offsets/{label}")
-
-    def _new_ranges(self, messages: DataFrame) -> DataFrame:
-        """Per partition, the last offset applied so far (`after_offset`) and the last one to apply now."""
-        offsets = messages.select(*POSITION, F.lit(None).cast("long").alias("applied"))
-        if label := self.table.last_label():
-            offsets = offsets.union(self._offsets(label).read().select(*TOPIC_PARTITION, "last_offset", "last_offset"))
-        return offsets.groupBy(*TOPIC_PARTITION).agg(
-            F.max("applied").alias("after_offset"), F.max("offset").alias("last_offset")
-        )
+    def _record(self, label: str) -> str:
+        return f"{self.folder}/offsets/{label}.json"
+
+    def _applied_offsets(self) -> dict[tuple[str, int], int]:
+        """Per topic and partition, the last offset that the totals include."""
+        label = self.table.last_label()
+        recorded = json.loads(files.read_text(self.table.spark, self._record(label))) if label else []
+        return {tuple(partition): last for partition, last in recorded}
 
 
 def _daily_totals(sales: DataFrame) -> DataFrame:

@@ -31,6 +31,16 @@ def squeeze_spaces(text: Column) -> Column:
 
 
 def compose_accents(text: Column) -> Column:
-    """Unicode form NFC, by the ICU library that ships with Spark. ASCII text skips the call."""
-    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
-    return F.when(F.octet_length(text) > F.length(text), composed).otherwise(text)
+    """Unicode form NFC."""
+    return _normalized(text, "compose")
+
+
+def decompose_accents(text: Column) -> Column:
+    """Unicode form NFD."""
+    return _normalized(text, "decompose")
+
+
+def _normalized(text: Column, method: str) -> Column:
+    """By the ICU library that ships with Spark. ASCII text skips the call."""
+    normalized = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit(method), text, F.lit(False))
+    return F.when(F.octet_length(text) > F.length(text), normalized).otherwise(text)

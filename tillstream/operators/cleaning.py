@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, TimestampType
 
-from tillstream.functions.text import ascii_upper, compose_accents, squeeze_spaces, utf8_text
+from tillstream.functions.text import ascii_upper, compose_accents, decompose_accents, squeeze_spaces, utf8_text
 from tillstream.functions.times import to_seconds
 from tillstream.operators.codec import parse_fields, with_revenue
 from tillstream.operators.joins import look_up
 from tillstream.schema import FIELD_TYPES, FIELDS, POSITION
 
-_DETAILS = tuple(name for name in FIELDS if name != "transactionId")
-_PUBLISH_ORDER = ("timestamp", *POSITION)
+DETAILS = tuple(name for name in FIELDS if name != "transactionId")
+PUBLISH_ORDER = ("timestamp", *POSITION)
 _CASE_RULES = {
     "productName": F.lower,
     "productCategory": F.lower,
@@ -25,7 +25,7 @@ _CASE_RULES = {
 }
 
 
-def latest_documents(documents: DataFrame, fields: Sequence[str] = _DETAILS) -> DataFrame:
+def latest_documents(documents: DataFrame, fields: Sequence[str] = DETAILS) -> DataFrame:
     """Per non-null transaction id: `fields` of its last-written document, and its number of `copies`."""
     return _latest_per_id(documents, F.col("_id"), fields)
 
@@ -53,16 +53,22 @@ def split_copies(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where(is_kept).select(*columns, "copies"), marked.where(~is_kept).select(*columns, "kept_id")
 
 
-def latest_changes(messages: DataFrame) -> DataFrame:
-    """Per transaction id, what its last message asks for: a new version of the sale, or `withdrawn`.
+def requested_changes(messages: DataFrame) -> DataFrame:
+    """What each message asks for, with its time and position: a new version of a sale, or that it be `withdrawn`.
 
     A message without a value withdraws the id in its key. One that names no id asks for nothing.
     """
     withdrawn = F.col("value").isNull()
     flagged = messages.withColumns({"withdrawn": withdrawn, "withdrawn_id": F.when(withdrawn, utf8_text(F.col("key")))})
-    changes = parse_fields(flagged, keep=[*_PUBLISH_ORDER, "withdrawn", "withdrawn_id"])
+    changes = parse_fields(flagged, keep=[*PUBLISH_ORDER, "withdrawn", "withdrawn_id"])
     changes = changes.withColumn("transactionId", F.coalesce("transactionId", "withdrawn_id"))
-    return _latest_per_id(changes, F.struct(*_PUBLISH_ORDER), [*_DETAILS, "withdrawn"]).drop("copies")
+    return changes.where(F.col("transactionId").isNotNull()).drop("withdrawn_id")
+
+
+def latest_changes(messages: DataFrame) -> DataFrame:
+    """Per transaction id, the last of its `requested_changes`, with its time and position as `published`."""
+    changes = requested_changes(messages).withColumn("published", F.struct(*PUBLISH_ORDER))
+    return _latest_per_id(changes, F.col("published"), [*DETAILS, "withdrawn", "published"]).drop("copies")
 
 
 def reconcile_with_topic(documents: DataFrame, messages: DataFrame) -> DataFrame:
@@ -70,10 +76,10 @@ def reconcile_with_topic(documents: DataFrame, messages: DataFrame) -> DataFrame
 
     `status` is "topic_only", "store_only", "same" or "changed"; `changed_fields` names what differs.
     """
-    published = _latest_per_id(parse_fields(messages, keep=_PUBLISH_ORDER), F.struct(*_PUBLISH_ORDER), _DETAILS)
+    published = _latest_per_id(parse_fields(messages, keep=PUBLISH_ORDER), F.struct(*PUBLISH_ORDER), DETAILS)
     both = published.alias("published").join(latest_documents(documents).alias("stored"), "transactionId", "full")
     differing = F.concat_ws(
-        ",", *[F.when(~F.col(f"published.{name}").eqNullSafe(F.col(f"stored.{name}")), name) for name in _DETAILS]
+        ",", *[F.when(~F.col(f"published.{name}").eqNullSafe(F.col(f"stored.{name}")), name) for name in DETAILS]
     )
     compared = both.select(
         "transactionId",
@@ -95,13 +101,15 @@ def standardize(sales: DataFrame) -> DataFrame:
     """Merge spelling variants of the dimension values, and append `revenue` and whether any `changed`.
 
     White space is squeezed, currencies become upper case and the other values lower case, accents
-    are composed, and empty text becomes null. Doing it twice changes nothing further.
+    are composed, and empty text becomes null. Accents are taken off their letters while the case
+    changes, so it does not matter how they were written. Doing it twice changes nothing further.
     """
-    recased = {f"_{name}": recase(squeeze_spaces(F.col(name))) for name, recase in _CASE_RULES.items()}
+    squeezed = {f"_{name}": squeeze_spaces(F.col(name)) for name in _CASE_RULES}
+    recased = {f"_{name}": recase(decompose_accents(F.col(f"_{name}"))) for name, recase in _CASE_RULES.items()}
     composed = {name: F.when(F.col(name) != "", compose_accents(F.col(name))) for name in recased}
     standard = {name: F.col(f"_{name}") for name in _CASE_RULES}
     changed = reduce(or_, [~value.eqNullSafe(F.col(name)) for name, value in standard.items()])
-    both = with_revenue(sales).withColumns(recased).withColumns(composed)
+    both = with_revenue(sales).withColumns(squeezed).withColumns(recased).withColumns(composed)
     return both.withColumns({**standard, "changed": changed}).drop(*recased)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.batch.current import CurrentSales
 from tillstream.batch.rollup import DailyRollup
 from tillstream.operators import cleaning, payloads, products
+from tillstream.operators.changes import change_log
 from tillstream.sources.dataset import stored_transactions, topic_messages
 from tillstream.sources.workspace import OutputFolder
 
@@ -23,7 +24,13 @@ def store_merge_latest(spark: SparkSession, data_dir: str, output: str | None =
     if not current.table.exists():
         current.load(stored_transactions(spark, data_dir))
     current.merge(topic_messages(spark, data_dir))
-    return current.table.read()
+    return current.read()
+
+
+def sale_change_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the trail of each sale's entry, corrections and withdrawal, with the revenue before and after."""
+    trail = change_log(stored_transactions(spark, data_dir), topic_messages(spark, data_dir))
+    return OutputFolder(spark, output).table("change_log").replace(trail)
 
 
 def topic_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

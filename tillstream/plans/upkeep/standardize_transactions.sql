@@ -6,7 +6,10 @@ WITH squeezed AS (
 ), recased AS (
     SELECT *, list_append(
                   list_transform(texts[:4], lambda text: nfc_normalize(lower(text))),
-                  nfc_normalize(translate(texts[5], 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'))
+                  nfc_normalize(list_aggregate(list_transform(
+                      string_split(texts[5], ''),
+                      lambda letter: if(regexp_full_match(strip_accents(letter), '[a-z]'), upper(letter), letter)
+                  ), 'string_agg', ''))
               ) AS standard
     FROM squeezed
 )
