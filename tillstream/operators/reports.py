@@ -8,7 +8,7 @@ Each report aggregates before it shuffles, and its windows run over totals rathe
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import (
@@ -28,6 +28,8 @@ from tillstream.sources.workspace import materialize
 DIMENSIONS = ("productCategory", "productBrand", "productId", "customerId", "paymentMethod")
 CUBE_DIMENSIONS = ("productCategory", "productBrand", "paymentMethod")
 
+_SMALLEST_EFFECT = 1e-6
+
 
 def slice_sales(
     sales: DataFrame,
@@ -187,6 +189,47 @@ def category_growth(sales: DataFrame) -> DataFrame:
     )
 
 
+def price_volume_effects(sales: DataFrame) -> DataFrame:
+    """Per currency and month, the change in purchase revenue since the month before, split by its causes.
+
+    For products sold in both months, `volume_effect` values the change in units at the earlier mean price,
+    and `price_effect` is the rest of their change. `gained_revenue` and `lost_revenue` belong to products
+    sold in only the later or the earlier one. A month needs purchases in both to be listed.
+    """
+    keys = ["currency", "sale_month"]
+    purchases = with_sale_month(sales.where(has_revenue() & (F.col("productQuantity") > 0)))
+    monthly = purchases.dropna(subset=[*keys, "productId"]).groupBy(*keys, "productId").agg(*sales_totals())
+    # Each month's totals count twice, as its own and as the next month's past, which spares a self-join.
+    totals = F.struct("units", F.col("revenue_cents").alias("cents"))
+    paired = (
+        monthly.withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy("currency", F.add_months("sale_month", "ahead").alias("sale_month"), "productId")
+        .agg(*[F.max(F.when(F.col("ahead") == ahead, totals)).alias(name) for ahead, name in enumerate(["new", "old"])])
+    )
+    new, old, old_units = F.col("new.cents"), F.col("old.cents"), F.col("old.units")
+    # Whole cents are added exactly, and only what is left of a cent per product as a double.
+    scaled_volume = (F.col("new.units") - old_units) * old
+    remainder = scaled_volume % old_units
+    whole, fraction = (scaled_volume - remainder) / old_units, remainder.cast("double") / old_units
+
+    def effect(cents: Column, fractions: Column) -> Column:
+        amount = (F.sum(cents).cast("double") + F.sum(fractions)) / 100
+        return F.when(F.abs(amount) >= _SMALLEST_EFFECT, amount).otherwise(0.0)
+
+    return (
+        paired.groupBy(*keys)
+        .agg(
+            to_amount(F.sum(old)).alias("previous_revenue"),
+            effect(new - old - whole, -fraction).alias("price_effect"),
+            effect(whole, fraction).alias("volume_effect"),
+            to_amount(F.sum(F.when(old.isNull(), new).otherwise(0))).alias("gained_revenue"),
+            to_amount(F.sum(F.when(new.isNull(), old).otherwise(0))).alias("lost_revenue"),
+            to_amount(F.sum(new)).alias("total_revenue"),
+        )
+        .dropna(subset=["previous_revenue", "total_revenue"])
+    )
+
+
 def _dimension_totals(sales: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     # Revenue is worked out once per sale, before the row is repeated for each dimension.
     single_sales = sales.select(

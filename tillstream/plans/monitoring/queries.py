@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.operators import delivery, payloads, progress
-from tillstream.sources.dataset import checkpoint_offsets, delivery_receipts, topic_messages
+from tillstream.operators import delivery, drift, payloads, progress
+from tillstream.sources.dataset import checkpoint_offsets, delivery_receipts, stored_transactions, topic_messages
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +59,8 @@ def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that publishers really send."""
     return payloads.schema_drift(topic_messages(spark, data_dir))
+
+
+def value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each publish day's field values depart from the stored history."""
+    return drift.value_drift(topic_messages(spark, data_dir), stored_transactions(spark, data_dir))

@@ -73,6 +73,11 @@ def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_growth(stored_transactions(spark, data_dir))
 
 
+def price_volume_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into prices, units, and products that began or stopped selling."""
+    return reports.price_volume_effects(stored_transactions(spark, data_dir))
+
+
 def dashboard_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cards of the sales overview dashboard, from one scan of the store."""
     return dashboard.answer(stored_transactions(spark, data_dir))
