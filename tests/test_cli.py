@@ -44,6 +44,21 @@ def test_the_feed_and_the_whole_flow_give_the_same_sales(spark, tillstream, tmp_
     assert sum(count for (count,) in tuples(spark.read.parquet(f"{tmp_path}/report"), "transactions")) == 9
 
 
+def test_a_live_feed_stores_recent_sales_and_a_publish_logs_receipts(tillstream):
+    tillstream("live-feed --rows 6 --rate 3 --interval 0 --look-back 0.5 --via ~/fed --target ~/sales --checkpoint ~/c")
+    recent = "SELECT count(*) AS sales FROM sales WHERE transactionDate BETWEEN now() - INTERVAL 13 HOURS AND now()"
+    assert "|    6|" in tillstream("sql --source ~/sales", recent)
+    assert "6 confirmed, 0 lost, 0 unconfirmed" in tillstream("publish --source ~/sales --target ~/t --receipts ~/log")
+
+
+@pytest.mark.usefixtures("topic")
+def test_an_ingested_table_is_compacted(tillstream, tmp_path):
+    for offset in (3, 4):
+        deliver(tmp_path / "topic", [message(offset, payload())])
+        tillstream("upsert --once --source ~/topic --target ~/table --checkpoint ~/checkpoint")
+    assert tillstream("compact --target ~/table --file-rows 100") == "compacted 3 files into 1\n"
+
+
 @pytest.mark.usefixtures("topic")
 @pytest.mark.parametrize(
     ("command", "rows"),

@@ -5,16 +5,18 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.batch.backfill import backfill
+from tillstream.batch.compaction import compact_by_sale_time
 from tillstream.batch.export import export_by_month
-from tillstream.batch.publish import publish, publish_ingest_and_report
+from tillstream.batch.publish import publish, publish_ingest_and_report, publish_with_receipts
 from tillstream.operators import dashboard
-from tillstream.operators.synthetic import SalesGenerator
+from tillstream.operators.delivery import audit_receipts
+from tillstream.operators.synthetic import LOOK_BACK, SalesGenerator
 from tillstream.plans.catalog import named_queries
 from tillstream.schema import DEFAULT_TOPIC, PROGRESS, RECEIPT, TRANSACTION
 from tillstream.session import build_session
@@ -23,7 +25,7 @@ from tillstream.sources.stores import DocumentCollection, FolderStore, Store
 from tillstream.sources.topics import FolderTopic, KafkaTopic, Topic
 from tillstream.sources.versioned import VersionedTable
 from tillstream.streaming import aggregates, backlog, ingest, prices, receipts, sessions, velocity
-from tillstream.streaming.feed import feed_topic
+from tillstream.streaming.feed import feed_and_ingest, feed_topic, generator_up_to_now
 from tillstream.streaming.runner import finish, stop_on_signals
 
 Arguments = argparse.Namespace
@@ -55,9 +57,14 @@ _CHECKPOINT_FLAG = {"--checkpoint": {"required": True, "help": "a durable folder
 _SUBSCRIBE_FLAGS = {"--source": _TOPIC, **_TOPIC_FLAGS}
 _INGEST_FLAGS = {**_SUBSCRIBE_FLAGS, "--target": _STORE, **_CHECKPOINT_FLAG}
 _ONCE_FLAG = {"--once": {"action": "store_true", "help": "stop when the waiting messages are stored"}}
-_GENERATOR_FLAGS = {
+_LOOK_BACK = {"type": lambda days: timedelta(days=float(days)), "metavar": "DAYS", "help": "date sales up to now"}
+_SIZE_FLAGS = {
     "--rows": {"type": int, "required": True, "help": "how many sales to make"},
     "--seed": {"type": int, "default": SalesGenerator.seed},
+}
+_GENERATOR_FLAGS = {
+    **_SIZE_FLAGS,
+    "--look-back": _LOOK_BACK,
     "--start": {"type": datetime.fromisoformat, "default": SalesGenerator.start, "help": "earliest time of sale"},
     "--end": {"type": datetime.fromisoformat, "default": SalesGenerator.end, "help": "latest time of sale"},
 }
@@ -82,7 +89,7 @@ def _resume(spark: SparkSession, args: Arguments) -> None:
 
 def _upsert(spark: SparkSession, args: Arguments) -> None:
     """Ingest by upsert on each message's position, so that replays add nothing."""
-    messages, target = _topic(args.source, args).stream(spark), _table(spark, args.target, keys=["_id"])
+    messages, target = _topic(args.source, args).stream(spark), _table(spark, args.target)
     finish(ingest.start_upsert_ingest(messages, target, args.checkpoint, not args.once))
 
 
@@ -130,8 +137,13 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Send sales to the topic as keyed JSON messages."""
-    delivered = publish(_sales(spark, args), _topic(args.target, args))
+    sales, topic = _sales(spark, args), _topic(args.target, args)
+    log = args.receipts and _store(args.receipts, "parquet")
+    delivered = publish_with_receipts(sales, topic, log) if log else publish(sales, topic)
     print(f"delivered {delivered} messages to {args.topic}")
+    if log:
+        confirmed, lost, unconfirmed = audit_receipts(log.read(spark, RECEIPT), topic.read(spark)).first()
+        print(f"{confirmed} confirmed, {lost} lost, {unconfirmed} unconfirmed")
 
 
 def _flow(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -142,15 +154,31 @@ def _flow(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _generate(spark: SparkSession, args: Arguments) -> None:
     """Write repeatable synthetic sales."""
-    _store(args.target, args.format).append(SalesGenerator(args.seed, args.start, args.end).table(spark, args.rows))
+    now = datetime.now(UTC)
+    period = (args.start, args.end) if args.look_back is None else (now - args.look_back, now)
+    _store(args.target, args.format).append(SalesGenerator(args.seed, *period).table(spark, args.rows))
 
 
 def _feed(spark: SparkSession, args: Arguments) -> None:
     """Publish synthetic sales at a set rate, up to a bound."""
     generator, interval = SalesGenerator(args.seed, args.start, args.end), timedelta(seconds=args.interval)
+    if args.look_back is not None:
+        generator = generator_up_to_now(spark, args.checkpoint, args.seed, args.look_back)
     feed_topic(spark, _topic(args.target, args), args.checkpoint, args.rows, args.rate, generator, interval)
 
 
+def _live_feed(spark: SparkSession, args: Arguments) -> None:
+    """Feed the topic with recent synthetic sales while the ingest stores them."""
+    topic, store, interval = _topic(args.via, args), _store(args.target, args.format), timedelta(seconds=args.interval)
+    feed_and_ingest(spark, topic, store, args.checkpoint, args.rows, args.rate, args.seed, args.look_back, interval)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a table of documents into few files in order of sale time."""
+    before, after = compact_by_sale_time(VersionedTable(spark, args.target), args.file_rows)
+    print(f"compacted {before} files into {after}")
+
+
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn the stored documents into a columnar table with a folder per month."""
     return export_by_month(_store(args.source, args.format), VersionedTable(spark, args.target))
@@ -222,10 +250,13 @@ def _parser() -> argparse.ArgumentParser:
     command("deduplicate", _deduplicate, _SUBSCRIBE_FLAGS, table, _CHECKPOINT_FLAG, _ONCE_FLAG)
     command("live", _live, live, _SUBSCRIBE_FLAGS, table, _FORMAT_FLAG, _ONCE_FLAG, _RESULT_FLAGS)
     command("backfill", _backfill, _SUBSCRIBE_FLAGS, days, table, _RESULT_FLAGS)
-    command("publish", _publish, sales, {"--target": _TOPIC}, _TOPIC_FLAGS)
+    command("publish", _publish, sales, {"--target": _TOPIC, "--receipts": {"help": "a log to keep"}}, _TOPIC_FLAGS)
     command("flow", _flow, sales, {"--via": _TOPIC, "--target": _STORE}, _TOPIC_FLAGS, _CHECKPOINT_FLAG, _RESULT_FLAGS)
     command("generate", _generate, _GENERATOR_FLAGS, {"--target": _STORE}, _FORMAT_FLAG)
     command("feed", _feed, _GENERATOR_FLAGS, pace, {"--target": _TOPIC}, _TOPIC_FLAGS, _CHECKPOINT_FLAG)
+    recent = {"--look-back": {**_LOOK_BACK, "default": LOOK_BACK}, "--via": _TOPIC, "--target": _STORE}
+    command("live-feed", _live_feed, _SIZE_FLAGS, pace, recent, _FORMAT_FLAG, _TOPIC_FLAGS, _CHECKPOINT_FLAG)
+    command("compact", _compact, table, {"--file-rows": required(int, "about how many rows a file should hold")})
     command("export", _export, sales, table, _RESULT_FLAGS)
     command("dashboard", _dashboard, sales, {"--questions": {"type": Path, "help": "a JSON file"}}, _RESULT_FLAGS)
     command("sql", _sql, {"statement": {}, "--parameter": parameters}, sales, _RESULT_FLAGS)
@@ -279,8 +310,8 @@ def _store(location: str, file_format: str) -> Store:
     return _collection(location) if location.startswith(_MONGODB) else FolderStore(location, file_format)
 
 
-def _table(spark: SparkSession, location: str, keys: Sequence[str] = ()) -> ingest.BatchTarget:
-    return _collection(location) if location.startswith(_MONGODB) else VersionedTable(spark, location, keys)
+def _table(spark: SparkSession, location: str) -> ingest.BatchTarget:
+    return _collection(location) if location.startswith(_MONGODB) else VersionedTable(spark, location)
 
 
 def _sales(spark: SparkSession, args: Arguments) -> DataFrame:
