@@ -48,6 +48,8 @@ def test_quantities(spark):
 def test_text_fields_keep_other_values_as_compact_json(spark):
     expected = {"7": "7", "true": "true", '{ "k" : [1, "a"] }': '{"k":[1,"a"]}'}
     expected |= {'" x\\n"': " x\n", '""': "", "null": None}
+    expected |= {exact: exact for exact in ("1e400", "-1e-400", "0.12345678901234567890123", "2.0000000000000001")}
+    expected |= {"10.50": "10.5", "-0.0": "-0.0", '"1.50"': "1.50", "[1.5]": "[1.5]"}
     assert field_values(spark, "productBrand", expected) == expected
 
 

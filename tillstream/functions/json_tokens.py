@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 STRING_MARK = " "
 
 _INTEGER = r"\A-?[0-9]+\z"
+_DOUBLE_TEXT = r'(?:-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?|"-?Infinity")'
 # The strings that stand for the doubles which JSON has no number for.
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
@@ -51,12 +52,20 @@ def quote_numbers(json_text: Column) -> Column:
 
 def whole_value(literal: Column) -> Column:
     """A number literal such as 2.0 or 0.2e1 as a 32-bit integer; null unless it is exactly one."""
+    nearest = literal.try_cast("double").try_cast("int")
+    return F.when(_significant_digits(literal) == _significant_digits(nearest.cast("string")), nearest)
 
-    def significant_digits(number: Column) -> Column:
-        return F.btrim(F.regexp_replace(number, "[-.]|[eE].*", ""), F.lit("0"))
 
-    nearest = literal.try_cast("double").try_cast("int")
-    return F.when(significant_digits(literal) == significant_digits(nearest.cast("string")), nearest)
+def may_be_rounded(texts: Column) -> Column:
+    """Whether any line of `texts` reads like a number that the parser has passed through a double."""
+    # Searching for fixed text is much cheaper than the pattern, and rules out nearly every value.
+    return (texts.contains(".") | texts.contains('"')) & texts.rlike(rf"(?m)^{_DOUBLE_TEXT}$")
+
+
+def unrounded(text: Column, literal: Column) -> Column:
+    """A value read as `text`, or its `literal` from `quote_numbers` if it was a number that a double does not hold."""
+    lost_digits = text.rlike(rf"\A{_DOUBLE_TEXT}\z") & (_significant_digits(text) != _significant_digits(literal))
+    return F.when(lost_digits, literal).otherwise(text)
 
 
 def string_value(token: Column) -> Column:
@@ -117,3 +126,7 @@ def timestamp_value(token: Column) -> Column:
     seconds = token.try_cast("long")
     from_epoch = F.timestamp_seconds(F.when(seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), seconds))
     return F.when(is_integer(token), from_epoch).otherwise(iso_timestamp(string_value(token)))
+
+
+def _significant_digits(number: Column) -> Column:
+    return F.regexp_replace(number, r"\A[-.0]+|[.0]*(?:[eE].*)?\z|\.", "")

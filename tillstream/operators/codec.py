@@ -76,8 +76,12 @@ def parse_fields(
     # are handed to a lambda so that they are computed once however often it uses them.
     parsed = F.col("_parsed")
     tokens = _from_json(json_tokens.mark_strings(payload), {STRING_MARK + name: StringType() for name in _READERS})
-    careful = F.transform(F.array(tokens), lambda read: as_struct(_careful_values(parsed, read, fields)))[0]
-    sale = F.when(_is_doubtful(parsed, fields), careful).otherwise(as_struct(_plain_values(parsed, fields)))
+    texts = {name: StringType() for name in fields if name not in _READERS}
+    rounded = json_tokens.may_be_rounded(F.concat_ws("\n", *[parsed[name] for name in texts]))
+    literals = F.when(rounded, _from_json(json_tokens.quote_numbers(payload), texts))
+    readings = F.array(F.struct(tokens.alias("tokens"), literals.alias("literals")))
+    careful = F.transform(readings, lambda read: as_struct(_careful_values(parsed, read, fields)))[0]
+    sale = F.when(_is_doubtful(parsed, fields) | rounded, careful).otherwise(as_struct(_plain_values(parsed, fields)))
     return flatten(messages.withColumn("_parsed", _from_json(payload, types)), sale, keep)
 
 
@@ -119,7 +123,8 @@ def _plain_values(parsed: Column, fields: Sequence[str]) -> dict[str, Column]:
     return values | {"defect": defect}
 
 
-def _careful_values(parsed: Column, tokens: Column, fields: Sequence[str]) -> dict[str, Column]:
+def _careful_values(parsed: Column, readings: Column, fields: Sequence[str]) -> dict[str, Column]:
+    tokens, literals = readings["tokens"], readings["literals"]
     # Any JSON value can be read as a token, so a flag here can only mean broken JSON.
     is_object = tokens[_FLAGGED].isNull()
     values = {name: parsed[name] for name in fields}
@@ -129,4 +134,6 @@ def _careful_values(parsed: Column, tokens: Column, fields: Sequence[str]) -> di
             token = tokens[STRING_MARK + name]
             values[name] = _READERS[name](token)
             defect = defect.when(token.isNotNull() & values[name].isNull(), "wrong_type")
+        else:
+            values[name] = json_tokens.unrounded(values[name], literals[name])
     return {name: F.when(is_object, value) for name, value in values.items()} | {"defect": defect}
