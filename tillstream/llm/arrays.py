@@ -48,6 +48,14 @@ def binary_rows(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return rows.cast(pa.binary())
 
 
+def binary_values(rows: pa.Array, dtype: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
+    """The values and lengths that were given to `binary_rows`."""
+    dtype, rows = np.dtype(dtype), rows.cast(pa.large_binary())
+    _, offsets, data = rows.buffers()
+    offsets = np.frombuffer(offsets, dtype=np.int64, count=rows.offset + len(rows) + 1)[rows.offset :]
+    return np.frombuffer(data[offsets[0] : offsets[-1]], dtype=dtype), np.diff(offsets) // dtype.itemsize
+
+
 def compress_integers(values: np.ndarray) -> bytes:
     """Non-negative integers, compressed byte plane by byte plane so that small ones cost little."""
     dtype = np.min_scalar_type(values.max(initial=0)).newbyteorder("<")

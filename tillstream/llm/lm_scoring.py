@@ -10,7 +10,6 @@ An n-gram leaves a block once however frequent it is, and hashes spread evenly,
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillstream.llm.arrays import compress_integers, decompress_integers, distinct_hashes, offsets_of
+from tillstream.llm.arrays import (
+    binary_rows,
+    binary_values,
+    compress_integers,
+    decompress_integers,
+    distinct_hashes,
+    offsets_of,
+)
 from tillstream.llm.backoff_automaton import END, BackoffAutomaton, Smoothing, TokenStream
 from tillstream.llm.words import split_words, text_batches
 from tillstream.session import scoped_settings
@@ -28,7 +34,12 @@ from tillstream.sources.workspace import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
-_SHARD_TOKENS = 2**21
+_SHARD_TOKENS = 2**20
+# The hashes are the bulk of all that moves, so each order's shuffle is released before the next begins.
+_COUNTING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 _SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -38,7 +49,7 @@ def score_documents(
     order: int = 3,
     additive: float = 0.1,
     interpolation: float = 30.0,
-    block_bytes: int = 6 * 2**20,
+    block_bytes: int = 3 * 2**20,
 ) -> DataFrame:
     """Score every document with a model of those for which the condition `training` holds.
 
@@ -60,16 +71,15 @@ def score_documents(
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = max(tasks, -(-tokens // _SHARD_TOKENS))
 
-    # The hashes are the bulk of all that moves, so each order's shuffle is released before the next begins.
-    with scoped_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with scoped_settings(spark, _COUNTING_SETTINGS):
         answers = [materialize(_count_ngrams(blocks, n, shards)) for n in range(1, order + 1)]
     vocabulary = answers[0].agg(F.sum("types")).first()[0] or 0
     smoothing = Smoothing(train_tokens, vocabulary, additive, interpolation)
 
     def score_block(block: pa.Table, answered: pa.Table) -> pa.Table:
         stream, answered = _stream(block, 0), answered.sort_by("shard")
-        parts = [answered["counts"].filter(pc.equal(answered["n"], n)).to_pylist() for n in range(1, order + 1)]
-        counts = [np.concatenate([decompress_integers(packed) for packed in part]) for part in parts]
+        parts = [answered["counts"].filter(pc.equal(answered["n"], n)) for n in range(1, order + 1)]
+        counts = [binary_values(part.combine_chunks(), "<i8")[0] for part in parts]
         automaton, lengths = BackoffAutomaton(stream, counts, smoothing), stream.text_lengths()
 
         def by_text(values: np.ndarray) -> np.ndarray:
@@ -136,35 +146,26 @@ def _count_ngrams(blocks: DataFrame, n: int, shards: int) -> DataFrame:
                 trained = np.repeat(batch["trained"][row].values.to_numpy(zero_copy_only=False), stream.text_lengths())
                 *_, (positions, keys) = stream.ngrams(n)
                 keys, _, index = distinct_hashes(keys)
-                counts = np.bincount(index[trained[positions]], minlength=len(keys))
-                owners = ((keys >> 32) * shards >> 32).view(np.int64)
-                firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-                parts = [slice(*ends) for ends in pairwise([*firsts, len(keys)])]
+                counts = np.bincount(index[trained[positions]], minlength=len(keys)).astype("<u4")
+                owners, sizes = np.unique(((keys >> 32) * shards >> 32).view(np.int64), return_counts=True)
                 yield pa.record_batch(
                     {
-                        "shard": owners[firsts],
-                        "block": pa.repeat(batch["block"][row], len(parts)),
-                        "gaps": [compress_integers(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
-                        "counts": [compress_integers(counts[part]) for part in parts],
+                        "shard": owners,
+                        "block": pa.repeat(batch["block"][row], len(owners)),
+                        "keys": binary_rows(keys, sizes),
+                        "counts": binary_rows(counts, sizes),
                     }
                 )
 
     def answer(asked: pa.Table) -> pa.Table:
-        keys = [np.cumsum(decompress_integers(gaps), dtype=np.uint64) for gaps in asked["gaps"].to_pylist()]
-        counts = np.concatenate([decompress_integers(packed) for packed in asked["counts"].to_pylist()])
-        _, _, index = distinct_hashes(np.concatenate(keys))
-        totals = np.bincount(index, counts).astype(np.int64)
-        parts = np.split(totals.take(index), np.cumsum([len(part) for part in keys[:-1]], dtype=int))
-        return pa.table(
-            {
-                "block": asked["block"],
-                "n": [n] * len(parts),
-                "shard": asked["shard"],
-                "counts": [compress_integers(part) for part in parts],
-                "types": [np.count_nonzero(totals)] + [0] * (len(parts) - 1),
-            }
-        )
+        keys, sizes = binary_values(asked["keys"].combine_chunks(), "<u8")
+        counts, _ = binary_values(asked["counts"].combine_chunks(), "<u4")
+        _, _, index = distinct_hashes(keys)
+        totals, types = np.bincount(index, counts).astype("<i8"), np.zeros(len(asked), dtype=np.int64)
+        types[0] = np.count_nonzero(totals)
+        replies = {"n": np.full(len(asked), n), "counts": binary_rows(totals.take(index), sizes), "types": types}
+        return pa.table({"block": asked["block"], "shard": asked["shard"], **replies})
 
     needed = blocks.select("block", "trained", "hashes", "tokens")
-    questions = needed.mapInArrow(ask, "shard long, block long, gaps binary, counts binary")
-    return questions.groupBy("shard").applyInArrow(answer, "block long, n long, shard long, counts binary, types long")
+    questions = needed.mapInArrow(ask, "shard long, block long, keys binary, counts binary")
+    return questions.groupBy("shard").applyInArrow(answer, "block long, shard long, n long, counts binary, types long")
