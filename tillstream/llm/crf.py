@@ -1,5 +1,6 @@
 """A linear-chain conditional random field (Lafferty, McCallum and Pereira, 2001) that labels words by language."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,6 +22,9 @@ _EPOCHS, _LEAST_STEPS = 3, 30
 # For feature weights and for transitions. A word has dozens of features but only one transition.
 _LEARNING_RATES = (0.1, 1.0)
 
+# Positions of words, and for each a column of the weights that applies to it.
+Features = tuple[np.ndarray, np.ndarray]
+
 
 class Spellings(NamedTuple):
     """The words of some texts, lower-cased and stripped of all but letters. Words without a letter are left out."""
@@ -55,8 +59,8 @@ class LanguageTagger:
 
     def posteriors(self, spellings: Spellings) -> np.ndarray:
         """For each word, the probability of each language given the word's whole text."""
-        owners, features = _features(spellings.distinct, self.lexicon, self.listed)
-        potentials = _potentials(self.weights, owners, features, len(spellings.distinct))
+        features = _features(spellings.distinct, self.lexicon, self.listed)
+        potentials = _potentials(self.weights, features, len(spellings.distinct))
         return forward_backward(potentials.take(spellings.index, axis=0), spellings.lengths, self.transitions)[0]
 
 
@@ -103,7 +107,7 @@ def fit_tagger(passages: pa.Array, labels: list[str], seed: int) -> LanguageTagg
     listed = counts >= _LEXICON_MIN_COUNT
     lexicon, listed = spellings.distinct.filter(listed.any(axis=1)), listed[listed.any(axis=1)]
 
-    owners, features = _features(spellings.distinct, lexicon, listed)
+    owners, features = map(np.concatenate, zip(*_features(spellings.distinct, lexicon, listed)))
     used, features = np.unique(features[np.argsort(owners, kind="stable")], return_inverse=True)
     feature_counts = np.bincount(owners)
     feature_starts = offsets_of(feature_counts)
@@ -115,7 +119,7 @@ def fit_tagger(passages: pa.Array, labels: list[str], seed: int) -> LanguageTagg
         owner = np.repeat(np.arange(len(words)), feature_counts[words])
         feature = features[spans(feature_starts[words], feature_counts[words])]
         sequence = np.arange(len(words)) // _SEQUENCE_WORDS
-        potentials = _potentials(weights, owner, feature, len(words))
+        potentials = _potentials(weights, [(owner, feature)], len(words))
         marginals, expected = forward_backward(potentials, np.bincount(sequence), transitions)
         by_feature = np.stack([np.bincount(feature, error[owner], len(used)) for error in (truth - marginals).T])
         followed = np.flatnonzero(np.diff(sequence) == 0)
@@ -140,8 +144,8 @@ def _spliced_batches(lengths: np.ndarray, random: np.random.Generator) -> list[n
     return batches
 
 
-def _features(words: pa.Array, lexicon: pa.Array, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a word's position and one of its character n-grams, prefixes, suffixes or word lists."""
+def _features(words: pa.Array, lexicon: pa.Array, listed: np.ndarray) -> Iterator[Features]:
+    """The word lists, prefixes, suffixes and character n-grams of the words, one kind at a time."""
     sizes = pc.utf8_length(words).to_numpy()
     letters = np.frombuffer("".join(words.to_numpy(zero_copy_only=False)).encode("utf-32-le"), dtype="<u4")
     offsets, owner = offsets_of(sizes), np.repeat(np.arange(len(words), dtype=np.int32), sizes)
@@ -151,20 +155,20 @@ def _features(words: pa.Array, lexicon: pa.Array, listed: np.ndarray) -> tuple[n
 
     entries = pc.index_in(words, lexicon)
     holders, lists = np.nonzero(listed[entries.drop_null().to_numpy()])
-    pairs = [(pc.indices_nonzero(entries.is_valid()).to_numpy().astype(int)[holders], 2**_FEATURE_BITS + lists)]
+    yield pc.indices_nonzero(entries.is_valid()).to_numpy().astype(int)[holders], 2**_FEATURE_BITS + lists
     grams = np.zeros(len(letters) + 1, dtype=np.uint64)
     for n in range(1, _LONGEST_AFFIX + 1):
         grams = (grams[:-1] + letters[n - 1 :]) * _MULTIPLIER
         long_enough = np.flatnonzero(sizes >= n)
-        pairs.append((long_enough, hashed(_PREFIX, grams[offsets[long_enough]])))
-        pairs.append((long_enough, hashed(_SUFFIX, grams[offsets[long_enough + 1] - n])))
+        yield long_enough, hashed(_PREFIX, grams[offsets[long_enough]])
+        yield long_enough, hashed(_SUFFIX, grams[offsets[long_enough + 1] - n])
         if n <= _LONGEST_NGRAM:
             within = owner[: len(grams)] == owner[n - 1 :]
-            pairs.append((owner[n - 1 :][within], hashed(_NGRAM, grams[within])))
-    owners, features = zip(*pairs)
-    return np.concatenate(owners), np.concatenate(features)
+            yield owner[n - 1 :][within], hashed(_NGRAM, grams[within])
 
 
-def _potentials(weights: np.ndarray, owners: np.ndarray, features: np.ndarray, words: int) -> np.ndarray:
-    scores = np.stack([np.bincount(owners, row.take(features), words) for row in weights], axis=1)
+def _potentials(weights: np.ndarray, features: Iterable[Features], words: int) -> np.ndarray:
+    scores = np.zeros((words, len(weights)))
+    for owners, columns in features:
+        scores += np.stack([np.bincount(owners, row.take(columns), words) for row in weights], axis=1)
     return np.exp(scores - scores.max(axis=1, keepdims=True)).astype(np.float32)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.arrays import offsets_of, slices_by_size
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 4 * 2**20
 
 
 def word_count(text: Column) -> Column:
@@ -21,9 +21,10 @@ def word_count(text: Column) -> Column:
 
 def text_batches(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Runs of whole texts of about `batch_bytes`, with the rows they came from. Nulls become empty."""
-    texts = texts.fill_null("")
-    for rows in slices_by_size(pc.binary_length(texts).to_numpy(), batch_bytes):
-        yield rows, texts[rows]
+    for rows in slices_by_size(pc.binary_length(texts).fill_null(0).to_numpy(), batch_bytes):
+        yield rows, texts[rows].fill_null("")
+    # Workers are reused, and would otherwise carry Arrow's spare memory into jobs that need it for numpy.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
