@@ -12,7 +12,7 @@ from tests.llm.support import assert_matches_sql, cosine, plan_of, with_clashing
 from tests.support import assert_same_rows, read_table, records, tuples
 from tillstream.llm import queries
 from tillstream.llm.exact_search import quantize, survivors, top_inner_products
-from tillstream.llm.prefix_forest import HASH_BITS, PrefixForest, hash_strings, nearest_neighbours
+from tillstream.llm.prefix_forest import HASH_BITS, PrefixForest, hash_strings, measure_recall, nearest_neighbours
 
 VECTOR = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 UNUSABLE = [(900, None), (910, [1, None]), (920, [math.nan, 1]), (930, [1, -math.inf]), (None, [1, 1])]
@@ -101,6 +101,13 @@ def test_recall_over_several_blocks_of_vectors_without_clusters(spark):
     assert recall(found, best_of_all(vectors, 100, cosine)) >= 0.9
 
 
+def test_the_recall_of_a_hasty_search_is_measured(spark):
+    vectors = {vec_id: vector for vec_id, vector in usable_vectors().items() if any(vector)}
+    table = vector_table(spark, [*usable_vectors().items(), *UNUSABLE])
+    found = nearest_neighbours(table, table, 5, trees=2, effort=0.1)
+    assert measure_recall(found, table, table, 5) == recall(records(found), best_of_all(vectors, 1, cosine)) < 0.9
+
+
 def test_recall_and_scores_of_the_approximate_query(spark, sample_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in read_table(sample_dir, "embeddings")}
     found, best = records(queries.approximate_neighbours(spark, sample_dir)), best_of_all(vectors, 50, cosine)

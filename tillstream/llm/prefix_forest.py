@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import spans
+from tillstream.llm.exact_search import top_inner_products
 from tillstream.llm.vector_blocks import Block, Vectors, search_in_blocks
 
 HASH_BITS = 48
@@ -22,7 +23,7 @@ def nearest_neighbours(
     vectors: DataFrame,
     k: int,
     trees: int = 128,
-    effort: float = 3.5,
+    effort: float = 1.7,
     seed: int = 0,
     block_rows: int = 16384,
 ) -> DataFrame:
@@ -30,15 +31,16 @@ def nearest_neighbours(
 
     The columns are `query_id`, `rank` (from 1), `vec_id` and `score`, the exact cosine in double
     precision; ties go to the smaller id. Every vector is indexed, in one forest per block. Among n
-    vectors, a query gathers at least `effort * n ** 0.75` candidates, an equal part from each block.
-    The default gives a recall above 0.9 even on vectors without any clusters; real embeddings need less.
+    vectors, a query gathers at least `effort * n ** (5 / 6)` candidates, an equal part from each block.
+    The default gives a recall above 0.9 on 64 dimensions without any clusters. Clustered embeddings need
+    less; `measure_recall` tells how much.
 
     Short vectors count as filled up with zeros. Rows take no part if their vector is zero, or if their
     id, vector or any component is null or not finite. Of rows that share an id, the vector that sorts
     first stands for all.
     """
     asking, indexed = (Vectors.of(side.where(F.exists("embedding", lambda x: x != 0))) for side in (queries, vectors))
-    share = effort * max(indexed.count, 1) ** -0.25
+    share = effort * max(indexed.count, 1) ** (-1 / 6)
 
     def search(asked: Block, searched: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         forest = PrefixForest(hash_strings(searched.matrix, trees, seed))
@@ -55,6 +57,22 @@ def nearest_neighbours(
     return search_in_blocks(asking, indexed, k, search, "double", block_rows)
 
 
+def measure_recall(found: DataFrame, queries: DataFrame, vectors: DataFrame, k: int) -> float | None:
+    """The share of the true `k` nearest of these `queries` that `found` lists; None if there are none.
+
+    This runs an exact search, so on a large corpus give it some of the queries only.
+    """
+
+    def directions(rows: DataFrame) -> DataFrame:
+        length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+        measured = rows.withColumn("length", length).where(F.col("length") > 0)
+        return measured.withColumn("embedding", F.transform("embedding", lambda x: F.try_divide(x, "length")))
+
+    listed = found.select("query_id", "vec_id", F.lit(1).alias("listed"))
+    nearest = top_inner_products(directions(queries), directions(vectors), k)
+    return nearest.join(listed, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("listed"))).first()[0]
+
+
 def hash_strings(matrix: np.ndarray, trees: int, seed: int) -> np.ndarray:
     """One row per tree with each vector's bits as an integer, led by the number of the tree."""
     directions = (matrix / _lengths(matrix)[:, None]).astype(np.float32)
