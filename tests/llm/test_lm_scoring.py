@@ -64,6 +64,12 @@ def test_odd_rows_in_many_blocks(spark, order):
     assert_scored_like(scores, PlainModel(training, order, 2.0), rows)
 
 
+def test_counts_that_go_through_relays_give_the_same_scores(spark):
+    rows = [document(n, prose(n % 9, 40, ("a", "b", "c"))) for n in range(24)]
+    scores = score_documents(corpus(spark, rows), F.col("doc_id") > 3, order=2, block_bytes=1, fan_in=5)
+    assert_scored_like(scores, PlainModel([row["text"] for row in rows[4:]], order=2), rows)
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     untrained = score_documents(corpus(spark, [document(1, "two words")]), F.lit(False), order=2)
     assert tuples(untrained, *FIGURES) == [(3, 0, 0, 0.0, 0.0)]

@@ -5,7 +5,8 @@ cut into blocks. Each block sends its distinct n-grams, with how often they occu
 texts, to the shard that owns their hash range, and gets the corpus-wide counts back. From those it
 builds the states and arcs that it can reach, and reads its texts through them.
 
-An n-gram leaves a block once however frequent it is, and hashes spread evenly, so nothing is hot.
+An n-gram leaves a block once however frequent it is, and no task hears from more than a bounded
+number of blocks, so nothing is hot.
 """
 
 from collections.abc import Iterator
@@ -19,15 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillstream.llm.arrays import (
-    binary_rows,
-    binary_values,
-    compress_integers,
-    decompress_integers,
-    distinct_hashes,
-    offsets_of,
-)
+from tillstream.llm.arrays import binary_values, compress_integers, decompress_integers, distinct_hashes, offsets_of
 from tillstream.llm.backoff_automaton import END, BackoffAutomaton, Smoothing, TokenStream
+from tillstream.llm.count_exchange import QUESTIONS, TOTAL_TYPE, answers_to, questions_of
 from tillstream.llm.words import split_words, text_batches
 from tillstream.session import scoped_settings
 from tillstream.sources.workspace import materialize
@@ -50,6 +45,7 @@ def score_documents(
     additive: float = 0.1,
     interpolation: float = 30.0,
     block_bytes: int = 3 * 2**20,
+    fan_in: int = 2**16,
 ) -> DataFrame:
     """Score every document with a model of those for which the condition `training` holds.
 
@@ -60,26 +56,33 @@ def score_documents(
     leans more on shorter histories. N-grams are told apart by 64-bit hashes.
 
     Repeated rows are counted and scored again. Without training rows, every token is the one unknown
-    word and both scores are 0.
+    word and both scores are 0. `block_bytes` and `fan_in`, the blocks whose counts meet in one place,
+    bound a task's memory and change no result.
     """
     if order < 1 or additive <= 0 or interpolation <= 0:
         raise ValueError("order, additive and interpolation must be positive")
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2")
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("trained"))
     blocks = materialize(_encode_blocks(texts, block_bytes))
-    tokens, train_tokens = (total or 0 for total in blocks.agg(F.sum("n_tokens"), F.sum("train_tokens")).first())
+    totals = blocks.agg(F.count("*"), F.sum("n_tokens"), F.sum("train_tokens")).first()
+    block_count, tokens, train_tokens = (total or 0 for total in totals)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = max(tasks, -(-tokens // _SHARD_TOKENS))
 
+    def count_ngrams(n: int) -> DataFrame:
+        return answers_to(_ngram_questions(blocks, n, shards), block_count, fan_in).withColumn("n", F.lit(n))
+
     with scoped_settings(spark, _COUNTING_SETTINGS):
-        answers = [materialize(_count_ngrams(blocks, n, shards)) for n in range(1, order + 1)]
+        answers = [materialize(count_ngrams(n)) for n in range(1, order + 1)]
     vocabulary = answers[0].agg(F.sum("types")).first()[0] or 0
     smoothing = Smoothing(train_tokens, vocabulary, additive, interpolation)
 
     def score_block(block: pa.Table, answered: pa.Table) -> pa.Table:
         stream, answered = _stream(block, 0), answered.sort_by("shard")
         parts = [answered["counts"].filter(pc.equal(answered["n"], n)) for n in range(1, order + 1)]
-        counts = [binary_values(part.combine_chunks(), "<i8")[0] for part in parts]
+        counts = [binary_values(part.combine_chunks(), TOTAL_TYPE)[0] for part in parts]
         automaton, lengths = BackoffAutomaton(stream, counts, smoothing), stream.text_lengths()
 
         def by_text(values: np.ndarray) -> np.ndarray:
@@ -133,11 +136,8 @@ def _stream(blocks: pa.Table | pa.RecordBatch, row: int) -> TokenStream:
     return TokenStream(decompress_integers(blocks["tokens"][row].as_py()), hashes)
 
 
-def _count_ngrams(blocks: DataFrame, n: int, shards: int) -> DataFrame:
-    """Per block and shard, the training `counts` of the block's distinct n-grams in that shard, by hash.
-
-    `types` adds up to the number of distinct n-grams in training.
-    """
+def _ngram_questions(blocks: DataFrame, n: int, shards: int) -> DataFrame:
+    """Each block's distinct n-grams, by hash, with their counts in its training texts."""
 
     def ask(batches: Batches) -> Batches:
         for batch in batches:
@@ -146,26 +146,7 @@ def _count_ngrams(blocks: DataFrame, n: int, shards: int) -> DataFrame:
                 trained = np.repeat(batch["trained"][row].values.to_numpy(zero_copy_only=False), stream.text_lengths())
                 *_, (positions, keys) = stream.ngrams(n)
                 keys, _, index = distinct_hashes(keys)
-                counts = np.bincount(index[trained[positions]], minlength=len(keys)).astype("<u4")
-                owners, sizes = np.unique(((keys >> 32) * shards >> 32).view(np.int64), return_counts=True)
-                yield pa.record_batch(
-                    {
-                        "shard": owners,
-                        "block": pa.repeat(batch["block"][row], len(owners)),
-                        "keys": binary_rows(keys, sizes),
-                        "counts": binary_rows(counts, sizes),
-                    }
-                )
-
-    def answer(asked: pa.Table) -> pa.Table:
-        keys, sizes = binary_values(asked["keys"].combine_chunks(), "<u8")
-        counts, _ = binary_values(asked["counts"].combine_chunks(), "<u4")
-        _, _, index = distinct_hashes(keys)
-        totals, types = np.bincount(index, counts).astype("<i8"), np.zeros(len(asked), dtype=np.int64)
-        types[0] = np.count_nonzero(totals)
-        replies = {"n": np.full(len(asked), n), "counts": binary_rows(totals.take(index), sizes), "types": types}
-        return pa.table({"block": asked["block"], "shard": asked["shard"], **replies})
-
-    needed = blocks.select("block", "trained", "hashes", "tokens")
-    questions = needed.mapInArrow(ask, "shard long, block long, keys binary, counts binary")
-    return questions.groupBy("shard").applyInArrow(answer, "block long, shard long, n long, counts binary, types long")
+                counts = np.bincount(index[trained[positions]], minlength=len(keys))
+                yield questions_of(batch["block"][row].as_py(), keys, counts, shards)
+
+    return blocks.select("block", "trained", "hashes", "tokens").mapInArrow(ask, QUESTIONS)
