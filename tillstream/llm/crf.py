@@ -76,18 +76,21 @@ def forward_backward(
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     starts = offsets_of(lengths)[np.argsort(-lengths, kind="stable")]
     order = starts[spans(0, running)] + np.repeat(np.arange(len(running)), running)
-    edges = offsets_of(running).tolist()
-    steps = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(edges, edges[1:], edges[2:])]
+    edges, positions = offsets_of(running), range(1, len(running))
+
+    def step_to(position: int) -> tuple[slice, slice]:
+        earlier, start, end = edges[position - 1 : position + 2].tolist()
+        return slice(earlier, earlier + end - start), slice(start, end)
 
     evidence, ones = potentials.take(order, axis=0), np.ones((len(moves), 1), dtype=moves.dtype)
     forward, backward = evidence / (evidence @ ones), np.ones_like(evidence)
-    for before, now in steps:
+    for before, now in map(step_to, positions):
         reached = (forward[before] @ moves) * evidence[now]
         scale = reached @ ones
         forward[now] = reached / scale
         evidence[now] /= scale
     expected = np.zeros_like(moves)
-    for before, now in reversed(steps):
+    for before, now in map(step_to, reversed(positions)):
         ahead = evidence[now] * backward[now]
         backward[before] = ahead @ moves.T
         expected += forward[before].T @ ahead
