@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from datetime import timedelta
+from itertools import islice
 from operator import add
 
 import pandas as pd
@@ -23,6 +24,7 @@ _MEASURES = {
     "units": ("units", "sum"),
     "quantities": ("productQuantity", "count"),
 }
+_BATCHES_PER_RUN = 100
 
 
 def customer_sessions(messages: DataFrame, folder: str, gap: timedelta = timedelta(minutes=30)) -> LiveTable:
@@ -52,14 +54,15 @@ def customer_sessions(messages: DataFrame, folder: str, gap: timedelta = timedel
 
 
 def _pieces(sales: DataFrame, gap: timedelta) -> DataFrame:
-    """Each task's sales as one `piece` per customer and slot as long as the gap, which always share a session.
+    """Runs of sales as one `piece` per customer and slot as long as the gap, which always share a session.
 
     A stream can have no second aggregate, so this is what shrinks a busy customer before the shuffle.
+    A task holds one run at a time, however much of the micro-batch its partition has.
     """
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if task_rows := list(batches):
-            slots = pa.Table.from_batches(task_rows).group_by(["customerId", "slot"], use_threads=False)
+        while run := list(islice(batches, _BATCHES_PER_RUN)):
+            slots = pa.Table.from_batches(run).group_by(["customerId", "slot"], use_threads=False)
             totals = slots.aggregate(list(_MEASURES.values()))
             columns = {name: totals["_".join(measure)] for name, measure in _MEASURES.items()}
             yield from pa.table({"customerId": totals["customerId"], **columns}).to_batches()
