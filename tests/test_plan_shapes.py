@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, tuples
+from tests.support import executed_plans, frame, tuples
 from tillstream.functions.offsets import by_partition
 from tillstream.operators.codec import parse_sales
 from tillstream.operators.graphs import large_star, small_star
@@ -50,6 +50,13 @@ def test_jobs_on_positions_never_read_payloads(spark, tiny_dir, plan_of, name):
     assert "value:binary" not in plan_of(named_queries()[name](spark, tiny_dir))
 
 
+def test_the_revenue_bridge_reads_the_stored_amounts_once(spark, tiny_dir):
+    with executed_plans(spark) as plans:
+        named_queries()["revenue_bridge"](spark, tiny_dir).collect()
+    on_the_store = [plan for plan in plans if "stored_transactions" in plan]
+    assert sorted("productPrice" in plan for plan in on_the_store) == [False, True]
+
+
 def test_a_top_list_is_cut_before_its_shuffle(spark, tiny_dir, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(named_queries()["top_k_revenue"](spark, tiny_dir)))
 

@@ -20,6 +20,7 @@ from tillstream.sources.workspace import materialize
 
 _SAME_GOODS = ["customerId", "productId", "currency"]
 _SAME_PURCHASE = [*_SAME_GOODS, "productPrice", "productQuantity"]
+_CHARGE = [*_SAME_PURCHASE, "transactionDate", "transactionId"]
 _REPEAT_PERIOD = timedelta(seconds=60)
 
 
@@ -28,17 +29,15 @@ def double_charges(documents: DataFrame, within: timedelta = _REPEAT_PERIOD, kee
 
     Each row starts with the columns `keep` of the repeating document.
     """
-    return _repeats(with_copies(documents), within, keep)
+    return _repeats(_marked_latest(documents), within, keep)
 
 
 def _repeats(documents: DataFrame, within: timedelta, keep: Sequence[str]) -> DataFrame:
-    """`double_charges` among documents that `with_copies` has marked."""
-    is_latest = F.col("_id") == F.col("kept_id")
-    fields = [*_SAME_PURCHASE, "transactionDate", "transactionId"]
-    purchases = documents.where(is_latest & (F.col("productQuantity") > 0)).dropna(subset=fields)
+    """`double_charges` among documents that have the mark `is_latest`."""
+    purchases = documents.where(F.col("is_latest") & (F.col("productQuantity") > 0)).dropna(subset=_CHARGE)
     # Few purchases ever recur, and counting a hash of each rules out the rest before anything is sorted.
     fingerprint = F.xxhash64(*_SAME_PURCHASE).alias("fingerprint")
-    purchases = purchases.select(*keep, *fields, fingerprint)
+    purchases = purchases.select(*dict.fromkeys([*keep, *_CHARGE]), fingerprint)
     recurring = purchases.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     suspects = materialize(look_up(purchases, recurring, ["fingerprint"], "inner"))
     return (
@@ -88,17 +87,16 @@ def revenue_bridge(documents: DataFrame) -> DataFrame:
     `stored_revenue` less `superseded` documents, `double_charged` purchases and `refunded` returns
     is exactly `net_revenue`. Null is a currency and a month of its own.
     """
-    marked = with_copies(documents)
-    charged_twice = _repeats(marked, _REPEAT_PERIOD, ["_id"]).select("_id", F.lit(True).alias("charged_twice"))
-    kind = (
-        F.when(F.col("_id") != F.col("kept_id"), "superseded")
-        .when(F.col("charged_twice"), "double_charged")
-        .when(F.col("productQuantity") < 0, "return")
-        .otherwise("sale")
-    )
+    # The store is joined to its copies once, and the later steps read only this narrow table.
+    ledger = materialize(_marked_latest(documents).where(has_revenue()).select(*_CHARGE, "is_latest"))
+    kind = F.when(~F.col("is_latest"), "superseded").when(F.col("productQuantity") < 0, "return").otherwise("purchase")
+    amounts = ["currency", "productPrice", "productQuantity"]
+    entries = ledger.select(*amounts, "transactionDate", kind.alias("kind"))
+    # A double charge is entered a second time, to be taken off the purchases, which spares a join.
+    repeats = _repeats(ledger, _REPEAT_PERIOD, amounts).select(*amounts, "transactionDate", F.lit("double_charged"))
     totals = (
-        with_sale_month(look_up(marked.where(has_revenue()), charged_twice, ["_id"]))
-        .groupBy("currency", "sale_month", kind.alias("kind"))
+        with_sale_month(entries.union(repeats))
+        .groupBy("currency", "sale_month", "kind")
         .agg(F.sum(revenue_cents()).alias("cents"))
     )
 
@@ -106,13 +104,17 @@ def revenue_bridge(documents: DataFrame) -> DataFrame:
         return F.sum(F.when(F.col("kind").isin(*kinds), F.col("cents")).otherwise(0))
 
     return totals.groupBy("currency", "sale_month").agg(
-        to_amount(F.sum("cents")).alias("stored_revenue"),
+        to_amount(cents_of("superseded", "purchase", "return")).alias("stored_revenue"),
         to_amount(cents_of("superseded")).alias("superseded"),
         to_amount(cents_of("double_charged")).alias("double_charged"),
         to_amount(-cents_of("return")).alias("refunded"),
-        to_amount(cents_of("sale", "return")).alias("net_revenue"),
+        to_amount(cents_of("purchase", "return") - cents_of("double_charged")).alias("net_revenue"),
     )
 
 
+def _marked_latest(documents: DataFrame) -> DataFrame:
+    return with_copies(documents).withColumn("is_latest", F.col("_id") == F.col("kept_id"))
+
+
 def _since_previous() -> Column:
     return micros_between("previous.transactionDate", "transactionDate")
