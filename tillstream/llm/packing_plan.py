@@ -14,24 +14,41 @@ import numpy as np
 Pattern = tuple[int, ...]
 
 _NOTHING = 1e-6
+_TOLERANCES = (0.01, *[0.002] * 7)
+_CLOSE_ENOUGH = 1e-4
+_HIGHEST_OVERHEAD, _CORRECTION_RATE = 1.25, 0.15
 
 
-def plan_packing(demand: np.ndarray) -> dict[Pattern, int]:
-    """Patterns that hold exactly `demand[n]` pieces of each length n. The last index is the capacity."""
-    return _best_fit(*_rounded(solve_relaxation(demand), demand))
+def plan_packing(demand: np.ndarray) -> Counter[Pattern]:
+    """Patterns that hold exactly `demand[n]` pieces of each length n. The last index is the capacity.
+
+    Unless a plan has next to no padding, the program is solved again with higher prices for the
+    lengths that were left to fill sequences badly. Of a few such attempts the shortest plan wins.
+    """
+    enough = math.ceil(demand @ np.linspace(0, 1, len(demand)) * (1 + _CLOSE_ENOUGH))
+    plans, markups = [], np.ones(len(demand))
+    for tolerance in _TOLERANCES:
+        fractional = solve_relaxation(demand, markups, tolerance)
+        plans.append(_best_fit(*_rounded(fractional, demand)))
+        if plans[-1].total() <= enough:
+            break
+        markups *= _overheads(fractional, demand) ** _CORRECTION_RATE
+    return min(plans, key=Counter.total)
 
 
-def solve_relaxation(demand: np.ndarray, tolerance: float = 0.01, step: float = 0.25) -> dict[Pattern, float]:
+def solve_relaxation(
+    demand: np.ndarray, markups: np.ndarray | float = 1.0, tolerance: float = 0.01, step: float = 0.25
+) -> dict[Pattern, float]:
     """A fractional cover of `demand` by multiplicative weights, in phases as in Fleischer (2000).
 
-    Every length has a price, at first the length itself. A phase prices patterns by knapsack and buys
-    those within `tolerance` of the best. A purchase covers at most the share `step` of any length's
+    Every length has a price, at first itself times its markup. A phase prices patterns by knapsack and
+    buys those within `tolerance` of the best. A purchase covers at most the share `step` of any length's
     demand, and lowers the prices of its lengths in proportion, so that neglected lengths come first.
     Each purchase takes a full step or the last one for some length, which bounds the number of patterns.
     """
     capacity = len(demand) - 1
     uncovered, allowance = demand.astype(float).tolist(), (step * demand).tolist()
-    prices = np.where(demand > 0, np.arange(capacity + 1.0), -np.inf)
+    prices = np.where(demand > 0, np.arange(capacity + 1) * markups, -np.inf)
     bought: Counter[Pattern] = Counter()
     bar = math.inf
     while (open_lengths := np.flatnonzero(prices > 0)).size:
@@ -79,6 +96,14 @@ def _pattern_worth(bar: float, longest: int, prices: np.ndarray, best: np.ndarra
     return tuple(pattern) if lacking <= 0 else None
 
 
+def _overheads(fractional: dict[Pattern, float], demand: np.ndarray) -> np.ndarray:
+    """For each length, the room that its pieces take per token once a sequence's padding is shared among them."""
+    capacity, taken = len(demand) - 1, np.zeros(len(demand))
+    for pattern, amount in fractional.items():
+        np.add.at(taken, list(pattern), amount * capacity / sum(pattern))
+    return np.clip(taken / np.maximum(demand, 1), 1, _HIGHEST_OVERHEAD)
+
+
 def _rounded(fractional: dict[Pattern, float], demand: np.ndarray) -> tuple[Counter[Pattern], list[int]]:
     """Round to the nearest whole number of sequences, as far as the pieces last. Also gives the demand left over."""
     whole: Counter[Pattern] = Counter()
@@ -94,7 +119,7 @@ def _rounded(fractional: dict[Pattern, float], demand: np.ndarray) -> tuple[Coun
     return +whole, left_over
 
 
-def _best_fit(whole: dict[Pattern, int], left_over: list[int]) -> dict[Pattern, int]:
+def _best_fit(whole: dict[Pattern, int], left_over: list[int]) -> Counter[Pattern]:
     """Put the pieces that rounding left over, longest first, into the tightest gaps or else new sequences."""
     capacity = len(left_over) - 1
     groups = sorted((capacity - sum(pattern), pattern, count) for pattern, count in whole.items())
