@@ -27,7 +27,7 @@ from tests.support import (
 from tillstream.batch.backfill import backfill
 from tillstream.batch.compaction import compact_by_sale_time, with_data_file
 from tillstream.batch.current import CurrentSales
-from tillstream.batch.publish import publish, publish_with_receipts
+from tillstream.batch.publish import publish, publish_once, publish_with_receipts
 from tillstream.batch.rollup import DailyRollup
 from tillstream.operators.cleaning import split_copies
 from tillstream.operators.delivery import audit_receipts
@@ -144,6 +144,32 @@ def test_the_flow_does_not_publish_again_after_a_crash(spark, tiny_dir, tmp_path
         assert_matches_statement(report, tiny_dir, "publishing/publish_ingest_report")
 
 
+@pytest.mark.parametrize("delivered", [0, 2, 4])
+def test_a_publish_that_broke_off_sends_just_the_rest(spark, tmp_path, monkeypatch, delivered):
+    rows = [sale(), sale(transactionId=None), sale(), sale(transactionId="t2")]
+    sales, topic, send = frame(spark, rows, TRANSACTION), FolderTopic(f"{tmp_path}/topic"), FolderTopic.send
+
+    def break_off(topic, messages):
+        if delivered:
+            send(topic, messages.limit(delivered))
+        raise ConnectionError
+
+    # Under another folder the same sales are another publish, which must not count the first one's messages.
+    for folder in (f"{tmp_path}/first", f"{tmp_path}/second"):
+        with monkeypatch.context() as crashing, pytest.raises(ConnectionError):
+            crashing.setattr(FolderTopic, "send", break_off)
+            publish_once(sales, topic, folder)
+        publish_once(sales, topic, folder)
+    assert Counter(tuples(topic.read(spark), F.col("key").cast("string"))) == {("t1",): 4, ("t2",): 2, (None,): 2}
+
+
+def test_a_publish_does_not_adopt_the_files_of_a_killed_one(spark, tmp_path):
+    (tmp_path / "topic/_temporary/0").mkdir(parents=True)
+    deliver(tmp_path / "topic/_temporary/0/task_202407010000_0001_m_000000", [message(0, payload())])
+    topic = FolderTopic(f"{tmp_path}/topic")
+    assert publish(frame(spark, [sale()], TRANSACTION), topic) == topic.read(spark).count() == 1
+
+
 def test_every_pending_sale_gets_a_receipt_for_its_own_position(spark, awkward_dir):
     logged = records(publishing.publish_delivery_log(spark, awkward_dir))
     fields = itemgetter("transactionId", "productId", "transactionDate")

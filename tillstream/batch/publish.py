@@ -1,5 +1,7 @@
 """Publishing sales to the topic, alone or as the first stage of the whole flow."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,24 @@ def publish(transactions: DataFrame, topic: Topic) -> int:
     return topic.send(encode_messages(transactions)).count
 
 
+def publish_once(transactions: DataFrame, topic: Topic, folder: str) -> None:
+    """Like `publish`, but safe to repeat with the same `folder`, in which its start and its end are recorded.
+
+    After a crash between the two, the messages that the topic has gained since the start are taken
+    off, each as often as it arrived. Only the rest is sent, in no set order.
+    """
+    spark, begun, finished = transactions.sparkSession, f"{folder}/publishing", f"{folder}/published"
+    if files.exists(spark, finished):
+        return
+    messages = encode_messages(transactions)
+    if start := files.read_text(spark, begun):
+        messages = messages.exceptAll(topic.read_since(spark, datetime.fromisoformat(start)).select("key", "value"))
+    else:
+        files.create_text(spark, begun, datetime.now(UTC).isoformat())
+    topic.send(messages)
+    files.create_text(spark, finished, datetime.now(UTC).isoformat())
+
+
 def publish_with_receipts(transactions: DataFrame, topic: FolderTopic, log: Store) -> int:
     """Like `publish`, and append a receipt for every message to `log`.
 
@@ -47,11 +67,10 @@ def publish_with_receipts(transactions: DataFrame, topic: FolderTopic, log: Stor
 def publish_ingest_and_report(transactions: DataFrame, topic: Topic, store: Store, checkpoint: str) -> DataFrame:
     """Publish sales, ingest the topic into the store, and report the store's revenue per currency and category.
 
-    The finished publish is recorded with the checkpoint, so a rerun under it does not publish again.
+    A rerun under the same checkpoint publishes no sale again, wherever the earlier run broke off.
     """
-    spark, published = transactions.sparkSession, f"{checkpoint}/published"
-    if not files.exists(spark, published):
-        files.create_text(spark, published, str(publish(transactions, topic)))
+    spark = transactions.sparkSession
+    publish_once(transactions, topic, checkpoint)
     finish(start_ingest(topic.stream(spark), store, checkpoint))
     return revenue_by(store.read(spark, SALE), "productCategory")
 

@@ -1,6 +1,8 @@
 """Streaming from and appending to plain folders, with guards against losing rows silently."""
 
-from pyspark.sql import DataFrame, SparkSession
+import secrets
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -47,6 +49,15 @@ def folder_sink(rows: DataFrame, path: str, file_format: str, checkpoint: str) -
     return rows.writeStream.format(file_format).outputMode("append").option("path", path)
 
 
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A batch writer that adds `rows` to a folder, and nothing else.
+
+    Hadoop gathers a job's finished files under its attempt number, which Spark leaves at 0. A plain
+    append would therefore also commit whatever an earlier, killed one had left there.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+
+
 def refuse_stream_output(spark: SparkSession, path: str) -> None:
     """Fail if a stream writes to `path`, because readers would never see files that a batch adds."""
     if files.exists(spark, f"{path}/{_SINK_LOG}"):

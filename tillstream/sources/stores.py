@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillstream.functions.times import WIRE_TIME_OPTIONS
-from tillstream.sources.folders import folder_sink, refuse_stream_output
+from tillstream.sources.folders import appender, folder_sink, refuse_stream_output
 
 CONNECTOR = "mongodb"
 
@@ -67,8 +67,8 @@ class FolderStore:
     def append(self, rows: DataFrame) -> None:
         """Add a batch of rows."""
         refuse_stream_output(rows.sparkSession, self.path)
-        writer = rows.write.format(self.file_format).options(**self._options())
-        writer.partitionBy(*self.partition_by).mode("append").save(self.path)
+        writer = appender(rows).format(self.file_format).options(**self._options())
+        writer.partitionBy(*self.partition_by).save(self.path)
 
     def sink(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that appends a stream exactly once for as long as its checkpoint lives."""

@@ -14,7 +14,7 @@ from tillstream.functions.times import as_utc, floor_div
 from tillstream.operators.ordered import in_counter_blocks, with_sums_before
 from tillstream.schema import DEFAULT_TOPIC, MESSAGE
 from tillstream.sources import files
-from tillstream.sources.folders import folder_sink, refuse_stream_output, stream_parquet
+from tillstream.sources.folders import appender, folder_sink, refuse_stream_output, stream_parquet
 from tillstream.sources.workspace import materialize
 
 CONNECTOR = "kafka"
@@ -75,6 +75,10 @@ class KafkaTopic:
         """The retained messages, as a batch."""
         return spark.read.format(CONNECTOR).options(**self.read_options()).load()
 
+    def read_since(self, spark: SparkSession, moment: datetime) -> DataFrame:
+        """The messages published at or after `moment` by their senders' clocks, as a batch."""
+        return self.published_since(moment).read(spark)
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The retained messages and then new ones, in micro-batches sized to the cluster unless limited."""
         intake = _MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
@@ -110,6 +114,12 @@ class FolderTopic:
         """The archived messages, as a batch."""
         return spark.read.schema(MESSAGE).parquet(self.path)
 
+    def read_since(self, spark: SparkSession, moment: datetime) -> DataFrame:
+        """The messages published at or after `moment`, as a batch; none if nothing was ever sent."""
+        if not files.exists(spark, self.path):
+            return spark.createDataFrame([], MESSAGE)
+        return self.read(spark).where(F.col("timestamp") >= as_utc(moment))
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The archived messages and then those of new files, as a stream."""
         return stream_parquet(spark, self.path, MESSAGE, self.files_per_batch)
@@ -126,7 +136,7 @@ class FolderTopic:
         offset = F.lit(self._next_offsets(spark))[F.col("partition")] + F.col("sent_before")
         addressed = self._addressed(numbered, F.col("partition"), offset).select(*MESSAGE.fieldNames())
         written = Observation()
-        addressed.observe(written, F.count("*").alias("messages")).write.mode("append").parquet(self.path)
+        appender(addressed.observe(written, F.count("*").alias("messages"))).parquet(self.path)
         return Delivery(written.get["messages"], addressed)
 
     def sink(self, messages: DataFrame, checkpoint: str, sequence: str) -> DataStreamWriter:
