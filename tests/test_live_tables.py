@@ -1,5 +1,6 @@
 """Stateful streams end with the same table whatever the arrival order, batch boundaries and restarts."""
 
+import json
 import random
 import re
 from pathlib import Path
@@ -179,6 +180,12 @@ def test_the_burst_of_a_busy_customer_is_kept_in_parts_and_counted_whole(spark,
     assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() == 4 * 16
 
 
+def test_busy_customers_are_found_without_being_named(after_sales, tmp_path):
+    customers = ["ann"] * 60 + ["bob"] * 3 + [None] * 200 + [f"c{n}" for n in range(137)]
+    after_sales(live.stream_velocity_alerts, *[{"customerId": customer} for customer in customers])
+    assert json.loads(next(tmp_path.rglob("busy.json")).read_text()) == ["ann", "bob", "guest_checkout"]
+
+
 def test_usual_prices_survive_a_restart_on_a_grown_store(after_sales, tmp_path):
     for prices in ([10.0], [90.0, 90.0]):
         deliver(tmp_path / "stored_transactions.parquet", with_ids([sale(productPrice=p) for p in prices]), DOCUMENT)

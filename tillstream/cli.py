@@ -108,14 +108,16 @@ def _deduplicate(spark: SparkSession, args: Arguments) -> None:
 
 def _live(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a result table up to date from the topic, until stopped."""
-    inputs = [_topic(args.source, args).stream(spark)]
+    inputs, options = [_topic(args.source, args).stream(spark)], {}
     if args.table in ("price_checks", "receipt_matches") and not args.against:
         raise ValueError(f"{args.table} needs --against")
     if args.table == "price_checks":
         inputs.append(_store(args.against, args.format).read(spark, TRANSACTION))
     if args.table == "receipt_matches":
         inputs.append(stream_parquet(spark, args.against, RECEIPT))
-    live = _LIVE_TABLES[args.table](*inputs, args.target)
+    if args.table == "velocity_alerts" and args.against:
+        options["history"] = _store(args.against, args.format).read(spark, TRANSACTION)
+    live = _LIVE_TABLES[args.table](*inputs, args.target, **options)
     finish(live.start(not args.once))
     return live.table.read()
 
@@ -237,7 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     live = {
         "table": {"choices": list(_LIVE_TABLES)},
-        "--against": {"help": "the stored sales for price_checks, or the receipts for receipt_matches"},
+        "--against": {"help": "stored sales for price_checks and velocity_alerts, or receipts for receipt_matches"},
     }
     parameters = {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "fills the marker :NAME"}
     table = {"--target": required(str, "the table's folder")}

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.sources.dataset import message_stream, receipt_stream, stored_transactions
+from tillstream.operators.codec import parse_fields
+from tillstream.sources.dataset import message_stream, receipt_stream, stored_transactions, topic_messages
 from tillstream.sources.workspace import OutputFolder
 from tillstream.streaming import aggregates
 from tillstream.streaming.prices import price_checks
@@ -38,7 +39,8 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str, output: str | N
 def stream_velocity_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Alerts on customers with five or more sales within ten minutes."""
     folder = OutputFolder(spark, output).path("velocity_alerts")
-    return velocity_alerts(message_stream(spark, data_dir), folder).refresh()
+    retained = parse_fields(topic_messages(spark, data_dir), ["customerId"])
+    return velocity_alerts(message_stream(spark, data_dir), folder, history=retained).refresh()
 
 
 def stream_receipt_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

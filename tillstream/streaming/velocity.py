@@ -24,6 +24,7 @@ def velocity_alerts(
     min_sales: int = 5,
     within: timedelta = timedelta(minutes=10),
     busy_customers: Sequence[str] = SHARED_ACCOUNTS,
+    history: DataFrame | None = None,
 ) -> LiveTable:
     """The moments at which a customer had made `min_sales` distinct sales in the period `within`.
 
@@ -31,10 +32,15 @@ def velocity_alerts(
     A micro-batch gets back just the slots that it touches and recounts those, however late a sale is and
     however long the history. Counts never fall, so no alert is withdrawn.
 
-    The slots of `busy_customers` are cut into parts that different tasks keep and count, and a sale
-    wakes all parts of its slots. That changes no result. The names given at the first start are kept.
+    A busy customer's slots are cut into parts that different tasks keep and count, and a sale wakes all
+    parts of its slots. That changes no result. Busy are the `busy_customers` and whoever made over a
+    hundredth of the sales in `history`. The list is drawn up at the first start, and kept.
     """
-    busy = json.loads(files.first_text(messages.sparkSession, f"{folder}/busy.json", json.dumps(list(busy_customers))))
+    spark, busy_list = messages.sparkSession, f"{folder}/busy.json"
+    if not files.exists(spark, busy_list):
+        measured = [] if history is None else busiest_customers(history)
+        files.create_text(spark, busy_list, json.dumps(sorted({*busy_customers, *measured})))
+    busy = json.loads(files.read_text(spark, busy_list))
     parts, slot = F.when(F.col("customerId").isin(busy), _BUSY_PARTS).otherwise(1), time_slot("transactionDate", within)
     belongs = F.col("part") == floor_div(_phase(F.col("transactionDate"), within) * parts, micros(within))
     touched = (
@@ -52,6 +58,14 @@ def velocity_alerts(
     return LiveTable(touched, folder, ["customerId", "alert_time"], revise)
 
 
+def busiest_customers(sales: DataFrame, one_in: int = 100) -> list[str]:
+    """The customers who made more than one in `one_in` of the sales that name one, and so fewer than that many."""
+    counts = sales.where(F.col("customerId").isNotNull()).rollup("customerId").count()
+    leading = dict(counts.orderBy(F.desc("count"), "customerId").take(one_in))
+    total = leading.pop(None, 0)
+    return [customer for customer, count in leading.items() if count * one_in > total]
+
+
 def _recent_sales(parts: DataFrame, within: timedelta) -> DataFrame:
     """For each sale at `alert_time` in the slots that these parts make up, the sales in the period that ends there.
 
