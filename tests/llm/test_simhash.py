@@ -91,6 +91,18 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
 
 
+def test_a_copy_goes_even_if_another_row_with_its_id_stays(spark):
+    original, other = prose("original", 200), prose("other", 200)
+    rows = [document(1, original), document(2, original), document(2, other), document(2, other)]
+    assert tuples(drop_near_duplicates(corpus(spark, rows)), "doc_id", "text") == [(1, original), (2, other)]
+
+
+def test_texts_are_not_grouped_when_no_id_repeats(spark):
+    kept = drop_near_duplicates(corpus(spark, copies_and_others()))
+    assert "Aggregate" not in plan_of(kept)
+    assert kept.count() == 31
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(corpus(spark, [])).isEmpty()
 

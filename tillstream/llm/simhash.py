@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 
 from tillstream.llm.arrays import offsets_of, spans
 from tillstream.llm.hamming_index import spanning_links
+from tillstream.llm.rows import nest, unnest
 from tillstream.llm.words import split_words, text_batches
 from tillstream.operators.graphs import connected_components
 from tillstream.operators.joins import look_up
@@ -58,12 +59,23 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The document with the least id of each group, with all its columns.
 
-    A row that repeats its id and text stays once. Rows without an id cannot stand for a group and go.
+    Texts meet only the ids of copies and shared ids, so they are not shuffled while those are few enough
+    to broadcast. Rows that share an id are each judged by their own text, and one that repeats both
+    stays once. Rows without an id cannot stand for a group and go.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = look_up(docs, keepers, ["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.select(docs["*"])
+    leads = F.col("doc_id") == F.col("component_id")
+    uses = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or(leads).alias("leads"))
+    set_aside = materialize(uses.where(~F.col("leads") | (F.col("rows") > 1)).drop("rows"))
+    sole = docs.where(F.col("doc_id").isNotNull()).join(set_aside, "doc_id", "left_anti").select(docs["*"])
+
+    shared_ids = set_aside.where("leads")
+    if shared_ids.isEmpty():
+        return sole
+    sharing = look_up(docs, shared_ids, ["doc_id"], "left_semi").select(docs["*"]).dropDuplicates(["doc_id", "text"])
+    identity = {"doc_id": F.col("doc_id"), "fingerprint": simhash(F.col("text"), shingle_words)}
+    leaders = groups.where(leads).select(*identity).distinct()
+    return sole.union(unnest(look_up(nest(sharing, **identity), leaders, list(identity), "left_semi")))
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
