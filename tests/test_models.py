@@ -20,6 +20,7 @@ from tillstream.models.segments import FEATURES, SegmentModel, customer_activity
 from tillstream.plans.predictions import queries as predictions
 from tillstream.plans.predictions.queries import AS_OF, CUTOFF
 from tillstream.plans.upkeep.queries import store_deduplicate
+from tillstream.session import scoped_settings
 from tillstream.sources.dataset import stored_transactions
 from tillstream.sources.versioned import VersionedTable
 
@@ -266,6 +267,26 @@ def test_planted_anomalies_get_the_top_scores_and_the_right_reason(spark):
     assert (scored[-1]["anomaly_score"], scored[-1]["main_reason"]) == (0, None)
 
 
+def test_anomaly_scores_are_the_same_whether_or_not_a_customer_fits_in_one_task(spark):
+    choose = random.Random(4).choice
+    values = {
+        "customerId": [None, *["busy"] * 8, *"abcdefgh"],
+        "productId": [None, "product1", "product2", "product3"],
+        "productCategory": [None, "home", "sports"],
+        "productPrice": [None, math.nan, -5.0, 20.0, 700.0],
+        "currency": [None, "USD", "GBP"],
+        "transactionDate": [None, at(), at(hours=6)],
+        "paymentMethod": [None, "credit_card", "debit_card"],
+    }
+    sales = documents(spark, [sale(**{field: choose(values[field]) for field in values}) for _ in range(400)])
+    columns = ["_id", *(f"{aspect}_score" for aspect in ASPECTS)]
+    spread = tuples(anomaly_scores(sales), *columns)
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        gathered = tuples(anomaly_scores(sales), *columns)
+    assert [row[:1] for row in spread] == [row[:1] for row in gathered] == tuples(sales, "_id")
+    assert [row[1:] for row in spread] == [pytest.approx(row[1:], abs=1e-9) for row in gathered]
+
+
 def test_every_odd_sale_gets_a_finite_anomaly_score(spark, awkward_dir):
     scores = tuples(predictions.transaction_anomaly_scores(spark, awkward_dir), "_id", "anomaly_score")
     assert [row[:1] for row in scores] == tuples(store_deduplicate(spark, awkward_dir), "_id")

@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plans, frame, tuples
+from tests.support import documents, executed_plans, frame, sale, tuples
 from tillstream.functions.offsets import by_partition
+from tillstream.models.anomalies import anomaly_scores
+from tillstream.operators.cleaning import with_copies
 from tillstream.operators.codec import parse_sales
 from tillstream.operators.graphs import large_star, small_star
 from tillstream.operators.joins import look_up
@@ -83,6 +85,14 @@ def test_a_hot_key_is_split_when_the_summary_is_too_large_to_broadcast(spark, pl
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("step", [with_copies, anomaly_scores])
+def test_sales_are_shuffled_once_when_their_keys_are_too_many_to_broadcast(spark, plan_of, step):
+    sales = documents(spark, [sale(transactionId=f"t{n // 2}", customerId=f"c{n // 2}") for n in range(10_000)])
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        plan = plan_of(step(sales))
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
 def test_each_partition_gets_its_own_condition(spark):
     positions = [(topic, partition, offset) for topic in "abc" for partition in range(-1, 9) for offset in range(9)]
     starts = {("a", 0): 3, ("a", 1): 5, ("a", 4): 8, ("a", 7): 1, ("b", 2): 2}

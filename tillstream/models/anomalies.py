@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.money import revenue
 from tillstream.functions.times import DAY, time_slot
-from tillstream.operators.joins import look_up
+from tillstream.operators.joins import look_up, with_totals
 from tillstream.sources.workspace import materialize
 
 ASPECTS = ("amount", "time", "product", "payment")
 
 # The columns in which a customer chooses among a few values.
 _CHOICES = ("day_part", "category", "paymentMethod")
-_HABIT = ("customerId", "unit", *_CHOICES)
 _DAY_PARTS = 8
 # Everybody's behaviour weighs as much as this many of the customer's own sales.
 _PRIOR_SALES = 5
@@ -53,9 +52,8 @@ def anomaly_scores(documents: DataFrame) -> DataFrame:
     sales = documents.withColumns({**features, "revenue": revenue()})
     sales = materialize(sales.select(*shown, "paymentMethod", *features))
 
-    # As a struct, the key also joins where a field is null. It spreads a busy customer over many tasks.
-    habit = F.struct(*_HABIT).alias("habit")
-    scored = look_up(sales.select("*", habit), _learn_habits(sales).select("*", habit).drop(*_HABIT), ["habit"])
+    # Everybody's habits are joined last, so that the shuffle by customer does not carry them.
+    scored = _with_common_habits(_with_own_habits(sales), sales)
     scored = _with_product_score(scored, sales).withColumn("amount_score", _amount_score())
     scores = [F.col(f"{aspect}_score") for aspect in ASPECTS]
     reasons = [F.struct(score.alias("score"), F.lit(aspect).alias("aspect")) for score, aspect in zip(scores, ASPECTS)]
@@ -63,39 +61,35 @@ def anomaly_scores(documents: DataFrame) -> DataFrame:
     return scored.select(*shown, *scores, sum(scores).alias("anomaly_score"), main_reason.alias("main_reason"))
 
 
-def _learn_habits(sales: DataFrame) -> DataFrame:
-    """Per combination of `_HABIT`: what its choices score or how likely they are, and the sums to judge amounts by.
-
-    A customer has one row per combination however much they buy, which keeps the windows here small.
-    """
+def _amount_sums() -> dict[str, Column]:
     amount = F.col("log_amount")
-    habits = materialize(
-        sales.groupBy(*_HABIT).agg(
-            F.count("*").alias("sales"),
-            F.count(amount).alias("amounts"),
-            F.sum(amount).alias("total"),
-            F.sum(amount * amount).alias("squares"),
-        )
-    )
-    is_known = F.col("customerId").isNotNull()
-    own = {name: F.sum(name).over(Window.partitionBy("customerId", "unit")) for name in ("amounts", "total", "squares")}
-    for column in _CHOICES:
-        stated = F.when(F.col(column).isNotNull(), F.col("sales"))
-        own[f"{column}_alike"] = F.sum(stated).over(Window.partitionBy("customerId", column))
-        own[f"{column}_stated"] = F.sum(stated).over(Window.partitionBy("customerId"))
-    # One shuffle by customer serves all the windows.
-    profiles = habits.repartition("customerId").withColumns({name: F.when(is_known, own[name]) for name in own})
+    return {"amounts": F.count(amount), "total": F.sum(amount), "squares": F.sum(amount * amount)}
+
+
+def _with_own_habits(sales: DataFrame) -> DataFrame:
+    """Append how often the sale's customer made each of its choices, and the sums to judge their amounts by."""
+    own = {
+        ("unit",): _amount_sums(),
+        ("product",): {"bought": F.count("*")},
+        **{(column,): {f"{column}_alike": F.count("*")} for column in _CHOICES},
+        (): {f"{column}_stated": F.count(column) for column in _CHOICES},
+    }
+    return with_totals(sales, "customerId", own, spread_by="_id")
+
 
+def _with_common_habits(scored: DataFrame, sales: DataFrame) -> DataFrame:
+    """Append what each choice scores or how likely it is, and everybody's means to judge amounts by."""
+    sums = [total.alias(name) for name, total in _amount_sums().items()]
+    habits = materialize(sales.groupBy("unit", *_CHOICES).agg(F.count("*").alias("sales"), *sums))
     common = _common_choices(habits)
     for column in _CHOICES:
         chance = _blended(F.col(f"{column}_alike") - 1, F.col(f"{column}_stated") - 1, F.col("share"))
         shares = common.where(F.col("column") == column).select(F.col("value").alias(column), "share", "entropy")
         judged = {f"{column}_chance": chance, f"{column}_score": _surprise(chance, F.col("entropy"))}
-        profiles = profiles.join(shares, column, "left").withColumns(judged).drop("share", "entropy")
-    scores = [F.col("day_part_score").alias("time_score"), F.col("paymentMethod_score").alias("payment_score")]
-    profiles = profiles.select(*_HABIT, "amounts", "total", "squares", "category_chance", "category_stated", *scores)
+        scored = scored.join(shares, column, "left").withColumns(judged).drop("share", "entropy")
+    scored = scored.withColumnsRenamed({"day_part_score": "time_score", "paymentMethod_score": "payment_score"})
     priors = [F.try_divide(F.sum(name), F.sum("amounts")).alias(f"prior_{name}") for name in ("total", "squares")]
-    return look_up(profiles, habits.groupBy("unit").agg(*priors), ["unit"])
+    return look_up(scored, habits.groupBy("unit").agg(*priors), ["unit"])
 
 
 def _common_choices(habits: DataFrame) -> DataFrame:
@@ -120,13 +114,11 @@ def _with_product_score(scored: DataFrame, sales: DataFrame) -> DataFrame:
     products = materialize(named.groupBy("category", "product").agg(F.count("*").alias("sold")))
     entropy = products.agg(F.log(F.sum(sold)) - F.sum(sold * F.log(sold)) / F.sum(sold)).first()[0]
     categories = products.groupBy("category").agg(F.sum(sold).alias("category_sold"))
-    bought = named.groupBy("customerId", "product").agg(F.count("*").alias("bought")).where(F.col("bought") > 1)
 
     share = (sold - 1 + _UNSEEN_SALES) / (F.col("category_sold") - 1 + _UNSEEN_SALES)
     chance = _blended(F.col("bought") - 1, F.col("category_stated") - 1, F.col("category_chance") * share)
     scored = look_up(scored.join(products, ["category", "product"], "left"), categories, ["category"])
-    score = _surprise(chance, F.lit(entropy).cast("double"))
-    return look_up(scored, bought, ["customerId", "product"]).withColumn("product_score", score)
+    return scored.withColumn("product_score", _surprise(chance, F.lit(entropy).cast("double")))
 
 
 def _amount_score() -> Column:

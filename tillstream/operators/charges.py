@@ -87,7 +87,7 @@ def revenue_bridge(documents: DataFrame) -> DataFrame:
     `stored_revenue` less `superseded` documents, `double_charged` purchases and `refunded` returns
     is exactly `net_revenue`. Null is a currency and a month of its own.
     """
-    # The store is joined to its copies once, and the later steps read only this narrow table.
+    # The store's copies are marked once, and the later steps read only this narrow table.
     ledger = materialize(_marked_latest(documents).where(has_revenue()).select(*_CHARGE, "is_latest"))
     kind = F.when(~F.col("is_latest"), "superseded").when(F.col("productQuantity") < 0, "return").otherwise("purchase")
     amounts = ["currency", "productPrice", "productQuantity"]

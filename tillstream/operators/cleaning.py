@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, StringType, TimestampType
 from tillstream.functions.text import ascii_upper, compose_accents, decompose_accents, squeeze_spaces, utf8_text
 from tillstream.functions.times import to_seconds
 from tillstream.operators.codec import parse_fields, with_revenue
-from tillstream.operators.joins import look_up
+from tillstream.operators.joins import with_totals
 from tillstream.schema import FIELD_TYPES, FIELDS, POSITION
 
 DETAILS = tuple(name for name in FIELDS if name != "transactionId")
@@ -35,14 +35,8 @@ def with_copies(documents: DataFrame) -> DataFrame:
 
     A document without a transaction id is its own only copy.
     """
-    # Only ids and counts are aggregated, and only the few repeated ids are joined back.
-    repeated = (
-        documents.where(F.col("transactionId").isNotNull())
-        .groupBy("transactionId")
-        .agg(F.max("_id").alias("kept_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    marked = look_up(documents, repeated, ["transactionId"])
+    per_transaction = {"kept_id": F.max("_id"), "copies": F.count("*")}
+    marked = with_totals(documents, "transactionId", {(): per_transaction}, spread_by="_id")
     return marked.withColumns({"kept_id": F.coalesce("kept_id", "_id"), "copies": F.coalesce("copies", F.lit(1))})
 
 

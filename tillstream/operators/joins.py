@@ -1,13 +1,20 @@
 """Joins in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.sources.workspace import materialize
 
 _SALTS = 16
+# Keys are counted in this many hash buckets, which finds the busy ones without shuffling them all.
+_BUCKETS = 4096
+# About as many rows as a task sorts without spilling.
+_ROWS_PER_TASK = 250_000
 
 
 def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,6 +28,44 @@ def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(materialize(summary), list(keys), how)
 
 
+def with_totals(
+    rows: DataFrame, key: str, totals: Mapping[tuple[str, ...], Mapping[str, Column]], spread_by: str
+) -> DataFrame:
+    """Append aggregates over the rows that share a `key`, for keys too many to broadcast their summaries.
+
+    `totals` maps the further columns to group by, if any, to the aggregates by name. As in a join, a
+    row gets null where the key or one of those columns is null.
+
+    One shuffle by key serves all the groupings, where a `look_up` would move the rows once for each.
+    Rows without a key are spread by the column `spread_by`. A key with more than a task's share of
+    the rows is not gathered at all: there are few such keys, so their totals are looked up.
+    """
+    has_key = F.col(key).isNotNull()
+    bucket = F.when(has_key, F.pmod(F.xxhash64(key), F.lit(_BUCKETS)))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    count, partitions = sum(sizes.values()), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, math.ceil(count / _ROWS_PER_TASK))
+    crowded = [at for at, size in sizes.items() if at is not None and size - count / _BUCKETS > count / tasks]
+    is_busy = has_key & bucket.isin(crowded)
+
+    gathered = rows.where(~is_busy).withColumn("_salt", F.when(~has_key, F.hash(spread_by)))
+    # Adaptive execution merges small tasks unless their number is pinned, but never splits a window's.
+    gathered = gathered.repartition(tasks, key, "_salt") if tasks > partitions else gathered.repartition(key, "_salt")
+    for further, aggregates in totals.items():
+        group = Window.partitionBy(key, "_salt", *further)
+        in_group = reduce(and_, (F.col(column).isNotNull() for column in further), has_key)
+        gathered = gathered.withColumns({name: F.when(in_group, aggregates[name].over(group)) for name in aggregates})
+    gathered = gathered.drop("_salt")
+    if not crowded:
+        return gathered
+
+    busy = looked_up = rows.where(is_busy)
+    for further, aggregates in totals.items():
+        summary = busy.groupBy(key, *further).agg(*(aggregates[name].alias(name) for name in aggregates))
+        looked_up = look_up(looked_up, summary, [key, *further])
+    return gathered.unionByName(looked_up)
+
+
 def fan_out(rows: DataFrame, matches: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """An inner join in which each row meets many `matches`, salted by the column `spread_by` of `rows`.
 
