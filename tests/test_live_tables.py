@@ -3,6 +3,7 @@
 import json
 import random
 import re
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -88,6 +89,37 @@ def test_a_late_sale_joins_two_sessions_into_one(after_sales):
     assert sessions() == [(at(), at(minutes=60), 3), apart]
 
 
+def test_customers_share_state_keys_and_find_their_sessions_under_other_settings(spark, tmp_path):
+    customers = [f"c{n}" for n in range(1500)]
+    deliveries = [("2", customers, (0, 60)), ("5", customers[::3], (30,)), ("1", customers[1::3], (90,))]
+    offsets, topic = count(), []
+    for partitions, buyers, moments in deliveries:
+        sales = [payload(customerId=buyer, **change) for change in minutes(*moments) for buyer in buyers]
+        delivery = [message(next(offsets), value) for value in sales]
+        deliver(tmp_path / "topic", delivery)
+        topic += delivery
+        # Small Arrow batches cut through shards and customers.
+        settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+        with scoped_settings(spark, settings):
+            table = customer_sessions(stream_parquet(spark, f"{tmp_path}/topic", MESSAGE), str(tmp_path)).refresh()
+    assert_matches_statement(table, write_tables(tmp_path, topic_messages=topic), "live/stream_customer_sessions")
+    last_write = spark.read.parquet(str(max(tmp_path.glob("table/[0-9]*"))))
+    assert tuples(last_write, "customerId") == sorted(zip(customers[1::3]))
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoint").count() <= 2 * 256
+
+
+def test_sessions_of_odd_and_repeated_sales_survive_a_restart(after_sales):
+    # Made-up names that differ only in case, white space or the way an accent is written.
+    names = ["", " ", "ann", "Ann", "ann ", "ann\0", "\xe9", "e\u0301", "\U0001f6d2"]
+    unusable = [{"customerId": None}, {"transactionDate": None}]
+    assert after_sales(live.stream_customer_sessions, *unusable).isEmpty()
+    sales = [{"customerId": name, "productQuantity": 2**31 - 1} for name in names]
+    sales += [{"customerId": "bob", "productQuantity": None}, *unusable]
+    after_sales(live.stream_customer_sessions, *sales, *sales)
+    sessions = tuples(after_sales(live.stream_customer_sessions, *sales), "customerId", "transactions", "units")
+    assert sessions == sorted([("bob", 3, None), *((name, 3, 3 * (2**31 - 1)) for name in names)])
+
+
 def test_a_table_without_its_checkpoint_is_not_filled_again(spark, after_sales, tmp_path):
     VersionedTable(spark, str(tmp_path / "output/sessions/table")).replace(spark.range(1))
     with pytest.raises(ValueError, match="count messages twice"):

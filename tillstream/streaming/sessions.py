stream_customer_sessions: let customers share state keys

Symptom: Taking in a backlog cost 1,647 CPU seconds per GB, 1,366 of them in Python.
Evidence: The stateful stage took 56 of 65 task seconds on 448,881 messages, because Spark builds several pandas frames per state key and every customer had a key.
Fix: Customers are hashed into 256 state keys per shuffle partition, a number kept from the first start; only the customers in a batch are decoded, merged and written to the table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1190 -> 548 s, shuffle 0.08 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4866 -> 1039 s, shuffle 0.49 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 1083 -> 433 s, shuffle 0.08 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -1,5 +1,7 @@
 """Shopping sessions, kept correct as late sales extend and connect them."""
 
+import json
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import timedelta
 from itertools import islice
@@ -7,12 +9,13 @@ from operator import add
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillstream.functions.times import micros, time_slot
 from tillstream.operators.codec import parse_fields
+from tillstream.sources import files
 from tillstream.sources.versioned import VersionedTable
 from tillstream.streaming.live import LiveTable
 
@@ -25,6 +28,11 @@ _MEASURES = {
     "quantities": ("productQuantity", "count"),
 }
 _BATCHES_PER_RUN = 100
+# Spark spends about a millisecond on each state key that it hands to Python, so this many cost a task little.
+_SHARDS_PER_PARTITION = 256
+
+# The values of `_MEASURES`, in order.
+_Session = list[int]
 
 
 def customer_sessions(messages: DataFrame, folder: str, gap: timedelta = timedelta(minutes=30)) -> LiveTable:
@@ -32,11 +40,15 @@ def customer_sessions(messages: DataFrame, folder: str, gap: timedelta = timedel
 
     Spark's own session windows emit nothing until a watermark closes them. Here the state store holds
     each customer's sessions, of which there is at most one per `gap` of time however much they buy.
-    A micro-batch reads the state of its own customers only, and in a single write merged sessions
-    replace their pieces in the table.
+    In a single write, merged sessions replace their pieces in the table.
+
+    Customers are dealt into shards that each share a state key, and a micro-batch reads and rewrites the
+    shards of its own customers only. Their number follows `spark.sql.shuffle.partitions` at the first
+    start and is kept, so size that for all the customers that the stream will see.
     """
     sales = parse_fields(messages, ["customerId", "productQuantity", "transactionDate"])
-    changes = _session_changes(_pieces(sales.dropna(subset=["customerId", "transactionDate"]), gap), micros(gap))
+    pieces = _pieces(sales.dropna(subset=["customerId", "transactionDate"]), gap)
+    changes = _session_changes(pieces, micros(gap), _shard_count(messages.sparkSession, folder))
     first, last, transactions, units, quantities, gone = (F.col("change")[at] for at in range(len(_MEASURES) + 1))
     sessions = changes.select(
         "customerId",
@@ -78,22 +90,52 @@ def _pieces(sales: DataFrame, gap: timedelta) -> DataFrame:
     return summed.select("customerId", F.array(*_MEASURES).alias("piece"))
 
 
-def _session_changes(pieces: DataFrame, gap_micros: int) -> DataFrame:
-    """The measures of each new, grown or absorbed session as `change`, followed by 1 if it was absorbed."""
+def _shard_count(spark: SparkSession, folder: str) -> int:
+    """The number of shards as of the first start. Under another, customers would not find their state."""
+    wanted = _SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(files.first_text(spark, f"{folder}/shards", str(wanted)))
+
+
+def _session_changes(pieces: DataFrame, gap_micros: int, shards: int) -> DataFrame:
+    """The measures of each new, grown or absorbed session as `change`, followed by 1 if it was absorbed.
+
+    A shard keeps each customer's sessions as JSON, so those who bought nothing pass through undecoded.
+    """
 
-    def merge(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = sessions = state.get[0] if state.exists else []
+    def merge(shard: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        kept = state.get[0] if state.exists else {}
+        before, after = {}, {}
         for batch in batches:
-            waiting, sessions = sorted(sessions + [piece.tolist() for piece in batch["piece"]]), []
-            for piece in waiting:
-                if sessions and piece[0] - sessions[-1][1] <= gap_micros:
-                    first, last, *sums = sessions.pop()
-                    piece = [first, max(last, piece[1]), *map(add, sums, piece[2:])]
-                sessions.append(piece)
-        state.update((sessions,))
-        absorbed = {session[0]: session for session in before}
-        grown = [[*session, 0] for session in sessions if absorbed.pop(session[0], None) != session]
-        yield pd.DataFrame({"customerId": key[0], "change": grown + [[*session, 1] for session in absorbed.values()]})
-
-    schemas = "customerId string, change array<long>", "sessions array<array<long>>"
-    return pieces.groupBy("customerId").applyInPandasWithState(merge, *schemas, "update", GroupStateTimeout.NoTimeout)
+            arrived = defaultdict(list)
+            for customer, piece, _ in batch.to_numpy():
+                arrived[customer].append(piece.tolist())
+            for customer, waiting in arrived.items():
+                if customer not in before:
+                    before[customer] = after[customer] = json.loads(kept.get(customer, "[]"))
+                after[customer] = _joined(after[customer] + waiting, gap_micros)
+        state.update((kept | {customer: json.dumps(sessions) for customer, sessions in after.items()},))
+        rows = [(customer, change) for customer in after for change in _changes(before[customer], after[customer])]
+        yield pd.DataFrame(rows, columns=["customerId", "change"], dtype=object)
+
+    # As text, the key reaches pandas with fewer conversions than as a number.
+    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("customerId"), F.lit(shards)).cast("string"))
+    schemas = "customerId string, change array<long>", "sessions map<string, string>"
+    return sharded.groupBy("shard").applyInPandasWithState(merge, *schemas, "update", GroupStateTimeout.NoTimeout)
+
+
+def _joined(pieces: list[_Session], gap_micros: int) -> list[_Session]:
+    """The sessions that one customer's pieces make up."""
+    sessions = []
+    for piece in sorted(pieces):
+        if sessions and piece[0] - sessions[-1][1] <= gap_micros:
+            first, last, *sums = sessions.pop()
+            piece = [first, max(last, piece[1]), *map(add, sums, piece[2:])]
+        sessions.append(piece)
+    return sessions
+
+
+def _changes(before: list[_Session], after: list[_Session]) -> list[list[int]]:
+    """One customer's new and grown sessions followed by 0, and the absorbed ones followed by 1."""
+    absorbed = {session[0]: session for session in before}
+    grown = [[*session, 0] for session in after if absorbed.pop(session[0], None) != session]
+    return grown + [[*session, 1] for session in absorbed.values()]
