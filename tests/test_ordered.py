@@ -3,7 +3,7 @@
 import math
 import random
 from fractions import Fraction
-from itertools import groupby
+from itertools import accumulate, groupby, repeat
 from operator import itemgetter
 
 import pytest
@@ -89,6 +89,21 @@ def test_a_previous_row_is_carried_across_all_blocks(spark):
     assert tuples(found.groupBy("previous.id").count()) == [(None, 1), (0, 399)]
 
 
+@pytest.mark.parametrize("busy_groups", [[], ["hot"], ["", "b", "hot"]])
+def test_previous_rows_and_sums_when_only_busy_groups_are_cut(spark, rows, busy_groups):
+    busy = F.col("group").isin(busy_groups)
+    blocked = ordered.with_previous(frame(spark, rows, SCHEMA), ["group"], ["place"], busy=busy)
+    blocks = dict(tuples(blocked.groupBy("group").agg(F.count_distinct(ordered.BLOCK))))
+    assert blocks["a"] == 0 and (blocks["hot"] > 1) == ("hot" in busy_groups)
+    summed = ordered.with_sums_before(blocked, ["group"], ["place"], ["amount"])
+    expected = []
+    for members in groups_of(rows):
+        places, amounts = [row["place"] for row in members], [row["amount"] for row in members]
+        expected += zip(places, [None, *places], accumulate(amounts, initial=0), repeat(sum(amounts)))
+    previous = F.col("previous.place").alias("previous")
+    assert tuples(summed, "place", previous, "amount_before", "amount_total") == sorted(expected)
+
+
 def test_quantiles_are_exact_and_skip_nulls(spark, rows):
     shares = [Fraction(1, 100), Fraction(1, 4), Fraction(1, 2), Fraction(95, 100), Fraction(1)]
     spread = ordered.distribution(frame(spark, rows, SCHEMA), ["group"], "mark")

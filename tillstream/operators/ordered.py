@@ -18,6 +18,8 @@ from tillstream.sources.workspace import materialize
 Order = Sequence[Column | str]
 
 BLOCK = "_block"
+# Where only some groups are cut into blocks, this column says whether a row's group is one of them.
+BUSY = "_busy"
 _CARRIED = "_carried"
 _COUNTER_BLOCK_BITS = 18
 
@@ -43,37 +45,58 @@ def with_max_before(blocked: DataFrame, keys: Sequence[str], order: Order, value
         .withColumn(_CARRIED, F.max(_CARRIED).over(_earlier_rows(keys, [BLOCK])))
         .where(F.col(_CARRIED).isNotNull())
     )
-    return _running_max(blocked, carried, keys, order, value, name)
+    return _running_max(blocked, carried, keys, order, value, name).drop(BLOCK)
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str] = (), among: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    fields: Sequence[str] = (),
+    among: Column | None = None,
+    busy: Column | None = None,
 ) -> DataFrame:
     """Add the struct `previous`: the `order` columns and `fields` of the group's previous row, if any.
 
     With `among`, it is the last earlier row that meets this condition, as in an as-of join.
+
+    `busy` is a condition on the keys that picks the groups too large for one task. With it, only those are
+    cut into blocks, and the others take a single shuffle. The result then has the columns `BLOCK` and `BUSY`,
+    with which `with_sums_before` can use the same blocks and the same shuffle.
     """
     value = F.struct(*order, *fields)
     value = value if among is None else F.when(among, value)
-    blocked = in_range_blocks(rows, *keys, *order)
+    blocked = in_range_blocks(rows if busy is None else rows.where(busy), *keys, *order)
     # Ranges follow each other without gaps, and only a block's last group can go on into the next.
     # That leaves one row per shuffle partition to carry over, however many groups there are.
     ends = blocked.groupBy(BLOCK).agg(F.max(F.struct(*keys, value.alias(_CARRIED))).alias("end")).select(BLOCK, "end.*")
     so_far = F.max(_CARRIED).over(Window.partitionBy(*keys).orderBy(BLOCK))
     carried = ends.withColumn(_CARRIED, so_far).withColumn(BLOCK, F.col(BLOCK) + 1)
-    return _running_max(blocked, F.broadcast(carried), keys, order, value, "previous")
+    marked = _running_max(blocked, F.broadcast(carried), keys, order, value, "previous")
+    if busy is None:
+        return marked.drop(BLOCK)
+    # Sums read their blocks twice, which must not repeat the look-back.
+    cut = materialize(marked).withColumn(BUSY, F.lit(True))
+    whole = rows.where(~busy).withColumn("previous", F.max(value).over(_earlier_rows(keys, order)))
+    return cut.unionByName(whole.withColumn(BUSY, F.lit(False)), allowMissingColumns=True)
 
 
 def with_sums_before(blocked: DataFrame, keys: Sequence[str], order: Order, values: Sequence[str]) -> DataFrame:
     """Add, per non-null column in `values`, `<value>_before` and `<value>_total`.
 
     They are its sums over the group's earlier rows (0 if none) and over the whole group.
+    Groups that a column `BUSY` marks as false need no blocks, and nothing is carried for them.
     """
     block_keys = [*keys, BLOCK]
 
     def sums(suffix: str, window: WindowSpec) -> list[Column]:
         return [F.zeroifnull(F.sum(value).over(window)).alias(value + suffix) for value in values]
 
+    if BUSY in blocked.columns:
+        cut, whole = blocked.where(F.col(BUSY)).drop(BUSY), blocked.where(~F.col(BUSY)).drop(BUSY, BLOCK)
+        in_group = [*sums("_before", _earlier_rows(keys, order)), *sums("_total", Window.partitionBy(*keys))]
+        return with_sums_before(cut, keys, order, values).unionByName(whole.select("*", *in_group))
+
     carried = (
         blocked.groupBy(*block_keys)
         .agg(*[F.sum(value).alias(value) for value in values])
@@ -122,7 +145,7 @@ def _running_max(
         blocked.withColumn(name, F.max(value).over(_earlier_rows(block_keys, order)))
         .join(carried, block_keys, "left")
         .withColumn(name, F.greatest(name, _CARRIED))
-        .drop(_CARRIED, BLOCK)
+        .drop(_CARRIED)
     )
 
 
